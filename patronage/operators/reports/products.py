@@ -12,26 +12,27 @@ from patronage.functions.money import money, total
 def category_brand_margin(products: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Revenue and margin before and after returns, per brand within category, per category and in total.
 
-    Returns are stacked beneath the lines instead of being joined to them, so several returns never repeat a line.
+    Amounts shrink to one row per product before they meet the hierarchy. Only the count of distinct customers needs
+    a large shuffle, and it carries nothing else. Returns are stacked beneath the lines instead of being joined to
+    them, so several returns never repeat a line.
     """
-    sold = lines.select("product_id", "customer_id", "quantity", "net_amount", "margin_amount")
-    lost = returns.select("product_id", "refund_amount", "margin_lost")
-    levels = (
-        sold.unionByName(lost, allowMissingColumns=True)
-        .join(products.select("product_id", "category_name", "brand_name"), "product_id")
-        .rollup("category_name", "brand_name")
-        .agg(
-            F.when(F.grouping_id() == 0, "brand").when(F.grouping_id() == 1, "category").otherwise("total").alias("grain"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            total("net_amount").alias("revenue"),
-            total("margin_amount").alias("margin"),
-            total("refund_amount").alias("refunds"),
-            total("margin_lost").alias("margin_lost"),
-        )
+    levels = ["category_name", "brand_name"]
+    hierarchy = products.select("product_id", *levels)
+    grain = F.element_at(F.lit(["brand", "category", "total"]), F.bit_count(F.grouping_id()) + 1).alias("grain")
+    amounts = [total(name).alias(name) for name in ("revenue", "margin", "refunds", "margin_lost")]
+    units = F.sum("units").alias("units")
+
+    sold = lines.selectExpr("product_id", "quantity AS units", "net_amount AS revenue", "margin_amount AS margin")
+    lost = returns.selectExpr("product_id", "refund_amount AS refunds", "margin_lost")
+    per_product = sold.unionByName(lost, allowMissingColumns=True).groupBy("product_id").agg(units, *amounts)
+    sums = per_product.join(hierarchy, "product_id").rollup(*levels).agg(grain, units, *amounts)
+    buyers = lines.join(hierarchy, "product_id").rollup(*levels).agg(grain, F.count_distinct("customer_id").alias("n"))
+    return (
+        sums.unionByName(buyers, allowMissingColumns=True)
+        .groupBy("grain", *levels)
+        .agg(units, F.sum("n").alias("n_customers"), *amounts)
+        .withColumn("net_margin", money(F.col("margin") - F.col("margin_lost")))
     )
-    others = [name for name in levels.columns if name != "grain"]
-    return levels.select("grain", *others, money(F.col("margin") - F.col("margin_lost")).alias("net_margin"))
 
 
 def returns_by_reason(returns: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 One MLlib fit per start would read the points some thousand times for a sweep. Here each start is seeded by
 k-means++ (Arthur and Vassilvitskii, 2007) and settled on a fixed-size summary of the points. The starts that still
-differ then run Lloyd's iterations on all points together.
+differ then run Lloyd's iterations on all points together, until each has settled or fallen hopelessly behind.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,11 @@ from patronage.operators.segments.cloud import Cells, Cloud, Labelling, unpack
 
 SUMMARY_CELLS = 512
 MAX_ITERATIONS = 300
-TOLERANCE = 1e-4
+MOVE_TOLERANCE = 1e-4
+# A start has settled when moving its centres removes no more than this share of the inertia.
+GAIN_TOLERANCE = 3e-5
+# A start is given up once this many more iterations, each gaining as much as its last, could not make it the best.
+PATIENCE = 20
 
 # From several sets of centres to the ``_cluster_totals`` of each.
 Totals = Callable[[list[np.ndarray]], list[np.ndarray]]
@@ -35,34 +40,36 @@ class Partition(NamedTuple):
     inertia: float
     n_iterations: int
 
+    @property
+    def squared_moves(self) -> np.ndarray:
+        return ((self.means - self.centres) ** 2).sum(axis=1)
+
+    @property
+    def gain(self) -> float:
+        """The inertia that was removed by moving from the centres to the means."""
+        return float(self.sizes @ self.squared_moves)
+
 
 def best_partitions(cloud: Cloud, ks: Iterable[int], n_starts: int, seed: int = 42) -> dict[int, Partition]:
     """For each K the least inertia of ``n_starts`` starts. There are never more clusters than distinct points."""
     cells = cloud.cells(SUMMARY_CELLS, seed)[0]
-    tolerance = TOLERANCE * cloud.variance / cloud.dimensions
-    starts = [(k, centres) for k in ks for centres in _distinct_starts(cells, k, n_starts, seed)]
-    settled = settle(cloud, [centres for _, centres in starts], tolerance)
-    ranked = sorted(zip(starts, settled), key=lambda run: (-np.count_nonzero(run[1].sizes), run[1].inertia))
-    best = {}
-    for (k, _), partition in ranked:
-        best.setdefault(k, partition)
-    return dict(sorted(best.items()))
+    k_of_start, starts = zip(*((k, centres) for k in ks for centres in _distinct_starts(cells, k, n_starts, seed)))
 
+    def is_done(run: Partition, everyone: Iterable[Partition]) -> bool:
+        least = min(other.inertia for other in everyone if len(other.centres) == len(run.centres))
+        return run.gain <= GAIN_TOLERANCE * run.inertia or run.inertia - PATIENCE * run.gain > least
 
-def settle(
-    cloud: Cloud, starts: Sequence[np.ndarray], tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
-) -> list[Partition]:
-    """Move each set of centres to the means of its points until their squared moves sum to at most ``tolerance``."""
-
-    def totals(moving: list[np.ndarray]) -> list[np.ndarray]:
-        def kernel(batch: pa.RecordBatch) -> np.ndarray:
-            points, weights = unpack(batch)
-            return np.concatenate([_cluster_totals(points, weights, centres) for centres in moving])
+    runs = zip(k_of_start, _lloyd(partial(_totals_of_cloud, cloud), starts, is_done))
+    best = {}
+    for k, run in sorted(runs, key=lambda pair: (pair[0], -np.count_nonzero(pair[1].sizes), pair[1].inertia)):
+        best.setdefault(k, run)
+    return best
 
-        ends = np.cumsum([len(centres) for centres in moving])
-        return np.split(cloud.passes.sum(kernel, (ends[-1], 2 + cloud.dimensions)), ends[:-1])
 
-    return _lloyd(totals, starts, tolerance, max_iterations)
+def settle(cloud: Cloud, centres: Sequence[Sequence[float]], tolerance: float = MOVE_TOLERANCE) -> Partition:
+    """Move given centres to the means of their points until their squared moves sum to at most ``tolerance``."""
+    totals = partial(_totals_of_cloud, cloud)
+    return _lloyd(totals, [np.array(centres, dtype=float)], lambda run, _: run.squared_moves.sum() <= tolerance)[0]
 
 
 def assign(points: DataFrame, point: str, centres: Sequence[Iterable[float]]) -> DataFrame:
@@ -98,21 +105,29 @@ def _cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray
     return sums_by(squares.argmin(axis=0), values.T, len(centres))
 
 
-def _lloyd(totals: Totals, starts: Sequence[np.ndarray], tolerance: float, max_iterations: int) -> list[Partition]:
-    moving = {index: np.array(centres, dtype=float) for index, centres in enumerate(starts)}
-    partitions = {}
-    for iteration in range(1, max_iterations + 1):
-        for (index, centres), sums in zip(list(moving.items()), totals(list(moving.values()))):
+def _totals_of_cloud(cloud: Cloud, moving: list[np.ndarray]) -> list[np.ndarray]:
+    def kernel(batch: pa.RecordBatch) -> np.ndarray:
+        points, weights = unpack(batch)
+        return np.concatenate([_cluster_totals(points, weights, centres) for centres in moving])
+
+    ends = np.cumsum([len(centres) for centres in moving])
+    return np.split(cloud.passes.sum(kernel, (ends[-1], 2 + cloud.dimensions)), ends[:-1])
+
+
+def _lloyd(
+    totals: Totals, starts: Sequence[np.ndarray], is_done: Callable[[Partition, Iterable[Partition]], bool]
+) -> list[Partition]:
+    moving, runs = dict(enumerate(starts)), {}
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        for (index, centres), sums in zip(moving.items(), totals(list(moving.values()))):
             sizes = sums[:, 0]
             means = np.divide(sums[:, 2:], sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-            moves = ((means - centres) ** 2).sum(axis=1)
-            inertia = max(float(sums[:, 1].sum() - sizes @ moves), 0.0)
-            partitions[index], moving[index] = Partition(centres, means, sizes, inertia, iteration), means
-            if moves.sum() <= tolerance:
-                del moving[index]
+            run = Partition(centres, means, sizes, float(sums[:, 1].sum()), iteration)
+            runs[index] = run._replace(inertia=max(run.inertia - run.gain, 0.0))
+        moving = {index: runs[index].means for index in moving if not is_done(runs[index], runs.values())}
         if not moving:
             break
-    return list(partitions.values())
+    return list(runs.values())
 
 
 def _distinct_starts(cells: Cells, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
@@ -120,7 +135,7 @@ def _distinct_starts(cells: Cells, k: int, n_starts: int, seed: int) -> list[np.
         return [_cluster_totals(cells.centroid, cells.weight, centres) for centres in moving]
 
     seeds = [_spread_centres(cells, k, np.random.default_rng([seed, k, start])) for start in range(n_starts)]
-    outcomes = (np.unique(partition.means, axis=0) for partition in _lloyd(totals, seeds, 0.0, MAX_ITERATIONS))
+    outcomes = (np.unique(run.means, axis=0) for run in _lloyd(totals, seeds, lambda run, _: run.gain == 0))
     return list({centres.tobytes(): centres for centres in outcomes}.values())
 
 

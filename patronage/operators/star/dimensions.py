@@ -17,6 +17,7 @@ DAY_NAMES = "Lunes Martes Miércoles Jueves Viernes Sábado Domingo".split()
 
 FULL_NAME = "trim(concat_ws(' ', nullif(first_name, ''), nullif(last_name, ''), nullif(last_name2, '')))"
 
+# Each dimension begins with the source's id and its surrogate key.
 CUSTOMER_COLUMNS = "customer_id customer_key full_name email phone signup_date signup_year signup_month".split()
 PRODUCT_COLUMNS = (
     "product_id product_key product_name sku barcode category_name brand_name manufacturer unit_price unit_cost "
@@ -26,6 +27,7 @@ LOCATION_COLUMNS = (
     "store_id location_key store_name address postal_code district city area_type zone_orientation latitude "
     "longitude opened_date"
 ).split()
+COLUMNS = {"dim_customer": CUSTOMER_COLUMNS, "dim_product": PRODUCT_COLUMNS, "dim_location": LOCATION_COLUMNS}
 
 
 def calendar(

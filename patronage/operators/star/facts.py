@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import Period, date_key, elapsed_days
 from patronage.functions.money import money, prorated
-from patronage.operators.star.screening import DEFAULT_POLICY, Rules, passing, screen
+from patronage.operators.star.screening import DEFAULT_POLICY, Rules, passing, screen, with_surrogate_key
 
 SALES_COLUMNS = (
     "sale_item_id sale_item_key sale_id customer_key product_key location_key date_key sale_timestamp quantity "
@@ -34,6 +34,8 @@ NEEDED_BY_RETURNS = (
     "sale_item_key customer_key product_key location_key sale_timestamp quantity net_amount cost_amount margin_amount"
 ).split()
 
+_LOOKUP_FLAGS = ["known_sale", "known_customer", "known_product", "known_store"]
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -47,12 +49,18 @@ class Dimensions:
 
 def screen_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every source line with its keys, its amounts and the ``reason`` why it cannot load, if there is one."""
-    return screen(_joined_lines(items, sales, dimensions), _line_rules(dimensions.calendar))
+    return screen(_joined_lines(items, sales, dimensions), _line_rules(dimensions.calendar)).drop(*_LOOKUP_FLAGS)
 
 
 def sale_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Only the lines that load."""
-    return passing(_joined_lines(items, sales, dimensions), _line_rules(dimensions.calendar))
+    return passing(_joined_lines(items, sales, dimensions), _line_rules(dimensions.calendar)).drop(*_LOOKUP_FLAGS)
+
+
+def with_sales_key(lines: DataFrame) -> DataFrame:
+    """Add ``sale_item_key`` in time order. The wide amounts stay out of the sort and are derived again after it."""
+    derived = _line_measures()
+    return with_surrogate_key(lines.drop(*derived), SALES_ORDER, "sale_item_key").withColumns(derived)
 
 
 def flag_returned(lines: DataFrame, returns: DataFrame, name: str = "is_returned") -> DataFrame:
@@ -61,6 +69,11 @@ def flag_returned(lines: DataFrame, returns: DataFrame, name: str = "is_returned
     return lines.join(named, "sale_item_id", "left").fillna(False, name)
 
 
+def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that some ``rows`` refer to. If they are few it is scanned, but not shuffled."""
+    return table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def orders_of_lines(lines: DataFrame) -> DataFrame:
     """Roll loaded lines up to one row per sale. Counting these rows replaces every distinct count of orders."""
     return lines.groupBy("sale_id", "customer_id", "store_id", "sale_timestamp").agg(*_order_totals(lines))
@@ -79,7 +92,8 @@ def orders_of_source(
     the customer is left to the caller, who can often do it after grouping by customer, when no customer is hot.
     """
     rules = _line_rules(calendar)
-    lines = passing(_priced(items, products), {name: rules[name] for name in ("quantity", "unit_price", "product")})
+    priced = _with_cost(items, products).withColumns(_amounts())
+    lines = passing(priced, {name: rules[name] for name in ("quantity", "unit_price", "product")})
     headers = _headers(sales).where(rules["date"] & F.col("customer_id").isNotNull())
     totals = lines.groupBy("sale_id").agg(*_order_totals(lines))
     return totals.join(headers.join(stores.select("store_id"), "store_id", "left_semi"), "sale_id")
@@ -131,27 +145,35 @@ def _headers(sales: DataFrame) -> DataFrame:
     return sales.select("sale_id", "customer_id", "store_id", F.col("sale_date").alias("sale_timestamp"))
 
 
-def _priced(items: DataFrame, products: DataFrame) -> DataFrame:
-    quantity = F.col("quantity")
-    net = money(F.coalesce("subtotal", quantity * F.col("unit_price")))
-    cost = money(quantity * F.col("unit_cost"))
-    return _look_up(items, products, "product_id", "known_product", ["product_key", "unit_cost"]).withColumns(
-        {"net_amount": net, "cost_amount": cost, "margin_amount": money(net - cost)}
-    )
+def _with_cost(items: DataFrame, products: DataFrame) -> DataFrame:
+    return _look_up(items, products, "product_id", "known_product", ["product_key", "unit_cost"])
+
+
+def _amounts() -> dict[str, Column]:
+    return {
+        "net_amount": money(F.expr("coalesce(subtotal, quantity * unit_price)")),
+        "cost_amount": money(F.expr("quantity * unit_cost")),
+    }
+
+
+def _line_measures() -> dict[str, Column]:
+    """The source records only what was charged, so an offer shows as a flag and never as an amount."""
+    amounts = _amounts()
+    return {
+        **amounts,
+        "margin_amount": money(amounts["net_amount"] - amounts["cost_amount"]),
+        "gross_amount": amounts["net_amount"],
+        "discount_amount": money(F.lit(0)),
+        "has_discount": F.col("offer_id").isNotNull(),
+        "date_key": date_key("sale_timestamp"),
+    }
 
 
 def _joined_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     headers = _look_up(_headers(sales), dimensions.stores, "store_id", "known_store", ["location_key"])
     headers = _look_up(headers, dimensions.customers, "customer_id", "known_customer", ["customer_key"])
-    # The source records only what was charged, so an offer shows as a flag and never as an amount.
-    return _look_up(_priced(items, dimensions.products), headers, "sale_id", "known_sale", headers.columns).withColumns(
-        {
-            "date_key": date_key("sale_timestamp"),
-            "gross_amount": F.col("net_amount"),
-            "discount_amount": money(F.lit(0)),
-            "has_discount": F.col("offer_id").isNotNull(),
-        }
-    )
+    lines = _look_up(_with_cost(items, dimensions.products), headers, "sale_id", "known_sale", headers.columns)
+    return lines.withColumns(_line_measures())
 
 
 def _joined_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
@@ -174,7 +196,7 @@ def _order_totals(lines: DataFrame) -> list[Column]:
         F.count("*").alias("n_lines"),
         F.sum("quantity").alias("units"),
         money(F.sum("net_amount")).alias("amount"),
-        money(F.sum("margin_amount")).alias("margin"),
+        money(F.sum("net_amount") - F.sum("cost_amount")).alias("margin"),
     ]
     if "is_returned" in lines.columns:
         totals.append(F.count_if("is_returned").alias("n_returned"))

@@ -54,6 +54,7 @@ def rejected(screened: DataFrame, original_columns: Sequence[str]) -> DataFrame:
     return screened.where("reason IS NOT NULL").select(*original_columns, "reason")
 
 
-def with_surrogate_key(screened: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Key the accepted rows 1..n. Rejected rows sort after them, so one stored pass serves table and quarantine."""
-    return number_rows(screened, [F.col("reason").isNotNull(), *order_by], name)
+def with_surrogate_key(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Key the accepted rows 1..n. Any rejected rows sort after them, so one sort serves table and quarantine."""
+    rejected_last = [F.col("reason").isNotNull()] if "reason" in rows.columns else []
+    return number_rows(rows, [*rejected_last, *order_by], name)

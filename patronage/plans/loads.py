@@ -1,4 +1,4 @@
-"""Loading the warehouse: staging, the star schema and its upkeep between full loads.
+"""Loading the warehouse in full: staging, dimensions and facts.
 
 Each load publishes its tables only after all of them are written. Rows that cannot load go to the quarantine layer,
 under the name of their source table.
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import Period
 from patronage.operators.quality.gate import GateReport, run_checks
-from patronage.operators.star import dimensions, facts, merge
+from patronage.operators.star import dimensions, facts
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accepted, rejected, with_surrogate_key
 from patronage.plans.views import SourceViews
-from patronage.runtime import concurrently, materialize, split_skewed_joins
+from patronage.runtime import concurrently, split_skewed_joins
 from patronage.sources.schemas import SOURCE_TABLES, source_columns
 from patronage.sources.tables import Combined, Tables
 from patronage.sources.warehouse import Draft, LoadError, Warehouse, draft_together, publish_all, stamped
@@ -60,19 +60,15 @@ def stage_tables(source: Tables, warehouse: Warehouse, names: Sequence[str] = SO
 
 def load_dimensions(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> None:
     """Replace the four dimensions in full. No history is kept, and surrogate keys start again from 1."""
-    views = SourceViews(staged, policy)
 
-    def dimension(name: str, screened: DataFrame, columns: Sequence[str]) -> list[Draft]:
-        natural, surrogate = columns[:2]
+    def dimension(name: str, screened: DataFrame) -> list[Draft]:
+        natural, surrogate, *_ = columns = dimensions.COLUMNS[name]
         keyed = with_surrogate_key(screened, [natural], surrogate)
         return _draft_with_rejects(warehouse, name, stamped(accepted(keyed).select(columns)), keyed)
 
-    products, stores = views.with_hierarchy(views.screened_products), views.with_zone(views.screened_stores)
     drafts = concurrently(
         staged.spark,
-        partial(dimension, "dim_customer", views.screened_customers, dimensions.CUSTOMER_COLUMNS),
-        partial(dimension, "dim_product", products, dimensions.PRODUCT_COLUMNS),
-        partial(dimension, "dim_location", stores, dimensions.LOCATION_COLUMNS),
+        *(partial(dimension, *pair) for pair in SourceViews(staged, policy).screened_dimensions().items()),
         lambda: [warehouse.star["dim_date"].draft(dimensions.calendar(staged.spark, policy.calendar))],
     )
     publish_all(chain.from_iterable(drafts))
@@ -84,8 +80,7 @@ def load_facts(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAUL
     members, returns = stored_dimensions(warehouse, policy), staged.read("src_return_item")
 
     items = facts.flag_returned(staged.read("src_sale_item"), returns)
-    lines = facts.screen_lines(items, staged.read("src_sale"), members)
-    lines = with_surrogate_key(lines, facts.SALES_ORDER, "sale_item_key")
+    lines = facts.with_sales_key(facts.screen_lines(items, staged.read("src_sale"), members))
     drafts = _draft_with_rejects(warehouse, "fact_sales", as_stored(accepted(lines), facts.SALES_COLUMNS), lines)
 
     returns = facts.with_return_reason(returns, staged.read("src_return_reason"))
@@ -95,6 +90,13 @@ def load_facts(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAUL
     publish_all(drafts + _draft_with_rejects(warehouse, "fact_returns", stored, returns))
 
 
+def load_star(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> Warehouse:
+    """Replace the dimensions and then the facts."""
+    load_dimensions(staged, warehouse, policy)
+    load_facts(staged, warehouse, policy)
+    return warehouse
+
+
 def validate(staged: Tables, warehouse: Warehouse) -> GateReport:
     """Run the quality gate on the stored star schema and log its verdict."""
     report = run_checks(Combined(warehouse.star, staged))
@@ -108,33 +110,6 @@ def scan_sales(warehouse: Warehouse, period: Period, columns: Sequence[str]) ->
     return warehouse.star.read("fact_sales").where(in_years & period.covers("sale_timestamp")).select(*columns)
 
 
-def merge_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
-    """Merge source customers into the stored dimension, keeping its keys. Returns the rows that changed."""
-    table = warehouse.star["dim_customer"]
-    changes = materialize(merge.customer_changes(table.read(), accepted(dimensions.screen_customers(extract))))
-    table.upsert(stamped(changes.drop("change_type")), "customer_id")
-    return changes
-
-
-def merge_sales(warehouse: Warehouse, lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Merge keyed, flagged lines and late source returns into the stored sales fact. Returns the rows that changed."""
-    table = warehouse.star["fact_sales"]
-    changes = materialize(merge.sales_changes(table.read(), lines, returns))
-    table.upsert(as_stored(changes, facts.SALES_COLUMNS), "sale_item_id")
-    return changes
-
-
-def merge_returns(
-    warehouse: Warehouse, returns: DataFrame, reasons: DataFrame, policy: LoadPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Price source returns against the stored sales and add those not yet stored. Returns the rows that were added."""
-    table = warehouse.star["fact_returns"]
-    lines = warehouse.star.read("fact_sales").join(returns, "sale_item_id", "left_semi")
-    added = merge.new_returns(table.read(), facts.priced_returns(facts.with_return_reason(returns, reasons), lines, policy.calendar))
-    table.append(as_stored(added, facts.RETURNS_COLUMNS))
-    return added
-
-
 def stored_dimensions(warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> facts.Dimensions:
     return facts.Dimensions(*map(warehouse.star.read, DIMENSION_SOURCES), policy.calendar)
 

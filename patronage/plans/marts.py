@@ -6,13 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
-from patronage.operators.lifetime.mart import IS_BUYER, lifetime_mart, mart_totals
+from patronage.operators.lifetime.mart import IS_BUYER, customer_base, lifetime_mart, mart_totals
 from patronage.operators.lifetime.purchases import PurchaseModel
 from patronage.operators.lifetime.spend import SpendModel
 from patronage.operators.lifetime.value import FittedModels, fit_models
 from patronage.operators.segments.evaluation import SWEEP_SCHEMA
 from patronage.operators.segments.mart import Segmentation, segment_buyers
 from patronage.operators.segments.profiles import profile_frame
+from patronage.operators.star.facts import orders_of_lines
 from patronage.runtime import small_frame
 from patronage.sources.metrics_csv import write_metrics
 from patronage.sources.warehouse import Warehouse, draft_together, publish_all, stamped
@@ -25,6 +26,11 @@ SEGMENT_PROFILES = "segment_profiles"
 log = logging.getLogger(__name__)
 
 
+def stored_base(warehouse: Warehouse) -> DataFrame:
+    """The ``customer_base`` of the stored star schema."""
+    return customer_base(warehouse.star.read("dim_customer"), orders_of_lines(warehouse.star.read("fact_sales")))
+
+
 def build_lifetime_mart(warehouse: Warehouse, base: DataFrame) -> tuple[FittedModels, Row]:
     """Fit both models to a ``customer_base``, and store them with the mart. Returns the fits and the mart's totals."""
     fits = fit_models(base.where(IS_BUYER))

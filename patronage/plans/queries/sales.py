@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.reports import localized, products, sales, stores
 from patronage.operators.star.dimensions import calendar
-from patronage.operators.star.facts import with_return_reason
+from patronage.operators.star.facts import priced_returns, with_return_reason
 from patronage.plans.views import SourceViews
 from patronage.runtime import concurrently, materialize
 
@@ -60,7 +60,9 @@ def category_brand_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and margin before and after returns along the product hierarchy."""
     views = SourceViews.of_folder(spark, folder)
     hierarchy = views.with_hierarchy(views.products).select("product_id", "category_name", "brand_name")
-    return products.category_brand_margin(*concurrently(spark, lambda: materialize(hierarchy), views.lines), views.returns())
+    hierarchy, lines = concurrently(spark, lambda: materialize(hierarchy), views.stored_lines)
+    returns = priced_returns(views.read("src_return_item"), lines, views.policy.calendar)
+    return products.category_brand_margin(hierarchy, lines, returns)
 
 
 def returns_by_reason(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,7 @@ from patronage.operators.ordering import number_rows
 from patronage.operators.star import dimensions, facts
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accepted
 from patronage.runtime import concurrently, materialize, split_skewed_joins
-from patronage.sources.schemas import SOURCE_SCHEMAS
-from patronage.sources.tables import ParquetFolder, Tables
+from patronage.sources.tables import Tables, source_folder
 
 
 def keyed_dimension(members: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,13 +30,12 @@ class SourceViews:
     def __init__(self, source: Tables, policy: LoadPolicy = DEFAULT_POLICY):
         split_skewed_joins(source.spark)
         self.spark = source.spark
-        self.source = source
         self.policy = policy
         self.read = cache(source.read)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str) -> SourceViews:
-        return cls(ParquetFolder(spark, folder, SOURCE_SCHEMAS))
+        return cls(source_folder(spark, folder))
 
     @cached_property
     def screened_customers(self) -> DataFrame:
@@ -69,6 +67,14 @@ class SourceViews:
     def with_zone(self, stores: DataFrame) -> DataFrame:
         return dimensions.with_zone(stores, self.read("src_city_zone"), self.policy)
 
+    def screened_dimensions(self) -> dict[str, DataFrame]:
+        """By table name, all source rows of each dimension with all attributes but the surrogate key."""
+        return {
+            "dim_customer": self.screened_customers,
+            "dim_product": self.with_hierarchy(self.screened_products),
+            "dim_location": self.with_zone(self.screened_stores),
+        }
+
     def locations(self) -> DataFrame:
         """The whole location dimension."""
         return keyed_dimension(self.with_zone(self.stores), dimensions.LOCATION_COLUMNS)
@@ -99,11 +105,15 @@ class SourceViews:
     def lines(self) -> DataFrame:
         return facts.sale_lines(self.read("src_sale_item"), self.read("src_sale"), self.dimensions)
 
-    def numbered_lines(self, columns: Sequence[str]) -> DataFrame:
-        """Chosen columns of the sales fact, always with ``sale_item_key`` and the source's ids."""
-        lines = facts.sale_lines(self._items("is_returned" in columns), self.read("src_sale"), self.keyed_dimensions)
-        wanted = {*columns, *facts.SALES_ORDER, *facts.NATURAL_IDS}
-        return number_rows(lines.select([c for c in lines.columns if c in wanted]), facts.SALES_ORDER, "sale_item_key")
+    def stored_lines(self) -> DataFrame:
+        """The ids and amounts of ``lines``, written once for a job that reads them several times."""
+        lines = self.lines()
+        wanted = ["sale_item_id", "customer_id", "product_id", *facts.NEEDED_BY_RETURNS]
+        return materialize(lines.select([name for name in wanted if name in lines.columns]))
+
+    def keyed_lines(self, flagged: bool = False) -> DataFrame:
+        """Loaded lines with all surrogate keys, and with ``is_returned`` if ``flagged``."""
+        return facts.with_sales_key(facts.sale_lines(self._items(flagged), self.read("src_sale"), self.keyed_dimensions))
 
     def screened_returns(self) -> DataFrame:
         return facts.screen_returns(self.read("src_return_item"), self._returned_lines(), self.policy.calendar)
@@ -133,7 +143,7 @@ class SourceViews:
 
     def _returned_lines(self) -> DataFrame:
         """Only the few lines that came back are taken through the joins."""
-        items = self.read("src_sale_item").join(self.read("src_return_item"), "sale_item_id", "left_semi")
+        items = facts.named_by(self.read("src_sale_item"), self.read("src_return_item"), "sale_item_id")
         return facts.sale_lines(items, self.read("src_sale"), self.dimensions)
 
     def _items(self, flagged: bool) -> DataFrame:

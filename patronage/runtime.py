@@ -19,16 +19,22 @@ from pyspark.sql.types import StructType
 from patronage.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 CONCURRENT_JOBS = 8
 
+# By default Spark splits a join partition only beyond 256 MB and five times the median, and never if that takes a
+# further shuffle. These settings have it split any partition large enough to hold up its stage.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    SKEW_SETTING: "true",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates far more classes than the hundred that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -39,9 +45,10 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where that costs a further shuffle, unless the session says otherwise."""
-    if spark.conf.get(SKEW_SETTING, None) is None:
-        spark.conf.set(SKEW_SETTING, "true")
+    """Apply those ``SKEW_SETTINGS`` on which the session has no opinion of its own."""
+    for key, value in SKEW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.sources.filesystem import SharedPath
+from patronage.sources.schemas import SOURCE_SCHEMAS
 
 
 class MissingTableError(LookupError):
@@ -39,6 +40,11 @@ class ParquetFolder:
         return self.spark.read.load(str(self._folder / f"{name}.parquet"), "parquet", self._schemas.get(name))
 
 
+def source_folder(spark: SparkSession, folder: str) -> ParquetFolder:
+    """The operational tables in a folder, read with their declared schemas."""
+    return ParquetFolder(spark, folder, SOURCE_SCHEMAS)
+
+
 class Frames:
     """DataFrames that the caller already holds, under table names."""
 

@@ -35,13 +35,15 @@ class Arrivals:
 
     def follow(self, table: str, target: Layer, name: str, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start, or resume, the stream called ``name`` that feeds tables of ``target``."""
+
+        def run(rows: DataFrame, batch: int) -> None:
+            # Set on the stream's own copy of the session. Otherwise what a step caches keeps every shuffle partition,
+            # and a small batch is written as hundreds of files.
+            rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            step(rows, batch)
+
         split_skewed_joins(self.spark)
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = reader.parquet(self.folder).writeStream.foreachBatch(step).trigger(**trigger)
+        writer = reader.parquet(self.folder).writeStream.foreachBatch(run).trigger(**trigger)
         return writer.option("checkpointLocation", str(target.folder / "checkpoints" / name)).start()
-
-
-def named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table that a batch refers to. With a small batch the table is scanned, but not shuffled."""
-    return table.join(batch.select(key).distinct(), key, "left_semi")

@@ -13,7 +13,7 @@ from patronage.operators.star.screening import DEFAULT_POLICY, accepted, rejecte
 from patronage.runtime import cached, concurrently
 from patronage.sources.schemas import source_columns
 from patronage.sources.warehouse import Layer, stamped
-from patronage.streaming.arrivals import Arrivals, named_by
+from patronage.streaming.arrivals import Arrivals
 
 SALE_LINES, REJECTED_LINES = "sale_lines", "rejected_sale_lines"
 RETURNS, REJECTED_RETURNS = "returns", "rejected_returns"
@@ -23,7 +23,7 @@ def stream_sale_lines(arrivals: Arrivals, sales: DataFrame, dimensions: facts.Di
     """Append arriving sale lines to ``sale_lines``, and those that cannot load to ``rejected_sale_lines``."""
 
     def step(items: DataFrame, batch: int) -> None:
-        screened = facts.screen_lines(items, named_by(sales, items, "sale_id"), dimensions)
+        screened = facts.screen_lines(items, facts.named_by(sales, items, "sale_id"), dimensions)
         _append(screened, facts.SALES_COLUMNS, "src_sale_item", target, (SALE_LINES, REJECTED_LINES), batch)
 
     return arrivals.follow("src_sale_item", target, SALE_LINES, step)
@@ -35,7 +35,7 @@ def stream_returns(
     """Price arriving returns against the stored ``lines``, and append them to ``returns`` or ``rejected_returns``."""
 
     def step(returns: DataFrame, batch: int) -> None:
-        sold = named_by(lines, returns, "sale_item_id")
+        sold = facts.named_by(lines, returns, "sale_item_id")
         screened = facts.screen_returns(facts.with_return_reason(returns, reasons), sold, calendar)
         _append(screened, facts.RETURNS_COLUMNS, "src_return_item", target, (RETURNS, REJECTED_RETURNS), batch)
 

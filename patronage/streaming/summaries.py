@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.dates import month_start, year_month
 from patronage.functions.money import money, total
 from patronage.operators.lifetime.rfm import purchase_days, rfm_measures
-from patronage.operators.star.facts import Dimensions, orders_of_source, screen_lines
+from patronage.operators.star.facts import Dimensions, named_by, orders_of_source, screen_lines
 from patronage.runtime import cached
 from patronage.sources.warehouse import Layer, Table
-from patronage.streaming.arrivals import Arrivals, named_by
+from patronage.streaming.arrivals import Arrivals
 
 MONTHLY_SALES, MONTHLY_MEMBERS = "monthly_sales", "monthly_members"
 CUSTOMER_RFM = "customer_rfm"
