@@ -6,9 +6,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from patronage.plans.queries import sql
+
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
@@ -17,6 +20,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def sql_frame(select: str, folder: str) -> pd.DataFrame:
+    """A ``SELECT`` over the stated results, sorted by its first column."""
+    table = run_sql(sql.self_contained(select), folder)
+    return table.sort_by(table.column_names[0]).to_pandas()
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, by one part in a billion."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
@@ -33,3 +42,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         elif not got.equals(wanted):
             differences = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             raise AssertionError(f"{len(differences)} values of {field.name} differ, such as {differences[:3]}")
+
+
+def text_rows(df: DataFrame, columns: str = "*") -> list[str]:
+    """The given columns of all rows as sorted text, for comparing with values written out by hand."""
+    return sorted("|".join(map(str, row)) for row in df.select(columns.split()).collect())
