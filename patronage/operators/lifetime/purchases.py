@@ -7,6 +7,7 @@ probability spread as Beta(a, b). In the formulas, x is a buyer's frequency, t t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -19,11 +20,13 @@ from patronage.functions.special import log_rising
 from patronage.operators.lifetime.fitting import PENALIZERS, Expansion, Fit, first_converging, minimise
 from patronage.operators.lifetime.rfm import RFM_COLUMNS
 from patronage.operators.passes import passes_over
-from patronage.runtime import materialize
+from patronage.runtime import concurrently, materialize
 
 YEAR_DAYS = 365
 
 _STARTS = np.array([(r, alpha, a, 2.0) for r, alpha, a in product((0.4, 1.5), (0.01, 0.05, 0.3), (0.2, 1.0))])
+# A small group can have a second basin, in which buyers leave after their first repeat purchase or never.
+_ALL_OR_NOTHING_STARTS = _STARTS * [1, 1, 1e-3, 1e-3]
 _SERIES_TOLERANCE = 1e-16
 _SERIES_CELLS = 1 << 20
 
@@ -45,12 +48,8 @@ def fit_purchases(buyers: DataFrame, penalizers: Sequence[float] = PENALIZERS) -
     patterns, sizes, spans = _purchase_patterns(buyers, F.lit(0))
     if not sizes:
         return Fit(0)
-
-    def in_days(r: float, alpha: float, a: float, b: float) -> PurchaseModel:
-        return PurchaseModel(r, alpha * spans[0], a, b)
-
     with passes_over(patterns) as rows:
-        return first_converging(rows, log_likelihood, _STARTS, sizes[0], in_days, penalizers)
+        return first_converging(rows, log_likelihood, _STARTS, sizes[0], partial(_in_days, spans[0]), penalizers)
 
 
 def fit_purchases_by(buyers: DataFrame, group: str, penalizer: float = PENALIZERS[0]) -> dict[int, Fit[PurchaseModel]]:
@@ -61,11 +60,13 @@ def fit_purchases_by(buyers: DataFrame, group: str, penalizer: float = PENALIZER
     """
     patterns, sizes, spans = _purchase_patterns(buyers, F.col(group))
     with passes_over(patterns) as rows:
-        optima = minimise(rows, log_likelihood, _STARTS, sizes, penalizer)
-    return {
-        key: Fit(sizes[key], PurchaseModel(*(found * [1, spans[key], 1, 1]).tolist()), penalizer, objective)
-        for key, (found, objective, _) in optima.items()
-    }
+        search = partial(minimise, rows, log_likelihood, sizes=sizes, penalizer=penalizer)
+        basins = concurrently(buyers.sparkSession, partial(search, _STARTS), partial(search, _ALL_OR_NOTHING_STARTS))
+    fits = {}
+    for key, size in sizes.items():
+        best = min((optima[key] for optima in basins), key=lambda optimum: optimum.objective)
+        fits[key] = Fit(size, _in_days(spans[key], *best.parameters.tolist()), penalizer, best.objective)
+    return fits
 
 
 def alive_probability(model: PurchaseModel) -> Column:
@@ -132,6 +133,10 @@ def log_likelihood(parameters: np.ndarray, rows: Mapping[str, np.ndarray]) -> Ex
     return Expansion(value + weight @ log_either, gradient + slopes @ gone, hessian)
 
 
+def _in_days(span: int, r: float, alpha: float, a: float, b: float) -> PurchaseModel:
+    return PurchaseModel(r, alpha * span, a, b)
+
+
 def _purchase_patterns(buyers: DataFrame, group: Column) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
     """Distinct ``(x, t, T)`` with their buyers as ``weight`` and time rescaled; each group's size and time scale."""
     patterns = materialize(buyers.groupBy(group.cast("int").alias("group"), *RFM_COLUMNS).count())

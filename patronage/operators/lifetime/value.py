@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.money import or_one
@@ -18,7 +18,7 @@ from patronage.operators.lifetime.purchases import (
     weighted_purchases,
 )
 from patronage.operators.lifetime.spend import IS_REPEATER, SpendModel, expected_spend, fit_spend
-from patronage.runtime import concurrently
+from patronage.runtime import concurrently, small_frame
 
 MONTH_DAYS = 30
 HEURISTIC_ALIVE_RANGE = (0.05, 0.95)
@@ -38,6 +38,15 @@ class FittedModels:
             return f"{purchases}; no spend model converged, so each buyer's own mean spend is used"
         return f"{purchases}; spend model converged with penalizer {self.spend.penalizer}"
 
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """One row per model; its ``parameters`` are null if it did not converge."""
+        rows = [
+            (name, fit.model and list(fit.model), fit.penalizer, fit.objective, fit.n_buyers)
+            for name, fit in (("purchases", self.purchases), ("spend", self.spend))
+        ]
+        schema = "model string, parameters array<double>, penalizer double, objective double, n_buyers bigint"
+        return small_frame(spark, rows, schema)
+
 
 def fit_models(buyers: DataFrame) -> FittedModels:
     """Fit the purchase and spend models side by side."""

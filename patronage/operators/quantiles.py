@@ -43,7 +43,9 @@ def cut_points(column: str) -> Column:
     return F.percentile_approx(F.col(column).cast("double"), shares, SKETCH_ACCURACY // 5)
 
 
-def with_share_below(df: DataFrame, column: str, cuts: Sequence[Sequence[float]], which: Column, name: str) -> DataFrame:
+def with_share_below(
+    df: DataFrame, column: str, cuts: Sequence[Sequence[float]], which: Column, name: str
+) -> DataFrame:
     """Add the estimated share of values strictly below each row's, to within about a quarter of a percent.
 
     ``cuts`` holds one or more results of ``cut_points``, and ``which`` says which of them applies to a row. The

@@ -132,12 +132,19 @@ def cohort_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def approx_distinct_buyers(lines: DataFrame) -> DataFrame:
-    """Estimated customers and orders by month, by year and overall. Monthly sketches are merged for the longer periods."""
+    """Estimated customers and orders by month, by year and overall, by merging one pair of sketches per month."""
     months = lines.groupBy(month_start("sale_timestamp").alias("month")).agg(
         F.count("*").alias("n_lines"),
         F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
         F.hll_sketch_agg("sale_id", SKETCH_BITS).alias("orders"),
     )
     periods = F.array(year_month("month"), F.year("month").cast("string"), F.lit("all"))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("customers", "orders")]
-    return months.withColumn("period", F.explode(periods)).groupBy("period").agg(F.sum("n_lines").alias("n_lines"), *estimates)
+    return (
+        months.withColumn("period", F.explode(periods))
+        .groupBy("period")
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+        )
+    )

@@ -25,9 +25,10 @@ def store_metrics(stores: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("n_returned").alias("n_returned"),
         F.sum("n_lines").alias("n_lines"),
     )
-    located = stores.dropna(subset=["latitude", "longitude"]).select([c for c in LOCATION_COLUMNS if c in stores.columns])
     return (
-        located.join(sales, "store_id", "left")
+        stores.select([name for name in LOCATION_COLUMNS if name in stores.columns])
+        .dropna(subset=["latitude", "longitude"])
+        .join(sales, "store_id", "left")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in sales.columns[1:]})
         .withColumns(
             {

@@ -44,7 +44,10 @@ def with_features(mart: DataFrame, features: Sequence[str] = FEATURES, min_buyer
     n_buyers, *moments = mart.where(IS_BUYER).selectExpr("count(*)", *spreads).first()
     if n_buyers < min_buyers:
         raise TooFewBuyersError(f"Segmentation needs at least {min_buyers} buyers, but there are {n_buyers}")
-    scores = [(F.expr(v) - mean) / deviation if deviation else F.lit(0.0) for v, (mean, deviation) in zip(values, moments)]
+    scores = [
+        (F.expr(value) - mean) / deviation if deviation else F.lit(0.0)
+        for value, (mean, deviation) in zip(values, moments)
+    ]
     return mart.withColumn("features", F.when(F.expr(IS_BUYER), F.array(*scores)))
 
 

@@ -32,7 +32,7 @@ Totals = Callable[[list[np.ndarray]], list[np.ndarray]]
 
 
 class Partition(NamedTuple):
-    """Points belong to the nearest of ``centres``. ``means`` are their clusters' means; an empty one keeps its centre."""
+    """Points belong to the nearest of ``centres``. Among the clusters' ``means`` an empty one keeps its centre."""
 
     centres: np.ndarray
     means: np.ndarray

@@ -70,8 +70,11 @@ def flag_returned(lines: DataFrame, returns: DataFrame, name: str = "is_returned
 
 
 def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of a large table that some ``rows`` refer to. If they are few it is scanned, but not shuffled."""
-    return table.join(rows.select(key).distinct(), key, "left_semi")
+    """The part of a large table that some ``rows`` refer to. If they are few the table is scanned, but not shuffled.
+
+    The part becomes a stage of its own, without which Spark could not split a hot key when it is joined again.
+    """
+    return table.join(rows.select(key).distinct(), key, "left_semi").hint("rebalance")
 
 
 def orders_of_lines(lines: DataFrame) -> DataFrame:

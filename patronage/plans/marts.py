@@ -34,13 +34,8 @@ def stored_base(warehouse: Warehouse) -> DataFrame:
 def build_lifetime_mart(warehouse: Warehouse, base: DataFrame) -> tuple[FittedModels, Row]:
     """Fit both models to a ``customer_base``, and store them with the mart. Returns the fits and the mart's totals."""
     fits = fit_models(base.where(IS_BUYER))
-    models = small_frame(
-        warehouse.spark,
-        [(name, fit.model and list(fit.model), fit.penalizer, fit.objective, fit.n_buyers) for name, fit in vars(fits).items()],
-        "model string, parameters array<double>, penalizer double, objective double, n_buyers bigint",
-    )
     mart = lifetime_mart(base, fits.purchases.model, fits.spend.model)
-    _store(warehouse, {LIFETIME_MART: mart, LIFETIME_MODELS: models.coalesce(1)})
+    _store(warehouse, {LIFETIME_MART: mart, LIFETIME_MODELS: fits.frame(warehouse.spark).coalesce(1)})
     totals = mart_totals(warehouse.marts.read(LIFETIME_MART)).first()
     log.info("Lifetime value mart: %s; %s", fits.describe(), ", ".join(f"{k} {v}" for k, v in totals.asDict().items()))
     return fits, totals

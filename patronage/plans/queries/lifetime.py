@@ -46,7 +46,7 @@ def event_rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_snapshot_backfill(spark: SparkSession, folder: str, model: PurchaseModel = saved.PURCHASES) -> DataFrame:
     """Every buyer's summary and probability of being active as they stood at the end of each year."""
-    snapshots = rfm.year_end_summaries(_purchase_days(SourceViews.of_folder(spark, folder)), "customer_id")
+    snapshots = rfm.year_end_summaries(_purchase_days(spark, folder), "customer_id")
     alive = alive_probability(model).alias("alive_probability")
     return snapshots.select("snapshot_date", "customer_id", *_SUMMARY, alive)
 
@@ -99,7 +99,7 @@ def heuristic_cltv(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_holdout_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's forecast from a model that has not seen the last year, beside their purchases in it."""
-    return studies.holdout_backtest(_purchase_days(SourceViews.of_folder(spark, folder)), "customer_id")
+    return studies.holdout_backtest(_purchase_days(spark, folder), "customer_id")
 
 
 def net_margin_cltv(spark: SparkSession, folder: str, purchases: PurchaseModel = saved.PURCHASES) -> DataFrame:
@@ -130,15 +130,19 @@ def cltv_summary(spark: SparkSession, folder: str) -> DataFrame:
     return mart.mart_totals(saved.mart(SourceViews.of_folder(spark, folder)))
 
 
-def _purchase_days(views: SourceViews) -> DataFrame:
-    return views.of_known_customers(rfm.purchase_days(views.orders_of_anyone(), "customer_id", "sale_timestamp", "amount"))
+def _days_of_anyone(views: SourceViews) -> DataFrame:
+    return rfm.purchase_days(views.orders_of_anyone(), "customer_id", "sale_timestamp", "amount")
+
+
+def _purchase_days(spark: SparkSession, folder: str) -> DataFrame:
+    views = SourceViews.of_folder(spark, folder)
+    return views.of_known_customers(_days_of_anyone(views))
 
 
 def _buyers(spark: SparkSession, folder: str, capped: bool = False) -> DataFrame:
     views = SourceViews.of_folder(spark, folder)
-    days = rfm.purchase_days(views.orders_of_anyone(), "customer_id", "sale_timestamp", "amount")
     known = views.customers.select("customer_id", "signup_year")
-    buyers = materialize(rfm.summarise_buyers(days, "customer_id").join(known, "customer_id"))
+    buyers = materialize(rfm.summarise_buyers(_days_of_anyone(views), "customer_id").join(known, "customer_id"))
     snapshot, n_buyers = rfm.latest_purchase(buyers)
     return rfm.as_of(rfm.cap_spend(buyers, n_buyers=n_buyers) if capped else buyers, snapshot)
 

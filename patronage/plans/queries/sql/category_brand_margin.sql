@@ -10,7 +10,9 @@ SELECT CASE grouping(category_name, brand_name) WHEN 0 THEN 'brand' WHEN 1 THEN
 FROM sale_lines
 JOIN dim_product USING (product_id)
 LEFT JOIN (
-    SELECT sale_item_id, sum(refund_amount) AS refunded, sum(margin_lost) AS lost FROM fact_returns GROUP BY sale_item_id
+    SELECT sale_item_id, sum(refund_amount) AS refunded, sum(margin_lost) AS lost
+    FROM fact_returns
+    GROUP BY sale_item_id
 ) USING (sale_item_id)
 GROUP BY ROLLUP (category_name, brand_name)
 HAVING count(*) > 0

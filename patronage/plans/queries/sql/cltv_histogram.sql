@@ -12,7 +12,8 @@ counts AS (
 ),
 bins AS (
     SELECT unnest(generate_series(1, CASE WHEN width = 0 THEN 1 ELSE 40 END)) AS bin, *
-    FROM (SELECT low, width, avg(units) / 2000 AS mean_cltv, median(units) / 2000 AS median_cltv FROM spread GROUP BY ALL)
+    FROM (SELECT low, width, avg(units) / 2000 AS mean_cltv, median(units) / 2000 AS median_cltv
+          FROM spread GROUP BY ALL)
 )
 SELECT bin::INTEGER AS bin,
        (low + width * (bin - 1) / 40) / 2000 AS bin_low,

@@ -3,7 +3,9 @@ SELECT check_no, category,
        CASE WHEN category = 'quality' THEN 'warning' ELSE 'error' END AS severity,
        coalesce(measured, 0)::BIGINT AS actual,
        bound::BIGINT AS expected,
-       CASE category WHEN 'counts' THEN actual >= bound WHEN 'quality' THEN actual <= bound ELSE actual = 0 END AS passed
+       CASE category WHEN 'counts' THEN actual >= bound
+                     WHEN 'quality' THEN actual <= bound
+                     ELSE actual = 0 END AS passed
 FROM (VALUES
     (1, 'counts', DATE '2027-01-01' - DATE '2019-01-01', 2900),
     (2, 'counts', (SELECT count(*) FROM dim_customer), 1),

@@ -7,5 +7,6 @@ SELECT snapshot_date, customer_id,
             ELSE 1 / (1 + 0.4 / (frequency + 2) * pow((70 + customer_age_days) / (70 + recency_days), 0.6 + frequency))
        END AS alive_probability
 FROM purchase_days
-JOIN (SELECT DISTINCT make_date(year(sale_day), 12, 31) AS snapshot_date FROM purchase_days) ON sale_day <= snapshot_date
+JOIN (SELECT DISTINCT make_date(year(sale_day), 12, 31) AS snapshot_date FROM purchase_days)
+    ON sale_day <= snapshot_date
 GROUP BY snapshot_date, customer_id

@@ -113,7 +113,8 @@ class SourceViews:
 
     def keyed_lines(self, flagged: bool = False) -> DataFrame:
         """Loaded lines with all surrogate keys, and with ``is_returned`` if ``flagged``."""
-        return facts.with_sales_key(facts.sale_lines(self._items(flagged), self.read("src_sale"), self.keyed_dimensions))
+        lines = facts.sale_lines(self._items(flagged), self.read("src_sale"), self.keyed_dimensions)
+        return facts.with_sales_key(lines)
 
     def screened_returns(self) -> DataFrame:
         return facts.screen_returns(self.read("src_return_item"), self._returned_lines(), self.policy.calendar)

@@ -28,7 +28,7 @@ from patronage.sources.filesystem import SharedPath
 from patronage.sources.tables import Combined, MissingTableError, Tables
 
 LAYERS = ("staging", "star", "quarantine", "marts", "reports", "live")
-MAX_PENDING_UPSERTS = 8
+MAX_LOADS_BEFORE_COMPACTION = 9
 
 # The facts are kept in one folder per year and in time order, so a date range skips folders and then row groups.
 PARTITION_COLUMNS = {"fact_sales": ["year"], "fact_returns": ["year"]}
@@ -120,15 +120,15 @@ class Table:
         self.draft(rows, append=True).publish(batch=batch)
 
     def upsert(self, rows: DataFrame, key: str, batch: int | None = None) -> None:
-        """Insert or overwrite rows by ``key``, writing only them. Now and then the table is rewritten as one."""
+        """Insert or overwrite rows by ``key``, writing only them."""
+        self._write(rows, "upsert" if self.exists() else "full").publish(batch=batch, key=key)
+        self.compact(key)
+
+    def compact(self, *order_by: str) -> None:
+        """Rewrite the table as one load, in the given order unless it has its own, if it has grown into many."""
         loads = self._in_force()
-        if not loads:
-            self.replace(rows, batch)
-        elif sum(load.kind == "upsert" for load in loads) < MAX_PENDING_UPSERTS:
-            self._write(rows, "upsert").publish(batch=batch, key=key)
-        else:
-            merged = rows.unionByName(self.read().join(rows.select(key), key, "left_anti"))
-            self.replace(merged.orderBy(SORT_COLUMNS.get(self.name, key)), batch)
+        if len(loads) > MAX_LOADS_BEFORE_COMPACTION:
+            self.replace(self.read().orderBy(*SORT_COLUMNS.get(self.name, order_by)), loads[-1].notes().get("batch"))
 
     def superseded(self) -> list[str]:
         """Folders of loads that a later full load has replaced."""

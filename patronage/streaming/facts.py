@@ -12,19 +12,21 @@ from patronage.operators.star import facts
 from patronage.operators.star.screening import DEFAULT_POLICY, accepted, rejected
 from patronage.runtime import cached, concurrently
 from patronage.sources.schemas import source_columns
-from patronage.sources.warehouse import Layer, stamped
+from patronage.sources.warehouse import Layer, Table, stamped
 from patronage.streaming.arrivals import Arrivals
 
 SALE_LINES, REJECTED_LINES = "sale_lines", "rejected_sale_lines"
 RETURNS, REJECTED_RETURNS = "returns", "rejected_returns"
 
 
-def stream_sale_lines(arrivals: Arrivals, sales: DataFrame, dimensions: facts.Dimensions, target: Layer) -> StreamingQuery:
+def stream_sale_lines(
+    arrivals: Arrivals, sales: DataFrame, dimensions: facts.Dimensions, target: Layer
+) -> StreamingQuery:
     """Append arriving sale lines to ``sale_lines``, and those that cannot load to ``rejected_sale_lines``."""
 
     def step(items: DataFrame, batch: int) -> None:
         screened = facts.screen_lines(items, facts.named_by(sales, items, "sale_id"), dimensions)
-        _append(screened, facts.SALES_COLUMNS, "src_sale_item", target, (SALE_LINES, REJECTED_LINES), batch)
+        _append(screened, facts.SALES_COLUMNS, "src_sale_item", target[SALE_LINES], target[REJECTED_LINES], batch)
 
     return arrivals.follow("src_sale_item", target, SALE_LINES, step)
 
@@ -37,17 +39,15 @@ def stream_returns(
     def step(returns: DataFrame, batch: int) -> None:
         sold = facts.named_by(lines, returns, "sale_item_id")
         screened = facts.screen_returns(facts.with_return_reason(returns, reasons), sold, calendar)
-        _append(screened, facts.RETURNS_COLUMNS, "src_return_item", target, (RETURNS, REJECTED_RETURNS), batch)
+        _append(screened, facts.RETURNS_COLUMNS, "src_return_item", target[RETURNS], target[REJECTED_RETURNS], batch)
 
     return arrivals.follow("src_return_item", target, RETURNS, step)
 
 
-def _append(
-    screened: DataFrame, fact_columns: list[str], source: str, target: Layer, names: tuple[str, str], batch: int
-) -> None:
-    loaded = [name for name in fact_columns + facts.NATURAL_IDS if name in screened.columns]
+def _append(screened: DataFrame, columns: list[str], source: str, fact: Table, quarantine: Table, batch: int) -> None:
+    loaded = [name for name in columns + facts.NATURAL_IDS if name in screened.columns]
     original = source_columns(source)
     with cached(screened.select(*dict.fromkeys(loaded + original), "reason")) as rows:
-        contents = zip((target[name] for name in names), (stamped(accepted(rows).select(loaded)), rejected(rows, original)))
-        pending = [partial(table.append, part, batch) for table, part in contents if not table.holds_batch(batch)]
+        parts = {fact: stamped(accepted(rows).select(loaded)), quarantine: rejected(rows, original)}
+        pending = [partial(table.append, part, batch) for table, part in parts.items() if not table.holds_batch(batch)]
         concurrently(rows.sparkSession, *pending)

@@ -30,34 +30,12 @@ def stream_monthly_sales(arrivals: Arrivals, sales: DataFrame, dimensions: Dimen
     def step(items: DataFrame, batch: int) -> None:
         if members.holds_batch(batch):
             return
-        orders = _orders(items, sales, dimensions).withColumn("month", month_start("sale_timestamp"))
-        roles = "inline(array(struct(true AS is_order, sale_id AS id), struct(false AS is_order, customer_id AS id)))"
-        seen_now = (
-            orders.selectExpr("month", "n_lines", "amount", "margin", roles)
-            .groupBy("month", "is_order", "id")
-            .agg(*(F.sum(F.when(F.col("is_order"), F.col(name))).alias(name) for name in ("n_lines", "amount", "margin")))
-        )
-        with cached(seen_now):
-            unseen = seen_now.select("month", "is_order", "id")
-            if members.exists():
-                months = seen_now.agg(F.collect_set("month")).first()[0]
-                earlier = members.read().where(F.col("month").isin(months)).join(unseen, unseen.columns, "left_semi")
-                unseen = unseen.join(earlier, unseen.columns, "left_anti")
-            newcomers = members.draft(unseen.sortWithinPartitions("month"), append=True)
-            counts = newcomers.read().selectExpr("month", "is_order AS new_order", "NOT is_order AS new_customer")
-            increase = (
-                seen_now.unionByName(counts, allowMissingColumns=True)
-                .groupBy("month")
-                .agg(
-                    F.sum("n_lines").alias("n_lines"),
-                    F.count_if("new_order").alias("n_orders"),
-                    F.count_if("new_customer").alias("n_customers"),
-                    total("amount").alias("revenue"),
-                    total("margin").alias("margin"),
-                )
-            )
-            _add_to(figures, increase.select(year_month("month").alias("year_month"), *increase.columns[1:]), batch)
-            newcomers.publish(batch=batch)
+        dated = _orders(items, sales, dimensions).withColumn("month", month_start("sale_timestamp"))
+        with cached(dated.drop("sale_timestamp", "store_id", "units")) as orders:
+            newcomers = members.draft(_unseen_members(orders, members), append=True)
+            _add_to(figures, _monthly_increase(orders, newcomers.read()), batch)
+        newcomers.publish(batch=batch)
+        members.compact("month", "id")
 
     return arrivals.follow("src_sale_item", target, MONTHLY_SALES, step)
 
@@ -109,6 +87,31 @@ def _orders(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataF
     return orders.join(dimensions.customers.select("customer_id"), "customer_id")
 
 
+def _unseen_members(orders: DataFrame, members: Table) -> DataFrame:
+    """The orders and customers that their month has not counted yet. Only the months concerned are looked up."""
+    roles = "stack(2, true, sale_id, false, customer_id) AS (is_order, id)"
+    present = orders.selectExpr("month", roles).distinct()
+    if members.exists():
+        months = orders.agg(F.collect_set("month")).first()[0]
+        present = present.join(members.read().where(F.col("month").isin(months)), present.columns, "left_anti")
+    return present.sortWithinPartitions("month")
+
+
+def _monthly_increase(orders: DataFrame, newcomers: DataFrame) -> DataFrame:
+    months = (
+        orders.unionByName(newcomers, allowMissingColumns=True)
+        .groupBy(F.col("month").alias("year_month"))
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.count_if("is_order").alias("n_orders"),
+            F.count_if(~F.col("is_order")).alias("n_customers"),
+            total("amount").alias("revenue"),
+            total("margin").alias("margin"),
+        )
+    )
+    return months.withColumn("year_month", year_month("year_month"))
+
+
 def _add_to(table: Table, increase: DataFrame, batch: int) -> None:
     """Add a batch's sums to a small table whose first column is its key, unless the table already holds them."""
     if table.holds_batch(batch):

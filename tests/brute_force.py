@@ -12,7 +12,8 @@ lgamma = np.vectorize(math.lgamma)
 
 def purchase_log_likelihood(parameters, x, t, age):
     r, alpha, a, b = parameters
-    front = lgamma(r + x) - lgamma(r) + r * np.log(alpha) + lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+    staying = lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+    front = lgamma(r + x) - lgamma(r) + r * np.log(alpha) + staying
     gone = np.log(a / (b + np.maximum(x - 1, 0))) - (r + x) * np.log(alpha + t)
     return front + np.logaddexp(-(r + x) * np.log(alpha + age), np.where(x > 0, gone, -np.inf))
 
@@ -81,7 +82,7 @@ def fit_purchases(x, t, age):
 
 def fit_spend(x, m):
     x, m = x[(x > 0) & (m > 0)], m[(x > 0) & (m > 0)]
-    return minimum(lambda parameters: 0.001 * parameters @ parameters - spend_log_likelihood(parameters, x, m).mean(), 3)
+    return minimum(lambda theta: 0.001 * theta @ theta - spend_log_likelihood(theta, x, m).mean(), 3)
 
 
 def distances(points, others=None):

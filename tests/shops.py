@@ -16,7 +16,9 @@ CORNER_SHOP = {
         (2, "Luis", None, "Mora", None, None, "2023-01-15"),
         (3, "", None, "", None, None, "2023-01-15"),
     ],
-    "src_product": [(10, "Balm", "skin", None, "12.00"), (20, "Gel", "hair", None, "5.00"), (30, "Bag", None, None, "0")],
+    "src_product": [
+        (10, "Balm", "skin", None, "12.00"), (20, "Gel", "hair", None, "5.00"), (30, "Bag", None, None, "0")
+    ],
     "src_central_product": [(10, "B", "01", 1, 1, "10.00", "4.00"), (20, "G", "02", 9, 9, "9.99", None)],
     "src_category": [(1, "Skin care")],
     "src_brand": [(1, "Acme")],

@@ -33,7 +33,8 @@ def test_names_skip_null_and_empty_parts(stored):
 
 
 def test_imputed_cost_is_rounded_but_its_margin_is_not(stored):
-    assert text_rows(stored.star.read("dim_product"), "product_id category_name unit_cost margin_pct cost_was_imputed") == [
+    columns = "product_id category_name unit_cost margin_pct cost_was_imputed"
+    assert text_rows(stored.star.read("dim_product"), columns) == [
         "10|Skin care|4.00|60.00|False",
         "20|hair|5.99|40.00|True",
         "30|None|0.00|None|True",
@@ -49,7 +50,8 @@ def test_city_comes_from_the_zone_then_the_store_then_the_default(stored):
 
 
 def test_sale_lines(stored):
-    assert text_rows(stored.star.read("fact_sales"), "sale_item_key net_amount margin_amount has_discount is_returned") == [
+    columns = "sale_item_key net_amount margin_amount has_discount is_returned"
+    assert text_rows(stored.star.read("fact_sales"), columns) == [
         "1|25.00|13.00|True|True",
         "2|9.99|4.00|False|False",
         "3|10.00|6.00|False|False",
@@ -60,7 +62,9 @@ def test_sale_lines(stored):
 
 def test_returns_are_prorated_and_count_whole_days_only(stored):
     columns = "return_key refund_amount cost_recovered margin_lost days_to_return return_reason"
-    assert text_rows(stored.star.read("fact_returns"), columns) == ["1|8.33|4.00|4.33|0|Broken", "2|9.99|5.99|4.00|0|None"]
+    assert text_rows(stored.star.read("fact_returns"), columns) == [
+        "1|8.33|4.00|4.33|0|Broken", "2|9.99|5.99|4.00|0|None"
+    ]
 
 
 def test_the_line_beyond_the_calendar_is_quarantined_as_it_came(stored):
@@ -87,7 +91,9 @@ def test_orders_are_the_same_from_the_source_and_from_the_stored_fact(spark, cor
 
 def test_order_history_of_a_chosen_customer(stored):
     history = customer_orders(orders_of_lines(stored.star.read("fact_sales")), [1])
-    assert text_rows(history, "order_no sale_id amount has_return") == ["1|102|20.00|False", "2|101|10.00|False", "3|100|34.99|True"]
+    assert text_rows(history, "order_no sale_id amount has_return") == [
+        "1|102|20.00|False", "2|101|10.00|False", "3|100|34.99|True"
+    ]
 
 
 def test_headline_figures(spark, corner_shop):
@@ -96,13 +102,15 @@ def test_headline_figures(spark, corner_shop):
 
 def test_stores_without_sales_show_zeros_and_those_without_coordinates_are_absent(spark, corner_shop):
     metrics = sales.store_metrics(spark, corner_shop)
-    assert text_rows(metrics, "store_id revenue margin n_orders avg_ticket") == ["1|64.97|31.00|3|21.66", "2|0.00|0.00|0|0.00"]
+    assert text_rows(metrics, "store_id revenue margin n_orders avg_ticket") == [
+        "1|64.97|31.00|3|21.66", "2|0.00|0.00|0|0.00"
+    ]
 
 
 def test_history_and_purchase_summary(spark, corner_shop):
     mart = saved.mart(SourceViews.of_folder(spark, corner_shop), named=True)
-    columns = "customer_id num_orders avg_order_value cltv_historic cltv_simple frequency recency_days customer_age_days"
-    assert text_rows(mart, columns) == [
+    history = "customer_id num_orders avg_order_value cltv_historic cltv_simple"
+    assert text_rows(mart, f"{history} frequency recency_days customer_age_days") == [
         "1|3|16.25|35.00|48.75|1|10|40",
         "2|1|19.98|8.00|19.98|0|0|0",
         "3|0|None|0.00|0.00|0|0|0",

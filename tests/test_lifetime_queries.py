@@ -60,7 +60,8 @@ def test_the_fitted_mart_holds_the_scores_at_the_optima(spark, small, buyers):
 
     history, m = histories(buyers), buyers.capped_value.to_numpy()
     purchases, spend = brute_force.fit_purchases(*history)[0], brute_force.fit_spend(history[0], m)[0]
-    alive, expected, value = np.array(mart.where("num_orders > 0").orderBy("customer_id").select(SCORES).collect(), float).T
+    scored = mart.where("num_orders > 0").orderBy("customer_id").select(SCORES)
+    alive, expected, value = np.array(scored.collect(), float).T
     np.testing.assert_allclose(alive, brute_force.alive(purchases, *history), atol=1e-4)
     np.testing.assert_allclose(expected, brute_force.purchases_within(purchases, *history, 365), rtol=1e-4, atol=1e-4)
     np.testing.assert_allclose(value, brute_force.lifetime_value(purchases, spend, *history, m), rtol=1e-4, atol=0.01)
@@ -95,7 +96,8 @@ def test_value_in_margin_after_returns(spark, small, buyers):
         SELECT customer_id, sum(kept) AS historic, coalesce(avg(kept) FILTER (is_repeat), 0) AS m
         FROM (SELECT customer_id, sale_day, sum(margin_amount - coalesce(lost, 0)) AS kept
               FROM sale_lines
-              LEFT JOIN (SELECT sale_item_id, sum(margin_lost) AS lost FROM fact_returns GROUP BY 1) USING (sale_item_id)
+              LEFT JOIN (SELECT sale_item_id, sum(margin_lost) AS lost FROM fact_returns GROUP BY 1)
+                  USING (sale_item_id)
               GROUP BY ALL)
         JOIN purchase_days USING (customer_id, sale_day)
         GROUP BY ALL
@@ -112,7 +114,13 @@ def test_value_in_margin_after_returns(spark, small, buyers):
 
 
 def test_a_summary_as_of_a_given_day_ignores_what_came_later(spark):
-    rows = [("a", date(2024, 1, 1), 1e300), ("a", date(2024, 1, 3), 2.0), ("a", date(2024, 1, 3), 5.0), ("a", date(2024, 2, 1), 9.0)]
-    log = small_frame(spark, [*rows, ("b", date(2024, 2, 1), 1.0)], "card string, paid_on date, paid double")
+    rows = [
+        ("a", date(2024, 1, 1), 1e300),
+        ("a", date(2024, 1, 3), 2.0),
+        ("a", date(2024, 1, 3), 5.0),
+        ("a", date(2024, 2, 1), 9.0),
+        ("b", date(2024, 2, 1), 1.0),
+    ]
+    log = small_frame(spark, rows, "card string, paid_on date, paid double")
     summary = rfm_summary(log, "card", "paid_on", "paid", snapshot=date(2024, 1, 31))
     assert text_rows(summary, "card frequency recency_days customer_age_days monetary_value") == ["a|1|2|30|7.0"]

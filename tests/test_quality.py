@@ -83,4 +83,5 @@ def test_constraints_count_violations_and_a_null_breaks_only_some(spark):
 
 
 def test_a_load_of_awkward_data_breaks_no_constraint(spark, awkward):
-    assert [row.violations for row in warehouse_constraints(spark, awkward).collect()] == [0] * len(constraints.STAR_CONSTRAINTS)
+    audit = warehouse_constraints(spark, awkward).collect()
+    assert [row.violations for row in audit] == [0] * len(constraints.STAR_CONSTRAINTS)

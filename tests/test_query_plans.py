@@ -36,12 +36,18 @@ def test_hot_customers_products_and_sales_are_split(spark, configure):
         return f"if(pmod(hash(id, {salt}), 3) = 0, 0, pmod(xxhash64(id, {salt}), {n_values})) AS {name}"
 
     amounts = ["1 AS quantity", "2.00 AS unit_price", "2.00 AS subtotal", "id AS offer_id"]
-    items = spark.range(60_000).selectExpr("id AS sale_item_id", hot("sale_id", 1, 30_000), hot("product_id", 2, 900), *amounts)
+    items = spark.range(60_000).selectExpr(
+        "id AS sale_item_id", hot("sale_id", 1, 30_000), hot("product_id", 2, 900), *amounts
+    )
     headers = spark.range(30_000).selectExpr(
         "id AS sale_id", hot("customer_id", 3, 900), hot("store_id", 4, 900), "TIMESTAMP_NTZ '2024-01-01' AS sale_date"
     )
-    members = materialize(spark.range(900).selectExpr("id AS customer_id", "id AS product_id", "id AS store_id", "1.00 AS unit_cost"))
-    plan = final_plan(screen_lines(items, headers, Dimensions(members, members, members)).select("sale_item_id", "reason"))
+    members = materialize(
+        spark.range(900).selectExpr("id AS customer_id", "id AS product_id", "id AS store_id", "1.00 AS unit_cost")
+    )
+    plan = final_plan(
+        screen_lines(items, headers, Dimensions(members, members, members)).select("sale_item_id", "reason")
+    )
     assert len(re.findall(r"Join\(skew=true\)", plan)) == 4
 
 

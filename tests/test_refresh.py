@@ -28,16 +28,16 @@ N_BUYERS = 120
 def tidy_shop(tmp_path_factory):
     """Made-up buyers who come and go at different rates, and whose every row can load."""
     random, opening = np.random.default_rng(8), datetime(2021, 1, 1)
-    visits = [
-        (buyer, day)
-        for buyer in range(N_BUYERS)
-        for day in random.integers(300) + np.append(0, random.exponential(random.uniform(9, 90), random.geometric(0.2) - 1)).cumsum()
-        if day < 900
-    ]
+    visits = []
+    for buyer in range(N_BUYERS):
+        first, pauses = random.integers(300), random.exponential(random.uniform(9, 90), random.geometric(0.2) - 1)
+        visits += [(buyer, day) for day in first + np.append(0, pauses).cumsum() if day < 900]
     trade = {
         "src_customer": [(buyer, "Buyer", str(buyer), None, None, None, opening) for buyer in range(N_BUYERS + 5)],
         "src_sale": [(sale, buyer, 1, opening + timedelta(days=day)) for sale, (buyer, day) in enumerate(visits)],
-        "src_sale_item": [(sale, sale, 10, int(random.integers(1, 9)), "10.00", None, None) for sale in range(len(visits))],
+        "src_sale_item": [
+            (sale, sale, 10, int(random.integers(1, 9)), "10.00", None, None) for sale in range(len(visits))
+        ],
     }
     return shops.write_tables(tmp_path_factory.mktemp("tidy"), shops.CORNER_SHOP | trade)
 
@@ -61,12 +61,14 @@ def test_the_segment_mart_follows_from_the_stored_lifetime_mart(spark, refreshed
     buyers = customers.where("num_orders > 0").toPandas()
     raw = buyers[list(FEATURES)].to_numpy(float)
     features = (raw - raw.mean(axis=0)) / raw.std(axis=0)
-    np.testing.assert_allclose(buyers[["pca_x", "pca_y"]], features @ brute_force.principal_axes(features)[0][:2].T, atol=1e-6)
+    np.testing.assert_allclose(
+        buyers[["pca_x", "pca_y"]], features @ brute_force.principal_axes(features)[0][:2].T, atol=1e-6
+    )
     assert brute_force.map_quality(features, buyers[["umap_x", "umap_y"]].to_numpy())[0] > 0.9
 
     [chosen] = read_metrics(spark, warehouse.exports).where("optimal").collect()
     assert sorted(buyers.cluster_id.unique()) == list(range(chosen.k))
-    assert buyers.astype({"cltv_predicted_12m": float}).groupby("cluster_name").cltv_predicted_12m.mean().idxmax() == "Champions"
+    assert buyers.cltv_predicted_12m.astype(float).groupby(buyers.cluster_name).mean().idxmax() == "Champions"
     assert sorted(row.x for row in segment_points(customers, "umap").collect()) == sorted(buyers.umap_x)
 
 
@@ -89,7 +91,9 @@ def test_rescoring_under_the_stored_models_replaces_the_mart_with_an_equal_one(s
 
 def test_published_reports_agree_on_the_margin(spark, refreshed):
     assert main(["audit", refreshed[0]]) == main(["publish", refreshed[0]]) == 0
-    margins = {row.report: row.margin for row in dashboard.reconcile_margins(Warehouse(spark, refreshed[0]).reports).collect()}
+    margins = {
+        row.report: row.margin for row in dashboard.reconcile_margins(Warehouse(spark, refreshed[0]).reports).collect()
+    }
     assert abs(margins.pop("segment_summary") - margins["global_kpis"]) <= 5
     assert len(set(margins.values())) == 1
 

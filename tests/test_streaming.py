@@ -27,7 +27,7 @@ def views(spark, corner_shop):
 
 
 @pytest.fixture
-def replay(spark, tmp_path, monkeypatch):
+def replay(spark, tmp_path, monkeypatch, warehouse):
     """Deliver file by file and restart the job for each. The second batch is cut short after its first table."""
     publish = Draft.publish
 
@@ -42,15 +42,15 @@ def replay(spark, tmp_path, monkeypatch):
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
                     patch.setattr(Draft, "publish", publish_and_crash)
-                    job(arrivals, *inputs).awaitTermination()
+                    job(arrivals, *inputs, warehouse.live).awaitTermination()
             else:
-                job(arrivals, *inputs).awaitTermination()
+                job(arrivals, *inputs, warehouse.live).awaitTermination()
 
     return run
 
 
 def test_sale_lines(replay, views, warehouse):
-    replay("src_sale_item", DELIVERIES, facts.stream_sale_lines, views.read("src_sale"), views.keyed_dimensions, warehouse.live)
+    replay("src_sale_item", DELIVERIES, facts.stream_sale_lines, views.read("src_sale"), views.keyed_dimensions)
     assert text_rows(warehouse.live.read(facts.SALE_LINES), "sale_item_id product_key net_amount") == [
         "1|1|25.00",
         "2|2|9.99",
@@ -65,18 +65,20 @@ def test_sale_lines(replay, views, warehouse):
 def test_returns(replay, views, warehouse):
     first, second = shops.CORNER_SHOP["src_return_item"]
     deliveries = [[second], [first, (3, 6, 1, "2026-01-01", 1)], [(4, *first[1:]), (5, 1, 1, None, 1)]]
-    replay("src_return_item", deliveries, facts.stream_returns, views.stored_lines(), views.read("src_return_reason"), warehouse.live)
+    replay("src_return_item", deliveries, facts.stream_returns, views.stored_lines(), views.read("src_return_reason"))
     assert text_rows(warehouse.live.read(facts.RETURNS), "return_id refund_amount") == ["1|8.33", "2|9.99", "4|8.33"]
     assert text_rows(warehouse.live.read(facts.REJECTED_RETURNS), "return_id reason") == ["3|line", "5|date"]
 
 
 def test_monthly_sales(replay, views, warehouse):
-    replay("src_sale_item", DELIVERIES, summaries.stream_monthly_sales, views.read("src_sale"), views.dimensions, warehouse.live)
-    assert text_rows(warehouse.live.read(summaries.MONTHLY_SALES)) == ["2024-01|4|3|1|64.99|35.00", "2024-02|2|1|1|17.98|2.00"]
+    replay("src_sale_item", DELIVERIES, summaries.stream_monthly_sales, views.read("src_sale"), views.dimensions)
+    assert text_rows(warehouse.live.read(summaries.MONTHLY_SALES)) == [
+        "2024-01|4|3|1|64.99|35.00", "2024-02|2|1|1|17.98|2.00"
+    ]
 
 
 def test_customer_summaries(replay, views, warehouse):
-    replay("src_sale_item", DELIVERIES, summaries.stream_customer_rfm, views.read("src_sale"), views.dimensions, warehouse.live)
+    replay("src_sale_item", DELIVERIES, summaries.stream_customer_rfm, views.read("src_sale"), views.dimensions)
     columns = "customer_id first_purchase last_purchase frequency recency_days monetary_value"
     assert text_rows(warehouse.live.read(summaries.CUSTOMER_RFM), columns) == [
         "1|2024-01-01|2024-01-11|1|10|30.0",
@@ -85,7 +87,7 @@ def test_customer_summaries(replay, views, warehouse):
 
 
 def test_load_counters(replay, views, warehouse):
-    replay("src_sale_item", DELIVERIES, summaries.stream_load_counters, views.read("src_sale"), views.dimensions, warehouse.live)
+    replay("src_sale_item", DELIVERIES, summaries.stream_load_counters, views.read("src_sale"), views.dimensions)
     assert text_rows(warehouse.live.read(summaries.LOAD_COUNTERS)) == [
         "date|1|10.00",
         "loaded_negative|1|-2.00",

@@ -11,7 +11,7 @@ from patronage.operators.quality.constraints import STAR_CONSTRAINTS, audit_cons
 from patronage.plans import increments, loads
 from patronage.runtime import materialize, shared_folder
 from patronage.sources.tables import MissingTableError, source_folder
-from patronage.sources.warehouse import MAX_PENDING_UPSERTS, LoadError, Warehouse
+from patronage.sources.warehouse import MAX_LOADS_BEFORE_COMPACTION, LoadError, Warehouse
 from tests import shops
 from tests.comparison import text_rows
 
@@ -37,11 +37,10 @@ def test_a_replaced_load_is_reported_but_left_in_place(spark, warehouse):
 
 def test_the_latest_upsert_wins_before_and_after_the_table_is_rewritten(spark, warehouse):
     table, expected = warehouse.live["latest"], {}
-    for turn in range(MAX_PENDING_UPSERTS + 3):
+    for turn in range(MAX_LOADS_BEFORE_COMPACTION + 2):
         table.upsert(spark.range(turn, turn + 3, numPartitions=1).selectExpr("id", f"{turn} AS turn"), "id")
         expected.update(dict.fromkeys(range(turn, turn + 3), turn))
-        if turn in (1, MAX_PENDING_UPSERTS, MAX_PENDING_UPSERTS + 2):
-            assert sorted(table.read().collect()) == sorted(expected.items())
+        assert sorted(table.read().collect()) == sorted(expected.items())
     assert table.superseded()
 
 
@@ -68,9 +67,13 @@ def test_a_delivery_is_merged_once_and_keys_stay_stable(spark, corner_shop, tmp_
     loads.stage_tables(source_folder(spark, corner_shop), warehouse)
     loads.load_star(warehouse.staging, warehouse)
     delivery = {
-        "src_customer": [(0, "Eva", "Gil", None, None, None, "2024-03-01"), (2, "Luis", None, "Mora", "", None, "2023-01-15")],
+        "src_customer": [
+            (0, "Eva", "Gil", None, None, None, "2024-03-01"), (2, "Luis", None, "Mora", "", None, "2023-01-15")
+        ],
         "src_sale": [(103, 2, 1, "2024-02-10 12:00:00"), (105, 0, 1, "2023-12-31 10:00:00")],
-        "src_sale_item": [(5, 103, 20, 2, "9.99", "1.00", None), (7, 105, 10, 2, "10", None, None), (8, 105, 10, 0, "10", None, None)],
+        "src_sale_item": [
+            (5, 103, 20, 2, "9.99", "1.00", None), (7, 105, 10, 2, "10", None, None), (8, 105, 10, 0, "10", None, None)
+        ],
         "src_return_item": [(3, 3, 1, None, 1), (4, 7, 1, "2024-03-02", 1)],
     }
     for table, rows in delivery.items():
