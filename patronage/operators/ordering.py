@@ -24,9 +24,11 @@ class Sorted:
     """A table stored in sort order. Spark samples range boundaries anew on each run, so they are fixed by writing."""
 
     def __init__(self, df: DataFrame, order_by: Sequence[Column | str]):
-        self._stored = materialize(df.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
-        self._sliced = self._stored.withColumn("_slice", F.shiftright("_place", _ROW_BITS).cast("int"))
+        stored = materialize(df.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
+        self._sliced = stored.withColumn("_slice", F.shiftright("_place", _ROW_BITS).cast("int"))
+        self._n_slices = max(len(stored.inputFiles()), 1)
         self._result = self._sliced
+        self._one_task_per_slice = False
 
     def row_number(self, name: str) -> Sorted:
         """Number all rows from 1 without gaps. This needs no further shuffle."""
@@ -39,7 +41,7 @@ class Sorted:
         so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
         sum_type = self._sliced.select(F.sum(value)).dtypes[0][1]
         running = F.coalesce(F.sum(value).over(so_far), F.lit(0)) + self._sum_of_earlier_slices(F.sum(value), sum_type)
-        self._result = self._result.withColumn(name, running)
+        self._result = self._by_slice().withColumn(name, running)
         return self
 
     def row_number_within(self, name: str, *group: str) -> Sorted:
@@ -54,7 +56,8 @@ class Sorted:
         local = F.row_number().over(Window.partitionBy("_slice", *group).orderBy("_place"))
         # Only one group can run into a slice from the left, so there is at most one carried row per slice.
         self._result = (
-            self._result.join(F.broadcast(carried), ["_slice", *group], "left")
+            self._by_slice()
+            .join(F.broadcast(carried), ["_slice", *group], "left")
             .withColumn(name, local + F.coalesce("_carried", F.lit(0)))
             .drop("_carried")
         )
@@ -63,8 +66,15 @@ class Sorted:
     def frame(self) -> DataFrame:
         return self._result.drop("_slice", "_place")
 
+    def _by_slice(self) -> DataFrame:
+        """Windows need each slice in one task. Hashing the slice number would pile several into the same one."""
+        if not self._one_task_per_slice:
+            n_tasks = max(self._n_slices, self._result.sparkSession.sparkContext.defaultParallelism)
+            self._result, self._one_task_per_slice = self._result.repartitionById(n_tasks, "_slice"), True
+        return self._result
+
     def _sum_of_earlier_slices(self, aggregate: Column, sum_type: str) -> Column:
-        if len(self._stored.inputFiles()) <= 1:
+        if self._n_slices == 1:
             return F.lit(0)
         totals = dict(self._sliced.groupBy("_slice").agg(aggregate).collect())
         offsets = accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)

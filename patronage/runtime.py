@@ -83,7 +83,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
-    df.write.parquet(path)
+    # Dictionaries take a quarter of the time to write and make a table look smaller than it is in memory.
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -233,6 +233,13 @@ class Warehouse:
         """The staged, star and mart tables under one roof."""
         return Combined(self.marts, self.staging, self.star)
 
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run Spark SQL with ``:name`` parameters, after making the tables it mentions views of the session."""
+        for name in set(re.findall(r"\w+", statement)):
+            if self.tables.has(name):
+                self.tables.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement, parameters)
+
     def _latest_generation(self) -> int:
         return max((int(m[1]) for m in map(_GENERATION_NAME.fullmatch, self._root.children()) if m), default=0)
 

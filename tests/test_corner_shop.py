@@ -96,6 +96,11 @@ def test_order_history_of_a_chosen_customer(stored):
     ]
 
 
+def test_the_stored_tables_answer_sql_with_parameters(stored):
+    statement = "SELECT sum(net_amount) FROM fact_sales JOIN dim_customer USING (customer_key) WHERE full_name = :name"
+    assert text_rows(stored.sql(statement, name="Ana Ruiz")) == ["64.99"]
+
+
 def test_headline_figures(spark, corner_shop):
     assert text_rows(sales.global_kpis(spark, corner_shop).drop("margin_pct")) == ["3|5|4|84.97|43.00|18.32|8.33"]
 
