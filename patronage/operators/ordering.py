@@ -20,68 +20,69 @@ from patronage.runtime import materialize
 _ROW_BITS = 33
 
 
-class Sorted:
-    """A table stored in sort order. Spark samples range boundaries anew on each run, so they are fixed by writing."""
-
-    def __init__(self, df: DataFrame, order_by: Sequence[Column | str]):
-        stored = materialize(df.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
-        self._sliced = stored.withColumn("_slice", F.shiftright("_place", _ROW_BITS).cast("int"))
-        self._n_slices = max(len(stored.inputFiles()), 1)
-        self._result = self._sliced
-        self._one_task_per_slice = False
-
-    def row_number(self, name: str) -> Sorted:
-        """Number all rows from 1 without gaps. This needs no further shuffle."""
-        number = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1) + 1
-        self._result = self._result.withColumn(name, number + self._sum_of_earlier_slices(F.count("*"), "bigint"))
-        return self
-
-    def running_sum(self, name: str, value: str) -> Sorted:
-        """Sum a decimal or integer column over all rows up to and including this one."""
-        so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-        sum_type = self._sliced.select(F.sum(value)).dtypes[0][1]
-        running = F.coalesce(F.sum(value).over(so_far), F.lit(0)) + self._sum_of_earlier_slices(F.sum(value), sum_type)
-        self._result = self._by_slice().withColumn(name, running)
-        return self
-
-    def row_number_within(self, name: str, *group: str) -> Sorted:
-        """Number rows from 1 within each group. The group columns must lead the sort order and hold no nulls."""
-        earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self._sliced.groupBy("_slice", *group)
-            .count()
-            .select("_slice", *group, F.sum("count").over(earlier).alias("_carried"))
-            .where("_carried > 0")
-        )
-        local = F.row_number().over(Window.partitionBy("_slice", *group).orderBy("_place"))
-        # Only one group can run into a slice from the left, so there is at most one carried row per slice.
-        self._result = (
-            self._by_slice()
-            .join(F.broadcast(carried), ["_slice", *group], "left")
-            .withColumn(name, local + F.coalesce("_carried", F.lit(0)))
-            .drop("_carried")
-        )
-        return self
-
-    def frame(self) -> DataFrame:
-        return self._result.drop("_slice", "_place")
-
-    def _by_slice(self) -> DataFrame:
-        """Windows need each slice in one task. Hashing the slice number would pile several into the same one."""
-        if not self._one_task_per_slice:
-            n_tasks = max(self._n_slices, self._result.sparkSession.sparkContext.defaultParallelism)
-            self._result, self._one_task_per_slice = self._result.repartitionById(n_tasks, "_slice"), True
-        return self._result
-
-    def _sum_of_earlier_slices(self, aggregate: Column, sum_type: str) -> Column:
-        if self._n_slices == 1:
-            return F.lit(0)
-        totals = dict(self._sliced.groupBy("_slice").agg(aggregate).collect())
-        offsets = accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)
-        literal = F.from_json(F.lit(json.dumps([str(offset) for offset in offsets])), "array<string>")
-        return literal.cast(f"array<{sum_type}>")[F.col("_slice")]
-
-
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Add dense keys or ranks 1..n in the given order."""
-    return Sorted(df, order_by).row_number(name).frame()
+    """Add dense keys or ranks 1..n in the given order. The sort is the only shuffle."""
+    slices = sorted_slices(df, order_by)
+    [earlier_rows] = _before_each_slice(slices, F.count("*"))
+    return slices.withColumn(name, F.col("_row") + earlier_rows).drop("_slice", "_row")
+
+
+def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str) -> DataFrame:
+    """Add each row's ``rank`` and the exact ``running_total`` of a decimal or integer column up to and including it."""
+    slices = sorted_slices(df, order_by)
+    earlier_rows, earlier_total = _before_each_slice(slices, F.count("*"), F.sum(value))
+    so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    columns = {
+        "rank": F.col("_row") + earlier_rows,
+        "running_total": F.coalesce(F.sum(value).over(so_far), F.lit(0)) + earlier_total,
+    }
+    return _one_task_per_slice(slices).withColumns(columns).drop("_slice", "_row")
+
+
+def number_rows_within(df: DataFrame, group: str, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each group from 1, however large the group. The ``group`` column must hold no nulls."""
+    slices = sorted_slices(df, [group, *order_by])
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        slices.groupBy("_slice", group)
+        .count()
+        .select("_slice", group, F.sum("count").over(earlier).alias("_carried"))
+        .where("_carried > 0")
+    )
+    in_slice = F.row_number().over(Window.partitionBy("_slice", group).orderBy("_row"))
+    # Only one group can run on into a slice from the one before, so there is at most one carried row per slice.
+    return (
+        _one_task_per_slice(slices)
+        .join(F.broadcast(carried), ["_slice", group], "left")
+        .select(*df.columns, (in_slice + F.coalesce("_carried", F.lit(0))).alias(name))
+    )
+
+
+def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows with their ``_slice`` and their ``_row`` in it, counted from 1.
+
+    They are stored, because Spark would sample different range boundaries each time it ran the sort.
+    """
+    stored = materialize(df.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id()))
+    in_slice = F.col("_row").bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    return stored.withColumns({"_slice": F.shiftright("_row", _ROW_BITS).cast("int"), "_row": in_slice})
+
+
+def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """A window needs each slice in one task. Hashing the slice number would pile several into the same one."""
+    n_tasks = max(len(slices.inputFiles()), slices.sparkSession.sparkContext.defaultParallelism)
+    return slices.repartitionById(n_tasks, "_slice")
+
+
+def _before_each_slice(slices: DataFrame, *aggregates: Column) -> list[Column]:
+    """For each aggregate, its sum over all slices before a row's own. One row per slice is collected."""
+    if len(slices.inputFiles()) <= 1:
+        return [F.lit(0)] * len(aggregates)
+    per_slice = slices.groupBy("_slice").agg(*aggregates)
+    totals = {row[0]: row for row in per_slice.collect()}
+    columns = []
+    for position, (_, data_type) in enumerate(per_slice.dtypes[1:], start=1):
+        steps = [(totals[index][position] or 0) if index in totals else 0 for index in range(max(totals))]
+        offsets = json.dumps([str(offset) for offset in accumulate(steps, initial=0)])
+        columns.append(F.from_json(F.lit(offsets), "array<string>").cast(f"array<{data_type}>")[F.col("_slice")])
+    return columns

@@ -1,7 +1,7 @@
 """Exact quantiles of a column of any size, and approximate ranks that need no sort.
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a sketch brackets the wanted rank, a count
-tells which rows can be left aside, and the search goes on in the bracket, some thousand times smaller, until a small
+tells which rows can be left aside, and the search goes on in the bracket, some 500 times smaller, until a small
 top-k finishes it.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOP_K_LIMIT = 20_000
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 N_CUT_POINTS = 255
 
 
@@ -40,7 +40,7 @@ def exact_quantile(
 def cut_points(column: str) -> Column:
     """An aggregate: the values at evenly spaced ranks of a column, from a mergeable sketch."""
     shares = F.expr(f"array({', '.join(f'{(index + 0.5) / N_CUT_POINTS}D' for index in range(N_CUT_POINTS))})")
-    return F.percentile_approx(F.col(column).cast("double"), shares, SKETCH_ACCURACY // 5)
+    return F.percentile_approx(F.col(column).cast("double"), shares, SKETCH_ACCURACY)
 
 
 def with_share_below(

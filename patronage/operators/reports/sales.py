@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import day, month_start, year_month
 from patronage.functions.money import money, percent, ratio, rounded_percent, total
-from patronage.operators.ordering import Sorted
+from patronage.operators.ordering import number_rows_within
 
 # A sketch of 2 ** 14 registers has a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -86,8 +86,8 @@ def order_details(orders: DataFrame) -> DataFrame:
 def customer_orders(orders: DataFrame, customer_ids: Sequence[int] | None = None) -> DataFrame:
     """The orders of all or of the chosen customers, numbered from each one's newest. Ties go to the lower sale."""
     chosen = orders if customer_ids is None else orders.where(F.col("customer_id").isin(list(customer_ids)))
-    numbered = Sorted(chosen.drop("store_id"), ["customer_id", F.desc("sale_timestamp"), "sale_id"])
-    return order_details(numbered.row_number_within("order_no", "customer_id").frame()).select(
+    newest_first = [F.desc("sale_timestamp"), "sale_id"]
+    return order_details(number_rows_within(chosen.drop("store_id"), "customer_id", newest_first, "order_no")).select(
         "sale_id", "customer_id", "order_no", "order_date", "n_lines", "units", "amount", "margin", "has_return"
     )
 

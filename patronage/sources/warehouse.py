@@ -101,12 +101,7 @@ class Table:
         full, appends, upserts = ([x for x in loads if x.kind == kind] for kind in ("full", "append", "upsert"))
         rows = reduce(DataFrame.unionByName, [self._scan(part, schema) for part in (full, appends) if part])
         if upserts:
-            key = upserts[-1].notes()["key"]
-            changes = [self._scan([x], schema).withColumn("_load", F.lit(x.number)) for x in upserts]
-            recency = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_load")))
-            changed = reduce(DataFrame.unionByName, changes)
-            newest = changed.withColumn("_load", recency).where("_load = 1") if len(changes) > 1 else changed
-            rows = rows.join(changed, key, "left_anti").unionByName(newest.drop("_load"))
+            rows = self._overlaid(rows, upserts, schema)
         return rows.select(schema.names)
 
     def draft(self, rows: DataFrame, append: bool = False) -> Draft:
@@ -156,6 +151,15 @@ class Table:
     def _scan(self, loads: list[_Load], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(str(load.folder) for load in loads))
 
+    def _overlaid(self, rows: DataFrame, upserts: list[_Load], schema: StructType) -> DataFrame:
+        """``rows`` with the newest upserted version of each key in place of their own."""
+        key = upserts[-1].notes()["key"]
+        versions = (self._scan([load], schema).withColumn("_load", F.lit(load.number)) for load in upserts)
+        changed = reduce(DataFrame.union, versions)
+        recency = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_load")))
+        newest = changed.withColumn("_load", recency).where("_load = 1") if len(upserts) > 1 else changed
+        return rows.join(changed, key, "left_anti").unionByName(newest.drop("_load"))
+
     def _write(self, rows: DataFrame, kind: str) -> Draft:
         number = max((load.number for load in self._loads()), default=0) + 1
         folder = self._folder / f"{number:06d}-{kind}-{uuid.uuid4().hex[:12]}"

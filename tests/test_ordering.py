@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators.ordering import Sorted, number_rows
+from patronage.operators.ordering import number_rows, number_rows_within, running_total, sorted_slices
 from patronage.operators.passes import Passes
 from patronage.operators.quantiles import cut_points, exact_quantile, with_share_below
+from patronage.operators.reports.customers import customer_percentiles
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -41,16 +42,17 @@ def test_fewer_rows_than_partitions(spark, n_rows):
 
 
 def test_running_sums_carry_over_slices(rows):
-    summed = Sorted(rows, ["amount", "id"]).running_sum("so_far", "amount").frame().collect()
+    summed = running_total(rows, ["amount", "id"], "amount").collect()
     summed.sort(key=lambda row: (row.amount, row.id))
-    assert [row.so_far for row in summed] == list(accumulate(row.amount for row in summed))
+    assert [row.rank for row in summed] == list(range(1, 1001))
+    assert [row.running_total for row in summed] == list(accumulate(row.amount for row in summed))
 
 
 def test_a_hot_group_is_numbered_across_slices_of_even_size(rows):
-    ordered = Sorted(rows, ["grp", F.desc("amount"), "id"])
-    assert max(row["count"] for row in ordered.frame().groupBy(F.input_file_name()).count().collect()) < 200
+    order = [F.desc("amount"), "id"]
+    assert max(row["count"] for row in sorted_slices(rows, ["grp", *order]).groupBy("_slice").count().collect()) < 200
     seen = Counter()
-    for row in sorted(ordered.row_number_within("place", "grp").frame().collect(), key=lambda r: (-r.amount, r.id)):
+    for row in sorted(number_rows_within(rows, "grp", order, "place").collect(), key=lambda r: (-r.amount, r.id)):
         seen[row.grp] += 1
         assert row.place == seen[row.grp]
 
@@ -69,6 +71,15 @@ def test_exact_quantile_between_two_crowds_of_equal_values(spark):
     assert exact_quantile(df.where("v < 0"), "v", 0.5) is None
 
 
+def test_percentiles_of_common_and_of_rare_values(spark):
+    mart = spark.range(30_000).selectExpr(
+        "id AS customer_id", "if(id % 3 = 0, 0, hash(id)) AS spend", "7 AS same", "nullif(id % 5000, 0) AS visits"
+    )
+    found = customer_percentiles(mart, ["spend", "same", "visits"]).toArrow().to_pandas()
+    assert found.metric.value_counts().to_dict() == {"spend": 30_000, "visits": 29_994}
+    np.testing.assert_allclose(found.percentile, (found.groupby("metric").metric_value.rank(method="min") - 1) / 300)
+
+
 def test_share_below_is_close_even_for_a_crowd_of_equal_values(rows):
     cuts = rows.agg(cut_points("amount")).first()
     placed = with_share_below(rows, "amount", cuts, F.lit(0), "share").toPandas()
