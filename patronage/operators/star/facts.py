@@ -57,10 +57,18 @@ def sale_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> Da
     return passing(_joined_lines(items, sales, dimensions), _line_rules(dimensions.calendar)).drop(*_LOOKUP_FLAGS)
 
 
+def without_measures(lines: DataFrame) -> DataFrame:
+    """Lines without what ``with_measures`` can derive again. Wide decimals are costly to sort, store or cache."""
+    return lines.drop(*_line_measures())
+
+
+def with_measures(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(_line_measures())
+
+
 def with_sales_key(lines: DataFrame) -> DataFrame:
-    """Add ``sale_item_key`` in time order. The wide amounts stay out of the sort and are derived again after it."""
-    derived = _line_measures()
-    return with_surrogate_key(lines.drop(*derived), SALES_ORDER, "sale_item_key").withColumns(derived)
+    """Add ``sale_item_key`` in time order."""
+    return with_measures(with_surrogate_key(without_measures(lines), SALES_ORDER, "sale_item_key"))
 
 
 def flag_returned(lines: DataFrame, returns: DataFrame, name: str = "is_returned") -> DataFrame:
@@ -176,7 +184,7 @@ def _joined_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) ->
     headers = _look_up(_headers(sales), dimensions.stores, "store_id", "known_store", ["location_key"])
     headers = _look_up(headers, dimensions.customers, "customer_id", "known_customer", ["customer_key"])
     lines = _look_up(_with_cost(items, dimensions.products), headers, "sale_id", "known_sale", headers.columns)
-    return lines.withColumns(_line_measures())
+    return with_measures(lines)
 
 
 def _joined_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from patronage.functions.dates import Period
 from patronage.operators.star import facts
 from patronage.operators.star.screening import DEFAULT_POLICY, accepted, rejected
 from patronage.runtime import cached, concurrently
-from patronage.sources.schemas import source_columns
 from patronage.sources.warehouse import Layer, Table, stamped
 from patronage.streaming.arrivals import Arrivals
 
@@ -26,7 +25,10 @@ def stream_sale_lines(
 
     def step(items: DataFrame, batch: int) -> None:
         screened = facts.screen_lines(items, facts.named_by(sales, items, "sale_id"), dimensions)
-        _append(screened, facts.SALES_COLUMNS, "src_sale_item", target[SALE_LINES], target[REJECTED_LINES], batch)
+        with cached(facts.without_measures(screened)) as lines:
+            loaded = _as_fact(facts.with_measures(lines), facts.SALES_COLUMNS)
+            refused = rejected(lines, items.columns)
+            _append_once({target[SALE_LINES]: loaded, target[REJECTED_LINES]: refused}, batch)
 
     return arrivals.follow("src_sale_item", target, SALE_LINES, step)
 
@@ -38,16 +40,19 @@ def stream_returns(
 
     def step(returns: DataFrame, batch: int) -> None:
         sold = facts.named_by(lines, returns, "sale_item_id")
-        screened = facts.screen_returns(facts.with_return_reason(returns, reasons), sold, calendar)
-        _append(screened, facts.RETURNS_COLUMNS, "src_return_item", target[RETURNS], target[REJECTED_RETURNS], batch)
+        with cached(facts.screen_returns(facts.with_return_reason(returns, reasons), sold, calendar)) as screened:
+            loaded = _as_fact(screened, facts.RETURNS_COLUMNS)
+            refused = rejected(screened, returns.columns)
+            _append_once({target[RETURNS]: loaded, target[REJECTED_RETURNS]: refused}, batch)
 
     return arrivals.follow("src_return_item", target, RETURNS, step)
 
 
-def _append(screened: DataFrame, columns: list[str], source: str, fact: Table, quarantine: Table, batch: int) -> None:
-    loaded = [name for name in columns + facts.NATURAL_IDS if name in screened.columns]
-    original = source_columns(source)
-    with cached(screened.select(*dict.fromkeys(loaded + original), "reason")) as rows:
-        parts = {fact: stamped(accepted(rows).select(loaded)), quarantine: rejected(rows, original)}
-        pending = [partial(table.append, part, batch) for table, part in parts.items() if not table.holds_batch(batch)]
-        concurrently(rows.sparkSession, *pending)
+def _as_fact(screened: DataFrame, columns: list[str]) -> DataFrame:
+    """The accepted rows with those columns of the fact that do not depend on other batches."""
+    return stamped(accepted(screened).select([c for c in columns + facts.NATURAL_IDS if c in screened.columns]))
+
+
+def _append_once(parts: dict[Table, DataFrame], batch: int) -> None:
+    pending = [partial(table.append, rows, batch) for table, rows in parts.items() if not table.holds_batch(batch)]
+    concurrently(next(iter(parts.values())).sparkSession, *pending)

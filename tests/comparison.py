@@ -20,9 +20,9 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def sql_frame(select: str, folder: str) -> pd.DataFrame:
-    """A ``SELECT`` over the stated results, sorted by its first column."""
-    table = run_sql(sql.self_contained(select), folder)
+def stated(name: str, folder: str) -> pd.DataFrame:
+    """The result of one of the library's SQL files, sorted by its first column."""
+    table = run_sql(sql.statement(name), folder)
     return table.sort_by(table.column_names[0]).to_pandas()
 
 
