@@ -51,6 +51,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Fold earlier merges into the stored tables, so that they read faster."""
+    increments.compact_star(Warehouse(spark, options.target))
+    return True
+
+
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild the lifetime value mart under the models of the last fit."""
     target = Warehouse(spark, options.target)
@@ -108,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     choices = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_refresh, _merge, _rescore, _audit, _publish, _query):
+    for command in (_refresh, _merge, _compact, _rescore, _audit, _publish, _query):
         commands[command] = choices.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
         if command is not _query:

@@ -87,6 +87,8 @@ def weighted_purchases(model: PurchaseModel, weights: Mapping[float, float]) ->
 
     The expectation holds a hypergeometric series whose length depends on the row, so it is summed over Arrow batches.
     """
+    if min(model) <= 0:
+        raise ValueError(f"The parameters of a purchase model must be positive: {model}")
     horizons, factors = np.array(list(weights), dtype=float), np.array(list(weights.values()))
 
     @F.arrow_udf("double")

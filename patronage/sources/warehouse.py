@@ -2,8 +2,8 @@
 
 ::
 
-    <root>/generation-000001/<layer>/<table>/000001-full-<token>/part-*.parquet
-                                                                 _published.json
+    <root>/generation-000001/<layer>/<table>/000000001-full-<token>/part-*.parquet
+                                                                    _published.json
 
 Overwriting Parquet in place is not atomic, so each load goes to a new folder and counts only once its marker file
 exists. Nothing is deleted here; ``Table.superseded`` names the folders that a retention policy may expire. A table
@@ -28,7 +28,6 @@ from patronage.sources.filesystem import SharedPath
 from patronage.sources.tables import Combined, MissingTableError, Tables
 
 LAYERS = ("staging", "star", "quarantine", "marts", "reports", "live")
-MAX_LOADS_BEFORE_COMPACTION = 9
 
 # The facts are kept in one folder per year and in time order, so a date range skips folders and then row groups.
 PARTITION_COLUMNS = {"fact_sales": ["year"], "fact_returns": ["year"]}
@@ -93,15 +92,22 @@ class Table:
         stored = latest.notes().get("batch") if latest else None
         return stored is not None and stored >= batch
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those that agree with a row of ``matching`` on all of its columns, such as the key."""
         loads = self._in_force()
         if not loads:
             raise MissingTableError(f"Table {self.name} has not been loaded into {self._folder}")
         schema = StructType.fromJson(loads[-1].notes()["schema"])
+
+        def scan(part: list[_Load]) -> DataFrame:
+            files = self.spark.read.schema(schema).parquet(*(str(load.folder) for load in part))
+            rows = files.withColumn("_file", F.col("_metadata.file_path"))
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         full, appends, upserts = ([x for x in loads if x.kind == kind] for kind in ("full", "append", "upsert"))
-        rows = reduce(DataFrame.unionByName, [self._scan(part, schema) for part in (full, appends) if part])
+        rows = reduce(DataFrame.unionByName, [scan(part) for part in (full, appends) if part])
         if upserts:
-            rows = self._overlaid(rows, upserts, schema)
+            rows = _overlaid(rows, scan(upserts), upserts[-1].notes()["key"])
         return rows.select(schema.names)
 
     def draft(self, rows: DataFrame, append: bool = False) -> Draft:
@@ -117,13 +123,17 @@ class Table:
     def upsert(self, rows: DataFrame, key: str, batch: int | None = None) -> None:
         """Insert or overwrite rows by ``key``, writing only them."""
         self._write(rows, "upsert" if self.exists() else "full").publish(batch=batch, key=key)
-        self.compact(key)
 
     def compact(self, *order_by: str) -> None:
-        """Rewrite the table as one load, in the given order unless it has its own, if it has grown into many."""
+        """Rewrite the table as a single load, sorted as given, else in its usual order or by its first column.
+
+        Appends and upserts are cheap to write, but each makes reading a little slower.
+        """
         loads = self._in_force()
-        if len(loads) > MAX_LOADS_BEFORE_COMPACTION:
-            self.replace(self.read().orderBy(*SORT_COLUMNS.get(self.name, order_by)), loads[-1].notes().get("batch"))
+        if len(loads) > 1:
+            rows = self.read()
+            order = order_by or SORT_COLUMNS.get(self.name, rows.columns[:1])
+            self.replace(rows.orderBy(*order), loads[-1].notes().get("batch"))
 
     def superseded(self) -> list[str]:
         """Folders of loads that a later full load has replaced."""
@@ -148,21 +158,9 @@ class Table:
                 break
         return loads[::-1]
 
-    def _scan(self, loads: list[_Load], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(str(load.folder) for load in loads))
-
-    def _overlaid(self, rows: DataFrame, upserts: list[_Load], schema: StructType) -> DataFrame:
-        """``rows`` with the newest upserted version of each key in place of their own."""
-        key = upserts[-1].notes()["key"]
-        versions = (self._scan([load], schema).withColumn("_load", F.lit(load.number)) for load in upserts)
-        changed = reduce(DataFrame.union, versions)
-        recency = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_load")))
-        newest = changed.withColumn("_load", recency).where("_load = 1") if len(upserts) > 1 else changed
-        return rows.join(changed, key, "left_anti").unionByName(newest.drop("_load"))
-
     def _write(self, rows: DataFrame, kind: str) -> Draft:
         number = max((load.number for load in self._loads()), default=0) + 1
-        folder = self._folder / f"{number:06d}-{kind}-{uuid.uuid4().hex[:12]}"
+        folder = self._folder / f"{number:09d}-{kind}-{uuid.uuid4().hex[:12]}"
         if self.name in SORT_COLUMNS:
             rows = rows.sortWithinPartitions(SORT_COLUMNS[self.name])
         try:
@@ -172,6 +170,13 @@ class Table:
         return Draft(folder, rows.schema)
 
 
+def _overlaid(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Put the newest change of each key in place of its row. Loads are numbered, so the greatest path is the newest."""
+    recency = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_file")))
+    newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+    return rows.join(changes.select(key), key, "left_anti").unionByName(newest)
+
+
 def draft_together(contents: Mapping[Table, DataFrame]) -> list[Draft]:
     """Write replacements for several tables side by side."""
     spark = next(iter(contents)).spark

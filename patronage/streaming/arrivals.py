@@ -25,13 +25,15 @@ from patronage.sources.warehouse import Layer
 class Arrivals:
     """A folder in which Parquet files of one source table keep appearing.
 
-    Without an ``interval``, such as ``"5 minutes"``, a stream takes what is there and stops.
+    Without an ``interval``, such as ``"5 minutes"``, a stream takes what is there and stops. The tables that a
+    stream reads back as its state are rewritten as one after ``compact_every`` batches.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    compact_every: int = 100
 
     def follow(self, table: str, target: Layer, name: str, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start, or resume, the stream called ``name`` that feeds tables of ``target``."""
@@ -47,3 +49,6 @@ class Arrivals:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = reader.parquet(self.folder).writeStream.foreachBatch(run).trigger(**trigger)
         return writer.option("checkpointLocation", str(target.folder / "checkpoints" / name)).start()
+
+    def is_time_to_compact(self, batch: int) -> bool:
+        return (batch + 1) % self.compact_every == 0

@@ -35,7 +35,8 @@ def stream_monthly_sales(arrivals: Arrivals, sales: DataFrame, dimensions: Dimen
             newcomers = members.draft(_unseen_members(orders, members), append=True)
             _add_to(figures, _monthly_increase(orders, newcomers.read()), batch)
         newcomers.publish(batch=batch)
-        members.compact("month", "id")
+        if arrivals.is_time_to_compact(batch):
+            members.compact("month", "id")
 
     return arrivals.follow("src_sale_item", target, MONTHLY_SALES, step)
 
@@ -58,11 +59,13 @@ def stream_customer_rfm(arrivals: Arrivals, sales: DataFrame, dimensions: Dimens
             money(F.min_by("value", "day")).alias("first_value"),
         )
         with cached(arrived):
-            buyers = _absorb(arrived, table.read()) if table.exists() else arrived
+            buyers = _absorb(arrived, table) if table.exists() else arrived
             summaries = buyers.withColumns(
                 {"first_purchase": F.array_min("days"), "last_purchase": F.array_max("days")}
             ).withColumns(rfm_measures(F.size("days"), F.col("total_value") - F.col("first_value")))
             table.upsert(summaries, "customer_id", batch)
+        if arrivals.is_time_to_compact(batch):
+            table.compact()
 
     return arrivals.follow("src_sale_item", target, CUSTOMER_RFM, step)
 
@@ -93,7 +96,8 @@ def _unseen_members(orders: DataFrame, members: Table) -> DataFrame:
     present = orders.selectExpr("month", roles).distinct()
     if members.exists():
         months = orders.agg(F.collect_set("month")).first()[0]
-        present = present.join(members.read().where(F.col("month").isin(months)), present.columns, "left_anti")
+        counted = members.read(matching=present).where(F.col("month").isin(months))
+        present = present.join(counted, present.columns, "left_anti")
     return present.sortWithinPartitions("month")
 
 
@@ -123,8 +127,9 @@ def _add_to(table: Table, increase: DataFrame, batch: int) -> None:
     table.replace(increase, batch)
 
 
-def _absorb(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    earlier = stored.join(arrived.select("customer_id"), "customer_id", "left_semi").selectExpr(
+def _absorb(arrived: DataFrame, stored: Table) -> DataFrame:
+    """Add to each buyer of the batch what is already stored about them."""
+    earlier = stored.read(matching=arrived.select("customer_id")).selectExpr(
         "customer_id", "days AS old_days", "total_value AS old_total", "first_value AS old_first"
     )
     return arrived.join(earlier, "customer_id", "left").selectExpr(

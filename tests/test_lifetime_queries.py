@@ -81,7 +81,7 @@ def test_value_in_margin_after_returns(spark, small, buyers):
     result = lifetime.net_margin_cltv(spark, small).orderBy("customer_id").toPandas()
     history, uncapped = histories(buyers), expected.monetary_value.to_numpy()
     m = np.minimum(uncapped, np.quantile(uncapped, 0.999))
-    assert result.net_margin_historic.tolist() == expected.historic.tolist()
+    assert result.net_margin_historic.tolist() == expected.net_margin_historic.tolist()
     assert result.frequency.tolist() == buyers.frequency.tolist()
     np.testing.assert_allclose(result.capped_value, m)
     value = brute_force.lifetime_value(saved.PURCHASES, brute_force.fit_spend(history[0], m)[0], *history, m)

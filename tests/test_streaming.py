@@ -36,7 +36,7 @@ def replay(spark, tmp_path, monkeypatch, warehouse):
         raise OSError("simulated crash")
 
     def run(table, deliveries, job, *inputs):
-        arrivals = Arrivals(spark, str(tmp_path / "arrivals"), files_per_batch=1)
+        arrivals = Arrivals(spark, str(tmp_path / "arrivals"), files_per_batch=1, compact_every=2)
         for number, rows in enumerate(deliveries):
             shops.write_rows(tmp_path / "arrivals" / f"{number}.parquet", table, rows)
             if number == 1:

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from patronage.__main__ import main
 from patronage.operators.quality.constraints import STAR_CONSTRAINTS, audit_constraints
 from patronage.plans import increments, loads
 from patronage.runtime import materialize, shared_folder
 from patronage.sources.tables import MissingTableError, source_folder
-from patronage.sources.warehouse import MAX_LOADS_BEFORE_COMPACTION, LoadError, Warehouse
+from patronage.sources.warehouse import LoadError, Warehouse
 from tests import shops
 from tests.comparison import text_rows
 
@@ -37,11 +38,13 @@ def test_a_replaced_load_is_reported_but_left_in_place(spark, warehouse):
 
 def test_the_latest_upsert_wins_before_and_after_the_table_is_rewritten(spark, warehouse):
     table, expected = warehouse.live["latest"], {}
-    for turn in range(MAX_LOADS_BEFORE_COMPACTION + 2):
-        table.upsert(spark.range(turn, turn + 3, numPartitions=1).selectExpr("id", f"{turn} AS turn"), "id")
+    for turn in range(11):
+        table.upsert(spark.range(turn, turn + 3, numPartitions=1).selectExpr("id", f"{turn} AS turn"), "id", batch=turn)
         expected.update(dict.fromkeys(range(turn, turn + 3), turn))
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert table.superseded()
+    table.compact()
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert len(table.superseded()) == 11 and table.holds_batch(10) and not table.holds_batch(11)
 
 
 def test_a_reset_hides_all_tables_from_whoever_opens_the_warehouse_next(spark, tmp_path):
@@ -86,6 +89,10 @@ def test_a_delivery_is_merged_once_and_keys_stay_stable(spark, corner_shop, tmp_
     assert text_rows(changes["fact_returns"], "return_key sale_item_key refund_amount") == ["3|6|10.00"]
     assert all(rows.isEmpty() for rows in increments.merge_delivery(delivered, warehouse).values())
 
+    merged, root = text_rows(warehouse.star.read("fact_sales")), str(tmp_path / "warehouse")
+    assert main(["compact", root]) == main(["merge", root, "--source", str(tmp_path / "delivery")]) == 0
+    assert text_rows(warehouse.star.read("fact_sales")) == merged
+
     assert text_rows(warehouse.star.read("fact_sales"), "sale_item_id sale_item_key net_amount is_returned") == [
         "1|1|25.00|True",
         "2|2|9.99|False",
