@@ -60,14 +60,21 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_the_sessions_own_shared_folder_is_used():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={"spark.checkpoint.dir": "/shared"})
+    assert shared_folder(session) == "/shared"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_delivery_is_merged_once_and_keys_stay_stable(spark, corner_shop, tmp_path, warehouse):
-    loads.stage_tables(source_folder(spark, corner_shop), warehouse)
+def test_a_delivery_is_merged_once_and_keys_stay_stable(spark, tmp_path, warehouse):
+    before_its_line = (9, 7, 1, "2024-03-05", 2)
+    first = shops.CORNER_SHOP | {"src_return_item": [*shops.CORNER_SHOP["src_return_item"], before_its_line]}
+    loads.stage_tables(source_folder(spark, shops.write_tables(tmp_path / "first", first)), warehouse)
     loads.load_star(warehouse.staging, warehouse)
     delivery = {
         "src_customer": [
@@ -86,7 +93,7 @@ def test_a_delivery_is_merged_once_and_keys_stay_stable(spark, corner_shop, tmp_
     changes = increments.merge_delivery(delivered, warehouse)
     assert text_rows(changes["dim_customer"], "customer_id customer_key change_type") == ["0|4|inserted", "2|2|updated"]
     assert text_rows(changes["fact_sales"], "sale_item_id change_type") == ["3|updated", "7|inserted"]
-    assert text_rows(changes["fact_returns"], "return_key sale_item_key refund_amount") == ["3|6|10.00"]
+    assert text_rows(changes["fact_returns"], "return_key sale_item_key refund_amount") == ["3|6|10.00", "4|6|20.00"]
     assert all(rows.isEmpty() for rows in increments.merge_delivery(delivered, warehouse).values())
 
     merged, root = text_rows(warehouse.star.read("fact_sales")), str(tmp_path / "warehouse")
