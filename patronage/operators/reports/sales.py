@@ -72,6 +72,7 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
 
 
 def annual_sales(orders: DataFrame) -> DataFrame:
+    """One row per year with sales. The margin percent is that of the year's sums, not a mean of months."""
     years = orders.groupBy(F.year("sale_timestamp").alias("year")).agg(
         F.count("*").alias("n_orders"), total("amount").alias("revenue"), total("margin").alias("margin")
     )

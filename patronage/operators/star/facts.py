@@ -63,6 +63,7 @@ def without_measures(lines: DataFrame) -> DataFrame:
 
 
 def with_measures(lines: DataFrame) -> DataFrame:
+    """Add the amounts, the discount flag and the date key."""
     return lines.withColumns(_line_measures())
 
 
@@ -127,6 +128,7 @@ def is_sound_return(calendar: Period = DEFAULT_POLICY.calendar) -> Column:
 
 
 def with_return_reason(returns: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Add the text of ``return_reason``, null where it is unknown."""
     return returns.join(reasons.select("reason_id", F.col("reason").alias("return_reason")), "reason_id", "left")
 
 
