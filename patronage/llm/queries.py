@@ -8,10 +8,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import bpe, jaccard
+from patronage.llm import bpe, jaccard, passages, range_join, token_store
+from patronage.runtime import scratch_folder
 from patronage.sources.tables import ParquetFolder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -33,3 +36,21 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked at a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard.jaccard_join(ParquetFolder(spark, folder).read("documents"), jaccard.Similarity(4, 0.85))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a document repeats, exactly or nearly, from one of smaller id."""
+    return passages.repeated_passages(ParquetFolder(spark, folder).read("documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's group of near copies, linked at a cosine of 0.9, and whether it is the one to keep."""
+    return range_join.near_duplicate_vectors(ParquetFolder(spark, folder).read("embeddings"), 0.9)
+
+
+def token_store_checksums(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents to a token store in scratch space, and read back each one's place, length and checksum."""
+    docs, store = ParquetFolder(spark, folder).read("documents"), scratch_folder(spark, "tokens")
+    token_store.write_token_store(docs, store, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
+    stored = token_store.read_token_store(spark, store)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
