@@ -5,16 +5,23 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import bpe, jaccard, passages, range_join, token_store
+from patronage.llm import bpe, decontamination, jaccard, passages, range_join, secret_scan, token_store, toxicity, urls
 from patronage.runtime import scratch_folder
 from patronage.sources.tables import ParquetFolder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com", "/"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -54,3 +61,57 @@ def token_store_checksums(spark: SparkSession, folder: str, tokenizer_dir: str |
     token_store.write_token_store(docs, store, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
     stored = token_store.read_token_store(spark, store)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns match."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    docs = ParquetFolder(spark, folder).read("documents")
+    model = secret_scan.learn_formats(secret_scan.matched_credentials(docs), docs)
+    return secret_scan.find_secrets(docs, model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kinds(secret_scan.INFERRED)).cast("bigint").alias("n_inferred"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, how many, and the largest share of one that it holds."""
+    tables = ParquetFolder(spark, folder)
+    return decontamination.find_leaks(tables.read("documents"), tables.read("benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+        F.array_join("leaks.item_id", ",").alias("items"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the fifth of the documents whose labels are kept for evaluation. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and predicted label, from a model that has seen no held-out label."""
+    tables = ParquetFolder(spark, folder)
+    docs = tables.read("documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, tables.read("labels").where(~is_held_out())))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict: that of ``URL_RULES``, or else that of a model taught by the pages that the rules decide."""
+    pages = ParquetFolder(spark, folder).read("pages")
+    model = urls.fit_url_model(urls.apply_rules(pages, URL_RULES))
+    return urls.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "block_score")

@@ -12,6 +12,7 @@ from patronage.runtime import small_frame
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za an el ir os ut ñe çi".split()
 FILLERS = "the of and to in is that with".split()
+INSULTS = ["idiot", "moron", "stupid", "loser"]
 
 
 def words(rng: random.Random, count: int) -> list[str]:
@@ -23,6 +24,10 @@ def prose(rng: random.Random, count: int) -> str:
     return " ".join(words(rng, count))
 
 
+def abusive(rng: random.Random, count: int) -> str:
+    return " ".join(rng.sample(words(rng, count - 3) + rng.sample(INSULTS, 3), count))
+
+
 def edited(rng: random.Random, text: str, n_edits: int) -> str:
     """The text with so many words replaced, inserted or removed."""
     result = text.split()

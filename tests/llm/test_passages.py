@@ -59,7 +59,8 @@ def test_planted_passages_are_found_and_cut_among_odd_rows(spark):
     expected = [(2, -5), (4, -5), (4, -5), (6, 5), (10, 9), *((100 + n, -5) for n in range(40))]
     assert [(row.doc_id, row.source_doc_id) for row in found] == expected
     for row in found:
-        own, source = texts[row.doc_id][row.start : row.end], texts[row.source_doc_id][row.source_start : row.source_end]
+        own = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_doc_id][row.source_start : row.source_end]
         assert len(own.split()) == row.n_words >= {2: 185, 6: 39_900}.get(row.doc_id, 50)
         assert row.doc_id == 6 or row.n_edits == brute_force.edit_distance(own.lower().split(), source.split())
     trimmed = {(row.doc_id, row.text) for row in remove_passages(docs, passages).collect()}
