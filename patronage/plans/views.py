@@ -11,7 +11,7 @@ from patronage.operators.lifetime.mart import customer_base
 from patronage.operators.ordering import number_rows
 from patronage.operators.star import dimensions, facts
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accepted
-from patronage.runtime import concurrently, materialize, split_skewed_joins
+from patronage.runtime import concurrently, materialize
 from patronage.sources.tables import Tables, source_folder
 
 
@@ -28,7 +28,6 @@ class SourceViews:
     """
 
     def __init__(self, source: Tables, policy: LoadPolicy = DEFAULT_POLICY):
-        split_skewed_joins(source.spark)
         self.spark = source.spark
         self.policy = policy
         self.read = cache(source.read)
@@ -67,13 +66,13 @@ class SourceViews:
     def with_zone(self, stores: DataFrame) -> DataFrame:
         return dimensions.with_zone(stores, self.read("src_city_zone"), self.policy)
 
-    def screened_dimensions(self) -> dict[str, DataFrame]:
-        """By table name, all source rows of each dimension with all attributes but the surrogate key."""
+    def screened_dimension(self, name: str) -> DataFrame:
+        """All source rows of a dimension, with all its attributes but the surrogate key."""
         return {
-            "dim_customer": self.screened_customers,
-            "dim_product": self.with_hierarchy(self.screened_products),
-            "dim_location": self.with_zone(self.screened_stores),
-        }
+            "dim_customer": lambda: self.screened_customers,
+            "dim_product": lambda: self.with_hierarchy(self.screened_products),
+            "dim_location": lambda: self.with_zone(self.screened_stores),
+        }[name]()
 
     def locations(self) -> DataFrame:
         """The whole location dimension."""

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -21,14 +22,6 @@ from patronage.sources.filesystem import SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-# By default Spark splits a join partition only beyond 256 MB and five times the median, and never if that takes a
-# further shuffle. These settings have it split any partition large enough to hold up its stage.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-}
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
@@ -37,16 +30,30 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with this library's defaults; leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("patronage").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    split_skewed_joins(spark)
+    return spark
+
 
+def split_skewed_joins(spark: SparkSession, partition_size: str = "16m") -> None:
+    """Have Spark split any join partition beyond this size, except where the session has settings of its own.
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Apply those ``SKEW_SETTINGS`` on which the session has no opinion of its own."""
-    for key, value in SKEW_SETTINGS.items():
+    By default it splits one only beyond 256 MB and five times the median, and never if that takes a further shuffle.
+    No job calls this: it is for whoever owns the session.
+    """
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": partition_size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_size,
+    }
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -71,8 +78,20 @@ def _run_folder(spark: SparkSession) -> SharedPath:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage, inside a folder that this application made and drops when it ends."""
-    return str(_run_folder(spark) / f"{label}-{uuid.uuid4().hex}")
+    """An unused path on shared storage. It lasts as long as the current ``scratch_scope``, or else the application."""
+    return str((_scope.get() or _run_folder(spark)) / f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the scratch space of a block when it ends. Yields a ``materialize`` whose results outlive the block."""
+    outside = copy_context()
+    with SharedPath(spark, scratch_folder(spark, "scope")).temporary_folder() as folder:
+        entered = _scope.set(folder)
+        try:
+            yield lambda df: outside.copy().run(materialize, df)
+        finally:
+            _scope.reset(entered)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -88,6 +107,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but in buckets of a unique ``key``, so that no join on it shuffles these rows again.
+
+    Spark records buckets only in its catalog. The entry is needed just long enough to read the files back.
+    """
+    spark, name = df.sparkSession, f"patronage_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key).saveAsTable(
+        name, "parquet", path=scratch_folder(spark, "buckets")
+    )
+    stored = spark.table(name).select(df.columns)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost partitions are recomputed from its lineage."""
@@ -112,7 +146,7 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -52,6 +54,16 @@ class SharedPath:
         self.make_folder()
         self._files.deleteOnExit(self._hadoop_path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[SharedPath]:
+        """Create a folder for the length of a block. An existing path is never adopted."""
+        self.make_temporary_folder()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._hadoop_path, True)
+            self._files.cancelDeleteOnExit(self._hadoop_path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:

@@ -18,6 +18,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny plans, so they spend their time compiling and loading generated classes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving shows up any expression that wrongly depends on it.
         "spark.sql.session.timeZone": "Europe/Madrid",
     }
