@@ -1,14 +1,14 @@
 """K-Means with many starts and many values of K, all advanced by the same passes over the points.
 
 One MLlib fit per start would read the points some thousand times for a sweep. Here each start is seeded by
-k-means++ (Arthur and Vassilvitskii, 2007) and settled on a fixed-size summary of the points. The starts that still
-differ then run Lloyd's iterations on all points together, until each has settled or fallen hopelessly behind.
+k-means++ (Arthur and Vassilvitskii, 2007) from a fixed-size summary of the points. All distinct starts then run Lloyd's
+iterations on all points together, each until it has settled, however far behind the others it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +19,13 @@ from pyspark.sql import functions as F
 from patronage.functions.vectors import pairwise_squared, squared_distances_to, sums_by, to_matrix
 from patronage.operators.segments.cloud import Cells, Cloud, Labelling, unpack
 
-SUMMARY_CELLS = 512
-MAX_ITERATIONS = 300
+SEEDING_CELLS = 512
+# Centres have settled when their squared moves sum to at most this, on axes of unit variance.
 MOVE_TOLERANCE = 1e-4
-# A start has settled when moving its centres removes no more than this share of the inertia.
-GAIN_TOLERANCE = 3e-5
-# A start is given up once this many more iterations, each gaining as much as its last, could not make it the best.
-PATIENCE = 20
-
-# From several sets of centres to the ``_cluster_totals`` of each.
-Totals = Callable[[list[np.ndarray]], list[np.ndarray]]
+MAX_REFINEMENTS = 300
+# A centre that keeps its direction steps this many times the way to its mean. Below 2, no step adds inertia.
+LONG_STEP = 1.8
+_ROUNDING = 1e-24
 
 
 class Partition(NamedTuple):
@@ -50,17 +47,20 @@ class Partition(NamedTuple):
         return float(self.sizes @ self.squared_moves)
 
 
-def best_partitions(cloud: Cloud, ks: Iterable[int], n_starts: int, seed: int = 42) -> dict[int, Partition]:
-    """For each K the least inertia of ``n_starts`` starts. There are never more clusters than distinct points."""
-    cells = cloud.cells(SUMMARY_CELLS, seed)[0]
-    k_of_start, starts = zip(*((k, centres) for k in ks for centres in _distinct_starts(cells, k, n_starts, seed)))
+def settled_starts(cloud: Cloud, ks: Iterable[int], n_starts: int, seed: int = 42) -> list[tuple[int, Partition]]:
+    """Each K with the outcome of each of its ``n_starts`` starts. Starts from the very same centres count once."""
+    cells, starts = cloud.cells(cloud.sites(SEEDING_CELLS, seed))[0], {}
+    for k, number in product(ks, range(n_starts)):
+        centres = np.unique(_spread_centres(cells, k, np.random.default_rng([seed, k, number])), axis=0)
+        starts[k, centres.tobytes()] = centres
+    tolerance = max(MOVE_TOLERANCE * cloud.variance / cloud.dimensions, _ROUNDING * cloud.mean @ cloud.mean)
+    runs = _lloyd(cloud, list(starts.values()), lambda run: run.squared_moves.sum() <= tolerance, LONG_STEP)
+    return [(k, run) for (k, _), run in zip(starts, runs)]
 
-    def is_done(run: Partition, everyone: Iterable[Partition]) -> bool:
-        least = min(other.inertia for other in everyone if len(other.centres) == len(run.centres))
-        return run.gain <= GAIN_TOLERANCE * run.inertia or run.inertia - PATIENCE * run.gain > least
 
-    runs = zip(k_of_start, _lloyd(partial(_totals_of_cloud, cloud), starts, is_done))
-    best = {}
+def best_partitions(cloud: Cloud, ks: Iterable[int], n_starts: int, seed: int = 42) -> dict[int, Partition]:
+    """For each K the least inertia of ``n_starts`` starts. There are never more clusters than distinct points."""
+    runs, best = settled_starts(cloud, ks, n_starts, seed), {}
     for k, run in sorted(runs, key=lambda pair: (pair[0], -np.count_nonzero(pair[1].sizes), pair[1].inertia)):
         best.setdefault(k, run)
     return best
@@ -68,8 +68,11 @@ def best_partitions(cloud: Cloud, ks: Iterable[int], n_starts: int, seed: int =
 
 def settle(cloud: Cloud, centres: Sequence[Sequence[float]], tolerance: float = MOVE_TOLERANCE) -> Partition:
     """Move given centres to the means of their points until their squared moves sum to at most ``tolerance``."""
-    totals = partial(_totals_of_cloud, cloud)
-    return _lloyd(totals, [np.array(centres, dtype=float)], lambda run, _: run.squared_moves.sum() <= tolerance)[0]
+
+    def is_done(run: Partition) -> bool:
+        return run.squared_moves.sum() <= tolerance or run.n_iterations == MAX_REFINEMENTS
+
+    return _lloyd(cloud, [np.array(centres, dtype=float)], is_done)[0]
 
 
 def assign(points: DataFrame, point: str, centres: Sequence[Iterable[float]]) -> DataFrame:
@@ -98,47 +101,40 @@ def labelling_of(partitions: Sequence[Partition]) -> Labelling:
     return Labelling(labels, len(all_centres), max(map(len, all_centres)))
 
 
-def _cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their weight, squared distances and coordinates, all summed."""
-    squares = pairwise_squared(centres, points)
-    values = np.vstack([weights, weights * squares.min(axis=0), weights * points.T])
-    return sums_by(squares.argmin(axis=0), values.T, len(centres))
-
+def _cluster_totals(cloud: Cloud, moving: list[np.ndarray]) -> list[np.ndarray]:
+    """For each set of centres, per centre: the weight, squared distances and coordinates of its points, all summed."""
 
-def _totals_of_cloud(cloud: Cloud, moving: list[np.ndarray]) -> list[np.ndarray]:
     def kernel(batch: pa.RecordBatch) -> np.ndarray:
         points, weights = unpack(batch)
-        return np.concatenate([_cluster_totals(points, weights, centres) for centres in moving])
+        points, values, totals = np.asfortranarray(points), np.vstack([weights, weights, weights * points.T]), []
+        for centres in moving:
+            squares = pairwise_squared(centres, points)
+            values[1] = weights * squares.min(axis=0)
+            totals.append(sums_by(squares.argmin(axis=0), values.T, len(centres)))
+        return np.concatenate(totals)
 
     ends = np.cumsum([len(centres) for centres in moving])
     return np.split(cloud.passes.sum(kernel, (ends[-1], 2 + cloud.dimensions)), ends[:-1])
 
 
 def _lloyd(
-    totals: Totals, starts: Sequence[np.ndarray], is_done: Callable[[Partition, Iterable[Partition]], bool]
+    cloud: Cloud, starts: Sequence[np.ndarray], is_done: Callable[[Partition], bool], long_step: float = 1.0
 ) -> list[Partition]:
-    moving, runs = dict(enumerate(starts)), {}
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        for (index, centres), sums in zip(moving.items(), totals(list(moving.values()))):
+    moving, runs, iteration = dict(enumerate(starts)), {}, 0
+    while moving:
+        iteration += 1
+        for (index, centres), sums in zip(moving.items(), _cluster_totals(cloud, list(moving.values()))):
             sizes = sums[:, 0]
             means = np.divide(sums[:, 2:], sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
             run = Partition(centres, means, sizes, float(sums[:, 1].sum()), iteration)
+            last_move = runs[index].means - runs[index].centres if index in runs else 0
+            onward = ((means - centres) * last_move).sum(axis=1, keepdims=True) > 0
+            moving[index] = means + onward * (long_step - 1) * (means - centres)
             runs[index] = run._replace(inertia=max(run.inertia - run.gain, 0.0))
-        moving = {index: runs[index].means for index in moving if not is_done(runs[index], runs.values())}
-        if not moving:
-            break
+        moving = {index: centres for index, centres in moving.items() if not is_done(runs[index])}
     return list(runs.values())
 
 
-def _distinct_starts(cells: Cells, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
-    def totals(moving: list[np.ndarray]) -> list[np.ndarray]:
-        return [_cluster_totals(cells.centroid, cells.weight, centres) for centres in moving]
-
-    seeds = [_spread_centres(cells, k, np.random.default_rng([seed, k, start])) for start in range(n_starts)]
-    outcomes = (np.unique(run.means, axis=0) for run in _lloyd(totals, seeds, lambda run, _: run.gain == 0))
-    return list({centres.tobytes(): centres for centres in outcomes}.values())
-
-
 def _spread_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
     """Each further centre is the best of a few cells drawn in proportion to the inertia they still hold."""
     chosen = [random.choice(len(cells.weight), p=cells.weight / cells.weight.sum())]
