@@ -8,9 +8,10 @@ sort must end in a unique column, so that no tie can overfill a slice and a retr
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from patronage.runtime import materialize
 
 # ``monotonically_increasing_id`` holds the partition in its upper bits and the row's place within it in these.
 _ROW_BITS = 33
+MAX_BUCKET_ROWS = 5_000_000
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -27,6 +29,25 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> D
     return slices.withColumn(name, F.col("_row") + earlier_rows).drop("_slice", "_row")
 
 
+def number_counted_rows(
+    df: DataFrame, order_by: Sequence[Column | str], name: str, bucket: Column, bucket_sizes: np.ndarray
+) -> DataFrame:
+    """``number_rows`` without storing the rows, given how many fall into each ``bucket`` 0, 1, ... of their order.
+
+    Neighbouring buckets share a task. Where one bucket alone would overfill it, the rows take the range sort instead.
+    """
+    if bucket_sizes.max(initial=0) > MAX_BUCKET_ROWS:
+        return number_rows(df, order_by, name)
+    n_rows = max(int(bucket_sizes.sum()), 1)
+    n_tasks = max(min(df.sparkSession.sparkContext.defaultParallelism, n_rows // 10_000 + 1), n_rows // MAX_BUCKET_ROWS)
+    tasks = (bucket_sizes.cumsum() - bucket_sizes) * n_tasks // n_rows
+    earlier_rows = accumulate(np.bincount(tasks, bucket_sizes).astype(np.int64).tolist(), initial=0)
+    dealt = df.withColumn("_slice", _literal(tasks.tolist(), "int")[bucket]).repartitionById(n_tasks, "_slice")
+    in_slice = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    number = in_slice + _literal(earlier_rows, "bigint")[F.col("_slice")]
+    return dealt.sortWithinPartitions(*order_by).withColumn(name, number).drop("_slice")
+
+
 def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str) -> DataFrame:
     """Add each row's ``rank`` and the exact ``running_total`` of a decimal or integer column up to and including it."""
     slices = sorted_slices(df, order_by)
@@ -83,6 +104,10 @@ def _before_each_slice(slices: DataFrame, *aggregates: Column) -> list[Column]:
     columns = []
     for position, (_, data_type) in enumerate(per_slice.dtypes[1:], start=1):
         steps = [(totals[index][position] or 0) if index in totals else 0 for index in range(max(totals))]
-        offsets = json.dumps([str(offset) for offset in accumulate(steps, initial=0)])
-        columns.append(F.from_json(F.lit(offsets), "array<string>").cast(f"array<{data_type}>")[F.col("_slice")])
+        columns.append(_literal(accumulate(steps, initial=0), data_type)[F.col("_slice")])
     return columns
+
+
+def _literal(values: Iterable, data_type: str) -> Column:
+    """An array of any length as a single constant of the plan."""
+    return F.from_json(F.lit(json.dumps(list(map(str, values)))), "array<string>").cast(f"array<{data_type}>")

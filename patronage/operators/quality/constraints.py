@@ -1,17 +1,20 @@
-"""Constraints that a database would enforce on insert and Parquet does not, counted instead of refused."""
+"""Constraints that a database would enforce on insert and Parquet does not: to audit by, and to refuse a load by."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patronage.operators.quality.measures import Duplicates, Measure, Orphans, Rows, evaluate, link_counts
+from patronage.operators.lifetime.mart import IS_BUYER
+from patronage.operators.quality.measures import Duplicates, Matching, Measure, Orphans, Rows, evaluate, link_counts
 from patronage.operators.star.dimensions import FULL_NAME
 from patronage.runtime import small_frame
-from patronage.sources.tables import Tables
+from patronage.sources.tables import Combined, Frames, Tables
 
 
 @dataclass(frozen=True)
@@ -76,34 +79,58 @@ _DIMENSION_KEYS = {
     "date_key": "dim_date",
 }
 
-# Keys, required values and links of the stored star schema.
+# The keys of each stored table. Each is unique and required.
+_KEYS = {
+    "dim_date": "date_key full_date",
+    "dim_customer": "customer_key customer_id",
+    "dim_product": "product_key product_id",
+    "dim_location": "location_key store_id",
+    "fact_sales": "sale_item_key sale_item_id",
+    "fact_returns": "return_key return_id",
+    "customer_lifetime_value": "customer_key",
+    "customer_segments": "customer_key",
+}
+# Its other required columns.
+_REQUIRED = {
+    "dim_date": "year quarter month month_name week_of_year day_of_month day_of_week day_name is_weekend year_month",
+    "dim_customer": "full_name signup_date signup_year signup_month loaded_at",
+    "dim_product": "product_name unit_price cost_was_imputed loaded_at",
+    "dim_location": "store_name city loaded_at",
+    "fact_sales": (
+        "sale_id customer_key product_key location_key date_key sale_timestamp quantity unit_price gross_amount "
+        "discount_amount net_amount has_discount is_returned loaded_at"
+    ),
+    "fact_returns": (
+        "sale_item_id sale_item_key customer_key product_key location_key date_key return_timestamp sale_timestamp "
+        "days_to_return quantity_returned refund_amount loaded_at"
+    ),
+    "customer_lifetime_value": "customer_id num_orders num_units revenue_total margin_total cltv_historic loaded_at",
+    "customer_segments": "cluster_id cluster_name snapshot_date loaded_at",
+}
+
+
+def _keys_and_values(table: str) -> list[Constraint]:
+    keys = _KEYS[table].split()
+    return [*unique(table, *keys), *not_null(table, *keys, *_REQUIRED[table].split())]
+
+
+# What the stored tables must satisfy. Text of any length may be stored.
 STAR_CONSTRAINTS = (
-    *unique("dim_date", "date_key", "full_date"),
-    *unique("dim_customer", "customer_key", "customer_id"),
-    *unique("dim_product", "product_key", "product_id"),
-    *unique("dim_location", "location_key", "store_id"),
-    *unique("fact_sales", "sale_item_key", "sale_item_id"),
-    *unique("fact_returns", "return_key", "return_id"),
-    *not_null("dim_date", "date_key", "full_date"),
-    *not_null("dim_customer", "customer_key", "customer_id", "full_name", "signup_date"),
-    *not_null("dim_product", "product_key", "product_id", "product_name", "unit_price", "cost_was_imputed"),
-    *not_null("dim_location", "location_key", "store_id", "store_name", "city"),
-    *not_null("fact_sales", "sale_item_key", "sale_id", "sale_timestamp", "unit_price", "net_amount", "is_returned"),
-    *not_null("fact_returns", "return_key", "return_timestamp", "days_to_return", "refund_amount"),
+    *chain.from_iterable(_keys_and_values(table) for table in _KEYS if table.startswith(("dim_", "fact_"))),
     *positive("fact_sales", "quantity"),
     *positive("fact_returns", "quantity_returned"),
     *foreign_keys("fact_sales", **_DIMENSION_KEYS),
     *foreign_keys("fact_returns", sale_item_key="fact_sales", **_DIMENSION_KEYS),
 )
-
-# Each mart holds a customer at most once, and only customers of the dimension.
 MART_CONSTRAINTS = (
-    *unique("customer_lifetime_value", "customer_key"),
-    *unique("customer_segments", "customer_key"),
-    *not_null("customer_segments", "cluster_id", "cluster_name", "snapshot_date"),
+    *_keys_and_values("customer_lifetime_value"),
+    # Before anyone has bought there is no last day of sale to be the snapshot.
+    Constraint("not_null", "snapshot_date", Rows("customer_lifetime_value", f"snapshot_date IS NULL AND {IS_BUYER}")),
+    *_keys_and_values("customer_segments"),
     *foreign_keys("customer_lifetime_value", customer_key="dim_customer"),
     *foreign_keys("customer_segments", customer_key="dim_customer"),
 )
+WAREHOUSE_CONSTRAINTS = STAR_CONSTRAINTS + MART_CONSTRAINTS
 
 SOURCE_LINKS = (
     Orphans("src_sale", "customer_id", "src_customer"),
@@ -136,6 +163,56 @@ def audit_links(tables: Tables, links: Sequence[Orphans] = SOURCE_LINKS) -> Data
     labels = small_frame(
         tables.spark,
         [(position, link.table, link.column, link.parent) for position, link in enumerate(links)],
-        "position int, child_table string, child_column string, parent_table string",
+        "link int, child_table string, child_column string, parent_table string",
     )
-    return labels.join(link_counts(cache(tables.read), dict(enumerate(links))), "position").drop("position")
+    counts = link_counts(cache(tables.read), [Matching(link.table, link.column, link.parent) for link in links])
+    return labels.join(counts, "link").drop("link", "n_repeats", "n_mismatches")
+
+
+def applicable(tables: Tables, constraints: Sequence[Constraint] = WAREHOUSE_CONSTRAINTS) -> list[Constraint]:
+    """The constraints whose tables are all there."""
+    has = cache(tables.has)
+    measures = ((constraint, constraint.violations) for constraint in constraints)
+    return [c for c, measure in measures if has(measure.table) and has(getattr(measure, "parent", measure.table))]
+
+
+class ConstraintError(RuntimeError):
+    """A draft was refused. ``n_offending`` counts its rows that break any rule, all rows of a repeated key included."""
+
+    def __init__(self, table: str, broken: Sequence[Constraint], n_offending: int):
+        details = ", ".join(f"{constraint.rule}({constraint.column})" for constraint in broken)
+        super().__init__(f"Table {table} was refused: {n_offending} row(s) break {details}")
+        self.table = table
+        self.rules = sorted({constraint.rule for constraint in broken})
+        self.n_offending = n_offending
+
+
+def enforce(stored: Tables, **drafts: DataFrame) -> None:
+    """Raise ``ConstraintError`` for the first of the drafts, given by table name, that breaks a rule of its table.
+
+    Foreign keys refer to the other drafts and to the ``stored`` tables. All drafts are checked in one job.
+    """
+    tables = Combined(Frames(stored.spark, **drafts), stored)
+    rules = applicable(tables, [rule for rule in WAREHOUSE_CONSTRAINTS if rule.violations.table in drafts])
+    counts = evaluate(tables, [rule.violations for rule in rules]).collect() if rules else []
+    for table in drafts:
+        if broken := [rules[at] for at, count in sorted(counts) if count and rules[at].violations.table == table]:
+            raise ConstraintError(table, broken, offending_rows(tables, broken).count())
+
+
+def offending_rows(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """The rows that break any of the constraints, which must all be on one table."""
+    rows = original = tables.read(constraints[0].violations.table)
+    offends = F.lit(False)
+    for number, constraint in enumerate(constraints):
+        found = f"_found{number}"
+        match constraint.violations:
+            case Rows(_, where):
+                offends |= F.expr(where)
+            case Duplicates(_, column):
+                repeated = original.groupBy(column).agg(F.count("*").alias(found)).where(F.col(found) > 1)
+                rows, offends = rows.join(repeated, column, "left"), offends | F.isnotnull(found)
+            case Orphans(_, column, parent):
+                known = tables.read(parent).groupBy(column).agg(F.count("*").alias(found))
+                rows, offends = rows.join(known, column, "left"), offends | F.isnull(found)
+    return rows.where(offends).select(original.columns)

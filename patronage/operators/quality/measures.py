@@ -1,7 +1,7 @@
 """Counts that describe the health of tables, declared as values and evaluated together in one Spark job.
 
-All plain counts of a table share a scan. Whatever matches keys first reduces both sides to one row per key, so a
-key that holds much of a table weighs no more than any other.
+A table is scanned at most twice: for all its plain counts, and for all its keys. Keys are reduced to one row each
+before they are shuffled, so a key that holds much of a table weighs no more than any other.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,65 +58,84 @@ class FlagMismatches:
 Measure = Rows | Duplicates | Orphans | FlagMismatches
 
 
+class Matching(NamedTuple):
+    """The keys in a column, perhaps held against those of a ``parent`` and against a ``flag`` of the parent's rows."""
+
+    table: str
+    column: str
+    parent: str | None = None
+    flag: str | None = None
+
+
 def evaluate(tables: Tables, measures: Sequence[Measure]) -> DataFrame:
     """One row ``(position, value)`` for each of ``measures``."""
     read = cache(tables.read)
-    counts_by_table = defaultdict(list)
-    links = {}
-    parts = []
+    counts_by_table, matchings, wanted = defaultdict(list), {}, []
     for position, measure in enumerate(measures):
         match measure:
             case Rows(table, where):
                 counts_by_table[table].append(f"struct({position}, count_if({where}))")
-            case Orphans():
-                links[position] = measure
+                continue
             case Duplicates(table, column):
-                copies = read(table).where(F.col(column).isNotNull()).groupBy(column).count()
-                parts.append(copies.selectExpr(str(position), "coalesce(sum(count - 1), 0)"))
+                matching, value = Matching(table, column), "n_repeats"
+            case Orphans(table, column, parent):
+                matching, value = Matching(table, column, parent), "n_null + n_orphans"
             case FlagMismatches(table, flag, other, key):
-                held = read(other).select(key).distinct().withColumn("held", F.lit(True))
-                compared = read(table).select(key, flag).join(held, key, "left")
-                parts.append(compared.selectExpr(str(position), f"count_if(NOT {flag} <=> (held IS NOT NULL))"))
-    for table, counts in counts_by_table.items():
-        parts.append(read(table).selectExpr(f"inline(array({', '.join(counts)}))"))
-    if links:
-        parts.append(link_counts(read, links).selectExpr("position", "n_null + n_orphans"))
+                matching, value = Matching(other, key, table, flag), "n_mismatches"
+        wanted.append((position, matching, value))
+
+    picks = []
+    for position, matching, value in wanted:
+        # A link that is also the subject of a flag is read off the same pass.
+        matching = next((other for _, other, _ in wanted if other._replace(flag=None) == matching != other), matching)
+        picks.append(f"struct({position}, if(link = {matchings.setdefault(matching, len(matchings))}, {value}, NULL))")
+    parts = [read(table).selectExpr(_inline(counts)) for table, counts in counts_by_table.items()]
+    if picks:
+        parts.append(link_counts(read, list(matchings)).selectExpr(_inline(picks)).dropna())
     return reduce(DataFrame.union, parts).toDF("position", "value")
 
 
-def link_counts(read: Reader, links: dict[int, Orphans]) -> DataFrame:
-    """Per link, by ``position``: the child's rows, its null keys, its orphans and their distinct keys.
+def link_counts(read: Reader, links: Sequence[Matching]) -> DataFrame:
+    """Per ``link``, by its position: the child's rows, null keys, repeats, orphans, missing keys and wrong flags.
 
-    Child and parent keys of all links are stacked and meet in a single aggregation, where joins would take two
-    shuffles for every link.
+    Child and parent keys of all links are stacked, from one scan of each table, and meet in a single aggregation.
+    Joins would take two scans and two shuffles for every link.
     """
-    key_types = {position: dict(read(link.table).dtypes)[link.column] for position, link in links.items()}
-    slots = {key_type: f"key_{index}" for index, key_type in enumerate(dict.fromkeys(key_types.values()))}
-
-    def side(position: int, rows: DataFrame, key: str, is_parent: bool) -> DataFrame:
-        keys = [f"cast({key if t == key_types[position] else 'NULL'} AS {t}) AS {slot}" for t, slot in slots.items()]
-        return rows.selectExpr(f"{position} AS position", *keys, f"{is_parent} AS is_parent")
-
-    sides = []
-    for position, link in links.items():
-        sides.append(side(position, read(link.table), link.column, is_parent=False))
-        sides.append(side(position, read(link.parent), link.column, is_parent=True))
+    key_types = [dict(read(link.table).dtypes)[link.column] for link in links]
+    slots = {key_type: f"key_{index}" for index, key_type in enumerate(dict.fromkeys(key_types))}
+    sides = defaultdict(list)
+    for number, (link, key_type) in enumerate(zip(links, key_types)):
+        keys = ", ".join(f"cast({link.column if slot == key_type else 'NULL'} AS {slot})" for slot in slots)
+        sides[link.table].append(f"{number}, {keys}, 1, 0, 0")
+        if link.parent:
+            flags = f"int({link.flag} IS NOT TRUE), int({link.flag} IS NOT FALSE)" if link.flag else "1, 0"
+            sides[link.parent].append(f"{number}, {keys}, 0, {flags}")
+    stacked = [read(table).selectExpr(f"stack({len(rows)}, {', '.join(rows)})") for table, rows in sides.items()]
+    tallies = ["n", "not_true", "not_false"]
     per_key = (
-        reduce(DataFrame.union, sides)
-        .groupBy("position", *slots.values())
-        .agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("has_parent"))
+        reduce(DataFrame.union, stacked)
+        .toDF("link", *slots.values(), *tallies)
+        .groupBy("link", *slots.values())
+        .agg(*(F.sum(name).alias(name) for name in tallies))
     )
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    verdicts = per_key.selectExpr("position", "n", f"{is_null} AS is_null", f"NOT ({is_null} OR has_parent) AS orphan")
     # A link between two empty tables still gets its row of zeros.
-    zeros = per_key.sparkSession.sql(f"SELECT explode(array({', '.join(map(str, links))})), 0L, false, false")
+    zeros = per_key.sparkSession.sql(f"SELECT explode(sequence(0, {len(links) - 1})), 0L, 0L, 0L, true")
     return (
-        verdicts.union(zeros)
-        .groupBy("position")
+        per_key.selectExpr("link", *tallies, f"{is_null} AS is_null")
+        .union(zeros)
+        .withColumn("orphan", F.expr("NOT is_null AND not_true + not_false = 0"))
+        .groupBy("link")
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(if(is_null, n, 0)) AS n_null"),
             F.expr("sum(if(orphan, n, 0)) AS n_orphans"),
             F.expr("count_if(orphan) AS n_missing_keys"),
+            F.expr("sum(if(is_null, 0, greatest(n - 1, 0))) AS n_repeats"),
+            F.expr("sum(if(n > 0 AND NOT is_null, not_true, not_false)) AS n_mismatches"),
         )
     )
+
+
+def _inline(structs: Sequence[str]) -> str:
+    return f"inline(array({', '.join(structs)}))"

@@ -7,6 +7,7 @@ sizes it finds, and splits the partition of a hot product, customer or sale when
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,14 +48,26 @@ class Dimensions:
     calendar: Period = DEFAULT_POLICY.calendar
 
 
+def resolve_headers(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each sale with the keys of its customer and its store, and with whether they are known."""
+    headers = _look_up(_headers(sales), dimensions.stores, "store_id", "known_store", ["location_key"])
+    return _look_up(headers, dimensions.customers, "customer_id", "known_customer", ["customer_key"])
+
+
 def screen_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every source line with its keys, its amounts and the ``reason`` why it cannot load, if there is one."""
-    return screen(_joined_lines(items, sales, dimensions), _line_rules(dimensions.calendar)).drop(*_LOOKUP_FLAGS)
+    return screen_resolved_lines(items, resolve_headers(sales, dimensions), dimensions.products, dimensions.calendar)
 
 
-def sale_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Only the lines that load."""
-    return passing(_joined_lines(items, sales, dimensions), _line_rules(dimensions.calendar)).drop(*_LOOKUP_FLAGS)
+def screen_resolved_lines(items: DataFrame, headers: DataFrame, products: DataFrame, calendar: Period) -> DataFrame:
+    """``screen_lines`` against the result of ``resolve_headers``."""
+    return screen(_joined_lines(items, headers, products), _line_rules(calendar)).drop(*_LOOKUP_FLAGS)
+
+
+def sale_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions, waived: Collection[str] = ()) -> DataFrame:
+    """Only the lines that load, or that would but for the ``waived`` rules."""
+    lines = _joined_lines(items, resolve_headers(sales, dimensions), dimensions.products)
+    return passing(lines, _line_rules(dimensions.calendar), waived).drop(*_LOOKUP_FLAGS)
 
 
 def without_measures(lines: DataFrame) -> DataFrame:
@@ -72,6 +85,11 @@ def with_sales_key(lines: DataFrame) -> DataFrame:
     return with_measures(with_surrogate_key(without_measures(lines), SALES_ORDER, "sale_item_key"))
 
 
+def with_year(rows: DataFrame) -> DataFrame:
+    """Add the ``year`` under which a line or a return is filed."""
+    return rows.withColumn("year", F.year("return_timestamp" if "return_id" in rows.columns else "sale_timestamp"))
+
+
 def flag_returned(lines: DataFrame, returns: DataFrame, name: str = "is_returned") -> DataFrame:
     """Mark the lines that any return names, valid or not. Several returns never repeat a line."""
     named = returns.select("sale_item_id").distinct().withColumn(name, F.lit(True))
@@ -116,9 +134,14 @@ def screen_returns(returns: DataFrame, lines: DataFrame, calendar: Period = DEFA
     return screen(_joined_returns(returns, lines), _return_rules(calendar))
 
 
-def priced_returns(returns: DataFrame, lines: DataFrame, calendar: Period = DEFAULT_POLICY.calendar) -> DataFrame:
-    """Only the returns that load. Each amount is the line's, prorated by units and rounded on its own."""
-    return passing(_joined_returns(returns, lines), _return_rules(calendar))
+def priced_returns(
+    returns: DataFrame, lines: DataFrame, calendar: Period = DEFAULT_POLICY.calendar, waived: Collection[str] = ()
+) -> DataFrame:
+    """Only the returns that load, or that would but for the ``waived`` rules.
+
+    Each amount is the line's, prorated by units and rounded on its own.
+    """
+    return passing(_joined_returns(returns, lines), _return_rules(calendar), waived)
 
 
 def is_sound_return(calendar: Period = DEFAULT_POLICY.calendar) -> Column:
@@ -182,11 +205,8 @@ def _line_measures() -> dict[str, Column]:
     }
 
 
-def _joined_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    headers = _look_up(_headers(sales), dimensions.stores, "store_id", "known_store", ["location_key"])
-    headers = _look_up(headers, dimensions.customers, "customer_id", "known_customer", ["customer_key"])
-    lines = _look_up(_with_cost(items, dimensions.products), headers, "sale_id", "known_sale", headers.columns)
-    return with_measures(lines)
+def _joined_lines(items: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    return with_measures(_look_up(_with_cost(items, products), headers, "sale_id", "known_sale", headers.columns))
 
 
 def _joined_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ breaks, or null if it loads. Loaded and rejected rows therefore always add up to
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -40,9 +40,9 @@ def screen(df: DataFrame, rules: Rules) -> DataFrame:
     return df.withColumn("reason", F.coalesce(*broken))
 
 
-def passing(df: DataFrame, rules: Rules) -> DataFrame:
-    """Only the rows that break no rule. Unlike a filter on ``reason``, this one reaches the scans and joins below."""
-    return df.where(reduce(and_, rules.values()))
+def passing(df: DataFrame, rules: Rules, waived: Collection[str] = ()) -> DataFrame:
+    """The rows that break only ``waived`` rules. Unlike a filter on ``reason``, this one reaches the scans below."""
+    return df.where(reduce(and_, (holds for name, holds in rules.items() if name not in waived)))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

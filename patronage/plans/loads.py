@@ -1,7 +1,8 @@
 """Loading the warehouse in full: staging, dimensions and facts.
 
-Each load publishes its tables only after all of them are written. Rows that cannot load go to the quarantine layer,
-under the name of their source table.
+Each load publishes its tables only after all of them are written and found to keep their constraints; otherwise it
+raises ``ConstraintError`` and the stored tables stay. Rows that cannot load go to the quarantine layer, under the name
+of their source table.
 """
 
 from __future__ import annotations
@@ -12,17 +13,20 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import Period
+from patronage.functions.dates import Period, day
+from patronage.operators.ordering import number_counted_rows
+from patronage.operators.quality.constraints import enforce
 from patronage.operators.quality.gate import GateReport, run_checks
 from patronage.operators.star import dimensions, facts
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accepted, rejected, with_surrogate_key
 from patronage.plans.views import SourceViews
-from patronage.runtime import concurrently, split_skewed_joins
+from patronage.runtime import concurrently, materialize, scratch_scope
 from patronage.sources.schemas import SOURCE_TABLES, source_columns
-from patronage.sources.tables import Combined, Tables
+from patronage.sources.tables import Combined, Frames, Tables
 from patronage.sources.warehouse import Draft, LoadError, Warehouse, draft_together, publish_all, stamped
 
 # Each table of the star schema with the source table whose rows it loads.
@@ -60,34 +64,64 @@ def stage_tables(source: Tables, warehouse: Warehouse, names: Sequence[str] = SO
 
 def load_dimensions(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> None:
     """Replace the four dimensions in full. No history is kept, and surrogate keys start again from 1."""
+    views = SourceViews(staged, policy)
 
-    def dimension(name: str, screened: DataFrame) -> list[Draft]:
+    def dimension(name: str) -> list[Draft]:
         natural, surrogate, *_ = columns = dimensions.COLUMNS[name]
-        keyed = with_surrogate_key(screened, [natural], surrogate)
+        keyed = with_surrogate_key(views.screened_dimension(name), [natural], surrogate)
         return _draft_with_rejects(warehouse, name, stamped(accepted(keyed).select(columns)), keyed)
 
-    drafts = concurrently(
-        staged.spark,
-        *(partial(dimension, *pair) for pair in SourceViews(staged, policy).screened_dimensions().items()),
-        lambda: [warehouse.star["dim_date"].draft(dimensions.calendar(staged.spark, policy.calendar))],
-    )
+    with scratch_scope(staged.spark):
+        drafts = concurrently(
+            staged.spark,
+            lambda: [warehouse.star["dim_date"].draft(dimensions.calendar(staged.spark, policy.calendar))],
+            *(partial(dimension, name) for name in DIMENSION_SOURCES),
+        )
+    enforce(warehouse.star, **{name: table.read() for name, (table, *_) in zip(DIMENSIONS, drafts)})
     publish_all(chain.from_iterable(drafts))
 
 
 def load_facts(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> None:
     """Replace both facts in full: sales against the stored dimensions, then returns against the written sales."""
-    split_skewed_joins(staged.spark)
-    members, returns = stored_dimensions(warehouse, policy), staged.read("src_return_item")
 
-    items = facts.flag_returned(staged.read("src_sale_item"), returns)
-    lines = facts.with_sales_key(facts.screen_lines(items, staged.read("src_sale"), members))
-    drafts = _draft_with_rejects(warehouse, "fact_sales", as_stored(accepted(lines), facts.SALES_COLUMNS), lines)
-
-    returns = facts.with_return_reason(returns, staged.read("src_return_reason"))
-    returns = facts.screen_returns(returns, drafts[0].read(), policy.calendar)
-    returns = with_surrogate_key(returns, facts.RETURNS_ORDER, "return_key")
-    stored = as_stored(accepted(returns), facts.RETURNS_COLUMNS)
-    publish_all(drafts + _draft_with_rejects(warehouse, "fact_returns", stored, returns))
+    def draft_returns() -> list[Draft]:
+        returns = facts.with_return_reason(staged.read("src_return_item"), staged.read("src_return_reason"))
+        returns = facts.screen_returns(returns, sold, policy.calendar)
+        returns = with_surrogate_key(returns, facts.RETURNS_ORDER, "return_key")
+        stored = as_stored(accepted(returns), facts.RETURNS_COLUMNS)
+        drafts = _draft_with_rejects(warehouse, "fact_returns", stored, returns)
+        enforce(Combined(Frames(staged.spark, fact_sales=sold), warehouse.star), fact_returns=drafts[0].read())
+        return drafts
+
+    with scratch_scope(staged.spark):
+        of_sales = _draft_sales(staged, warehouse, policy)
+        sold = of_sales[0].read()
+        _, of_returns = concurrently(staged.spark, partial(enforce, warehouse.star, fact_sales=sold), draft_returns)
+    publish_all(of_sales + of_returns)
+
+
+def _draft_sales(staged: Tables, warehouse: Warehouse, policy: LoadPolicy) -> list[Draft]:
+    """Write the largest table only once. A first pass keeps just the rejected lines and hourly counts of the rest."""
+    items, sales, members = staged.read("src_sale_item"), staged.read("src_sale"), stored_dimensions(warehouse, policy)
+    hour = F.datediff(day("sale_timestamp"), F.lit(policy.calendar.first)) * 24 + F.hour("sale_timestamp")
+    loads = F.isnull("reason")
+    fates = F.when(loads, hour).alias("hour"), F.when(~loads, F.struct(*items.columns, "reason")).alias("line")
+    tally = materialize(facts.screen_lines(items, sales, members).groupBy(*fates).count())
+    hours, counts = (column.to_numpy() for column in tally.select("hour", "count").dropna().toArrow().columns)
+
+    lines = facts.sale_lines(facts.flag_returned(items, staged.read("src_return_item")), sales, members)
+    lines = facts.with_year(facts.without_measures(lines))
+    sizes = np.bincount(hours, counts, minlength=1).astype(np.int64)
+    keyed = facts.with_measures(number_counted_rows(lines, ["year", *facts.SALES_ORDER], "sale_item_key", hour, sizes))
+    refused = tally.where("hour IS NULL").selectExpr("inline(array_repeat(line, int(count)))")
+    return _draft_with_rejects(warehouse, "fact_sales", as_stored(keyed, facts.SALES_COLUMNS), refused)
+
+
+def replace_guarded(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Replace one table of the star schema by the caller's own rows, unless they break one of its constraints."""
+    draft = warehouse.star[name].draft(stamped(rows))
+    enforce(warehouse.star, **{name: draft.read()})
+    draft.publish()
 
 
 def load_star(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> Warehouse:
@@ -116,7 +150,8 @@ def stored_dimensions(warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY)
 
 def as_stored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A fact in its stored form: with the source's ids, the time of the load and the year it is filed under."""
-    return stamped(rows.select(*columns, *facts.NATURAL_IDS)).withColumn("year", F.expr("int(date_key div 10000)"))
+    dated = rows if "year" in rows.columns else facts.with_year(rows)
+    return stamped(dated).select(*columns, *facts.NATURAL_IDS, "loaded_at", "year")
 
 
 def _draft_with_rejects(warehouse: Warehouse, name: str, rows: DataFrame, screened: DataFrame) -> list[Draft]:

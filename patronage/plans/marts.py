@@ -10,11 +10,14 @@ from patronage.operators.lifetime.mart import IS_BUYER, customer_base, lifetime_
 from patronage.operators.lifetime.purchases import PurchaseModel
 from patronage.operators.lifetime.spend import SpendModel
 from patronage.operators.lifetime.value import FittedModels, fit_models
+from patronage.operators.quality.constraints import enforce
 from patronage.operators.segments.evaluation import SWEEP_SCHEMA
 from patronage.operators.segments.mart import Segmentation, segment_buyers
 from patronage.operators.segments.profiles import profile_frame
+from patronage.operators.star.dimensions import CUSTOMER_COLUMNS
 from patronage.operators.star.facts import orders_of_lines
-from patronage.runtime import small_frame
+from patronage.plans.views import SourceViews, keyed_dimension
+from patronage.runtime import concurrently, scratch_scope, small_frame
 from patronage.sources.metrics_csv import write_metrics
 from patronage.sources.warehouse import Warehouse, draft_together, publish_all, stamped
 
@@ -35,7 +38,7 @@ def build_lifetime_mart(warehouse: Warehouse, base: DataFrame) -> tuple[FittedMo
     """Fit both models to a ``customer_base``, and store them with the mart. Returns the fits and the mart's totals."""
     fits = fit_models(base.where(IS_BUYER))
     mart = lifetime_mart(base, fits.purchases.model, fits.spend.model)
-    _store(warehouse, {LIFETIME_MART: mart, LIFETIME_MODELS: fits.frame(warehouse.spark).coalesce(1)})
+    store_marts(warehouse, {LIFETIME_MART: mart, LIFETIME_MODELS: fits.frame(warehouse.spark).coalesce(1)})
     totals = mart_totals(warehouse.marts.read(LIFETIME_MART)).first()
     log.info("Lifetime value mart: %s; %s", fits.describe(), ", ".join(f"{k} {v}" for k, v in totals.asDict().items()))
     return fits, totals
@@ -51,19 +54,35 @@ def rescore_lifetime_mart(
     warehouse: Warehouse, base: DataFrame, purchases: PurchaseModel | None, spend: SpendModel | None
 ) -> None:
     """Replace the mart with the scores of the given models, without fitting."""
-    _store(warehouse, {LIFETIME_MART: lifetime_mart(base, purchases, spend)})
+    store_marts(warehouse, {LIFETIME_MART: lifetime_mart(base, purchases, spend)})
 
 
 def build_segment_mart(warehouse: Warehouse, seed: int = 42) -> Segmentation:
     """Segment the buyers of the stored lifetime value mart, store the result and export the metrics of each K."""
     result = segment_buyers(warehouse.marts.read(LIFETIME_MART), seed)
     profiles = profile_frame(warehouse.spark, result.profiles)
-    _store(warehouse, {SEGMENT_MART: result.rows, SEGMENT_PROFILES: profiles.coalesce(1)})
+    store_marts(warehouse, {SEGMENT_MART: result.rows, SEGMENT_PROFILES: profiles.coalesce(1)})
     write_metrics(small_frame(warehouse.spark, result.candidates, SWEEP_SCHEMA), warehouse.exports)
     for profile in result.profiles:
         log.info("Cluster %d, %s: %d buyers; mean value %.2f, orders %.1f, alive %.3f, margin %.2f", *profile)
     return result
 
 
-def _store(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    publish_all(draft_together({warehouse.marts[name]: stamped(rows) for name, rows in tables.items()}))
+def build_marts(warehouse: Warehouse, views: SourceViews) -> None:
+    """Fit and store both marts straight from the source tables. Of the star schema, only the customers are stored."""
+
+    def store_customers() -> DataFrame:
+        warehouse.star["dim_customer"].replace(stamped(keyed_dimension(views.customers, CUSTOMER_COLUMNS)))
+        return warehouse.star.read("dim_customer")
+
+    people, orders = concurrently(warehouse.spark, store_customers, views.orders_of_anyone)
+    with scratch_scope(warehouse.spark):
+        build_lifetime_mart(warehouse, customer_base(people, orders))
+        build_segment_mart(warehouse)
+
+
+def store_marts(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
+    """Replace marts by name, all or none. One that breaks a constraint raises ``ConstraintError``."""
+    drafts = draft_together({warehouse.marts[name]: stamped(rows) for name, rows in tables.items()})
+    enforce(warehouse.star, **{name: draft.read() for name, draft in zip(tables, drafts)})
+    publish_all(drafts)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -29,15 +29,19 @@ from patronage.sources.tables import Combined, MissingTableError, Tables
 
 LAYERS = ("staging", "star", "quarantine", "marts", "reports", "live")
 
-# The facts are kept in one folder per year and in time order, so a date range skips folders and then row groups.
-PARTITION_COLUMNS = {"fact_sales": ["year"], "fact_returns": ["year"]}
-SORT_COLUMNS = {
-    "fact_sales": ["year", "sale_timestamp", "sale_item_id"],
-    "fact_returns": ["year", "return_timestamp", "return_id"],
+# The facts are kept in one folder per year and in time order, so a date range skips folders and then row groups. The
+# copy for looking up a customer is laid out the same way by customer. The first column names the folder.
+_BY_SALE, _BY_RETURN = ["year", "sale_timestamp", "sale_item_id"], ["year", "return_timestamp", "return_id"]
+LAYOUTS = {
+    "fact_sales": _BY_SALE,
+    "sale_lines": _BY_SALE,
+    "fact_returns": _BY_RETURN,
+    "returns": _BY_RETURN,
+    "sales_by_customer": ["customer_bucket", "customer_id", "sale_item_id"],
 }
 
 _MARKER = "_published.json"
-_LOAD_NAME = re.compile(r"(\d+)-(full|append|upsert)-\w+")
+_LOAD_NAME = re.compile(r"(\d+)-(full|partitions|append|fold|upsert)-\w+")
 _GENERATION_NAME = re.compile(r"generation-(\d+)")
 
 
@@ -65,24 +69,29 @@ class Draft:
 
     folder: SharedPath
     schema: StructType
+    partitions: Sequence[int] = ()
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(str(self.folder))
 
     def publish(self, **notes) -> None:
-        (self.folder / _MARKER).write_text(json.dumps({"schema": self.schema.jsonValue(), **notes}))
+        marker = {"schema": self.schema.jsonValue(), "partitions": self.partitions, **notes}
+        (self.folder / _MARKER).write_text(json.dumps(marker))
 
 
 class Table:
-    """One stored table: its latest full load and the appends or upserts made since.
+    """One stored table: its latest full load, and since then either rewritten partitions, appends or upserts.
 
-    A stream passes the number of its micro-batch as ``batch``, and asks ``holds_batch`` to recognise a replay.
+    The first two are read by plain scans. Upserts are matched up at every read, so they are only for staging and the
+    state of streams, which no report reads. A stream passes the number of its micro-batch as ``batch``, and asks
+    ``holds_batch`` to recognise a replay.
     """
 
     def __init__(self, layer: SharedPath, name: str):
         self.spark = layer.spark
         self.name = name
         self._folder = layer / name
+        self._layout = LAYOUTS.get(name, [])
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -97,23 +106,23 @@ class Table:
         loads = self._in_force()
         if not loads:
             raise MissingTableError(f"Table {self.name} has not been loaded into {self._folder}")
-        schema = StructType.fromJson(loads[-1].notes()["schema"])
-
-        def scan(part: list[_Load]) -> DataFrame:
-            files = self.spark.read.schema(schema).parquet(*(str(load.folder) for load in part))
-            rows = files.withColumn("_file", F.col("_metadata.file_path"))
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        full, appends, upserts = ([x for x in loads if x.kind == kind] for kind in ("full", "append", "upsert"))
-        rows = reduce(DataFrame.unionByName, [scan(part) for part in (full, appends) if part])
-        if upserts:
-            rows = _overlaid(rows, scan(upserts), upserts[-1].notes()["key"])
-        return rows.select(schema.names)
+        return self._read(loads, matching)
 
     def draft(self, rows: DataFrame, append: bool = False) -> Draft:
         """Write a replacement for the whole table, or rows to ``append`` to it, without putting them in force."""
         return self._write(rows, "append" if append else "full")
 
+    def draft_merge(self, outdated: DataFrame, rows: DataFrame) -> Draft:
+        """Write the table without the keys in ``outdated`` and with ``rows``: only the partitions that they touch."""
+        stored, key = self.read(), outdated.columns
+        if not self._layout:
+            return self.draft(stored.join(outdated, key, "left_anti").select(stored.columns).unionByName(rows))
+        partition = F.col(self._layout[0])
+        concerned = stored.join(outdated, key, "left_semi").select(partition).union(rows.select(partition))
+        touched = concerned.agg(F.collect_set(partition)).first()[0]
+        others = stored.where(partition.isin(touched)).join(outdated, key, "left_anti").select(stored.columns)
+        return self._write(others.unionByName(rows), "partitions", touched)
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self.draft(rows).publish(batch=batch)
 
@@ -124,21 +133,25 @@ class Table:
         """Insert or overwrite rows by ``key``, writing only them."""
         self._write(rows, "upsert" if self.exists() else "full").publish(batch=batch, key=key)
 
-    def compact(self, *order_by: str) -> None:
-        """Rewrite the table as a single load, sorted as given, else in its usual order or by its first column.
+    def fold_appends(self) -> None:
+        """Rewrite as one the appends made since the last fold. The cost follows them, and not the whole table."""
+        loads = self._in_force()
+        if len(appends := [load for load in loads if load.kind == "append"]) > 1:
+            self._write(self._ordered(self._read(appends)), "fold").publish(batch=loads[-1].notes().get("batch"))
 
-        Appends and upserts are cheap to write, but each makes reading a little slower.
-        """
+    def compact(self, *order_by: str) -> None:
+        """Rewrite the table as a single load, sorted as given, else in its usual order or by its first column."""
         loads = self._in_force()
         if len(loads) > 1:
-            rows = self.read()
-            order = order_by or SORT_COLUMNS.get(self.name, rows.columns[:1])
-            self.replace(rows.orderBy(*order), loads[-1].notes().get("batch"))
+            self.replace(self._ordered(self._read(loads), order_by), loads[-1].notes().get("batch"))
 
     def superseded(self) -> list[str]:
-        """Folders of loads that a later full load has replaced."""
-        loads = self._in_force()
-        return [str(load.folder) for load in self._loads() if loads and load.number < loads[0].number]
+        """Folders of loads that later ones have replaced entirely."""
+        in_force = {load.number for load in self._in_force()}
+        return [str(load.folder) for load in self._newest_first() if load.number not in in_force]
+
+    def _ordered(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+        return rows.orderBy(*(order_by or self._layout or rows.columns[:1]))
 
     def _loads(self) -> list[_Load]:
         names = filter(None, map(_LOAD_NAME.fullmatch, self._folder.children()))
@@ -151,23 +164,47 @@ class Table:
         return next(self._newest_first(), None)
 
     def _in_force(self) -> list[_Load]:
-        loads = []
+        loads, folded = [], False
         for load in self._newest_first():
-            loads.append(load)
+            if not (folded and load.kind == "append"):
+                loads.append(load)
+            folded |= load.kind == "fold"
             if load.kind == "full":
                 break
         return loads[::-1]
 
-    def _write(self, rows: DataFrame, kind: str) -> Draft:
+    def _read(self, loads: list[_Load], matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(loads[-1].notes()["schema"])
+
+        def scan(*some: _Load) -> DataFrame:
+            files = self.spark.read.schema(schema).parquet(*(str(load.folder) for load in some))
+            rows = files.withColumn("_file", F.col("_metadata.file_path"))
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        def newest_partitions() -> Iterator[DataFrame]:
+            rewritten: set[int] = set()
+            for load in reversed(plain):
+                own = set(load.notes()["partitions"]) if load.kind == "partitions" else None
+                if own is None or own - rewritten:
+                    yield scan(load).where(~F.col(self._layout[0]).isin(rewritten))
+                rewritten |= own or set()
+
+        plain, upserts = ([load for load in loads if (load.kind == "upsert") == wanted] for wanted in (False, True))
+        rows = reduce(DataFrame.unionByName, newest_partitions()) if self._layout else scan(*plain)
+        if upserts:
+            rows = _overlaid(rows, scan(*upserts), upserts[-1].notes()["key"])
+        return rows.select(schema.names)
+
+    def _write(self, rows: DataFrame, kind: str, partitions: Sequence[int] = ()) -> Draft:
         number = max((load.number for load in self._loads()), default=0) + 1
         folder = self._folder / f"{number:09d}-{kind}-{uuid.uuid4().hex[:12]}"
-        if self.name in SORT_COLUMNS:
-            rows = rows.sortWithinPartitions(SORT_COLUMNS[self.name])
+        if self._layout:
+            rows = rows.sortWithinPartitions(self._layout)
         try:
-            rows.write.parquet(str(folder), partitionBy=PARTITION_COLUMNS.get(self.name) if kind == "full" else None)
+            rows.write.parquet(str(folder), partitionBy=self._layout[:1])
         except Exception as error:
             raise LoadError(self.name) from error
-        return Draft(folder, rows.schema)
+        return Draft(folder, rows.schema, partitions)
 
 
 def _overlaid(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:

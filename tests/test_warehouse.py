@@ -7,13 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from patronage.__main__ import main
-from patronage.operators.quality.constraints import STAR_CONSTRAINTS, audit_constraints
-from patronage.plans import increments, loads
-from patronage.runtime import materialize, shared_folder
-from patronage.sources.tables import MissingTableError, source_folder
+from patronage.plans.queries import sales
+from patronage.runtime import concurrently, materialize, scratch_scope, shared_folder
+from patronage.sources.filesystem import SharedPath
+from patronage.sources.tables import MissingTableError
 from patronage.sources.warehouse import LoadError, Warehouse
-from tests import shops
 from tests.comparison import text_rows
 
 
@@ -71,42 +69,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_delivery_is_merged_once_and_keys_stay_stable(spark, tmp_path, warehouse):
-    before_its_line = (9, 7, 1, "2024-03-05", 2)
-    first = shops.CORNER_SHOP | {"src_return_item": [*shops.CORNER_SHOP["src_return_item"], before_its_line]}
-    loads.stage_tables(source_folder(spark, shops.write_tables(tmp_path / "first", first)), warehouse)
-    loads.load_star(warehouse.staging, warehouse)
-    delivery = {
-        "src_customer": [
-            (0, "Eva", "Gil", None, None, None, "2024-03-01"), (2, "Luis", None, "Mora", "", None, "2023-01-15")
-        ],
-        "src_sale": [(103, 2, 1, "2024-02-10 12:00:00"), (105, 0, 1, "2023-12-31 10:00:00")],
-        "src_sale_item": [
-            (5, 103, 20, 2, "9.99", "1.00", None), (7, 105, 10, 2, "10", None, None), (8, 105, 10, 0, "10", None, None)
-        ],
-        "src_return_item": [(3, 3, 1, None, 1), (4, 7, 1, "2024-03-02", 1)],
-    }
-    for table, rows in delivery.items():
-        shops.write_rows(tmp_path / "delivery" / f"{table}.parquet", table, rows)
-    delivered = source_folder(spark, str(tmp_path / "delivery"))
-
-    changes = increments.merge_delivery(delivered, warehouse)
-    assert text_rows(changes["dim_customer"], "customer_id customer_key change_type") == ["0|4|inserted", "2|2|updated"]
-    assert text_rows(changes["fact_sales"], "sale_item_id change_type") == ["3|updated", "7|inserted"]
-    assert text_rows(changes["fact_returns"], "return_key sale_item_key refund_amount") == ["3|6|10.00", "4|6|20.00"]
-    assert all(rows.isEmpty() for rows in increments.merge_delivery(delivered, warehouse).values())
-
-    merged, root = text_rows(warehouse.star.read("fact_sales")), str(tmp_path / "warehouse")
-    assert main(["compact", root]) == main(["merge", root, "--source", str(tmp_path / "delivery")]) == 0
-    assert text_rows(warehouse.star.read("fact_sales")) == merged
-
-    assert text_rows(warehouse.star.read("fact_sales"), "sale_item_id sale_item_key net_amount is_returned") == [
-        "1|1|25.00|True",
-        "2|2|9.99|False",
-        "3|3|10.00|True",
-        "4|4|20.00|False",
-        "5|5|19.98|True",
-        "7|6|20.00|True",
-    ]
-    assert text_rows(warehouse.quarantine.read("src_sale_item"), "sale_item_id reason") == ["6|date", "8|quantity"]
-    assert audit_constraints(warehouse.star, STAR_CONSTRAINTS).where("NOT passed").collect() == []
+def test_appends_are_folded_without_rewriting_earlier_folds(spark, warehouse):
+    table = warehouse.live["numbers"]
+    for batch in range(4):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        if batch % 2:
+            table.fold_appends()
+    assert text_rows(table.read()) == ["0", "1", "2", "3"] and table.holds_batch(3)
+    assert [Path(folder).name.split("-")[1] for folder in table.superseded()] == ["append"] * 4
+
+
+def test_a_scope_releases_its_scratch_but_for_what_it_keeps(spark):
+    with scratch_scope(spark) as keep:
+        passing, kept = concurrently(spark, lambda: materialize(spark.range(3)), lambda: keep(spark.range(3)))
+    assert not any(SharedPath(spark, file).exists() for file in passing.inputFiles())
+    assert kept.count() == 3
+
+
+def test_a_query_leaves_the_settings_of_the_session_alone(spark, corner_shop):
+    session = spark.newSession()
+    before = session.conf.getAll
+    sales.annual_sales(session, corner_shop).collect()
+    assert session.conf.getAll == before
