@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.runtime import split_skewed_joins
 from patronage.sources.schemas import SOURCE_SCHEMAS
 from patronage.sources.warehouse import Layer
 
@@ -25,8 +24,8 @@ from patronage.sources.warehouse import Layer
 class Arrivals:
     """A folder in which Parquet files of one source table keep appearing.
 
-    Without an ``interval``, such as ``"5 minutes"``, a stream takes what is there and stops. The tables that a
-    stream reads back as its state are rewritten as one after ``compact_every`` batches.
+    Without an ``interval``, such as ``"5 minutes"``, a stream takes what is there and stops. After every
+    ``compact_every`` batches, the small loads that they wrote are rewritten as one.
     """
 
     spark: SparkSession
@@ -44,7 +43,6 @@ class Arrivals:
             rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             step(rows, batch)
 
-        split_skewed_joins(self.spark)
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = reader.parquet(self.folder).writeStream.foreachBatch(run).trigger(**trigger)

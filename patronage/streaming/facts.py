@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.dates import Period
 from patronage.operators.star import facts
 from patronage.operators.star.screening import DEFAULT_POLICY, accepted, rejected
-from patronage.runtime import cached, concurrently
+from patronage.runtime import bucketed, cached, concurrently
 from patronage.sources.warehouse import Layer, Table, stamped
 from patronage.streaming.arrivals import Arrivals
+from patronage.streaming.lookups import LineLookup
 
 SALE_LINES, REJECTED_LINES = "sale_lines", "rejected_sale_lines"
 RETURNS, REJECTED_RETURNS = "returns", "rejected_returns"
@@ -22,13 +23,13 @@ def stream_sale_lines(
     arrivals: Arrivals, sales: DataFrame, dimensions: facts.Dimensions, target: Layer
 ) -> StreamingQuery:
     """Append arriving sale lines to ``sale_lines``, and those that cannot load to ``rejected_sale_lines``."""
+    lookup = LineLookup(sales, dimensions)
 
     def step(items: DataFrame, batch: int) -> None:
-        screened = facts.screen_lines(items, facts.named_by(sales, items, "sale_id"), dimensions)
-        with cached(facts.without_measures(screened)) as lines:
+        with cached(facts.without_measures(lookup.screen(items))) as lines:
             loaded = _as_fact(facts.with_measures(lines), facts.SALES_COLUMNS)
             refused = rejected(lines, items.columns)
-            _append_once({target[SALE_LINES]: loaded, target[REJECTED_LINES]: refused}, batch)
+            _append_once(arrivals, {target[SALE_LINES]: loaded, target[REJECTED_LINES]: refused}, batch)
 
     return arrivals.follow("src_sale_item", target, SALE_LINES, step)
 
@@ -37,22 +38,28 @@ def stream_returns(
     arrivals: Arrivals, lines: DataFrame, reasons: DataFrame, target: Layer, calendar: Period = DEFAULT_POLICY.calendar
 ) -> StreamingQuery:
     """Price arriving returns against the stored ``lines``, and append them to ``returns`` or ``rejected_returns``."""
+    wanted = ["sale_item_id", *facts.NEEDED_BY_RETURNS, *facts.NATURAL_IDS]
+    lines = bucketed(lines.select([name for name in wanted if name in lines.columns]), "sale_item_id")
 
     def step(returns: DataFrame, batch: int) -> None:
         sold = facts.named_by(lines, returns, "sale_item_id")
         with cached(facts.screen_returns(facts.with_return_reason(returns, reasons), sold, calendar)) as screened:
             loaded = _as_fact(screened, facts.RETURNS_COLUMNS)
             refused = rejected(screened, returns.columns)
-            _append_once({target[RETURNS]: loaded, target[REJECTED_RETURNS]: refused}, batch)
+            _append_once(arrivals, {target[RETURNS]: loaded, target[REJECTED_RETURNS]: refused}, batch)
 
     return arrivals.follow("src_return_item", target, RETURNS, step)
 
 
 def _as_fact(screened: DataFrame, columns: list[str]) -> DataFrame:
     """The accepted rows with those columns of the fact that do not depend on other batches."""
-    return stamped(accepted(screened).select([c for c in columns + facts.NATURAL_IDS if c in screened.columns]))
+    known = [name for name in columns + facts.NATURAL_IDS if name in screened.columns]
+    return facts.with_year(stamped(accepted(screened).select(known))).hint("rebalance", "year")
 
 
-def _append_once(parts: dict[Table, DataFrame], batch: int) -> None:
+def _append_once(arrivals: Arrivals, parts: dict[Table, DataFrame], batch: int) -> None:
     pending = [partial(table.append, rows, batch) for table, rows in parts.items() if not table.holds_batch(batch)]
     concurrently(next(iter(parts.values())).sparkSession, *pending)
+    if arrivals.is_time_to_compact(batch):
+        for table in parts:
+            table.fold_appends()

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.dates import month_start, year_month
 from patronage.functions.money import money, total
 from patronage.operators.lifetime.rfm import purchase_days, rfm_measures
-from patronage.operators.star.facts import Dimensions, named_by, orders_of_source, screen_lines
+from patronage.operators.star.facts import Dimensions
 from patronage.runtime import cached
 from patronage.sources.warehouse import Layer, Table
 from patronage.streaming.arrivals import Arrivals
+from patronage.streaming.lookups import LineLookup
 
 MONTHLY_SALES, MONTHLY_MEMBERS = "monthly_sales", "monthly_members"
 CUSTOMER_RFM = "customer_rfm"
@@ -25,12 +26,12 @@ def stream_monthly_sales(arrivals: Arrivals, sales: DataFrame, dimensions: Dimen
     ``monthly_members`` remembers which orders and customers each month has counted, and only unseen ones add to it.
     That table is written last, so a replayed batch finds its members unseen again.
     """
-    figures, members = target[MONTHLY_SALES], target[MONTHLY_MEMBERS]
+    figures, members, lookup = target[MONTHLY_SALES], target[MONTHLY_MEMBERS], LineLookup(sales, dimensions)
 
     def step(items: DataFrame, batch: int) -> None:
         if members.holds_batch(batch):
             return
-        dated = _orders(items, sales, dimensions).withColumn("month", month_start("sale_timestamp"))
+        dated = lookup.orders(items).withColumn("month", month_start("sale_timestamp"))
         with cached(dated.drop("sale_timestamp", "store_id", "units")) as orders:
             newcomers = members.draft(_unseen_members(orders, members), append=True)
             _add_to(figures, _monthly_increase(orders, newcomers.read()), batch)
@@ -47,12 +48,12 @@ def stream_customer_rfm(arrivals: Arrivals, sales: DataFrame, dimensions: Dimens
     Beside the summary a row keeps the buyer's purchase days, at most one per day of the calendar, with their total
     value and that of the first. This is all it takes to absorb a late line, even one that becomes the new first day.
     """
-    table = target[CUSTOMER_RFM]
+    table, lookup = target[CUSTOMER_RFM], LineLookup(sales, dimensions)
 
     def step(items: DataFrame, batch: int) -> None:
         if table.holds_batch(batch):
             return
-        days = purchase_days(_orders(items, sales, dimensions), "customer_id", "sale_timestamp", "amount")
+        days = purchase_days(lookup.orders(items), "customer_id", "sale_timestamp", "amount")
         arrived = days.groupBy("customer_id").agg(
             F.collect_list("day").alias("days"),
             total("value").alias("total_value"),
@@ -72,24 +73,16 @@ def stream_customer_rfm(arrivals: Arrivals, sales: DataFrame, dimensions: Dimens
 
 def stream_load_counters(arrivals: Arrivals, sales: DataFrame, dimensions: Dimensions, target: Layer) -> StreamingQuery:
     """Count arriving lines and their amounts in ``load_counters``, by the rule they break or as loaded."""
-    counters = target[LOAD_COUNTERS]
+    counters, lookup = target[LOAD_COUNTERS], LineLookup(sales, dimensions)
 
     def step(items: DataFrame, batch: int) -> None:
-        screened = screen_lines(items, named_by(sales, items, "sale_id"), dimensions)
         outcome = F.coalesce("reason", F.when(F.col("net_amount") < 0, "loaded_negative").otherwise("loaded"))
         counts = [F.count("*").alias("n_rows"), total("net_amount").alias("net_amount")]
-        _add_to(counters, screened.groupBy(outcome.alias("outcome")).agg(*counts), batch)
+        _add_to(counters, lookup.screen(items).groupBy(outcome.alias("outcome")).agg(*counts), batch)
 
     return arrivals.follow("src_sale_item", target, LOAD_COUNTERS, step)
 
 
-def _orders(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The loaded lines of a batch summed per sale. Other lines of the same sale may come in other batches."""
-    headers = named_by(sales, items, "sale_id")
-    orders = orders_of_source(items, headers, dimensions.products, dimensions.stores, dimensions.calendar)
-    return orders.join(dimensions.customers.select("customer_id"), "customer_id")
-
-
 def _unseen_members(orders: DataFrame, members: Table) -> DataFrame:
     """The orders and customers that their month has not counted yet. Only the months concerned are looked up."""
     roles = "stack(2, true, sale_id, false, customer_id) AS (is_order, id)"
