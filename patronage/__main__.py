@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.dates import Period
-from patronage.operators.quality.constraints import MART_CONSTRAINTS, STAR_CONSTRAINTS, audit_constraints
+from patronage.operators.quality.constraints import applicable, audit_constraints
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy
 from patronage.plans import dashboard, increments, marts
 from patronage.plans.queries import customers, lifetime, quality, sales, segments, star, warehouse
 from patronage.plans.refresh import PHASES, refresh
-from patronage.runtime import split_skewed_joins, start_session
+from patronage.runtime import start_session
 from patronage.sources.database import Database
 from patronage.sources.tables import ParquetFolder, Tables
 from patronage.sources.text_dump import TextDump
@@ -32,7 +32,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
     spark = start_session(options.master)
-    split_skewed_joins(spark)
     return 0 if options.command(spark, options) else 1
 
 
@@ -44,7 +43,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Merge a delivery of source tables into the stored star schema."""
+    """Merge a delivery of source tables into staging, the star schema and the quarantine."""
     changes = increments.merge_delivery(_source(spark, options), Warehouse(spark, options.target), _policy(options))
     for table, rows in changes.items():
         print(table, dict(rows.groupBy("change_type").count().collect()))
@@ -52,8 +51,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Fold earlier merges into the stored tables, so that they read faster."""
-    increments.compact_star(Warehouse(spark, options.target))
+    """Rewrite as one load each table that merges or streams have added to."""
+    increments.compact_warehouse(Warehouse(spark, options.target))
     return True
 
 
@@ -67,8 +66,7 @@ def _rescore(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check the keys, required values and foreign keys of the stored tables."""
     tables = Warehouse(spark, options.target).tables
-    of_marts = [constraint for constraint in MART_CONSTRAINTS if tables.has(constraint.violations.table)]
-    broken = audit_constraints(tables, [*STAR_CONSTRAINTS, *of_marts]).where("NOT passed").collect()
+    broken = audit_constraints(tables, applicable(tables)).where("NOT passed").collect()
     for row in broken:
         print(f"{row.table_name}.{row.column_name} breaks {row.rule} {row.violations} time(s)")
     return not broken
@@ -77,7 +75,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Store the data sets of the dashboard and reconcile their margins."""
     target = Warehouse(spark, options.target)
-    dashboard.publish_from_warehouse(target)
+    dashboard.publish_from_warehouse(target, options.projection)
     dashboard.reconcile_margins(target.reports).show()
     return True
 
@@ -124,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="what the source is")
         commands[command].add_argument("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     commands[_refresh].add_argument("--phases", nargs="+", choices=PHASES, default=PHASES)
+    commands[_publish].add_argument("--projection", choices=("umap", "pca"), default="umap", help="of the scatter")
     commands[_query].add_argument("name", choices=_queries(), metavar="name", help=", ".join(_queries()))
     commands[_query].add_argument("folder")
     commands[_query].add_argument("--output", help="write the result as Parquet to this new folder")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,16 +51,19 @@ def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return _with_history(customers.select("customer_id").join(totals, "customer_id", "left")).select(HISTORY_COLUMNS)
 
 
-def customer_base(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_base(customers: DataFrame, orders: DataFrame, snapshot: date | None = None) -> DataFrame:
     """History, purchase summary and capped spend of every customer, from a single pass over the orders.
 
-    Orders of anyone who is not among ``customers`` are left out. Non-buyers have a null purchase summary.
+    Orders of anyone who is not among ``customers`` are left out. Non-buyers have a null purchase summary. Given a
+    ``snapshot``, later orders do not count and age is measured to that day; otherwise to the last day of sale.
     """
+    if snapshot is not None:
+        orders = orders.where(day("sale_timestamp") <= snapshot)
     days = purchase_days(orders, "customer_id", "sale_timestamp", "amount", **_order_measures())
     identity = customers.select([name for name in MART_COLUMNS if name in customers.columns])
     base = materialize(_with_history(identity.join(summarise_buyers(days, "customer_id"), "customer_id", "left")))
-    snapshot, n_buyers = latest_purchase(base)
-    return cap_spend(as_of(base, snapshot), n_buyers=n_buyers)
+    last_day, n_buyers = latest_purchase(base)
+    return cap_spend(as_of(base, snapshot or last_day), n_buyers=n_buyers)
 
 
 def lifetime_mart(

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.operators.lifetime.mart import customer_base, lifetime_mart
-from patronage.operators.reports import customers, localized, segments, stores
-from patronage.plans import dashboard, saved
+from patronage.operators.reports import customers, localized, sales, segments, stores
+from patronage.operators.star.facts import NATURAL_IDS, SALES_COLUMNS, orders_of_lines
+from patronage.plans import dashboard, marts, saved
 from patronage.plans.views import SourceViews
-from patronage.runtime import concurrently, materialize
+from patronage.runtime import concurrently, materialize, scratch_scope
+from patronage.sources.metrics_csv import read_metrics
 from patronage.sources.warehouse import Warehouse
 
 
@@ -25,8 +29,8 @@ def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
-    """The customers of highest predicted value."""
-    return customers.top_customers(saved.segmented(_mart(spark, folder, named=True)), n)
+    """The customers of highest predicted value. Below 20 buyers they are shown without a segment."""
+    return customers.top_customers(saved.segmented_if_possible(_mart(spark, folder, named=True)), n)
 
 
 def cltv_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +104,48 @@ def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.reconcile_margins(published)
 
 
+def dashboard_from_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and store both marts, publish their reports, and return the UMAP scatter with the segment summaries."""
+    warehouse = Warehouse.in_scratch(spark)
+    marts.build_marts(warehouse, SourceViews.of_folder(spark, folder))
+    dashboard.publish_from_marts(warehouse)
+    points, values, summaries = map(warehouse.reports.read, ("segment_points", "customer_value", "segment_summary"))
+    own = "full_name num_orders revenue_total margin_total alive_probability cltv_predicted_12m cluster_id cluster_name"
+    summaries = summaries.drop("cluster_name", "base_pct")
+    return (
+        points.selectExpr("customer_id", "x AS umap_x", "y AS umap_y", "segment_size")
+        .join(values.select("customer_id", *own.split()), "customer_id")
+        .join(summaries, "cluster_id")
+        .select("customer_id", *own.split(), "umap_x", "umap_y", "segment_size", *summaries.columns[1:])
+        .withColumn("optimal_k", F.lit(read_metrics(spark, warehouse.exports).where("optimal").first().k))
+    )
+
+
+def customer_drilldown(spark: SparkSession, folder: str, customer_ids: Sequence[int] | None = None) -> DataFrame:
+    """Store all sales by customer, then fetch the order histories of some: by default of the fifty most valuable."""
+    views, published = SourceViews.of_folder(spark, folder), Warehouse.in_scratch(spark).reports
+    stored = published[dashboard.SALES_BY_CUSTOMER]
+    with scratch_scope(spark):
+        stored.replace(dashboard.by_customer(views.keyed_lines(flagged=True).select(*SALES_COLUMNS, *NATURAL_IDS)))
+        if customer_ids is None:
+            base = customer_base(views.customers, orders_of_lines(stored.read()))
+            top = customers.most_valuable(lifetime_mart(base, saved.PURCHASES, saved.SPEND))
+            customer_ids = [row.customer_id for row in top.collect()]
+    return sales.customer_orders(dashboard.order_history(published, customer_ids))
+
+
+def segment_migration(spark: SparkSession, folder: str, days: int = 365) -> DataFrame:
+    """How buyers and their predicted value moved between the saved segments over the last year of trade."""
+    views = SourceViews.of_folder(spark, folder)
+    people, orders = views.customers.select("customer_id"), materialize(views.orders_of_anyone().drop("sale_id"))
+    now = saved.with_centres(lifetime_mart(customer_base(people, orders), saved.PURCHASES, saved.SPEND))
+    cutoff = now.select("snapshot_date").first()[0] - timedelta(days)
+    before = saved.with_centres(lifetime_mart(customer_base(people, orders, cutoff), saved.PURCHASES, saved.SPEND))
+    moves = segments.segment_migration(before, now).withColumn("cutoff_date", F.lit(cutoff))
+    figures = ["n_customers", "from_pct", "cltv_before", "cltv_now", "revenue_since"]
+    return moves.select("from_cluster", "to_cluster", "cutoff_date", *figures)
+
+
 def _mart(spark: SparkSession, folder: str, named: bool = False, keyed: bool = False) -> DataFrame:
     return saved.mart(SourceViews.of_folder(spark, folder), named, keyed)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.operators.lifetime.mart import IS_BUYER, lifetime_mart
 from patronage.operators.lifetime.purchases import PurchaseModel
 from patronage.operators.lifetime.spend import SpendModel
-from patronage.operators.segments.features import principal_components, with_features
+from patronage.operators.segments.features import TooFewBuyersError, principal_components, with_features
 from patronage.operators.segments.kmeans import assign
 from patronage.operators.segments.profiles import profile_segments, with_names
 from patronage.plans.views import SourceViews
@@ -36,9 +37,22 @@ def buyers(views: SourceViews) -> DataFrame:
     return with_features(materialize(mart(views).where(IS_BUYER)))
 
 
+def with_centres(mart: DataFrame) -> DataFrame:
+    """All rows of a mart with the ``cluster_id`` of the nearest saved centre, which is null for non-buyers."""
+    return assign(with_features(materialize(mart)), "features", SEGMENT_CENTRES)
+
+
+def segmented_if_possible(mart: DataFrame) -> DataFrame:
+    """``segmented``, or the mart with a null ``cluster_name`` if it has too few buyers for segments."""
+    try:
+        return segmented(mart)
+    except TooFewBuyersError:
+        return mart.withColumn("cluster_name", F.lit(None).cast("string"))
+
+
 def segmented(mart: DataFrame, with_plane: bool = False) -> DataFrame:
     """All rows of a mart with the id and name of the nearest saved centre, and if wanted ``pca_x`` and ``pca_y``."""
-    assigned = assign(with_features(materialize(mart)), "features", SEGMENT_CENTRES)
+    assigned = with_centres(mart)
     if not with_plane:
         return with_names(assigned, profile_segments(assigned))
     profiles, components = concurrently(

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators.quality import constraints, gate
+from patronage.operators.quality.constraints import ConstraintError
 from patronage.operators.quality.measures import Rows
-from patronage.plans import loads
+from patronage.plans import loads, marts
 from patronage.plans.queries.quality import warehouse_constraints
 from patronage.runtime import small_frame
 from patronage.sources.tables import Combined, Frames, source_folder
@@ -84,4 +85,43 @@ def test_constraints_count_violations_and_a_null_breaks_only_some(spark):
 
 def test_a_load_of_awkward_data_breaks_no_constraint(spark, awkward):
     audit = warehouse_constraints(spark, awkward).collect()
-    assert [row.violations for row in audit] == [0] * len(constraints.STAR_CONSTRAINTS)
+    assert [row.violations for row in audit] == [0] * len(constraints.WAREHOUSE_CONSTRAINTS)
+
+
+# All other columns of the star schema are required.
+OPTIONAL = {
+    "dim_date": "",
+    "dim_customer": "email phone",
+    "dim_product": "sku barcode category_name brand_name manufacturer unit_cost margin_pct",
+    "dim_location": "address postal_code district area_type zone_orientation latitude longitude opened_date",
+    "fact_sales": "unit_cost cost_amount margin_amount customer_id product_id store_id year",
+    "fact_returns": "return_reason cost_recovered margin_lost customer_id product_id store_id year",
+}
+
+
+@pytest.mark.parametrize("table", OPTIONAL)
+def test_a_null_in_each_required_column_breaks_its_own_rule(spark, sound, table):
+    stored = sound.read(table)
+    row = stored.first()
+    damaged = spark.createDataFrame([(*row[:at], None, *row[at + 1 :]) for at in range(len(row))], stored.schema)
+    rules = [rule for rule in constraints.STAR_CONSTRAINTS if (rule.violations.table, rule.rule) == (table, "not_null")]
+    audit = constraints.audit_constraints(Frames(spark, **{table: damaged}), rules)
+    required = set(stored.columns) - set(OPTIONAL[table].split())
+    assert {row.column_name: row.violations for row in audit.collect()} == dict.fromkeys(required, 1)
+
+
+def test_a_source_that_repeats_a_key_is_refused_and_the_stored_tables_stay(spark, corner_shop, warehouse):
+    source = source_folder(spark, corner_shop)
+    loads.load_star(source, warehouse)
+    for table, name, n_rows in (("src_customer", "dim_customer", 3), ("src_sale_item", "fact_sales", 5)):
+        repeated = Frames(spark, **{table: source.read(table).union(source.read(table).limit(1))})
+        with pytest.raises(ConstraintError, match=name) as refusal:
+            loads.load_star(Combined(repeated, source), warehouse)
+        assert (refusal.value.rules, refusal.value.n_offending) == (["unique"], 2)
+        assert warehouse.star.read(name).count() == n_rows
+
+    strays = spark.sql("VALUES (1L, NULL), (99L, 0), (2L, 0) AS rows(customer_key, cluster_id)")
+    mart = strays.selectExpr("*", "'Champions' AS cluster_name", "current_date() AS snapshot_date")
+    with pytest.raises(ConstraintError, match="2 row.*not_null.*foreign_key"):
+        marts.store_marts(warehouse, {marts.SEGMENT_MART: mart})
+    assert not warehouse.marts.has(marts.SEGMENT_MART)

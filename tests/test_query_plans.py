@@ -7,9 +7,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from patronage.operators.quality.gate import WAREHOUSE_CHECKS
+from patronage.operators.quality.measures import evaluate
 from patronage.operators.star.facts import Dimensions, screen_lines
+from patronage.plans import dashboard, loads
 from patronage.plans.queries import customers, lifetime, sales, warehouse
-from patronage.runtime import materialize, split_skewed_joins
+from patronage.plans.views import SourceViews
+from patronage.runtime import materialize
+from patronage.sources.tables import Combined, source_folder
+from patronage.sources.warehouse import Warehouse
+from patronage.streaming.lookups import LineLookup
 
 
 @pytest.fixture(autouse=True)
@@ -23,7 +30,6 @@ def final_plan(df: DataFrame) -> str:
 
 
 def test_hot_customers_products_and_sales_are_split(spark, configure):
-    split_skewed_joins(spark)
     configure(
         {
             "spark.sql.shuffle.partitions": "24",
@@ -73,3 +79,35 @@ def test_a_date_range_prunes_folders_row_groups_and_columns_of_the_stored_fact(s
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ >= 2024", plan)
     assert "LessThan(sale_timestamp,2025-02-15" in plan
     assert "unit_price" not in plan and "Exchange" not in plan
+
+
+def test_the_gate_scans_the_sales_fact_twice_and_shuffles_its_keys_once(spark, corner_shop):
+    source = source_folder(spark, corner_shop)
+    tables = Combined(loads.load_star(source, Warehouse.in_scratch(spark)).star, source)
+    plan = final_plan(evaluate(tables, [check.actual for check in WAREHOUSE_CHECKS]))
+    assert len(re.findall(r"FileScan.*/fact_sales/", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(link#\d+, key", plan)) == 1 and "Join" not in plan
+
+
+def test_a_micro_batch_shuffles_neither_headers_nor_products_nor_customers(spark, small):
+    views = SourceViews.of_folder(spark, small)
+    lookup = LineLookup(views.read("src_sale"), views.dimensions)
+    steps = final_plan(lookup.screen(views.read("src_sale_item"))).splitlines()
+    static = [at for at, step in enumerate(steps) if "FileScan" in step and "src_sale_item" not in step]
+    assert len(static) == 2
+    for at in static:
+        above = next(step for step in reversed(steps[:at]) if re.search("Join|Exchange", step))
+        assert "Bucketed: true" in steps[at] and "LeftSemi" in above
+
+
+def test_one_customer_is_fetched_from_one_folder_by_a_filter_in_the_scan(spark, small):
+    published = Warehouse.in_scratch(spark).reports
+    lines = SourceViews.of_folder(spark, small).lines()
+    published[dashboard.SALES_BY_CUSTOMER].replace(dashboard.by_customer(lines))
+    customer = lines.first().customer_id
+    orders = dashboard.order_history(published, [customer, customer])
+    plan = final_plan(orders)
+    assert re.search(r"PartitionFilters: \[[^]]*customer_bucket#\d+ = \d+", plan)
+    assert f"EqualTo(customer_id,{customer})" in plan
+    assert sum(row.n_lines for row in orders.collect()) == lines.where(f"customer_id = {customer}").count()
+    assert dashboard.order_history(published, []).isEmpty() and dashboard.order_history(published, [-1]).isEmpty()
