@@ -7,12 +7,15 @@
 4. Roots with a common key and compatible size ranges are paired by a join, and tasks traverse each pair of trees.
 
 Every pair of nodes belongs to one pair of tiles, so no link is counted twice, and a large group of near copies is
-spread over many tasks. Shingles are compared by their 64-bit hashes.
+spread over many tasks. Counting its links still takes time with the square of its size. Dropping duplicates needs no
+count, so there such a group is connected first, in linear time, and never compared with itself again.
+
+Shingles are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import list_column, mix, offsets_of, ranges, struct_column
 from patronage.llm.frames import stored_keys, unused_name
-from patronage.llm.groups import FINDINGS, label_groups, summarize_links
+from patronage.llm.groups import FINDINGS, connected_components, label_groups, summarize_links
 from patronage.llm.signature_tree import similar_sets
 from patronage.llm.texts import Texts, map_texts, valid_text
 from patronage.runtime import materialize
@@ -69,16 +72,18 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), tile_se
     are copies of each other; rows that share only an id, or have a null id, are judged each by its own text. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    return _groups(docs, similarity, tile_sets).select("doc_id", "n_shingles", "component_id", "n_links")
+    return _groups(docs, similarity, tile_sets, _all_links).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS
+) -> DataFrame:
     """The rows that link with nothing, and one row of each group of :func:`jaccard_join`, with all their columns.
 
     The row with the smallest id stays. Null ids come last, and a hash of the text settles ties. Texts without words
     all stay, since they link with nothing.
     """
-    linked = _groups(docs, similarity, TILE_SETS).where("n_links > 0")
+    linked = _groups(docs, similarity, tile_sets, _connecting_links).where("n_links > 0")
     first = F.min(F.struct(F.isnull("doc_id"), "identity"))["identity"]
     work = unused_name(docs)
     grouped = stored_keys(linked.select(F.col("identity").alias(work)).distinct())
@@ -93,16 +98,48 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _groups(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, tile_sets: int, find_links: Callable[..., DataFrame]) -> DataFrame:
     rows = docs.select(_identity().alias("identity"), "text")
     members = _members(rows, similarity)
-    nodes = members.where("row = node AND n_shingles > 0")
-    placed = _place_in_tiles(_keyed_nodes(nodes), tile_sets)
-    findings = materialize(_traverse_tiles(_fill_tiles(rows, placed), _root_pairs(placed, similarity), similarity))
+    findings = find_links(rows, _keyed_nodes(members.where("row = node AND n_shingles > 0")), similarity, tile_sets)
     members = members.select("identity.doc_id", "identity", "n_shingles", "node", "copies")
     return label_groups(members, findings, "doc_id")
 
 
+def _all_links(rows: DataFrame, keyed: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
+    placed = _place_in_tiles(keyed, tile_sets)
+    roots = _roots(placed)
+    pairs = _compatible(roots.alias("a").join(roots.alias("b"), "key").where("a.tile < b.tile"), similarity)
+    return _traverse_tiles(_fill_tiles(rows, placed), pairs, similarity)
+
+
+def _connecting_links(rows: DataFrame, keyed: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
+    """Enough links to give the same groups as all of them.
+
+    Where an anchor fills several tiles, each first meets just one of them. What that connects into half a tile or more
+    is a *crowd*, with tiles of its own under a negative anchor, and these meet only the tiles of others.
+    """
+    placed = _place_in_tiles(keyed, tile_sets)
+    spread = placed.where("n_tiles > 1")
+    with_first = spread.select("tile", _tile_id(F.lit(0))).toDF("left_tile", "right_tile").distinct()
+    early = _traverse_tiles(_fill_tiles(rows, spread), with_first.where("left_tile != right_tile"), similarity)
+
+    connected = connected_components(early.where("root < node").select("node", "root"))
+    sizes = connected.join(spread, "node").groupBy("root").agg(F.sum(_room()).alias("room"))
+    crowds = connected.join(materialize(sizes.where(F.col("room") >= tile_sets / 2)), "root", "left_semi")
+    regrouped = keyed.join(crowds, "node", "left").withColumn("anchor", F.coalesce(-1 - F.col("root"), "anchor"))
+    placed = _place_in_tiles(materialize(regrouped), tile_sets)
+
+    roots = _roots(placed)
+    of_crowds = roots.where("anchor < 0")
+    loose = roots.where("anchor >= 0").alias("a").join(roots.alias("b"), "key").where("b.anchor < 0 OR a.tile < b.tile")
+    rivals = materialize(of_crowds.select("key", F.col("anchor").alias("rival")).distinct())
+    reaching = of_crowds.join(rivals, "key").where("anchor < rival").alias("a")
+    between = reaching.join(of_crowds.withColumnRenamed("anchor", "rival").alias("b"), ["key", "rival"])
+    pairs = _compatible(loose, similarity).union(_compatible(between, similarity))
+    return early.union(_traverse_tiles(_fill_tiles(rows, placed), pairs, similarity))
+
+
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in ascending order, and the offsets of the texts among them."""
     words = texts.words()
@@ -162,27 +199,31 @@ def _keyed_nodes(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _room() -> Column:
+    return F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1))
+
+
+def _tile_id(number: Column) -> Column:
+    return F.xxhash64("anchor", number.cast("bigint"))
+
+
 def _place_in_tiles(keyed: DataFrame, tile_sets: int) -> DataFrame:
     """Deal the nodes of each anchor into as many tiles as they fill."""
-    room = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1))
-    needs = materialize(keyed.groupBy("anchor").agg(F.ceil(F.sum(room) / tile_sets).alias("n_tiles")))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "n_tiles"))
-    return materialize(keyed.join(needs, "anchor").withColumn("tile", tile))
+    needs = materialize(keyed.groupBy("anchor").agg(F.ceil(F.sum(_room()) / tile_sets).alias("n_tiles")))
+    return materialize(keyed.join(needs, "anchor").withColumn("tile", _tile_id(F.pmod(F.xxhash64("node"), "n_tiles"))))
 
 
-def _root_pairs(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of different tiles in which sets of compatible sizes share a key."""
+def _roots(placed: DataFrame) -> DataFrame:
+    """For each key of each tile, the range of the sizes of the sets that have it there."""
     sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    roots = materialize(placed.withColumn("key", F.explode("keys")).groupBy("key", "tile").agg(*sizes))
+    return materialize(placed.withColumn("key", F.explode("keys")).groupBy("key", "anchor", "tile").agg(*sizes))
+
+
+def _compatible(root_pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of tiles among roots ``a`` and ``b`` whose sizes allow a link."""
     numerator, denominator = similarity.ratio.as_integer_ratio()
-    return (
-        roots.alias("a")
-        .join(roots.alias("b"), "key")
-        .where("a.tile < b.tile")
-        .where(F.least("a.largest", "b.largest") * denominator >= F.greatest("a.smallest", "b.smallest") * numerator)
-        .select(F.col("a.tile").alias("left_tile"), F.col("b.tile").alias("right_tile"))
-        .distinct()
-    )
+    fits = F.least("a.largest", "b.largest") * denominator >= F.greatest("a.smallest", "b.smallest") * numerator
+    return root_pairs.where(fits).select("a.tile", "b.tile").toDF("left_tile", "right_tile").distinct()
 
 
 def _fill_tiles(rows: DataFrame, placed: DataFrame) -> DataFrame:
@@ -208,4 +249,4 @@ def _traverse_tiles(tiles: DataFrame, pairs: DataFrame, similarity: Similarity)
     lefts, rights = tiles.toDF("left_tile", "left"), tiles.toDF("right_tile", "right")
     across = pairs.join(lefts, "left_tile").join(rights, "right_tile").select("left", "right")
     within = lefts.where(F.size("left") > 1).select("left")
-    return across.unionByName(within, allowMissingColumns=True).mapInArrow(traverse, FINDINGS)
+    return materialize(across.unionByName(within, allowMissingColumns=True).mapInArrow(traverse, FINDINGS))
