@@ -103,13 +103,19 @@ def _pattern_matches(texts: Texts) -> Iterator[tuple[int, int, str]]:
 
 
 def matched_credentials(docs: DataFrame) -> DataFrame:
-    """What the patterns find, as labelled credentials ``(kind, value)``: a corpus teaches its own formats."""
+    """What the patterns find, as labelled credentials ``(kind, value)``: a corpus teaches its own formats.
+
+    Hexadecimal is as often written in capitals, which no pattern finds, so each such value is also an example of that.
+    """
     fields = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
 
     def values(texts: Texts) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for start, end, kind in _pattern_matches(texts):
-            found[texts.rows_at(start)].append((kind, texts.data[start:end].tobytes().decode()))
+            value = texts.data[start:end].tobytes().decode()
+            found[texts.rows_at(start)].append((kind, value))
+            if kind == "hex" and not value.isdigit():
+                found[texts.rows_at(start)].append(("capital_hex", value.upper()))
         return pa.array(found, fields)
 
     return docs.select(F.inline(map_texts(values, "array<struct<kind: string, value: string>>")))

@@ -86,6 +86,15 @@ def test_odd_rows_match_the_patterns_and_are_redacted(spark, model):
     assert [row.text for row in result.collect()] == [redacted[row.text] for row in docs.collect()]
 
 
+def test_a_corpus_teaches_the_formats_of_its_own_unnamed_secrets(spark):
+    named = [f"{prose(RNG, 20)} token={FORMATS['prefixed']()} {FORMATS['capitals']().lower()}" for _ in range(100)]
+    unnamed = [FORMATS["prefixed"](), FORMATS["capitals"]()]
+    long_words = [prose(RNG, 4).replace(" ", "") for _ in range(300)]
+    docs = documents(spark, enumerate([" ".join(unnamed), *named, *long_words]))
+    rows = find_secrets(docs, learn_formats(matched_credentials(docs), docs)).collect()
+    assert [row.text[span.start : span.end] for row in rows for span in row.secrets if span.format] == unnamed
+
+
 def test_an_empty_table_teaches_nothing_and_has_no_secrets(spark):
     docs = documents(spark, [])
     untaught = learn_formats(matched_credentials(docs), docs)
