@@ -21,7 +21,7 @@ from patronage.llm.jaccard import Similarity, drop_near_duplicates
 from patronage.llm.queries import BYTE_VOCABULARY, is_held_out, tokenizer_file
 from patronage.llm.secret_scan import learn_formats, matched_credentials, redact_secrets
 from patronage.llm.toxicity import drop_toxic, fit_toxicity
-from patronage.runtime import materialize, start_session
+from patronage.runtime import scratch_scope, start_session
 from patronage.sources.tables import ParquetFolder
 
 
@@ -71,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage as Parquet and read from there."""
     docs = ParquetFolder(spark, sf_dir).read("documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
 
 
