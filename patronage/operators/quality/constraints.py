@@ -190,7 +190,8 @@ class ConstraintError(RuntimeError):
 def enforce(stored: Tables, **drafts: DataFrame) -> None:
     """Raise ``ConstraintError`` for the first of the drafts, given by table name, that breaks a rule of its table.
 
-    Foreign keys refer to the other drafts and to the ``stored`` tables. All drafts are checked in one job.
+    Foreign keys refer to the other drafts and to the ``stored`` tables, and apply where the parent is among them. All
+    drafts are checked in one job.
     """
     tables = Combined(Frames(stored.spark, **drafts), stored)
     rules = applicable(tables, [rule for rule in WAREHOUSE_CONSTRAINTS if rule.violations.table in drafts])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.money import money, or_one, percent, ratio, rounded_percent, rounded_ratio, total
-from patronage.operators.ordering import number_rows
 from patronage.operators.star.dimensions import LOCATION_COLUMNS
 
 # The least margin percent of each band, and the map marker of a store without revenue and of the leader.
@@ -60,11 +59,9 @@ def network_kpis(metrics: DataFrame) -> DataFrame:
 
 def store_ranking(metrics: DataFrame) -> DataFrame:
     """Stores by falling revenue, with their share of the leader, marker size and margin band."""
-    ranked = _by_revenue(metrics)
-    top = money(F.lit(ranked.agg(F.max("revenue")).first()[0]))
-    margin = F.col("margin_pct")
+    top, margin = F.col("leader_revenue"), F.col("margin_pct")
     band = F.when(margin >= HIGH_MARGIN, "high").when(margin >= MEDIUM_MARGIN, "medium").otherwise("low")
-    return ranked.select(
+    return _by_revenue(metrics).select(
         "store_id",
         "store_name",
         "revenue_rank",
@@ -118,5 +115,7 @@ def segment_mix(orders: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _by_revenue(metrics: DataFrame) -> DataFrame:
-    wanted = metrics.select("store_id", "store_name", "revenue", "margin_pct", "n_orders")
-    return number_rows(wanted, [F.desc("revenue"), "store_id"], "revenue_rank")
+    """One row per store is little enough for a single window, however much the stores sell."""
+    ranking = Window.orderBy(F.desc("revenue"), "store_id")
+    rank, leader = F.row_number().over(ranking).cast("bigint"), F.first("revenue").over(ranking)
+    return metrics.withColumns({"revenue_rank": rank, "leader_revenue": leader})

@@ -146,9 +146,10 @@ class Table:
             self.replace(self._ordered(self._read(loads), order_by), loads[-1].notes().get("batch"))
 
     def superseded(self) -> list[str]:
-        """Folders of loads that later ones have replaced entirely."""
+        """Folders of loads that later ones have replaced entirely, and of drafts that were given up."""
         in_force = {load.number for load in self._in_force()}
-        return [str(load.folder) for load in self._newest_first() if load.number not in in_force]
+        older = (load for load in self._loads() if load.number < max(in_force, default=0))
+        return [str(load.folder) for load in older if load.number not in in_force]
 
     def _ordered(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         return rows.orderBy(*(order_by or self._layout or rows.columns[:1]))

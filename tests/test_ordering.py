@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.operators import ordering
 from patronage.operators.ordering import number_rows, number_rows_within, running_total, sorted_slices
 from patronage.operators.passes import Passes
 from patronage.operators.quantiles import cut_points, exact_quantile, with_share_below
@@ -92,3 +93,12 @@ def test_a_pass_gives_the_same_sums_wherever_they_are_added(spark, max_partials)
     passes = Passes(spark.range(1000, numPartitions=6), max_partials)
     sums = passes.sum(lambda batch: np.array([[batch.num_rows, 0], [batch["id"].to_numpy().sum(), 0]]), (2, 2))
     assert sums.tolist() == [[1000, 0], [499_500, 0]]
+
+
+@pytest.mark.parametrize("bucket_limit", [10, 5_000])
+def test_counted_rows_are_numbered_alike_whether_or_not_a_bucket_is_overfull(spark, monkeypatch, bucket_limit):
+    monkeypatch.setattr(ordering, "MAX_BUCKET_ROWS", bucket_limit)
+    rows = spark.range(40_000).repartition(3).selectExpr("id", "int(sqrt(id)) * 2 AS bucket")
+    sizes = np.bincount(np.sqrt(np.arange(40_000)).astype(int) * 2)
+    numbered = ordering.number_counted_rows(rows, ["id"], "number", F.col("bucket"), sizes)
+    assert tuple(numbered.selectExpr("count(*)", "count_if(number = id + 1)").first()) == (40_000, 40_000)
