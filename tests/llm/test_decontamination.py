@@ -59,6 +59,7 @@ def test_answers_decide_loose_paraphrases_and_odd_rows_are_defined(spark):
         f"{half}? No idea.": [],
         f"{prose(rng, 80_000)} {question.upper()}": [1],
         " ".join(long_item.split()[100:230]) + f" {nameless}": [None, 2],
+        " ".join(long_item.split()[10:32]): [2],
         " ".join(reversed(question.split())): [],
         "the": [],
         "": [],
@@ -66,7 +67,8 @@ def test_answers_decide_loose_paraphrases_and_odd_rows_are_defined(spark):
     }
     docs = with_clutter(documents(spark, [(doc_id, text) for text in leaks for doc_id in (None, 7)]), "leaks")
     rows = find_leaks(docs, benchmark).collect()
-    assert len(rows) == 16 and all([leak.item_id for leak in row.leaks] == leaks[row.text] for row in rows)
+    assert len(rows) == 2 * len(leaks)
+    assert all([leak.item_id for leak in row.leaks] == leaks[row.text] for row in rows)
     assert drop_contaminated(docs, benchmark.limit(0)).collect() == docs.collect()
     assert find_leaks(docs.limit(0), benchmark).collect() == []
 
