@@ -17,9 +17,9 @@ so an absent key is never mistaken for a present one.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,10 @@ PILOT = np.dtype("<i4")
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark writes it."""
-    parts = urlparse(path)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(parts.path if parts.scheme else path)
-    return fs.FileSystem.from_uri(parts._replace(scheme="s3" if parts.scheme == "s3a" else parts.scheme).geturl())
+    """Arrow's file system for a full path as Spark writes it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
 def write_shard(path: str, keys: pa.Array, token_ids: pa.ListArray, id_bytes: int) -> None:
