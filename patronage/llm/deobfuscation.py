@@ -26,7 +26,7 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
 SPACERS = " .-_*"
-# What the channel charges, in bits. Leaving a sign in the middle of a word is the dearest of all.
+# What the channel charges, in bits. Leaving a sign in a word is the dearest of all.
 SWAP_COST, SPACER_COST, REPEAT_COST, SIGN_COST = 2.0, 0.5, 1.0, 9.0
 
 # The language model sees four symbols of five bits: a word boundary, a-z, or one of five classes of other characters.
@@ -91,7 +91,7 @@ def suspicious_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lattice_of(written: str) -> Lattice:
-    """For each run of one character, the strings it may stand for and what each costs."""
+    """For each run of one character, the strings it may stand for and what each costs. Double letters are honest."""
     lattice = []
     for character, run in groupby(written):
         count = len(list(run))
@@ -102,7 +102,8 @@ def lattice_of(written: str) -> Lattice:
         as_written = 0.0 if character.isalpha() else SIGN_COST * min(count, 2)
         readings = {character * count: as_written}
         for letter, cost in letters.items():
-            readings |= {letter * kept: cost + REPEAT_COST * (kept < count) for kept in range(1, min(count, 2) + 1)}
+            shortened = {letter: cost + REPEAT_COST, letter * 2: cost + REPEAT_COST}
+            readings |= shortened if count > 2 else {letter * count: cost}
         lattice.append(list(readings.items()))
     return lattice
 
