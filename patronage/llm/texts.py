@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges
+from patronage.llm.arrays import GOLDEN, mix, portions, ranges
 
 # Work arrays are some tens of times larger than the text, so a task takes its batches in slices of this size.
 SLICE_BYTES = 1 << 20
