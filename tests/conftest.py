@@ -21,6 +21,10 @@ def spark() -> SparkSession:
         # The tests run thousands of tiny plans, so they spend their time compiling and loading generated classes.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Fewer files and smaller buffers for each tiny job.
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
+        "spark.buffer.pageSize": "2m",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # A zone with daylight saving shows up any expression that wrongly depends on it.
         "spark.sql.session.timeZone": "Europe/Madrid",
     }
