@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,46 +16,76 @@ from patronage.llm.arrays import list_column, offsets_of
 
 _WORDS_PER_CALL = 500
 _PROBES = (" Two  words,\tthen\r\nit's 12 more. ", f"{string.ascii_lowercase} \x0b\x0c é\n\n")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+_CLOSING_MARKS = ".,;:!?"
 
 
 class WordEncoder:
-    """A tokenizer that drops white space encodes a text as it encodes its words; any other is given whole texts."""
+    """A tokenizer that drops white space encodes a text as it encodes its words; any other is given whole texts.
+
+    Normalizing and splitting cost several times more than the model itself. A *simple* word, of Latin letters and
+    perhaps a closing mark, is therefore spelled letter by letter as the tokenizer would, and goes to the model alone.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._model_alone = Tokenizer(self.tokenizer.model)
+        self._spelling = str.maketrans(self._learn_spelling())
+        letters, marks = ("".join(c for c in s if ord(c) in self._spelling) for s in (_LATIN_LETTERS, _CLOSING_MARKS))
+        # No word holds a space, which only keeps the classes from being empty.
+        self._simple = f"^[ {letters}]+[ {marks}]?$"
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._by_words = all(len(token.split()) == 1 for token in added) and all(
+        self._by_words = not any(re.search(rf"\s|^[\w{_CLOSING_MARKS}]+$", token) for token in added) and all(
             self._ids(probe) == [id_ for word in probe.split() for id_ in self._ids(word)] for probe in _PROBES
         )
-        # Normalizing and splitting cost more than the model itself, and usually leave a word of a-z as it is.
-        bare = Tokenizer(self.tokenizer.model)
-        untouched = bare.encode(string.ascii_lowercase).ids == self._ids(string.ascii_lowercase)
-        self._for_plain_words = bare if untouched and not any(map(str.isalpha, added)) else self.tokenizer
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _pieces(self, word: str) -> list[str]:
+        """What the tokenizer hands its model for a word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(word) if normalizer else word
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+    def _learn_spelling(self) -> dict[str, str]:
+        """The letters that are spelled alike wherever they stand in a word, and the marks that are split off."""
+        spelling = {}
+        for letter in _LATIN_LETTERS:
+            spelled = "".join(self._pieces(letter))
+            if self._pieces(f"{letter}a{letter}") == [f"{spelled}a{spelled}"]:
+                spelling[letter] = spelled
+        return spelling | {mark: f" {mark}" for mark in _CLOSING_MARKS if self._pieces(f"a{mark}") == ["a", mark]}
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens."""
         if not self._by_words:
             return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        plain = pc.and_(pc.ascii_is_alpha(coded.dictionary), pc.ascii_is_lower(coded.dictionary))
-        plain = plain.to_numpy(zero_copy_only=False)
-        kinds = ((self.tokenizer, ~plain), (self._for_plain_words, plain))
-        ids = pa.concat_arrays([_encode_words(tokenizer, coded.dictionary.filter(kind)) for tokenizer, kind in kinds])
-        places = np.argsort(np.argsort(plain, kind="stable"))
-        per_word = ids.take(places[coded.indices.to_numpy()])
-        return list_column(per_word.offsets.to_numpy()[words.offsets.to_numpy()], per_word.values)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+        return _through_distinct_words(texts, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        simple = pc.match_substring_regex(words, self._simple).to_numpy(zero_copy_only=False)
+        lines = pc.binary_join(list_column([0, simple.sum()], words.filter(simple)), "\n")[0].as_py()
+        spelled = pc.split_pattern(pa.array([lines.translate(self._spelling)]), "\n").values[: simple.sum()]
+        of_simple = _through_distinct_words(spelled, partial(_encode_each, self._model_alone))
+        ids = pa.concat_arrays([_encode_each(self.tokenizer, words.filter(~simple)), of_simple])
+        return ids.take(np.argsort(np.argsort(simple, kind="stable")))
+
+
+def _through_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    per_word = encode(coded.dictionary).take(coded.indices)
+    return list_column(per_word.offsets.to_numpy()[words.offsets.to_numpy()], per_word.values)
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     ids, counts = [np.empty(0, np.int32)], np.zeros(len(words), np.int64)
+    strings = words.to_numpy(zero_copy_only=False).tolist()
     for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
+        some = strings[start : start + _WORDS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, np.int32))
         counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
