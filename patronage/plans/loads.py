@@ -8,9 +8,9 @@ of their source table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +26,8 @@ from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accep
 from patronage.plans.views import SourceViews
 from patronage.runtime import concurrently, materialize, scratch_scope
 from patronage.sources.schemas import SOURCE_TABLES, source_columns
-from patronage.sources.tables import Combined, Frames, Tables
-from patronage.sources.warehouse import Draft, LoadError, Warehouse, draft_together, publish_all, stamped
+from patronage.sources.tables import Combined, Tables
+from patronage.sources.warehouse import Draft, LoadError, Warehouse, publish_all, stamped
 
 # Each table of the star schema with the source table whose rows it loads.
 DIMENSION_SOURCES = {"dim_customer": "src_customer", "dim_product": "src_product", "dim_location": "src_store"}
@@ -64,57 +64,23 @@ def stage_tables(source: Tables, warehouse: Warehouse, names: Sequence[str] = SO
 
 def load_dimensions(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> None:
     """Replace the four dimensions in full. No history is kept, and surrogate keys start again from 1."""
-    views = SourceViews(staged, policy)
-
-    def dimension(name: str) -> list[Draft]:
-        natural, surrogate, *_ = columns = dimensions.COLUMNS[name]
-        keyed = with_surrogate_key(views.screened_dimension(name), [natural], surrogate)
-        return _draft_with_rejects(warehouse, name, stamped(accepted(keyed).select(columns)), keyed)
-
-    with scratch_scope(staged.spark):
-        drafts = concurrently(
-            staged.spark,
-            lambda: [warehouse.star["dim_date"].draft(dimensions.calendar(staged.spark, policy.calendar))],
-            *(partial(dimension, name) for name in DIMENSION_SOURCES),
-        )
-    enforce(warehouse.star, **{name: table.read() for name, (table, *_) in zip(DIMENSIONS, drafts)})
-    publish_all(chain.from_iterable(drafts))
+    with _StarLoad(staged, warehouse, policy).publishing() as load:
+        load.draft_dimensions()
+        load.enforce(*DIMENSIONS)
 
 
 def load_facts(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> None:
     """Replace both facts in full: sales against the stored dimensions, then returns against the written sales."""
+    with _StarLoad(staged, warehouse, policy).publishing() as load:
+        load.draft_facts(load.screen_sales(stored_dimensions(warehouse, policy)))
 
-    def draft_returns() -> list[Draft]:
-        returns = facts.with_return_reason(staged.read("src_return_item"), staged.read("src_return_reason"))
-        returns = facts.screen_returns(returns, sold, policy.calendar)
-        returns = with_surrogate_key(returns, facts.RETURNS_ORDER, "return_key")
-        stored = as_stored(accepted(returns), facts.RETURNS_COLUMNS)
-        drafts = _draft_with_rejects(warehouse, "fact_returns", stored, returns)
-        enforce(Combined(Frames(staged.spark, fact_sales=sold), warehouse.star), fact_returns=drafts[0].read())
-        return drafts
-
-    with scratch_scope(staged.spark):
-        of_sales = _draft_sales(staged, warehouse, policy)
-        sold = of_sales[0].read()
-        _, of_returns = concurrently(staged.spark, partial(enforce, warehouse.star, fact_sales=sold), draft_returns)
-    publish_all(of_sales + of_returns)
-
-
-def _draft_sales(staged: Tables, warehouse: Warehouse, policy: LoadPolicy) -> list[Draft]:
-    """Write the largest table only once. A first pass keeps just the rejected lines and hourly counts of the rest."""
-    items, sales, members = staged.read("src_sale_item"), staged.read("src_sale"), stored_dimensions(warehouse, policy)
-    hour = F.datediff(day("sale_timestamp"), F.lit(policy.calendar.first)) * 24 + F.hour("sale_timestamp")
-    loads = F.isnull("reason")
-    fates = F.when(loads, hour).alias("hour"), F.when(~loads, F.struct(*items.columns, "reason")).alias("line")
-    tally = materialize(facts.screen_lines(items, sales, members).groupBy(*fates).count())
-    hours, counts = (column.to_numpy() for column in tally.select("hour", "count").dropna().toArrow().columns)
-
-    lines = facts.sale_lines(facts.flag_returned(items, staged.read("src_return_item")), sales, members)
-    lines = facts.with_year(facts.without_measures(lines))
-    sizes = np.bincount(hours, counts, minlength=1).astype(np.int64)
-    keyed = facts.with_measures(number_counted_rows(lines, ["year", *facts.SALES_ORDER], "sale_item_key", hour, sizes))
-    refused = tally.where("hour IS NULL").selectExpr("inline(array_repeat(line, int(count)))")
-    return _draft_with_rejects(warehouse, "fact_sales", as_stored(keyed, facts.SALES_COLUMNS), refused)
+
+def load_star(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> Warehouse:
+    """Replace the dimensions and the facts together. Steps that do not wait for each other run side by side."""
+    with _StarLoad(staged, warehouse, policy).publishing() as load:
+        _, hourly = concurrently(staged.spark, load.draft_dimensions, lambda: load.screen_sales(load.views.dimensions))
+        concurrently(staged.spark, partial(load.enforce, *DIMENSIONS), partial(load.draft_facts, hourly))
+    return warehouse
 
 
 def replace_guarded(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
@@ -124,13 +90,6 @@ def replace_guarded(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     draft.publish()
 
 
-def load_star(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> Warehouse:
-    """Replace the dimensions and then the facts."""
-    load_dimensions(staged, warehouse, policy)
-    load_facts(staged, warehouse, policy)
-    return warehouse
-
-
 def validate(staged: Tables, warehouse: Warehouse) -> GateReport:
     """Run the quality gate on the stored star schema and log its verdict."""
     report = run_checks(Combined(warehouse.star, staged))
@@ -154,7 +113,74 @@ def as_stored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stamped(dated).select(*columns, *facts.NATURAL_IDS, "loaded_at", "year")
 
 
-def _draft_with_rejects(warehouse: Warehouse, name: str, rows: DataFrame, screened: DataFrame) -> list[Draft]:
-    source = (DIMENSION_SOURCES | FACT_SOURCES)[name]
-    refused = rejected(screened, source_columns(source))
-    return draft_together({warehouse.star[name]: rows, warehouse.quarantine[source]: refused})
+class _StarLoad:
+    """The drafts of one load. Each step builds on the earlier drafts, and on the stored tables where there are none."""
+
+    def __init__(self, staged: Tables, warehouse: Warehouse, policy: LoadPolicy):
+        self.spark, self.views = staged.spark, SourceViews(staged, policy)
+        self._warehouse, self._calendar = warehouse, policy.calendar
+        self._drafts: dict[str, Draft] = {}
+        self._hour = F.datediff(day("sale_timestamp"), F.lit(policy.calendar.first)) * 24 + F.hour("sale_timestamp")
+
+    @contextmanager
+    def publishing(self) -> Iterator[_StarLoad]:
+        with scratch_scope(self.spark):
+            yield self
+        publish_all(self._drafts.values())
+
+    def has(self, name: str) -> bool:
+        return name in self._drafts or self._warehouse.star.has(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self._drafts[name].read() if name in self._drafts else self._warehouse.star.read(name)
+
+    def enforce(self, *names: str) -> None:
+        enforce(self, **{name: self.read(name) for name in names})
+
+    def draft_dimensions(self) -> None:
+        def dimension(name: str) -> None:
+            natural, surrogate, *_ = columns = dimensions.COLUMNS[name]
+            keyed = with_surrogate_key(self.views.screened_dimension(name), [natural], surrogate)
+            self._draft_with_rejects(name, stamped(accepted(keyed).select(columns)), keyed)
+
+        calendar = partial(self._draft, "dim_date", dimensions.calendar(self.spark, self._calendar))
+        concurrently(self.spark, calendar, *(partial(dimension, name) for name in DIMENSION_SOURCES))
+
+    def screen_sales(self, members: facts.Dimensions) -> np.ndarray:
+        """Quarantine the lines that cannot load, and count the others by hour: enough to key them as written."""
+        items, loads = self.views.read("src_sale_item"), F.isnull("reason")
+        line = F.struct(*items.columns, "reason")
+        fates = F.when(loads, self._hour).alias("hour"), F.when(~loads, line).alias("line")
+        tally = materialize(facts.screen_lines(items, self.views.read("src_sale"), members).groupBy(*fates).count())
+        refused = tally.where("hour IS NULL").selectExpr("inline(array_repeat(line, int(count)))")
+        _, loading = concurrently(
+            self.spark, partial(self._reject, "fact_sales", refused), tally.select("hour", "count").dropna().toArrow
+        )
+        return np.bincount(loading["hour"].to_numpy(), loading["count"].to_numpy(), minlength=1).astype(np.int64)
+
+    def draft_facts(self, lines_per_hour: np.ndarray) -> None:
+        items = facts.flag_returned(self.views.read("src_sale_item"), self.views.read("src_return_item"))
+        members = facts.Dimensions(*map(self.read, DIMENSION_SOURCES), self._calendar)
+        lines = facts.with_year(facts.without_measures(facts.sale_lines(items, self.views.read("src_sale"), members)))
+        keyed = number_counted_rows(lines, ["year", *facts.SALES_ORDER], "sale_item_key", self._hour, lines_per_hour)
+        self._draft("fact_sales", as_stored(facts.with_measures(keyed), facts.SALES_COLUMNS))
+        concurrently(self.spark, partial(self.enforce, "fact_sales"), self._draft_returns)
+
+    def _draft_returns(self) -> None:
+        returns = facts.with_return_reason(self.views.read("src_return_item"), self.views.read("src_return_reason"))
+        sold = facts.named_by(self.read("fact_sales"), returns, "sale_item_id")
+        screened = facts.screen_returns(returns, sold, self._calendar)
+        keyed = with_surrogate_key(screened, facts.RETURNS_ORDER, "return_key")
+        stored = as_stored(accepted(keyed), facts.RETURNS_COLUMNS)
+        write = partial(self._draft_with_rejects, "fact_returns", stored, keyed)
+        concurrently(self.spark, partial(enforce, self, fact_returns=stored), write)
+
+    def _draft_with_rejects(self, name: str, rows: DataFrame, screened: DataFrame) -> None:
+        concurrently(self.spark, partial(self._draft, name, rows), partial(self._reject, name, screened))
+
+    def _draft(self, name: str, rows: DataFrame) -> None:
+        self._drafts[name] = self._warehouse.star[name].draft(rows)
+
+    def _reject(self, name: str, screened: DataFrame) -> None:
+        source = (DIMENSION_SOURCES | FACT_SOURCES)[name]
+        self._drafts[source] = self._warehouse.quarantine[source].draft(rejected(screened, source_columns(source)))
