@@ -12,17 +12,20 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.vectors import uniform
 from patronage.llm.arrays import offsets_of, ranges
 from patronage.llm.automata import Automaton, infer_automaton
 from patronage.llm.frames import replace_spans, unused_name
 from patronage.llm.texts import Texts, map_texts, tally_texts
+from patronage.runtime import materialize
 
 # Each kind's pattern, and the least length of the secret, which is the last group of a match.
 PATTERNS = {
@@ -134,14 +137,18 @@ def learn_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 3
             inside[start:end] = False
         return _byte_pairs(texts, *_candidates(texts, inside))
 
-    usable = credentials.select("kind", "value").dropna().where(F.length("value").between(MIN_CANDIDATE, MAX_EXAMPLE))
-    # Spark applies the limit in each task before it shuffles, so a kind with many examples overloads none.
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = usable.distinct().withColumn("draw", draw).where(F.col("draw") <= max_examples)
-    examples = sorted(sample.groupBy("kind").agg(F.sort_array(F.collect_list("value"))).collect())
     counts = tally_texts(docs, ordinary_pairs, 1 << 16).reshape(256, 256) + 0.5
     background = np.log2(counts / counts.sum(axis=1, keepdims=True)).ravel()
-    return SecretModel(tuple(Format.infer(kind, values) for kind, values in examples), background)
+    return SecretModel(tuple(starmap(Format.infer, _examples(credentials, max_examples))), background)
+
+
+def _examples(credentials: DataFrame, max_examples: int) -> Iterator[tuple[str, list[str]]]:
+    """Each kind with a sample of its values. They are thinned where they lie, so no task gathers a whole kind."""
+    usable = credentials.select("kind", "value").dropna().where(F.length("value").between(MIN_CANDIDATE, MAX_EXAMPLE))
+    drawn = materialize(usable.distinct()).withColumn("draw", uniform(0, "value"))
+    for kind, count in sorted(drawn.groupBy("kind").count().collect()):
+        thinned = drawn.where((F.col("kind") == kind) & (F.col("draw") < 2 * max_examples / count))
+        yield kind, [value for _, value in sorted(thinned.select("draw", "value").collect())[:max_examples]]
 
 
 def _spans(model: SecretModel, texts: Texts) -> pa.Array:
