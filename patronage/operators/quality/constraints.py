@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.lifetime.mart import IS_BUYER
-from patronage.operators.quality.measures import Duplicates, Matching, Measure, Orphans, Rows, evaluate, link_counts
+from patronage.operators.quality.measures import (
+    Duplicates,
+    Matching,
+    Measure,
+    Orphans,
+    Rows,
+    evaluate,
+    link_counts,
+    values_of,
+)
 from patronage.operators.star.dimensions import FULL_NAME
 from patronage.runtime import small_frame
 from patronage.sources.tables import Combined, Frames, Tables
@@ -191,13 +200,13 @@ def enforce(stored: Tables, **drafts: DataFrame) -> None:
     """Raise ``ConstraintError`` for the first of the drafts, given by table name, that breaks a rule of its table.
 
     Foreign keys refer to the other drafts and to the ``stored`` tables, and apply where the parent is among them. All
-    drafts are checked in one job.
+    drafts are checked together.
     """
     tables = Combined(Frames(stored.spark, **drafts), stored)
     rules = applicable(tables, [rule for rule in WAREHOUSE_CONSTRAINTS if rule.violations.table in drafts])
-    counts = evaluate(tables, [rule.violations for rule in rules]).collect() if rules else []
+    counts = values_of(tables, [rule.violations for rule in rules])
     for table in drafts:
-        if broken := [rules[at] for at, count in sorted(counts) if count and rules[at].violations.table == table]:
+        if broken := [rule for rule, count in zip(rules, counts) if count and rule.violations.table == table]:
             raise ConstraintError(table, broken, offending_rows(tables, broken).count())
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cache, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.sources.tables import Tables
@@ -67,8 +67,17 @@ class Matching(NamedTuple):
     flag: str | None = None
 
 
-def evaluate(tables: Tables, measures: Sequence[Measure]) -> DataFrame:
-    """One row ``(position, value)`` for each of ``measures``."""
+def values_of(tables: Tables, measures: Sequence[Measure]) -> list[int]:
+    """The value of each measure. Keys are matched one by one only where bitmaps of them leave a count open."""
+    values = dict(evaluate(tables, measures, by_bitmaps=True).collect()) if measures else {}
+    if still_open := [position for position in range(len(measures)) if position not in values]:
+        exact = evaluate(tables, [measures[position] for position in still_open]).collect()
+        values |= {still_open[position]: value for position, value in exact}
+    return [values[position] for position in range(len(measures))]
+
+
+def evaluate(tables: Tables, measures: Sequence[Measure], by_bitmaps: bool = False) -> DataFrame:
+    """One row ``(position, value)`` for each of ``measures``; ``by_bitmaps``, for those that bitmaps can settle."""
     read = cache(tables.read)
     counts_by_table, matchings, wanted = defaultdict(list), {}, []
     for position, measure in enumerate(measures):
@@ -91,7 +100,9 @@ def evaluate(tables: Tables, measures: Sequence[Measure]) -> DataFrame:
         picks.append(f"struct({position}, if(link = {matchings.setdefault(matching, len(matchings))}, {value}, NULL))")
     parts = [read(table).selectExpr(_inline(counts)) for table, counts in counts_by_table.items()]
     if picks:
-        parts.append(link_counts(read, list(matchings)).selectExpr(_inline(picks)).dropna())
+        integral = all(_key_type(read, link) in ("int", "bigint") for link in matchings)
+        counts = (_bitmap_counts if by_bitmaps and integral else link_counts)(read, list(matchings))
+        parts.append(counts.selectExpr(_inline(picks)).dropna())
     return reduce(DataFrame.union, parts).toDF("position", "value")
 
 
@@ -101,7 +112,7 @@ def link_counts(read: Reader, links: Sequence[Matching]) -> DataFrame:
     Child and parent keys of all links are stacked, from one scan of each table, and meet in a single aggregation.
     Joins would take two scans and two shuffles for every link.
     """
-    key_types = [dict(read(link.table).dtypes)[link.column] for link in links]
+    key_types = [_key_type(read, link) for link in links]
     slots = {key_type: f"key_{index}" for index, key_type in enumerate(dict.fromkeys(key_types))}
     sides = defaultdict(list)
     for number, (link, key_type) in enumerate(zip(links, key_types)):
@@ -137,5 +148,52 @@ def link_counts(read: Reader, links: Sequence[Matching]) -> DataFrame:
     )
 
 
+def _bitmap_counts(read: Reader, links: Sequence[Matching]) -> DataFrame:
+    """``link_counts`` from one word of bits per 64 integer keys, which shuffles that much less of dense ones.
+
+    Bits do not tell how many rows hold a key. Orphans are therefore null if there are any and the child repeats keys,
+    and wrong flags are null if the parent does.
+    """
+    sides = defaultdict(list)
+    for number, link in enumerate(links):
+        sides[link.table].append(f"{number}, bigint({link.column}), true, true")
+        if link.parent:
+            sides[link.parent].append(f"{number}, bigint({link.column}), false, {link.flag or 'true'}")
+    stacked = [read(table).selectExpr(f"stack({len(rows)}, {', '.join(rows)})") for table, rows in sides.items()]
+
+    def bits(condition: str, name: str) -> Column:
+        return F.expr(f"bit_or(if({condition} AND key IS NOT NULL, shiftleft(1L, int(key & 63)), 0L)) AS {name}")
+
+    words = (
+        reduce(DataFrame.union, stacked)
+        .toDF("link", "key", "is_child", "flag")
+        .withColumn("key_block", F.shiftright("key", 6))
+        .groupBy("link", "key_block")
+        .agg(
+            F.expr("count_if(is_child) AS n"),
+            F.expr("count_if(NOT is_child) AS n_parents"),
+            bits("is_child", "held"),
+            bits("NOT is_child AND flag IS NOT TRUE", "not_true"),
+            bits("NOT is_child AND flag IS NOT FALSE", "not_false"),
+        )
+    )
+    totals = words.groupBy("link").agg(
+        F.expr("sum(if(key_block IS NULL, n, 0)) AS n_null"),
+        F.expr("sum(if(key_block IS NULL, 0, n - bit_count(held))) AS n_repeats"),
+        F.expr("sum(n_parents - bit_count(not_true | not_false)) AS n_parent_repeats"),
+        F.expr("sum(bit_count(held & ~(not_true | not_false))) AS n_missing_keys"),
+        F.expr("sum(bit_count(held & not_true | ~held & not_false)) AS n_wrong_keys"),
+    )
+    return totals.selectExpr(
+        "*",
+        "if(n_missing_keys = 0 OR n_repeats = 0, n_missing_keys, NULL) AS n_orphans",
+        "if(n_parent_repeats = 0, n_wrong_keys, NULL) AS n_mismatches",
+    )
+
+
+def _key_type(read: Reader, link: Matching) -> str:
+    return dict(read(link.table).dtypes)[link.column]
+
+
 def _inline(structs: Sequence[str]) -> str:
     return f"inline(array({', '.join(structs)}))"

@@ -19,7 +19,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny plans, so they spend their time compiling and loading generated classes.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
         # Fewer files and smaller buffers for each tiny job.
         "spark.shuffle.sort.bypassMergeThreshold": "0",

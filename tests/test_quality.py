@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators.quality import constraints, gate
 from patronage.operators.quality.constraints import ConstraintError
-from patronage.operators.quality.measures import Rows
+from patronage.operators.quality.measures import Duplicates, FlagMismatches, Orphans, Rows, values_of
 from patronage.plans import loads, marts
 from patronage.plans.queries.quality import warehouse_constraints
 from patronage.runtime import small_frame
@@ -83,6 +85,25 @@ def test_constraints_count_violations_and_a_null_breaks_only_some(spark):
     ]
 
 
+@pytest.mark.parametrize("n_repeated", [0, 40])
+def test_key_measures_are_exact_whether_or_not_bitmaps_can_settle_them(spark, n_repeated):
+    rng, keys = random.Random(n_repeated), [*range(-130, 130), 2**63 - 1, -(2**63)]
+    child, parent = (rng.sample(keys, 150) + rng.choices([*keys[:9], None], k=n_repeated) for _ in range(2))
+    flagged = [(key, rng.choice([True, False, None])) for key in parent]
+    tables = Frames(
+        spark,
+        child=small_frame(spark, zip(child), "id bigint"),
+        parent=small_frame(spark, flagged, "id bigint, used boolean"),
+    )
+    held, known = set(child) - {None}, set(parent) - {None}
+    expected = {
+        Duplicates("child", "id"): len(child) - child.count(None) - len(held),
+        Orphans("child", "id", "parent"): sum(key not in known for key in child),
+        FlagMismatches("parent", "used", "child", "id"): sum(used != (key in held) for key, used in flagged),
+    }
+    assert values_of(tables, list(expected)) == list(expected.values())
+
+
 def test_a_load_of_awkward_data_breaks_no_constraint(spark, awkward):
     audit = warehouse_constraints(spark, awkward).collect()
     assert [row.violations for row in audit] == [0] * len(constraints.WAREHOUSE_CONSTRAINTS)

@@ -84,7 +84,7 @@ def test_a_date_range_prunes_folders_row_groups_and_columns_of_the_stored_fact(s
 def test_the_gate_scans_the_sales_fact_twice_and_shuffles_its_keys_once(spark, corner_shop):
     source = source_folder(spark, corner_shop)
     tables = Combined(loads.load_star(source, Warehouse.in_scratch(spark)).star, source)
-    plan = final_plan(evaluate(tables, [check.actual for check in WAREHOUSE_CHECKS]))
+    plan = final_plan(evaluate(tables, [check.actual for check in WAREHOUSE_CHECKS], by_bitmaps=True))
     assert len(re.findall(r"FileScan.*/fact_sales/", plan)) == 2
     assert len(re.findall(r"Exchange hashpartitioning\(link#\d+, key", plan)) == 1 and "Join" not in plan
 
