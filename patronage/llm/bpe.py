@@ -29,6 +29,8 @@ from patronage.llm.texts import SLICE_BYTES, Texts, map_texts
 
 # Fragments up to this length are merged side by side as the rows of a table, and longer ones one by one with a heap.
 _SHORT_BYTES = 32
+# Larger slices repeat more of their fragments, but take more memory.
+_SLICE_BYTES = 2 * SLICE_BYTES
 # Vocabulary files write these bytes as the character of the same number, and the others as U+0100 and on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -169,7 +171,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     A null or empty text has no ids, and the string of a special token becomes that token. Every row is encoded on its
     own, whatever its id and however often it comes; an empty table stays empty.
     """
-    return docs.withColumn("token_ids", map_texts(codec.encode, "array<int>", 4 * SLICE_BYTES))
+    return docs.withColumn("token_ids", map_texts(codec.encode, "array<int>", _SLICE_BYTES))
 
 
 def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -191,4 +193,4 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         ids = codec.encode(texts)
         return struct_column(token_ids=ids, decoded=codec.decode(ids))
 
-    return with_fields(docs, map_texts(both, "token_ids array<int>, decoded string", 4 * SLICE_BYTES))
+    return with_fields(docs, map_texts(both, "token_ids array<int>, decoded string", _SLICE_BYTES))

@@ -136,6 +136,8 @@ def map_texts(kernel: Callable[[Texts], pa.Array], returns: str, slice_bytes: in
     def evaluate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield from map(kernel, Texts.of(column).slices(slice_bytes))
+            # Workers are reused, and would otherwise hold on to the peak of every operator that they have run.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(evaluate, returns)(valid_text())
 
