@@ -42,17 +42,23 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
+def _slots(keys: np.ndarray, pilots: np.ndarray) -> np.ndarray:
+    """The slot of each distinct key of the records, at the place that the hash gives it."""
+    distinct, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+    fingerprints, slots = mix(distinct), np.zeros(len(distinct), SLOT)
+    places = perfect_hash.slots_of(fingerprints, pilots[perfect_hash.buckets_of(fingerprints, len(slots))], len(slots))
+    slots[places] = np.rec.fromarrays([fingerprints, firsts, counts], SLOT)
+    return slots
+
+
 def write_shard(path: str, keys: pa.Array, token_ids: pa.ListArray, id_bytes: int) -> None:
     """Write both files of a shard. The documents must be ordered by key, with null keys last."""
     records = np.zeros(len(keys), RECORD)
     records["key"], records["n_tokens"] = keys.fill_null(0), token_ids.value_lengths()
     records["start"] = offsets_of(records["n_tokens"])[:-1]
-    distinct, firsts, counts = np.unique(keys.drop_null().to_numpy(), return_index=True, return_counts=True)
-    fingerprints, slots = mix(distinct), np.zeros(len(distinct), SLOT)
-    pilots = perfect_hash.find_pilots(fingerprints)
-    own_pilots = pilots[perfect_hash.buckets_of(fingerprints, len(slots))]
-    places = perfect_hash.slots_of(fingerprints, own_pilots, len(slots))
-    slots[places] = np.rec.fromarrays([fingerprints, firsts, counts], SLOT)
+    known = keys.drop_null().to_numpy()
+    pilots = perfect_hash.find_pilots(mix(np.unique(known)))
+    slots = _slots(known, pilots)
 
     files, location = _locate(path)
     with files.open_output_stream(f"{location}.bin") as payload:
@@ -90,21 +96,19 @@ class Shard:
     def token_ids(self, record: np.void) -> np.ndarray:
         return _read(self._payload, 0, self._id_type, record["start"], record["n_tokens"])
 
-    def records(self) -> Iterator[tuple[int | None, np.void]]:
-        """Every record in order, with its key. Keyed ones are reached through the hash, so a scan also proves it."""
+    def scan(self) -> tuple[np.ndarray, int, np.ndarray]:
+        """All records, how many of them have a key, and all ids. Fails unless the hash leads to every key's records."""
         records = _read(self._index, self._records_at, RECORD, 0, self._n_records)
-        n_keyed = _read(self._index, HEADER.itemsize, SLOT, 0, self._n_keys)["n_records"].sum()
-        for key in np.unique(records["key"][:n_keyed]).tolist():
-            found = self.find(key)
-            if not len(found):
-                raise ValueError(f"The index is damaged: it does not lead to key {key}")
-            yield from ((key, record) for record in found)
-        yield from ((None, record) for record in records[n_keyed:])
+        slots = _read(self._index, HEADER.itemsize, SLOT, 0, self._n_keys)
+        pilots = _read(self._index, self._pilots_at, PILOT, 0, perfect_hash.bucket_count(self._n_keys))
+        n_keyed = int(slots["n_records"].sum())
+        if not np.array_equal(slots, _slots(records["key"][:n_keyed], pilots)):
+            raise ValueError("The index is damaged: its hash does not lead to its records")
+        return records, n_keyed, _read(self._payload, 0, self._id_type, 0, records["n_tokens"].sum())
 
 
 @contextmanager
-def open_shard(path: str, whole: bool = False) -> Iterator[Shard]:
-    """Open a shard for ranged reads, or fetch it ``whole`` when most of it is wanted."""
+def open_shard(path: str) -> Iterator[Shard]:
     files, location = _locate(path)
     with files.open_input_file(f"{location}.bin") as payload, files.open_input_file(f"{location}.idx") as index:
-        yield Shard(*(pa.BufferReader(file.read_buffer()) if whole else file for file in (payload, index)))
+        yield Shard(payload, index)

@@ -12,7 +12,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import list_column
+from patronage.llm.arrays import list_column, portions
 from patronage.llm.shard_format import Shard, open_shard, write_shard
-from patronage.llm.texts import Texts, valid_text
+from patronage.llm.texts import SLICE_BYTES, Texts, valid_text
 from patronage.llm.word_encoder import WordEncoder
 from patronage.operators.ordering import running_total
 from patronage.runtime import materialize
@@ -62,7 +61,7 @@ def write_token_store(
             write_shard(f"{shard_folder}/{name}", rows["doc_id"], token_ids, id_bytes)
             keys = (pa.array([key.as_py()], pa.int64()) for key in pc.min_max(rows["doc_id"]).values())
             columns = [[task], [number], [name], *keys, [len(rows)], [len(token_ids.values)]]
-            yield pa.record_batch(columns, [field.split()[0] for field in _WRITTEN.split(",")])
+            yield pa.record_batch(columns, _names(_WRITTEN))
 
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     rows = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
@@ -73,6 +72,10 @@ def write_token_store(
     return read_manifest(spark, folder)
 
 
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]
+
+
 def _shard_loads(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are closed once they hold ``size`` bytes of text and keys."""
     held, room = [], size
@@ -103,17 +106,16 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     The ids are bytes, as little-endian unsigned 32-bit integers whatever their width on disk.
     """
     shard_folder = (SharedPath(spark, folder) / "shards").uri()
-    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
-
-    def documents(name: str, start: int) -> Iterator[tuple]:
-        with open_shard(f"{shard_folder}/{name}", whole=True) as shard:
-            for key, record in shard.records():
-                yield key, start + record["start"], record["n_tokens"], shard.token_ids(record).astype("<u4").tobytes()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            for some in batched(documents(**entry), 1000):
-                yield pa.record_batch(list(map(list, zip(*some))), schema)
+            with open_shard(f"{shard_folder}/{entry['name']}") as shard:
+                records, n_keyed, ids = shard.scan()
+            keys = pa.array(records["key"], mask=np.arange(len(records)) >= n_keyed)
+            widened = Texts(ids.astype("<u4").view(np.uint8), 4 * np.append(records["start"], len(ids)))
+            columns = [keys, entry["start"] + records["start"], records["n_tokens"], widened.to_arrow().cast("binary")]
+            documents = pa.record_batch(columns, _names(_READ))
+            yield from (documents[first:stop] for first, stop in portions(widened.offsets, 4 * SLICE_BYTES))
 
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return read_manifest(spark, folder).select("name", "start").repartition(n_tasks).mapInArrow(read, _READ)

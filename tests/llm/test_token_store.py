@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from patronage.llm import perfect_hash, queries
 from patronage.llm.arrays import mix
+from patronage.llm.shard_format import open_shard, write_shard
 from patronage.llm.token_store import TokenLookup, read_token_store, write_token_store
 from patronage.llm.word_encoder import WordEncoder
 from tests.llm.corpora import documents, prose, with_clutter
@@ -71,6 +72,15 @@ def test_wide_ids_and_a_tokenizer_that_keeps_white_space(spark, tmp_path):
     assert np.frombuffer(row.ids, "<u4").tolist() == [*Tokenizer.from_file(str(path)).encode(text).ids, 70_000]
 
 
+def test_a_damaged_index_is_noticed(tmp_path):
+    path = f"file:{tmp_path}/shard"
+    write_shard(path, pa.array(range(50)), pa.array([[key] for key in range(50)]), 2)
+    index = tmp_path / "shard.idx"
+    index.write_bytes(index.read_bytes()[:-100] + bytes(100))
+    with open_shard(path) as shard, pytest.raises(ValueError, match="damaged"):
+        shard.scan()
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     assert write_token_store(documents(spark, []), str(tmp_path), PATH, 2).isEmpty()
     assert read_token_store(spark, str(tmp_path)).isEmpty()
