@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -67,6 +69,38 @@ def test_planted_passages_are_found_and_cut_among_odd_rows(spark):
     assert {(-5, texts[-5]), (4, "a4 \nb4 c4 d4 e4 f4  g4"), (7, None), (None, exact), (101, "ñ1  end1")} <= trimmed
 
 
+def uncovered_repeats(texts: dict[int, str], found: list) -> list[tuple[int, int]]:
+    """Where a document has fifty words of an earlier one that lie inside none of the passages found."""
+    first_holders, spans, uncovered = {}, defaultdict(list), []
+    for row in found:
+        spans[row.doc_id].append((row.start, row.end))
+    for doc_id, text in sorted(texts.items()):
+        places = list(re.finditer(r"\S+", text, re.ASCII))
+        words = [place[0].encode().lower() for place in places]
+        for at in range(len(words) - 49):
+            if first_holders.setdefault(hash(tuple(words[at : at + 50])), doc_id) != doc_id:
+                first, last = places[at].start(), places[at + 49].end()
+                if not any(start <= first and last <= end for start, end in spans[doc_id]):
+                    uncovered.append((doc_id, at))
+    return uncovered
+
+
+def test_a_passage_is_found_though_earlier_excerpts_hold_all_its_seeds(spark):
+    rng = random.Random(4)
+    short, long = prose(rng, 50).split(), prose(rng, 120).split()
+    excerpts = [short[at : at + 24] for at in range(0, 30, 3)] + [long[:60], long[40:85], long[65:110], long[80:]]
+    texts = {number: f"a{number} {' '.join(excerpt)} b{number}" for number, excerpt in enumerate(excerpts)}
+    for number, passage in {100: short, 101: short, 200: long, 201: long}.items():
+        texts[number] = f"{prose(rng, 30)} a{number} {' '.join(passage)} b{number}"
+    found = repeated_passages(documents(spark, texts.items())).collect()
+    assert sorted((row.doc_id, row.source_doc_id, row.n_words) for row in found) == [
+        (101, 100, 50),
+        (200, 10, 60),
+        (201, 200, 120),
+    ]
+    assert uncovered_repeats(texts, found) == []
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert repeated_passages(documents(spark, [])).collect() == []
 
@@ -81,6 +115,7 @@ def test_query_finds_every_document_that_repeats_fifty_words(spark, medium):
                 repeaters.add(doc_id)
     found = queries.repeated_passages(spark, medium).collect()
     assert repeaters and repeaters <= {row.doc_id for row in found}
+    assert uncovered_repeats(texts, found) == []
     for row in (row for row in found if row.doc_id not in repeaters):
         own = texts[row.doc_id][row.start : row.end].lower().split()
         source = texts[row.source_doc_id][row.source_start : row.source_end].lower().split()
