@@ -2,7 +2,8 @@
 
 Abuse is a few words in an otherwise ordinary text, so a model of all words would drown it. Instead, the words and word
 stems that toxic examples hold far more often than chance allows form a lexicon, and a logistic regression weighs their
-counts against the length of the text. Both see only the output of :mod:`patronage.llm.deobfuscation`.
+counts against the length of the text. Their total has a weight too, through which a term with few examples gains from
+the others. Both steps see only the output of :mod:`patronage.llm.deobfuscation`.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ MAX_TERMS = 2_000
 STEM_BYTES = (4, 5, 6, 7)
 # The G statistic that a term must reach, and the share of its holders that must be toxic.
 MIN_EVIDENCE, MIN_PRECISION = 15.0, 0.5
+# A long text holds almost any stem by chance. It counts as a full holder only with one occurrence in so many words.
+WORDS_PER_OCCURRENCE = 200
 _ROW_BITS = 20
+# The features after those of the terms: their total, the length and the constant.
+_N_GENERAL = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the hashes of the lexicon's terms, and a weight for each, for length and for the bias."""
+    """The character model, the hashes of the lexicon's terms, and the weights of the terms and general features."""
 
     characters: CharacterModel
     lexicon: pa.Array
@@ -102,20 +107,27 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(hashes) >> _ROW_BITS + 1).view(np.int64), np.diff(words.offsets)
 
 
+def _holders(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each term with the number of texts that hold it, where one that holds it thinly counts as a fraction."""
+    rows, hashes, n_words = _terms(texts)
+    cells, counts = np.unique(hashes << _ROW_BITS | rows, return_counts=True)
+    terms, owners = np.divmod(cells, 1 << _ROW_BITS)
+    firsts = np.flatnonzero(np.diff(terms, prepend=-1))
+    return terms[firsts], np.add.reduceat(np.minimum(counts * WORDS_PER_OCCURRENCE / n_words[owners], 1), firsts)
+
+
 def _select_terms(examples: DataFrame) -> pa.Array:
     """The terms most surely tied to the label, by a likelihood-ratio test on the documents that hold them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
             for texts in Texts.of(batch["text"].filter(pc.equal(batch["toxic"], label))).slices(2 * SLICE_BYTES):
-                rows, hashes, _ = _terms(texts)
-                held = pc.unique(hashes << _ROW_BITS | rows).to_numpy() >> _ROW_BITS
-                terms, holders = np.unique(held, return_counts=True)
+                terms, holders = _holders(texts)
                 yield pa.record_batch({"term": terms, "n": holders, "toxic": holders * label})
 
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     base_rate = (n_toxic + 0.5) / (n_examples + 1)
-    partial = examples.select("text", "toxic").mapInArrow(count, "term bigint, n bigint, toxic bigint")
+    partial = examples.select("text", "toxic").mapInArrow(count, "term bigint, n double, toxic double")
     terms = partial.groupBy("term").agg(F.sum("n").alias("n"), (F.sum("toxic") / F.sum("n")).alias("rate"))
     rate = F.col("rate")
     divergence = rate * F.log(rate / base_rate) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - base_rate)), F.lit(0))
@@ -125,13 +137,14 @@ def _select_terms(examples: DataFrame) -> pa.Array:
 
 
 def _features(texts: Texts, lexicon: pa.Array) -> pa.Array:
-    """Per text, the damped count of each term that it holds, then its damped length, then a constant."""
+    """Per text, the damped count of each term that it holds and of all together, its damped length and a constant."""
     rows, hashes, n_words = _terms(texts)
-    terms, width = pc.index_in(hashes, lexicon).fill_null(-1).to_numpy(), len(lexicon) + 2
+    terms, width = pc.index_in(hashes, lexicon).fill_null(-1).to_numpy(), len(lexicon) + _N_GENERAL
     cells, counts = np.unique(rows[terms >= 0] * width + terms[terms >= 0], return_counts=True)
-    ends = np.arange(1, len(texts) + 1) * width
-    cells = np.concatenate([cells, ends - 2, ends - 1])
-    values = np.concatenate([np.log1p(counts), -np.log1p(n_words / 100), -np.ones(len(texts))]).astype(np.float32)
+    totals, ends = np.bincount(cells // width, counts, len(texts)), np.arange(1, len(texts) + 1) * width
+    general = np.log1p(totals), -np.log1p(n_words / 100), -np.ones(len(texts))
+    cells = np.concatenate([cells, *(ends + place for place in range(-_N_GENERAL, 0))])
+    values = np.concatenate([np.log1p(counts), *general]).astype(np.float32)
     order = np.argsort(cells)
     entries = struct_column(feature=(cells[order] % width).astype(np.int32), value=values[order])
     return list_column(offsets_of(np.bincount(cells // width)), entries)
@@ -157,7 +170,7 @@ def _fit_weights(features: pa.ListArray, toxic: np.ndarray, n_terms: int, penalt
     low scores, which decides where there are no examples.
     """
     rows, columns, values = _sparse(features)
-    prior = np.append(np.zeros(n_terms + 1), 3.0)
+    prior = np.append(np.zeros(n_terms + _N_GENERAL - 1), 3.0)
     curvature = np.bincount(columns, np.abs(values) * np.bincount(rows, np.abs(values))[rows], len(prior)) / 4 + penalty
     weights = ahead = prior
     for step in range(600):

@@ -69,6 +69,16 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     assert sorted(map(str, (row[:2] for row in kept.collect()))) == sorted(map(str, clean))
 
 
+def test_a_term_is_learnt_though_long_clean_texts_hold_it_by_chance(spark):
+    rng = random.Random(11)
+    toxic = [f"{prose(rng, 30)} nitwit {prose(rng, 5)} nitwit" for _ in range(12)]
+    clean = [f"{prose(rng, 4000)} nitwit" for _ in range(20)] + [prose(rng, 40) for _ in range(100)] + [None, "..."]
+    labels = small_frame(spark, [(number, int(number < len(toxic))) for number in range(len(toxic + clean))], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(toxic + clean)), labels)
+    unseen = documents(spark, enumerate([f"nitwit {prose(rng, 30)} n1tw1t", f"nitwit {prose(rng, 4000)}"]))
+    assert [row.doc_id for row in drop_toxic(unseen, model).collect()] == [1]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untaught = fit_toxicity(documents(spark, []), small_frame(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), untaught).collect() == []
