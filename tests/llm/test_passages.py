@@ -70,18 +70,19 @@ def test_planted_passages_are_found_and_cut_among_odd_rows(spark):
 
 
 def uncovered_repeats(texts: dict[int, str], found: list) -> list[tuple[int, int]]:
-    """Where a document has fifty words of an earlier one that lie inside none of the passages found."""
+    """The words that belong to fifty in a row of an earlier document, but to none of the passages found."""
     first_holders, spans, uncovered = {}, defaultdict(list), []
     for row in found:
         spans[row.doc_id].append((row.start, row.end))
     for doc_id, text in sorted(texts.items()):
         places = list(re.finditer(r"\S+", text, re.ASCII))
-        words = [place[0].encode().lower() for place in places]
+        words, repeated = [place[0].encode().lower() for place in places], set()
         for at in range(len(words) - 49):
             if first_holders.setdefault(hash(tuple(words[at : at + 50])), doc_id) != doc_id:
-                first, last = places[at].start(), places[at + 49].end()
-                if not any(start <= first and last <= end for start, end in spans[doc_id]):
-                    uncovered.append((doc_id, at))
+                repeated.update(range(at, at + 50))
+        for at in repeated:
+            if not any(start <= places[at].start() < end for start, end in spans[doc_id]):
+                uncovered.append((doc_id, at))
     return uncovered
 
 
@@ -92,8 +93,11 @@ def test_a_passage_is_found_though_earlier_excerpts_hold_all_its_seeds(spark):
     texts = {number: f"a{number} {' '.join(excerpt)} b{number}" for number, excerpt in enumerate(excerpts)}
     for number, passage in {100: short, 101: short, 200: long, 201: long}.items():
         texts[number] = f"{prose(rng, 30)} a{number} {' '.join(passage)} b{number}"
+    line = f"{prose(rng, 4)}\n"
+    texts |= {300: line * 14, 301: line * 500}
     found = repeated_passages(documents(spark, texts.items())).collect()
-    assert sorted((row.doc_id, row.source_doc_id, row.n_words) for row in found) == [
+    assert sum(row.doc_id == 301 for row in found) < 60
+    assert sorted((row.doc_id, row.source_doc_id, row.n_words) for row in found if row.doc_id != 301) == [
         (101, 100, 50),
         (200, 10, 60),
         (201, 200, 120),
