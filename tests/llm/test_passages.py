@@ -69,6 +69,35 @@ def test_planted_passages_are_found_and_cut_among_odd_rows(spark):
     assert {(-5, texts[-5]), (4, "a4 \nb4 c4 d4 e4 f4  g4"), (7, None), (None, exact), (101, "ñ1  end1")} <= trimmed
 
 
+def edited_copies(rng: random.Random) -> list[tuple[list[str], list[str]]]:
+    """Made-up passages of 50 to 100 words, each with a copy edited on purpose to an identity of 0.8 to 0.9."""
+    pairs = []
+    for length in (50, 60, 75, 100):
+        regular = [range(2, length - 1, step) for step in (5, 7, 10)]
+        scattered = [rng.sample(range(1, length - 1), length * share // 100) for share in (10, 15, 20) * 8]
+        for number, places in enumerate(regular + scattered):
+            passage, copy = prose(rng, length).split(), []
+            for at, word in enumerate(passage):
+                edits = [[f"new{at}"], [word, f"new{at}"], []][: 1 if number % 2 else 2 + (length > 60)]
+                copy += rng.choice(edits) if at in places else [word]
+            pairs.append((passage, copy))
+    return pairs
+
+
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    rng = random.Random(5)
+    versions = [version for pair in edited_copies(rng) for version in pair]
+    texts = [f"{prose(rng, 40)} {' '.join(version)} {prose(rng, 40)}" for version in versions]
+    found = repeated_passages(documents(spark, enumerate(texts))).collect()
+    pairs, expected = {row[:2] for row in found}, {(number + 1, number) for number in range(0, len(texts), 2)}
+    assert pairs == expected, f"{len(pairs & expected)} of {len(expected)}"
+    for row in found:
+        own = texts[row.doc_id][row.start : row.end].split()
+        source = texts[row.source_doc_id][row.source_start : row.source_end].split()
+        assert len(own) == row.n_words >= 50
+        assert brute_force.edit_distance(own, source) <= row.n_edits <= max(len(own), len(source)) / 5
+
+
 def uncovered_repeats(texts: dict[int, str], found: list) -> list[tuple[int, int]]:
     """The words that belong to fifty in a row of an earlier document, but to none of the passages found."""
     first_holders, spans, uncovered = {}, defaultdict(list), []
