@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.llm import queries, sequences
+from patronage.llm import edited_repeats, queries, sequences
 from patronage.llm.chaining import best_predecessors, collinear_chains
 from patronage.llm.passages import remove_passages, repeated_passages
 from tests.llm import brute_force
@@ -134,6 +134,18 @@ def test_a_passage_is_found_though_earlier_excerpts_hold_all_its_seeds(spark):
     assert uncovered_repeats(texts, found) == []
 
 
+def test_an_edited_passage_is_found_though_earlier_excerpts_hold_all_its_seeds(spark, monkeypatch):
+    monkeypatch.setattr(edited_repeats, "HOLDERS_PER_TILE", 4)
+    rng = random.Random(6)
+    short, texts, expected = prose(rng, 50).split(), [], set()
+    for passage, copy in [(short, [*short[:25], "changed", *short[26:]]), *edited_copies(rng)]:
+        texts += [" ".join(passage[at : at + 24]) for at in range(0, len(passage) - 20, 3)]
+        texts += [f"{prose(rng, 30)} {' '.join(version)} {prose(rng, 30)}" for version in (passage, copy)]
+        expected.add((len(texts) - 1, len(texts) - 2))
+    pairs = {row[:2] for row in repeated_passages(documents(spark, enumerate(texts))).collect()}
+    assert pairs == expected, f"{len(pairs & expected)} of {len(expected)}"
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert repeated_passages(documents(spark, [])).collect() == []
 
