@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -15,7 +16,7 @@ from patronage.llm.decontamination import LeakRule, drop_contaminated, find_leak
 from patronage.llm.sequences import common_subsequence_length
 from patronage.llm.svd import SparseRows, right_singular_vectors
 from patronage.runtime import small_frame
-from tests.llm.corpora import documents, edited, prose, with_clutter
+from tests.llm.corpora import FILLERS, documents, edited, prose, with_clutter
 
 ITEMS = "item_id bigint, text string"
 
@@ -48,6 +49,20 @@ def test_paraphrases_are_retrieved_as_by_comparing_everything(spark, rule, recal
     assert found <= expected
 
 
+@pytest.mark.parametrize(("overlap", "n_answer_words"), [(0.6, 0), (0.45, 5)])
+def test_paraphrases_at_the_least_overlap_are_retrieved(spark, overlap, n_answer_words):
+    rng = random.Random(16)
+    items, texts = [prose(rng, rng.randrange(14, 60)) for _ in range(150)], []
+    for words in map(str.split, items):
+        # Made-up paraphrases, which lose their rare words first.
+        places = rng.sample(range(len(words) - n_answer_words), len(words) - n_answer_words)
+        for at in sorted(places, key=lambda at: words[at] in FILLERS)[: len(words) - math.ceil(overlap * len(words))]:
+            words[at] = f"other{rng.randrange(500)}"
+        texts.append(f"{prose(rng, rng.randrange(30, 99))} {' '.join(words)} {prose(rng, 40)}")
+    rows = find_leaks(documents(spark, enumerate(texts)), small_frame(spark, enumerate(items), ITEMS)).collect()
+    assert sum(leak.item_id == row.doc_id for row in rows for leak in row.leaks) >= 0.9 * len(items)
+
+
 def test_answers_decide_loose_paraphrases_and_odd_rows_are_defined(spark):
     rng = random.Random(13)
     question, long_item, nameless = " ".join(f"q{n}" for n in range(30)), prose(rng, 400), prose(rng, 20)
