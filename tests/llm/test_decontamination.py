@@ -88,6 +88,19 @@ def test_answers_decide_loose_paraphrases_and_odd_rows_are_defined(spark):
     assert find_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_every_excerpt_of_a_long_item_is_a_leak_even_across_a_cut(spark):
+    rng = random.Random(17)
+    items = [prose(rng, length) for length in (100, 200)]
+    cases = [
+        (f"{prose(rng, 40)} {' '.join(words[at : at + 20])} {prose(rng, 40)}", item_id)
+        for item_id, words in enumerate(map(str.split, items))
+        for at in range(len(words) - 19)
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    rows = find_leaks(docs, small_frame(spark, enumerate(items), ITEMS)).collect()
+    assert sum([leak.item_id for leak in row.leaks] == [cases[row.doc_id][1]] for row in rows) == len(cases)
+
+
 def test_query_flags_the_documents_that_hold_an_item(spark, medium):
     def plain(name: str, key: str) -> dict[int, str]:
         rows = pq.read_table(f"{medium}/{name}.parquet").to_pylist()
