@@ -20,6 +20,10 @@ _CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMN
 _CLASS_OF = {byte: members for members in map(str.encode, _CLASSES) for byte in members}
 # The probability of a character whose class a state has never emitted.
 _UNSEEN = 1e-6
+# A tree takes a state per character. What lies deeper is counted along the merged states instead.
+_TREE_DEPTH = 512
+# For so few ranges, a plain loop is faster than a step of NumPy.
+_FEW_RANGES = 16
 
 
 @dataclass(eq=False)
@@ -45,17 +49,24 @@ class Automaton:
     def log_likelihood(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Run all the ranges of bytes through the automaton side by side."""
         totals, states, running = np.zeros(len(starts)), np.zeros(len(starts), np.int64), np.arange(len(starts))
-        for step in range(lengths.max(initial=0)):
-            running = running[lengths[running] > step]
+        step = 0
+        while len(running := running[lengths[running] > step]) > _FEW_RANGES:
             moves = states[running], data[starts[running] + step]
             totals[running] += self.log_probabilities[moves]
             states[running] = self.targets[moves]
+            step += 1
+        for number in running:
+            total, state = totals.item(number), states.item(number)
+            for byte in data[starts[number] + step : starts[number] + lengths[number]].tobytes():
+                total, state = total + self.log_probabilities.item(state, byte), self.targets.item(state, byte)
+            totals[number] = total
         return totals
 
 
 def infer_automaton(examples: Iterable[bytes], significance: float = 0.01) -> Automaton:
     """Merge the prefix tree of the examples. A smaller ``significance`` merges more."""
-    kept = [_prefix_tree(examples)]
+    examples = list(examples)
+    kept = [_prefix_tree(example[:_TREE_DEPTH] for example in examples)]
     while fringe := [(state, byte) for state in kept for byte, child in state.targets.items() if child not in kept]:
         parent, byte = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         child = parent.targets[byte]
@@ -67,6 +78,8 @@ def infer_automaton(examples: Iterable[bytes], significance: float = 0.01) -> Au
         else:
             parent.targets[byte] = twin
             _fold(twin, child)
+    for example in examples:
+        _count_tail(kept[0], example)
     targets = [[kept.index(state.targets.get(byte, state)) for byte in range(256)] for state in kept]
     return Automaton(np.array(targets), np.log2([_smoothed(state.counts) for state in kept]))
 
@@ -81,6 +94,13 @@ def _prefix_tree(examples: Iterable[bytes]) -> _State:
     return root
 
 
+def _count_tail(state: _State, example: bytes) -> None:
+    for depth, byte in enumerate(example):
+        if depth >= _TREE_DEPTH:
+            state.counts[byte] += 1
+        state = state.targets.get(byte, state)
+
+
 def _difference(first: _State, second: _State) -> float:
     """The largest difference in the share of a next character or class; none if either state has no future."""
     if not (first.counts and second.counts):

@@ -35,7 +35,9 @@ PATTERNS = {
 }
 INFERRED = "format"
 KINDS = (*PATTERNS, INFERRED)
-MIN_CANDIDATE, MAX_EXAMPLE = 12, 256
+MIN_CANDIDATE = 12
+# The standard deviation of a credential's log length around that of an example.
+_LENGTH_SPREAD = np.log(1.25)
 _CREDENTIAL_BYTES = bytes(chr(byte) in string.ascii_letters + string.digits + "+/_-" for byte in range(256))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string()}))
 _SPANS_DDL = "array<struct<kind: string, start: int, end: int, format: string>>"
@@ -47,7 +49,7 @@ class Format:
 
     name: str
     automaton: Automaton
-    lengths: range
+    lengths: np.ndarray
     floor: float
 
     @classmethod
@@ -56,7 +58,12 @@ class Format:
         texts = Texts.of(pa.array(examples))
         lengths = np.diff(texts.offsets)
         worst = (automaton.log_likelihood(texts.data, texts.offsets[:-1], lengths) / lengths).min()
-        return cls(name, automaton, range(lengths.min() * 4 // 5, lengths.max() * 5 // 4 + 1), worst - 1)
+        return cls(name, automaton, np.unique(lengths), worst - 1)
+
+    def length_bits(self, lengths: np.ndarray) -> np.ndarray:
+        """The log odds of each length against the nearest example's: even within one deviation, then log-normal."""
+        deviations = np.abs(np.log(lengths[:, None] / self.lengths)).min(axis=1) / _LENGTH_SPREAD
+        return np.minimum(1 - deviations**2, 0) / (2 * np.log(2))
 
 
 @dataclass(frozen=True)
@@ -72,11 +79,12 @@ class SecretModel:
         starts, lengths = _candidates(texts)
         ordinary = np.add.reduceat(self.background[_byte_pairs(texts, starts, lengths)], offsets_of(lengths)[:-1])
         best, winners = ordinary + self.min_bits, np.full(len(starts), -1)
+        distinct, places = np.unique(lengths, return_inverse=True)
         for number, format_ in enumerate(self.formats):
-            fitting = np.flatnonzero((lengths >= format_.lengths.start) & (lengths < format_.lengths.stop))
-            bits = format_.automaton.log_likelihood(texts.data, starts[fitting], lengths[fitting])
-            better = (bits > best[fitting]) & (bits >= format_.floor * lengths[fitting])
-            best[fitting[better]], winners[fitting[better]] = bits[better], number
+            of_characters = format_.automaton.log_likelihood(texts.data, starts, lengths)
+            bits = of_characters + format_.length_bits(distinct)[places]
+            better = (bits > best) & (of_characters >= format_.floor * lengths)
+            best[better], winners[better] = bits[better], number
         for found in np.flatnonzero(winners >= 0):
             yield starts[found], starts[found] + lengths[found], self.formats[winners[found]].name
 
@@ -127,8 +135,8 @@ def matched_credentials(docs: DataFrame) -> DataFrame:
 def learn_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 300) -> SecretModel:
     """Infer one format per ``kind`` from a hash sample of at most ``max_examples`` distinct ``value``s of each.
 
-    Null labels and values, and values under 12 or over 256 characters, teach nothing. The background is counted over
-    all of ``docs``, without what the patterns match. With no examples, the model adds nothing to the patterns.
+    Null labels and values, and values under 12 characters, teach nothing. The background is counted over all of
+    ``docs``, without what the patterns match. With no examples, the model adds nothing to the patterns.
     """
 
     def ordinary_pairs(texts: Texts) -> np.ndarray:
@@ -144,7 +152,7 @@ def learn_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 3
 
 def _examples(credentials: DataFrame, max_examples: int) -> Iterator[tuple[str, list[str]]]:
     """Each kind with a sample of its values. They are thinned where they lie, so no task gathers a whole kind."""
-    usable = credentials.select("kind", "value").dropna().where(F.length("value").between(MIN_CANDIDATE, MAX_EXAMPLE))
+    usable = credentials.select("kind", "value").dropna().where(F.length("value") >= MIN_CANDIDATE)
     drawn = materialize(usable.distinct()).withColumn("draw", uniform(0, "value"))
     for kind, count in sorted(drawn.groupBy("kind").count().collect()):
         thinned = drawn.where((F.col("kind") == kind) & (F.col("draw") < 2 * max_examples / count))

@@ -95,6 +95,18 @@ def test_a_corpus_teaches_the_formats_of_its_own_unnamed_secrets(spark):
     assert [row.text[span.start : span.end] for row in rows for span in row.secrets if span.format] == unnamed
 
 
+@pytest.mark.parametrize("named_length", [36, 700])
+def test_long_credentials_are_learned_and_found_whatever_their_length(spark, named_length):
+    # Session tokens made up for the test.
+    alphabet = string.ascii_letters + string.digits
+    named = [f"token=sess_{drawn(alphabet, named_length)}" for _ in range(60)]
+    unnamed = " ".join(f"sess_{drawn(alphabet, length)}" for length in (400, 700, 1500))
+    long_words = [prose(RNG, 4).replace(" ", "") for _ in range(300)]
+    docs = documents(spark, enumerate([unnamed, *named, *long_words]))
+    redacted = redact_secrets(docs, learn_formats(matched_credentials(docs), docs), "#")
+    assert [row.text for row in sorted(redacted.collect())] == ["# # #", *["token=#"] * 60, *long_words]
+
+
 def test_an_empty_table_teaches_nothing_and_has_no_secrets(spark):
     docs = documents(spark, [])
     untaught = learn_formats(matched_credentials(docs), docs)
