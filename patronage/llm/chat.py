@@ -153,25 +153,25 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
 def conversation_digests(segments: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what its formatted text reads back as, to audit an export.
 
-    A digest cannot be computed in pieces, so this, unlike the formatting, needs each conversation in one task.
+    Each segment is read back and counted where it lies. A digest cannot be computed in pieces, so the two texts to be
+    digested, and only they, are then brought together per conversation.
     """
     turns = parse_turns(F.col("formatted"))
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.isnull("segment"),
-        "segment",
-        lines.alias("lines"),
-        text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    loss = text_under_loss(F.col("formatted"), F.col("loss_spans"))
+    read_back = segments.select("conv_id", "segment", "formatted", lines.alias("lines"), loss.alias("loss"))
+    piece = F.struct(F.isnull("segment"), "segment", F.array_join("lines", "").alias("lines"), "loss")
+    whole = read_back.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        F.sum(F.size("lines")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("read"), F.sum(F.length("formatted")).alias("formatted_chars")
-    )
-    all_lines, loss = F.flatten("read.lines"), F.array_join("read.loss", "")
     return whole.select(
         "conv_id",
-        F.size(all_lines).cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        "n_turns",
+        F.sha2(F.array_join("pieces.lines", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.array_join("pieces.loss", ""), 256).alias("loss_sha256"),
         "formatted_chars",
     )
