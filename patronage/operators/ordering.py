@@ -57,7 +57,7 @@ def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str) -
         "rank": F.col("_row") + earlier_rows,
         "running_total": F.coalesce(F.sum(value).over(so_far), F.lit(0)) + earlier_total,
     }
-    return _one_task_per_slice(slices).withColumns(columns).drop("_slice", "_row")
+    return one_task_per_slice(slices).withColumns(columns).drop("_slice", "_row")
 
 
 def number_rows_within(df: DataFrame, group: str, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -73,7 +73,7 @@ def number_rows_within(df: DataFrame, group: str, order_by: Sequence[Column | st
     in_slice = F.row_number().over(Window.partitionBy("_slice", group).orderBy("_row"))
     # Only one group can run on into a slice from the one before, so there is at most one carried row per slice.
     return (
-        _one_task_per_slice(slices)
+        one_task_per_slice(slices)
         .join(F.broadcast(carried), ["_slice", group], "left")
         .select(*df.columns, (in_slice + F.coalesce("_carried", F.lit(0))).alias(name))
     )
@@ -89,7 +89,7 @@ def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return stored.withColumns({"_slice": F.shiftright("_row", _ROW_BITS).cast("int"), "_row": in_slice})
 
 
-def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+def one_task_per_slice(slices: DataFrame) -> DataFrame:
     """A window needs each slice in one task. Hashing the slice number would pile several into the same one."""
     n_tasks = max(len(slices.inputFiles()), slices.sparkSession.sparkContext.defaultParallelism)
     return slices.repartitionById(n_tasks, "_slice")
