@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,19 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = stop
 
 
+def gathered[Part: Sized](parts: Iterable[Part], size: int) -> Iterator[list[Part]]:
+    """The parts in lists that just reach ``size`` elements in all, and then the rest, unless it has none."""
+    some, total = [], 0
+    for part in parts:
+        some.append(part)
+        total += len(part)
+        if total >= size:
+            yield some
+            some, total = [], 0
+    if total:
+        yield some
+
+
 def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import bpe, decontamination, jaccard, passages, range_join, secret_scan, token_store, toxicity, urls
+from patronage.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    jaccard,
+    mixing,
+    passages,
+    range_join,
+    secret_scan,
+    token_store,
+    toxicity,
+    urls,
+)
 from patronage.runtime import scratch_folder
 from patronage.sources.tables import ParquetFolder
 
@@ -23,6 +35,67 @@ URL_RULES = (
     urls.Rule(urls.BLOCK, "net", "/fr/"),
 )
 
+# What ``source_mix`` plans for each source, in DuckDB's SQL. The level of the shares is the highest that results from
+# exhausting the sources that are scarcest for their weight, however many.
+SOURCE_TARGETS_SQL = r"""
+WITH sources AS (
+    SELECT source,
+           sum(len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')))::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM documents
+    GROUP BY source
+), levels AS (
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER scarcer - source_size))
+           / (sum(weight) OVER () - (sum(weight) OVER scarcer - weight)) AS level
+    FROM sources
+    WINDOW scarcer AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)
+)
+SELECT source, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sources
+"""
+
+# The result of ``phrase_collocations`` in DuckDB's SQL.
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        FROM documents
+    )
+), tails AS (
+    SELECT lang, unnest([words[first:first + 4] FOR first IN range(1, len(words) + 1)]) AS words FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([array_to_string(words[:size], ' ') FOR size IN range(1, len(words) + 1)]) AS phrase
+        FROM tails
+    )
+    GROUP BY lang, phrase
+    HAVING f >= 100
+), covers AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, max(f) AS longer
+    FROM counts, range(1, 5) firsts(first), range(2, 6) lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words)
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM counts LEFT JOIN covers USING (lang, phrase), range(1, 5) places(k)
+    WHERE k < len(words) AND coalesce(longer, 0) < f
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, rests.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    JOIN counts heads ON heads.lang = cuts.lang AND heads.phrase = head
+    JOIN counts rests ON rests.lang = cuts.lang AND rests.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
@@ -115,3 +188,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = ParquetFolder(spark, folder).read("pages")
     model = urls.fit_url_model(urls.apply_rules(pages, URL_RULES))
     return urls.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document gives to a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
+    recipe = mixing.Recipe(mixing.repeating_weights(1, 2, 3))
+    return mixing.plan_mix(ParquetFolder(spark, folder).read("documents"), recipe).drop("text_hash")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases: their count ``a``, their parts' ``l`` and ``r``, and all words' ``n``."""
+    best = collocations.mine_collocations(ParquetFolder(spark, folder).read("documents"))
+    return best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
