@@ -14,12 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import GOLDEN, gathered, mix, owners_of, portions
+from patronage.llm.packing import packed, run_offsets, unpacked
 from patronage.llm.prefix_free import excerpts, words_of
-from patronage.llm.texts import SLICE_BYTES, SPACE, Texts, Words
+from patronage.llm.texts import SLICE_BYTES, SPACE, Texts, Words, hash_bytes
 
 MAX_SIEVE_BITS = 1 << 28
 # A task adds up about this many occurrences before it sends the sums on.
@@ -62,15 +64,36 @@ def frequent_phrases(
     hash_bits, sieves = max(2 * n_words, sieve_bits).bit_length(), []
     while len(sieves) < max_words - 1 and not (sieves and np.bitwise_count(sieves[-1]).mean() > 56):
         sieves.append(_as_sieve(_frequent_hashes(chunks, tuple(sieves), hash_bits, min_count), sieve_bits))
+    return _exact_counts(chunks, sieves, max_words, min_count)
+
+
+def _exact_counts(chunks: DataFrame, sieves: Sequence[np.ndarray], max_words: int, min_count: int) -> DataFrame:
+    """Each task sends its sums in one row per language and bucket, with the phrases as lines of text."""
+    n_buckets = 4 * int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = (_summed([found.spelled_out()]) for found in _occurrences(batches, sieves, max_words))
-        for some in gathered(tables, _ENTRIES_AT_ONCE // 2):
-            yield from _summed(some).to_batches(1 << 16)
+        for sums in map(_summed, gathered(tables, _ENTRIES_AT_ONCE // 2)):
+            langs, phrases, counts = (column.combine_chunks() for column in sums.columns)
+            texts, of_langs = Texts.of(phrases), langs.dictionary_encode().indices.to_numpy()
+            buckets = hash_bytes(texts.data, texts.offsets[:-1], np.diff(texts.offsets)).view(np.int64) % n_buckets
+            order = np.lexsort([counts.to_numpy(), buckets, of_langs])
+            offsets = run_offsets(of_langs[order], buckets[order])
+            lines, heads = Texts.of(pc.binary_join_element_wise(phrases.take(order), "", "\n")), order[offsets[:-1]]
+            contents = packed(lines.data, lines.offsets[offsets]), packed(counts.to_numpy()[order], offsets)
+            yield pa.record_batch([langs.take(heads), buckets[heads], *contents], ["lang", "bucket", "lines", "counts"])
         pa.default_memory_pool().release_unused()
 
-    partial = chunks.mapInArrow(count, "lang string, phrase string, count bigint")
-    return partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = []
+        for batch in batches:
+            phrases = pc.split_pattern(pc.utf8_rtrim(batch["lines"].cast(pa.string()), "\n"), "\n").flatten()
+            columns = pa.repeat(key[0], len(phrases)), phrases, unpacked(batch["counts"], np.int64)
+            sums = [_summed([*sums, pa.table(list(columns), ["lang", "phrase", "count"])])]
+        yield from sums[0].filter(pc.field("count") >= min_count).to_batches()
+
+    partial = chunks.mapInArrow(count, "lang string, bucket bigint, lines binary, counts binary")
+    return partial.groupBy("lang", "bucket").applyInArrow(add_up, "lang string, phrase string, count bigint")
 
 
 def _occurrences(
@@ -108,17 +131,16 @@ def _frequent_hashes(chunks: DataFrame, sieves: Sequence[np.ndarray], hash_bits:
         longest = (found for found in _occurrences(batches, sieves, length) if found.length == length)
         for some in gathered(map(entries_of, longest), _ENTRIES_AT_ONCE):
             entries = np.sort(np.concatenate(some))
-            firsts = np.flatnonzero(np.diff(entries >> _COUNT_BITS, prepend=-1))
+            firsts = run_offsets(entries >> _COUNT_BITS)[:-1]
             hashes, counts = entries[firsts] >> _COUNT_BITS, np.add.reduceat(entries & _MANY, firsts)
-            packed = ((hashes & (1 << place_bits) - 1) << _COUNT_BITS | np.minimum(counts, _MANY)).astype(np.uint32)
-            opening = np.flatnonzero(np.diff(hashes >> place_bits, prepend=-1))
-            by_range = Texts(packed.view(np.uint8), 4 * np.append(opening, len(packed))).to_arrow().cast(pa.binary())
-            yield pa.record_batch({"range": hashes[opening] >> place_bits, "entries": by_range})
+            entries = ((hashes & (1 << place_bits) - 1) << _COUNT_BITS | np.minimum(counts, _MANY)).astype(np.uint32)
+            offsets = run_offsets(hashes >> place_bits)
+            yield pa.record_batch({"range": hashes[offsets[:-1]] >> place_bits, "entries": packed(entries, offsets)})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << place_bits, np.int64)
         for batch in batches:
-            entries = Texts.of(batch["entries"]).data.view(np.uint32).astype(np.int64)
+            entries = unpacked(batch["entries"], np.uint32).astype(np.int64)
             counts = entries & _MANY
             np.add.at(totals, entries >> _COUNT_BITS, np.where(counts == _MANY, min_count, counts))
         yield pa.record_batch({"hash": key[0].as_py() << place_bits | np.flatnonzero(totals >= min_count)})
