@@ -89,11 +89,11 @@ def _quantized(vectors: DataFrame, is_anchor: Column, scale: float) -> DataFrame
 def _windows_under(positives: DataFrame, rule: MiningRule) -> DataFrame:
     """Per anchor ``row``, the least and greatest score of each positive's negatives. Unused windows are empty."""
     wide = "cast(score AS decimal(19))"
-    bounds = {"bottoms": (f"({wide} * {rule.min_pct} + 99) div 100", 1), "tops": (f"{wide} * {rule.max_pct} div 100", 0)}
+    bottom, top = f"({wide} * {rule.min_pct} + 99) div 100", f"{wide} * {rule.max_pct} div 100"
     ranks = range(1, rule.n_positives + 1)
     lists = (
         F.array(*(F.expr(f"coalesce(max(if(rank = {rank}, {bound}, NULL)), {unused})") for rank in ranks)).alias(name)
-        for name, (bound, unused) in bounds.items()
+        for name, bound, unused in (("bottoms", bottom, 1), ("tops", top, 0))
     )
     return positives.where("score >= 0").groupBy(F.col("anchor_row").alias("row")).agg(*lists)
 
@@ -120,25 +120,27 @@ def _search(seekers: DataFrame, rows: DataFrame, same_label: bool, size: int, bl
             found.append(pa.table(columns, ["anchor_row", "window", "vec_id", "score"]))
         return pa.concat_tables(found)
 
-    pool = F.col("label") if same_label else F.lit("")
-    blocks, lots = _cells(seekers.withColumn("pool", pool), rows.withColumn("pool", pool), block_rows)
-    cell = "pool", "block", "lot"
+    blocks, lots = _cells(seekers, rows, same_label, block_rows)
+    cell = ["label", "block", "lot"] if same_label else ["block", "lot"]
     finds = blocks.groupBy(*cell).cogroup(lots.groupBy(*cell)).applyInArrow(join_cell, _FINDS)
     order = Window.partitionBy("anchor_row", "window").orderBy(F.desc("score"), "vec_id")
     return finds.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
 
 
-def _cells(seekers: DataFrame, rows: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Within each ``pool``, every ``block`` of seekers once for each ``lot`` of rows, and the other way round."""
-
-    def needed(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("pool").agg(F.ceil(F.count("*") / block_rows).alias(f"n_{name}s"))
+def _cells(seekers: DataFrame, rows: DataFrame, by_label: bool, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Every ``block`` of seekers once for each ``lot`` of rows, and the other way round; perhaps within each label."""
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(sizes, "pool").withColumn(own, F.pmod(F.xxhash64("row"), f"n_{own}s"))
+        sized = side.join(sizes, "label") if by_label else side.withColumns(sizes)
+        placed = sized.withColumn(own, F.pmod(F.xxhash64("row"), f"n_{own}s"))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
         # Both sides come from one table, and a cogroup tells their columns apart only under new names.
         return copies.select([F.col(name).alias(name) for name in (*side.columns, own, other)])
 
-    sizes = materialize(needed(seekers, "block").join(needed(rows, "lot"), "pool"))
+    sides = {"n_blocks": seekers, "n_lots": rows}
+    if by_label:
+        needs = (side.groupBy("label").agg(F.ceil(F.count("*") / block_rows).alias(n)) for n, side in sides.items())
+        sizes = materialize(DataFrame.join(*needs, "label"))
+    else:
+        sizes = {n: F.ceil(F.lit(max(side.count(), 1) / block_rows)) for n, side in sides.items()}
     return dealt(seekers, "block", "lot"), dealt(rows, "lot", "block")
