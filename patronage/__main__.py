@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.dates import Period
 from patronage.operators.quality.constraints import applicable, audit_constraints
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy
-from patronage.plans import dashboard, increments, marts
+from patronage.plans import dashboard, increments, loads, marts, receipts, recovery
 from patronage.plans.queries import customers, lifetime, quality, sales, segments, star, warehouse
 from patronage.plans.refresh import PHASES, refresh
 from patronage.runtime import start_session
+from patronage.sources.catalog import Catalog
 from patronage.sources.database import Database
-from patronage.sources.tables import ParquetFolder, Tables
+from patronage.sources.tables import ParquetFolder
 from patronage.sources.text_dump import TextDump
 from patronage.sources.warehouse import Warehouse
 
@@ -37,25 +39,48 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild the warehouse, or only the chosen phases of it."""
-    report = refresh(spark, options.target, _source(spark, options), options.phases, _policy(options))
+    source = options.source and SOURCE_KINDS[options.kind](spark, options.source)
+    report = refresh(spark, options.target, source, options.phases, _policy(options))
     report.frame(spark).show()
     return report.ok
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Merge a delivery of source tables into staging, the star schema and the quarantine."""
-    changes = increments.merge_delivery(_source(spark, options), Warehouse(spark, options.target), _policy(options))
-    for table, rows in changes.items():
-        print(table, dict(rows.groupBy("change_type").count().collect()))
+def _reload(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Load single tables of the star schema again from staging, which empties those that refer to them."""
+    target = Warehouse(spark, options.target)
+    written = loads.load_tables(target.staging, target, options.tables, _policy(options))
+    for table in options.tables:
+        print(table, written[table])
     return True
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Rewrite as one load each table that merges or streams have added to."""
-    increments.compact_warehouse(Warehouse(spark, options.target))
+def _recover(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Withdraw from staging the rows that close the quality gate, load again and build the marts."""
+    outcome = recovery.recover(spark, options.target, _policy(options))
+    print("withdrawn", outcome.withdrawn)
+    outcome.report.frame(spark).show()
+    return outcome.report.ok
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge deliveries of source tables, in turn, into staging, the star schema and the quarantine."""
+    for source in options.source:
+        delivery, target = SOURCE_KINDS[options.kind](spark, source), Warehouse(spark, options.target)
+        for table, rows in increments.merge_delivery(delivery, target, _policy(options)).items():
+            print(table, dict(rows.groupBy("change_type").count().collect()))
     return True
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a SQL query on the stored tables."""
+    return _deliver(Catalog(Warehouse(spark, options.target)).sql(options.statement, options.parameters), options)
+
+
+def _sale(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Find sales by id, with their lines and what came back of them."""
+    return _deliver(receipts.find_sales(Warehouse(spark, options.target).star, options.ids), options)
+
+
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild the lifetime value mart under the models of the last fit."""
     target = Warehouse(spark, options.target)
@@ -82,7 +107,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Answer one question straight from a folder of Parquet source tables."""
-    result = _queries()[options.name](spark, options.folder)
+    return _deliver(_queries()[options.name](spark, options.folder), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> bool:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -99,10 +127,6 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Tables | None:
-    return SOURCE_KINDS[options.kind](spark, options.source) if options.source else None
-
-
 def _policy(options: argparse.Namespace) -> LoadPolicy:
     return LoadPolicy(calendar=Period(*options.calendar)) if options.calendar else DEFAULT_POLICY
 
@@ -112,20 +136,27 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     choices = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_refresh, _merge, _compact, _rescore, _audit, _publish, _query):
+    for command in (_refresh, _reload, _recover, _merge, _rescore, _audit, _publish, _sql, _sale, _query):
         commands[command] = choices.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
         if command is not _query:
             commands[command].add_argument("target", help="root folder of the warehouse")
+    commands[_refresh].add_argument("--source", help="a folder or a JDBC URL")
+    commands[_merge].add_argument("--source", nargs="+", required=True, help="folders or JDBC URLs")
     for command in (_refresh, _merge):
-        commands[command].add_argument("--source", required=command is _merge, help="a folder or a JDBC URL")
         commands[command].add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="what the source is")
+    for command in (_refresh, _reload, _recover, _merge):
         commands[command].add_argument("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     commands[_refresh].add_argument("--phases", nargs="+", choices=PHASES, default=PHASES)
+    commands[_reload].add_argument("tables", nargs="+", choices=[*loads.DIMENSIONS, *loads.FACTS])
+    commands[_sql].add_argument("statement", help="Spark SQL, in which :name stands for a parameter")
+    commands[_sql].add_argument("--parameters", type=json.loads, help="a JSON object of names and values")
+    commands[_sale].add_argument("ids", nargs="+", type=int)
     commands[_publish].add_argument("--projection", choices=("umap", "pca"), default="umap", help="of the scatter")
     commands[_query].add_argument("name", choices=_queries(), metavar="name", help=", ".join(_queries()))
     commands[_query].add_argument("folder")
-    commands[_query].add_argument("--output", help="write the result as Parquet to this new folder")
+    for command in (_sql, _sale, _query):
+        commands[command].add_argument("--output", help="write the result as Parquet to this new folder")
     return parser
 
 

@@ -23,6 +23,7 @@ from patronage.operators.quality.measures import (
 )
 from patronage.operators.star.dimensions import FULL_NAME
 from patronage.runtime import small_frame
+from patronage.sources.schemas import FOREIGN_KEYS
 from patronage.sources.tables import Combined, Frames, Tables
 
 
@@ -32,6 +33,10 @@ class Constraint:
     column: str
     violations: Measure
 
+    def __str__(self) -> str:
+        parent = f" -> {self.violations.parent}" if isinstance(self.violations, Orphans) else ""
+        return f"{self.rule}({self.violations.table}.{self.column}{parent})"
+
 
 def not_null(table: str, *columns: str) -> list[Constraint]:
     return [Constraint("not_null", column, Rows(table, f"{column} IS NULL")) for column in columns]
@@ -50,9 +55,9 @@ def unique(table: str, *columns: str) -> list[Constraint]:
     return [Constraint("unique", column, Duplicates(table, column)) for column in columns]
 
 
-def foreign_keys(table: str, **parents: str) -> list[Constraint]:
-    """Mandatory links: a null key breaks one just as an unknown key does."""
-    return [Constraint("foreign_key", column, Orphans(table, column, parent)) for column, parent in parents.items()]
+def foreign_keys(table: str) -> list[Constraint]:
+    """The declared links of a table. They are mandatory: a null key breaks one just as an unknown key does."""
+    return [Constraint("foreign_key", key, Orphans(table, key, parent)) for key, parent in FOREIGN_KEYS[table].items()]
 
 
 # What the source must satisfy for every row to fit the star schema, with the widths of its text columns.
@@ -81,13 +86,6 @@ SOURCE_CONSTRAINTS = (
     *unique("src_return_item", "return_id"),
 )
 
-_DIMENSION_KEYS = {
-    "customer_key": "dim_customer",
-    "product_key": "dim_product",
-    "location_key": "dim_location",
-    "date_key": "dim_date",
-}
-
 # The keys of each stored table. Each is unique and required.
 _KEYS = {
     "dim_date": "date_key full_date",
@@ -128,16 +126,16 @@ STAR_CONSTRAINTS = (
     *chain.from_iterable(_keys_and_values(table) for table in _KEYS if table.startswith(("dim_", "fact_"))),
     *positive("fact_sales", "quantity"),
     *positive("fact_returns", "quantity_returned"),
-    *foreign_keys("fact_sales", **_DIMENSION_KEYS),
-    *foreign_keys("fact_returns", sale_item_key="fact_sales", **_DIMENSION_KEYS),
+    *foreign_keys("fact_sales"),
+    *foreign_keys("fact_returns"),
 )
 MART_CONSTRAINTS = (
     *_keys_and_values("customer_lifetime_value"),
     # Before anyone has bought there is no last day of sale to be the snapshot.
     Constraint("not_null", "snapshot_date", Rows("customer_lifetime_value", f"snapshot_date IS NULL AND {IS_BUYER}")),
     *_keys_and_values("customer_segments"),
-    *foreign_keys("customer_lifetime_value", customer_key="dim_customer"),
-    *foreign_keys("customer_segments", customer_key="dim_customer"),
+    *foreign_keys("customer_lifetime_value"),
+    *foreign_keys("customer_segments"),
 )
 WAREHOUSE_CONSTRAINTS = STAR_CONSTRAINTS + MART_CONSTRAINTS
 
@@ -186,12 +184,12 @@ def applicable(tables: Tables, constraints: Sequence[Constraint] = WAREHOUSE_CON
 
 
 class ConstraintError(RuntimeError):
-    """A draft was refused. ``n_offending`` counts its rows that break any rule, all rows of a repeated key included."""
+    """A write was refused. ``n_offending`` counts its rows that break any rule, all rows of a repeated key included."""
 
     def __init__(self, table: str, broken: Sequence[Constraint], n_offending: int):
-        details = ", ".join(f"{constraint.rule}({constraint.column})" for constraint in broken)
-        super().__init__(f"Table {table} was refused: {n_offending} row(s) break {details}")
+        super().__init__(f"A write to {table} was refused: {n_offending} row(s) break {', '.join(map(str, broken))}")
         self.table = table
+        self.broken = list(broken)
         self.rules = sorted({constraint.rule for constraint in broken})
         self.n_offending = n_offending
 

@@ -2,13 +2,13 @@
 
 Each load publishes its tables only after all of them are written and found to keep their constraints; otherwise it
 raises ``ConstraintError`` and the stored tables stay. Rows that cannot load go to the quarantine layer, under the name
-of their source table.
+of their source table. A load numbers its keys from 1 again, so publishing it empties the tables that refer to it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -25,7 +25,7 @@ from patronage.operators.star import dimensions, facts
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accepted, rejected, with_surrogate_key
 from patronage.plans.views import SourceViews
 from patronage.runtime import concurrently, materialize, scratch_scope
-from patronage.sources.schemas import SOURCE_TABLES, source_columns
+from patronage.sources.schemas import FOREIGN_KEYS, SOURCE_TABLES, dependents_of, source_columns
 from patronage.sources.tables import Combined, Tables
 from patronage.sources.warehouse import Draft, LoadError, Warehouse, publish_all, stamped
 
@@ -55,24 +55,45 @@ def stage_tables(source: Tables, warehouse: Warehouse, names: Sequence[str] = SO
         except Exception as error:
             raise LoadError(name) from error
         draft = warehouse.staging[name].draft(rows)
-        return draft, StagedTable(name, len(draft.schema), draft.read().count())
+        return draft, StagedTable(name, len(rows.columns), draft.n_rows)
 
     drafts, staged = zip(*concurrently(source.spark, *(partial(copy, name) for name in names)))
     publish_all(drafts)
     return list(staged)
 
 
-def load_dimensions(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> None:
-    """Replace the four dimensions in full. No history is kept, and surrogate keys start again from 1."""
+def load_tables(
+    staged: Tables, warehouse: Warehouse, names: Collection[str], policy: LoadPolicy = DEFAULT_POLICY
+) -> dict[str, int]:
+    """Replace any tables of the star schema in full, each against the new or else the stored tables that it refers to.
+
+    The other facts and marts that refer to one of them are emptied. Returns the rows written to each of the tables,
+    and under the name of its source to its quarantine.
+    """
+    if unknown := set(names) - {*DIMENSIONS, *FACTS}:
+        raise ValueError(f"The star schema has no table {', '.join(sorted(unknown))}")
+    needed = {parent for name in names for parent in FOREIGN_KEYS.get(name, {}).values()}
+    if lost := needed.intersection(dependents_of(names)) - set(names):
+        raise ValueError(f"This load would empty {', '.join(sorted(lost))}, which it also needs; name that too")
     with _StarLoad(staged, warehouse, policy).publishing() as load:
-        load.draft_dimensions()
-        load.enforce(*DIMENSIONS)
+        members = [name for name in DIMENSIONS if name in names]
+        load.draft_dimensions(members)
+        load.enforce(*members)
+        if "fact_sales" in names:
+            load.draft_facts(load.screen_sales(load.members()), with_returns="fact_returns" in names)
+        elif "fact_returns" in names:
+            load.draft_returns()
+    return load.row_counts()
+
+
+def load_dimensions(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> dict[str, int]:
+    """Replace the four dimensions in full. No history is kept, and surrogate keys start again from 1."""
+    return load_tables(staged, warehouse, DIMENSIONS, policy)
 
 
-def load_facts(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> None:
+def load_facts(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> dict[str, int]:
     """Replace both facts in full: sales against the stored dimensions, then returns against the written sales."""
-    with _StarLoad(staged, warehouse, policy).publishing() as load:
-        load.draft_facts(load.screen_sales(stored_dimensions(warehouse, policy)))
+    return load_tables(staged, warehouse, FACTS, policy)
 
 
 def load_star(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT_POLICY) -> Warehouse:
@@ -87,7 +108,7 @@ def replace_guarded(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Replace one table of the star schema by the caller's own rows, unless they break one of its constraints."""
     draft = warehouse.star[name].draft(stamped(rows))
     enforce(warehouse.star, **{name: draft.read()})
-    draft.publish()
+    publish_all([draft])
 
 
 def validate(staged: Tables, warehouse: Warehouse) -> GateReport:
@@ -137,14 +158,21 @@ class _StarLoad:
     def enforce(self, *names: str) -> None:
         enforce(self, **{name: self.read(name) for name in names})
 
-    def draft_dimensions(self) -> None:
+    def members(self) -> facts.Dimensions:
+        return facts.Dimensions(*map(self.read, DIMENSION_SOURCES), self._calendar)
+
+    def row_counts(self) -> dict[str, int]:
+        return {name: draft.n_rows for name, draft in self._drafts.items()}
+
+    def draft_dimensions(self, names: Sequence[str] = DIMENSIONS) -> None:
         def dimension(name: str) -> None:
+            if name == "dim_date":
+                return self._draft(name, dimensions.calendar(self.spark, self._calendar))
             natural, surrogate, *_ = columns = dimensions.COLUMNS[name]
             keyed = with_surrogate_key(self.views.screened_dimension(name), [natural], surrogate)
             self._draft_with_rejects(name, stamped(accepted(keyed).select(columns)), keyed)
 
-        calendar = partial(self._draft, "dim_date", dimensions.calendar(self.spark, self._calendar))
-        concurrently(self.spark, calendar, *(partial(dimension, name) for name in DIMENSION_SOURCES))
+        concurrently(self.spark, *(partial(dimension, name) for name in names))
 
     def screen_sales(self, members: facts.Dimensions) -> np.ndarray:
         """Quarantine the lines that cannot load, and count the others by hour: enough to key them as written."""
@@ -158,15 +186,15 @@ class _StarLoad:
         )
         return np.bincount(loading["hour"].to_numpy(), loading["count"].to_numpy(), minlength=1).astype(np.int64)
 
-    def draft_facts(self, lines_per_hour: np.ndarray) -> None:
+    def draft_facts(self, lines_per_hour: np.ndarray, with_returns: bool = True) -> None:
         items = facts.flag_returned(self.views.read("src_sale_item"), self.views.read("src_return_item"))
-        members = facts.Dimensions(*map(self.read, DIMENSION_SOURCES), self._calendar)
+        members = self.members()
         lines = facts.with_year(facts.without_measures(facts.sale_lines(items, self.views.read("src_sale"), members)))
         keyed = number_counted_rows(lines, ["year", *facts.SALES_ORDER], "sale_item_key", self._hour, lines_per_hour)
         self._draft("fact_sales", as_stored(facts.with_measures(keyed), facts.SALES_COLUMNS))
-        concurrently(self.spark, partial(self.enforce, "fact_sales"), self._draft_returns)
+        concurrently(self.spark, partial(self.enforce, "fact_sales"), *[self.draft_returns] * with_returns)
 
-    def _draft_returns(self) -> None:
+    def draft_returns(self) -> None:
         returns = facts.with_return_reason(self.views.read("src_return_item"), self.views.read("src_return_reason"))
         sold = facts.named_by(self.read("fact_sales"), returns, "sale_item_id")
         screened = facts.screen_returns(returns, sold, self._calendar)

@@ -16,6 +16,7 @@ from patronage.operators.segments.mart import Segmentation, segment_buyers
 from patronage.operators.segments.profiles import profile_frame
 from patronage.operators.star.dimensions import CUSTOMER_COLUMNS
 from patronage.operators.star.facts import orders_of_lines
+from patronage.plans import saved
 from patronage.plans.views import SourceViews, keyed_dimension
 from patronage.runtime import concurrently, scratch_scope, small_frame
 from patronage.sources.metrics_csv import write_metrics
@@ -81,6 +82,15 @@ def build_marts(warehouse: Warehouse, views: SourceViews) -> None:
         build_segment_mart(warehouse)
 
 
+def build_saved_marts(warehouse: Warehouse) -> None:
+    """Store both marts of the stored star schema under the saved models and centres, without fitting or a map."""
+    with scratch_scope(warehouse.spark):
+        rescore_lifetime_mart(warehouse, stored_base(warehouse), saved.PURCHASES, saved.SPEND)
+        buyers = saved.segmented(warehouse.marts.read(LIFETIME_MART)).where(IS_BUYER)
+        columns = ["customer_id", "customer_key", "cluster_id", "cluster_name", "snapshot_date"]
+        store_marts(warehouse, {SEGMENT_MART: buyers.select(columns)})
+
+
 def store_marts(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
     """Replace marts by name, all or none. One that breaks a constraint raises ``ConstraintError``."""
     drafts = draft_together({warehouse.marts[name]: stamped(rows) for name, rows in tables.items()})

@@ -13,11 +13,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronage.sources.filesystem import SharedPath
+from patronage.sources.layouts import lookup_options
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -28,6 +29,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates far more classes than the hundred that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Ids that are too many to broadcast still thin out a large table before its shuffle, as a Bloom filter.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "10000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "10000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
 }
 
 _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
@@ -107,15 +113,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def observing[Result](
+    df: DataFrame, action: Callable[[DataFrame], Result], **metrics: Column
+) -> tuple[Result, dict[str, Any]]:
+    """Run an action on ``df``, and take aggregates of the rows on their way through instead of in a second job."""
+    observation = Observation()
+    result = action(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return result, observation.get
+
+
 def bucketed(df: DataFrame, key: str) -> DataFrame:
     """Like ``materialize``, but in buckets of a unique ``key``, so that no join on it shuffles these rows again.
 
-    Spark records buckets only in its catalog. The entry is needed just long enough to read the files back.
+    Spark records buckets only in its catalog. The entry is needed just long enough to read the files back. Pages are
+    small, since a lookup reads one for each of its keys in every bucket that holds any of them.
     """
     spark, name = df.sparkSession, f"patronage_{uuid.uuid4().hex}"
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key).saveAsTable(
-        name, "parquet", path=scratch_folder(spark, "buckets")
+        name, "parquet", path=scratch_folder(spark, "buckets"), **lookup_options([key], page_rows=500)
     )
     stored = spark.table(name).select(df.columns)
     spark.sql(f"DROP TABLE {name}")

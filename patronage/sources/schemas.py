@@ -1,5 +1,8 @@
-"""Declared columns of the operational tables. The first column is the key, except in ``src_city_zone``."""
+"""Declared columns of the operational tables, and the links between the stored ones."""
 
+from collections.abc import Iterable
+
+# The first column is the key, except in ``src_city_zone``.
 SOURCE_SCHEMAS = {
     "src_sale_item": (
         "sale_item_id bigint, sale_id bigint, product_id bigint, quantity int, unit_price decimal(10,2), "
@@ -35,3 +38,33 @@ SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 def source_columns(table: str) -> list[str]:
     """Column names of an operational table, in order."""
     return [field.split()[0] for field in SOURCE_SCHEMAS[table].split(", ")]
+
+
+_DIMENSION_KEYS = {
+    "customer_key": "dim_customer",
+    "product_key": "dim_product",
+    "location_key": "dim_location",
+    "date_key": "dim_date",
+}
+# The foreign keys of the stored tables, each with the table that it refers to. Parents come before their children.
+FOREIGN_KEYS = {
+    "fact_sales": _DIMENSION_KEYS,
+    "fact_returns": {"sale_item_key": "fact_sales", **_DIMENSION_KEYS},
+    "customer_lifetime_value": {"customer_key": "dim_customer"},
+    "customer_segments": {"customer_key": "dim_customer"},
+}
+
+
+def parents_first(tables: Iterable[str]) -> list[str]:
+    """The names in an order in which no table refers to a later one."""
+    return sorted(tables, key=lambda name: list(FOREIGN_KEYS).index(name) if name in FOREIGN_KEYS else -1)
+
+
+def dependents_of(tables: Iterable[str]) -> list[str]:
+    """The tables that refer to any of these, directly or through others, parents first."""
+    reached, dependents = set(tables), []
+    for child, keys in FOREIGN_KEYS.items():
+        if reached.intersection(keys.values()):
+            reached.add(child)
+            dependents.append(child)
+    return dependents

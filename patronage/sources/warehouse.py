@@ -1,13 +1,13 @@
-"""The stored warehouse: plain Parquet folders, arranged so that nobody ever reads a half-written table.
+"""The stored warehouse. Every table is one folder of partitioned Parquet, which any Spark job can read as it is.
 
 ::
 
-    <root>/generation-000001/<layer>/<table>/000000001-full-<token>/part-*.parquet
-                                                                    _published.json
+    <root>/generation-000001/<layer>/<table>/000001-0-<token>/year=2024/_lot=3/part-*.parquet
+                                                              _published.json
 
-Overwriting Parquet in place is not atomic, so each load goes to a new folder and counts only once its marker file
-exists. Nothing is deleted here; ``Table.superseded`` names the folders that a retention policy may expire. A table
-has one writer at a time.
+A load is written to a new folder, checked, and then published by its marker file. Merges and streams leave the rest to
+Spark's dynamic partition overwrite. Files that an earlier run wrote are never overwritten or deleted;
+``Table.superseded`` names the folders that a retention policy may expire. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,35 +15,42 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.runtime import concurrently, scratch_folder
+from patronage.runtime import concurrently, materialize, observing, scratch_folder, scratch_scope
 from patronage.sources.filesystem import SharedPath
+from patronage.sources.layouts import LAYOUTS, LOT, Layout
+from patronage.sources.lookups import KeySet
+from patronage.sources.schemas import FOREIGN_KEYS, dependents_of, parents_first
 from patronage.sources.tables import Combined, MissingTableError, Tables
 
 LAYERS = ("staging", "star", "quarantine", "marts", "reports", "live")
 
-# The facts are kept in one folder per year and in time order, so a date range skips folders and then row groups. The
-# copy for looking up a customer is laid out the same way by customer. The first column names the folder.
-_BY_SALE, _BY_RETURN = ["year", "sale_timestamp", "sale_item_id"], ["year", "return_timestamp", "return_id"]
-LAYOUTS = {
-    "fact_sales": _BY_SALE,
-    "sale_lines": _BY_SALE,
-    "fact_returns": _BY_RETURN,
-    "returns": _BY_RETURN,
-    "sales_by_customer": ["customer_bucket", "customer_id", "sale_item_id"],
+# Reports and the tables of streams that copy surrogate keys, with the tables that they copy them from.
+_KEY_COPIES = {
+    ("reports", "customer_value"): {"dim_customer"},
+    ("reports", "store_metrics"): {"dim_location"},
+    ("reports", "sales_by_customer"): {"fact_sales"},
+    ("live", "sale_lines"): set(FOREIGN_KEYS["fact_sales"].values()),
+    ("live", "rejected_sale_lines"): set(FOREIGN_KEYS["fact_sales"].values()),
+    ("live", "returns"): {"fact_sales"},
+    ("live", "rejected_returns"): {"fact_sales"},
 }
 
 _MARKER = "_published.json"
-_LOAD_NAME = re.compile(r"(\d+)-(full|partitions|append|fold|upsert)-\w+")
+# The number of the load, and how often the table has been emptied since.
+_LOAD_NAME = re.compile(r"(\d+)-(\d+)-\w+")
 _GENERATION_NAME = re.compile(r"generation-(\d+)")
 
+# The folders that this run has loaded, each with the number of merges into it.
+_own_loads: dict[str, int] = {}
+
 
 class LoadError(RuntimeError):
     """Writing a table failed; whatever was stored before is still in force."""
@@ -53,166 +60,145 @@ class LoadError(RuntimeError):
         self.table = table
 
 
-@dataclass(frozen=True)
-class _Load:
-    number: int
-    kind: str
-    folder: SharedPath
-
-    def notes(self) -> dict:
-        return json.loads((self.folder / _MARKER).read_text())
-
-
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written, but that readers of the table do not see until they are published."""
+    """Rows that are written, but that readers of the table do not see until ``publish_all`` puts them in force."""
 
+    table: Table
     folder: SharedPath
     schema: StructType
-    partitions: Sequence[int] = ()
+    n_rows: int
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(str(self.folder))
+        return _scan(self.folder, self.schema).drop(LOT)
 
     def publish(self, **notes) -> None:
-        marker = {"schema": self.schema.jsonValue(), "partitions": self.partitions, **notes}
-        (self.folder / _MARKER).write_text(json.dumps(marker))
+        """Write the marker alone, which is enough only if all keys of the table stay as they were."""
+        (self.folder / _MARKER).write_text(json.dumps({"schema": self.schema.jsonValue(), **notes}))
 
 
 class Table:
-    """One stored table: its latest full load, and since then either rewritten partitions, appends or upserts.
+    """One stored table: the folder that was published last. Its first column is the id by which rows are merged."""
 
-    The first two are read by plain scans. Upserts are matched up at every read, so they are only for staging and the
-    state of streams, which no report reads. A stream passes the number of its micro-batch as ``batch``, and asks
-    ``holds_batch`` to recognise a replay.
-    """
-
-    def __init__(self, layer: SharedPath, name: str):
-        self.spark = layer.spark
-        self.name = name
-        self._folder = layer / name
-        self._layout = LAYOUTS.get(name, [])
+    def __init__(self, layer: Layer, name: str):
+        self.spark, self.layer, self.name = layer.spark, layer, name
+        self.layout = LAYOUTS.get(name, Layout())
+        self._root = layer.folder / name
 
     def exists(self) -> bool:
-        return self._latest() is not None
-
-    def holds_batch(self, batch: int) -> bool:
-        latest = self._latest()
-        stored = latest.notes().get("batch") if latest else None
-        return stored is not None and stored >= batch
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those that agree with a row of ``matching`` on all of its columns, such as the key."""
-        loads = self._in_force()
-        if not loads:
-            raise MissingTableError(f"Table {self.name} has not been loaded into {self._folder}")
-        return self._read(loads, matching)
-
-    def draft(self, rows: DataFrame, append: bool = False) -> Draft:
-        """Write a replacement for the whole table, or rows to ``append`` to it, without putting them in force."""
-        return self._write(rows, "append" if append else "full")
-
-    def draft_merge(self, outdated: DataFrame, rows: DataFrame) -> Draft:
-        """Write the table without the keys in ``outdated`` and with ``rows``: only the partitions that they touch."""
-        stored, key = self.read(), outdated.columns
-        if not self._layout:
-            return self.draft(stored.join(outdated, key, "left_anti").select(stored.columns).unionByName(rows))
-        partition = F.col(self._layout[0])
-        concerned = stored.join(outdated, key, "left_semi").select(partition).union(rows.select(partition))
-        touched = concerned.agg(F.collect_set(partition)).first()[0]
-        others = stored.where(partition.isin(touched)).join(outdated, key, "left_anti").select(stored.columns)
-        return self._write(others.unionByName(rows), "partitions", touched)
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.draft(rows).publish(batch=batch)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.draft(rows, append=True).publish(batch=batch)
-
-    def upsert(self, rows: DataFrame, key: str, batch: int | None = None) -> None:
-        """Insert or overwrite rows by ``key``, writing only them."""
-        self._write(rows, "upsert" if self.exists() else "full").publish(batch=batch, key=key)
-
-    def fold_appends(self) -> None:
-        """Rewrite as one the appends made since the last fold. The cost follows them, and not the whole table."""
-        loads = self._in_force()
-        if len(appends := [load for load in loads if load.kind == "append"]) > 1:
-            self._write(self._ordered(self._read(appends)), "fold").publish(batch=loads[-1].notes().get("batch"))
-
-    def compact(self, *order_by: str) -> None:
-        """Rewrite the table as a single load, sorted as given, else in its usual order or by its first column."""
-        loads = self._in_force()
-        if len(loads) > 1:
-            self.replace(self._ordered(self._read(loads), order_by), loads[-1].notes().get("batch"))
+        return self._published() is not None
 
-    def superseded(self) -> list[str]:
-        """Folders of loads that later ones have replaced entirely, and of drafts that were given up."""
-        in_force = {load.number for load in self._in_force()}
-        older = (load for load in self._loads() if load.number < max(in_force, default=0))
-        return [str(load.folder) for load in older if load.number not in in_force]
-
-    def _ordered(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-        return rows.orderBy(*(order_by or self._layout or rows.columns[:1]))
-
-    def _loads(self) -> list[_Load]:
-        names = filter(None, map(_LOAD_NAME.fullmatch, self._folder.children()))
-        return sorted((_Load(int(m[1]), m[2], self._folder / m[0]) for m in names), key=lambda load: load.number)
-
-    def _newest_first(self) -> Iterator[_Load]:
-        return (load for load in reversed(self._loads()) if (load.folder / _MARKER).exists())
-
-    def _latest(self) -> _Load | None:
-        return next(self._newest_first(), None)
-
-    def _in_force(self) -> list[_Load]:
-        loads, folded = [], False
-        for load in self._newest_first():
-            if not (folded and load.kind == "append"):
-                loads.append(load)
-            folded |= load.kind == "fold"
-            if load.kind == "full":
-                break
-        return loads[::-1]
-
-    def _read(self, loads: list[_Load], matching: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(loads[-1].notes()["schema"])
-
-        def scan(*some: _Load) -> DataFrame:
-            files = self.spark.read.schema(schema).parquet(*(str(load.folder) for load in some))
-            rows = files.withColumn("_file", F.col("_metadata.file_path"))
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        def newest_partitions() -> Iterator[DataFrame]:
-            rewritten: set[int] = set()
-            for load in reversed(plain):
-                own = set(load.notes()["partitions"]) if load.kind == "partitions" else None
-                if own is None or own - rewritten:
-                    yield scan(load).where(~F.col(self._layout[0]).isin(rewritten))
-                rewritten |= own or set()
-
-        plain, upserts = ([load for load in loads if (load.kind == "upsert") == wanted] for wanted in (False, True))
-        rows = reduce(DataFrame.unionByName, newest_partitions()) if self._layout else scan(*plain)
-        if upserts:
-            rows = _overlaid(rows, scan(*upserts), upserts[-1].notes()["key"])
-        return rows.select(schema.names)
-
-    def _write(self, rows: DataFrame, kind: str, partitions: Sequence[int] = ()) -> Draft:
-        number = max((load.number for load in self._loads()), default=0) + 1
-        folder = self._folder / f"{number:09d}-{kind}-{uuid.uuid4().hex[:12]}"
-        if self._layout:
-            rows = rows.sortWithinPartitions(self._layout)
+    def folder(self) -> SharedPath:
+        if (load := self._published()) is None:
+            raise MissingTableError(f"Table {self.name} has not been loaded into {self._root}")
+        return self._root / load[0]
+
+    def notes(self) -> dict:
+        """What the last load was published with, if there was one."""
+        return _notes_of(self.folder()) if self.exists() else {}
+
+    def times_emptied(self) -> int:
+        """How often the reload of another table has emptied this one since it was itself loaded."""
+        return int(load[2]) if (load := self._published()) else 0
+
+    def state(self) -> str:
+        """A text that changes whenever the table is loaded, emptied or merged into."""
+        return f"{(folder := self.folder())} {_own_loads.get(str(folder))}"
+
+    def read(self, with_lots: bool = False) -> DataFrame:
+        rows = _scan(folder := self.folder(), StructType.fromJson(_notes_of(folder)["schema"]))
+        return rows if with_lots else rows.drop(LOT)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write a replacement for the whole table, counting its rows on the way, without putting it in force."""
+        folder = self._new_folder(max((int(load[1]) for load in self._loads()), default=0) + 1)
+        if LOT in self.layout.partitions:
+            rows = rows.withColumn(LOT, F.spark_partition_id().cast("bigint"))
         try:
-            rows.write.parquet(str(folder), partitionBy=self._layout[:1])
+            _, seen = observing(rows, lambda rows: self.layout.writer(rows).parquet(str(folder)), n_rows=F.count("*"))
         except Exception as error:
             raise LoadError(self.name) from error
-        return Draft(folder, rows.schema, partitions)
+        _own_loads[str(folder)] = 0
+        return Draft(self, folder, rows.schema, seen["n_rows"])
+
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Load the table anew, which empties those that refer to it."""
+        publish_all([self.draft(rows)], **notes)
+
+    def empty(self) -> None:
+        """Publish a folder without rows. It takes the place of the last load, so any later draft still outranks it."""
+        if load := self._published():
+            schema = StructType.fromJson(_notes_of(self._root / load[0])["schema"])
+            Draft(self, self._new_folder(int(load[1]), int(load[2]) + 1), schema, 0).publish()
+
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store a micro-batch as a partition of its own, which appears whole. A batch that is there is left alone."""
+        rows = rows.withColumn(LOT, F.lit(batch).cast("bigint"))
+        if not self.exists():
+            Draft(self, self._new_folder(1), rows.schema, 0).publish()
+        if not (self.folder() / f"{LOT}={batch}").exists():
+            self._overwrite_partitions(rows)
+
+    def merge(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Take out the ``outdated`` ids, by default those of the ``rows``, and put the rows in. Nothing is checked.
+
+        Only the partitions that hold an outdated id are overwritten, one after another, and other rows make new ones.
+        Neither frame may read this table. If an earlier run loaded it, the first merge loads a copy instead.
+        """
+        if not self.exists():
+            return self.draft(rows).publish()
+        stored, outdated = self.read(), rows if outdated is None else outdated
+        if LOT in self.layout.partitions and str(self.folder()) in _own_loads:
+            with scratch_scope(self.spark):
+                self._merge_in_place(rows.select(stored.columns), KeySet(outdated, stored.columns[0]))
+        else:
+            self.draft(stored.join(outdated, stored.columns[0], "left_anti").unionByName(rows)).publish()
+
+    def remove(self, ids: DataFrame) -> None:
+        """``merge`` without new rows."""
+        self.merge(self.read().limit(0), ids)
 
+    def superseded(self) -> list[str]:
+        """Folders of loads that later ones have replaced, and of drafts that were given up."""
+        names, current = [load[0] for load in self._loads()], self._published()
+        return [str(self._root / name) for name in names[: names.index(current[0]) if current else 0]]
 
-def _overlaid(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Put the newest change of each key in place of its row. Loads are numbered, so the greatest path is the newest."""
-    recency = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_file")))
-    newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
-    return rows.join(changes.select(key), key, "left_anti").unionByName(newest)
+    def _merge_in_place(self, rows: DataFrame, outdated: KeySet) -> None:
+        folder, stored, partitions = self.folder(), self.read(with_lots=True), self.layout.partitions
+        _own_loads[str(folder)] += 1
+        path = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partitions))
+        homes = outdated.within(stored).select(outdated.column, *partitions)
+        homes, touched = observing(homes, materialize, paths=F.collect_set(path))
+        staying = outdated.outside(stored.where(path.isin(touched["paths"])))
+        arriving = rows.join(homes, [name for name in homes.columns if name != LOT], "left")
+        new_lot = F.lit(_own_loads[str(folder)] << 32) + F.spark_partition_id()
+        merged = staying.unionByName(arriving).to(stored.schema).hint("rebalance", *partitions)
+        merged = merged.withColumn(LOT, F.coalesce(LOT, new_lot))
+        _, written = observing(merged, self._overwrite_partitions, paths=F.collect_set(path))
+        # A dynamic overwrite passes over a partition that gets no rows.
+        for vacated in set(touched["paths"]) - set(written["paths"]):
+            stored.drop(*partitions).limit(0).write.parquet(str(folder / vacated), "overwrite")
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        self.layout.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(str(self.folder()), "overwrite")
+
+    def _new_folder(self, number: int, times_emptied: int = 0) -> SharedPath:
+        return self._root / f"{number:06d}-{times_emptied}-{uuid.uuid4().hex[:12]}"
+
+    def _loads(self) -> list[re.Match]:
+        names = filter(None, map(_LOAD_NAME.fullmatch, self._root.children()))
+        return sorted(names, key=lambda load: (int(load[1]), int(load[2])))
+
+    def _published(self) -> re.Match | None:
+        return next((load for load in reversed(self._loads()) if (self._root / load[0] / _MARKER).exists()), None)
+
+
+def _notes_of(folder: SharedPath) -> dict:
+    return json.loads((folder / _MARKER).read_text())
+
+
+def _scan(folder: SharedPath, schema: StructType) -> DataFrame:
+    return folder.spark.read.schema(schema).parquet(str(folder)).select(schema.names)
 
 
 def draft_together(contents: Mapping[Table, DataFrame]) -> list[Draft]:
@@ -221,10 +207,19 @@ def draft_together(contents: Mapping[Table, DataFrame]) -> list[Draft]:
     return concurrently(spark, *(partial(table.draft, rows) for table, rows in contents.items()))
 
 
-def publish_all(drafts: Iterable[Draft]) -> None:
-    """Called once every table of a load is written, so that a failure on the way changes none of them."""
-    for draft in drafts:
-        draft.publish()
+def publish_all(drafts: Iterable[Draft], **notes) -> None:
+    """Put drafts of one warehouse in force, once all are written, so that a failure on the way changes none of them.
+
+    Whatever refers to a replaced table is emptied first, children before parents, and the drafts follow, parents
+    before children. Wherever this is cut short, no row can be read beside keys that it was not made for.
+    """
+    if drafts := list(drafts):
+        tables = [draft.table for draft in drafts]
+        for dependent in reversed(tables[0].layer.warehouse.dependents(tables)):
+            dependent.empty()
+        order = parents_first(table.name for table in tables)
+        for draft in sorted(drafts, key=lambda draft: order.index(draft.table.name)):
+            draft.publish(**notes)
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -235,12 +230,12 @@ def stamped(rows: DataFrame) -> DataFrame:
 class Layer:
     """A folder of stored tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = SharedPath(spark, folder)
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.spark, self.warehouse, self.name = warehouse.spark, warehouse, name
+        self.folder = warehouse.folder / name
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.folder, name)
+        return Table(self, name)
 
     def has(self, name: str) -> bool:
         return self[name].exists()
@@ -280,18 +275,22 @@ class Warehouse:
         """The staged, star and mart tables under one roof."""
         return Combined(self.marts, self.staging, self.star)
 
-    def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run Spark SQL with ``:name`` parameters, after making the tables it mentions views of the session."""
-        for name in set(re.findall(r"\w+", statement)):
-            if self.tables.has(name):
-                self.tables.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(statement, parameters)
+    def keyed_table(self, name: str) -> Table:
+        """A dimension, fact or mart, whether or not it has been loaded."""
+        return (self.star if name.startswith(("dim_", "fact_")) else self.marts)[name]
+
+    def dependents(self, tables: Iterable[Table]) -> list[Table]:
+        """The tables that hold surrogate keys of any of these, directly or through others, parents first."""
+        replaced = {table.name for table in tables if table.layer.name == "star"}
+        referring = dependents_of(replaced)
+        copies = (place for place, parents in _KEY_COPIES.items() if parents & {*replaced, *referring})
+        return [*map(self.keyed_table, referring), *(getattr(self, layer)[name] for layer, name in copies)]
 
     def _latest_generation(self) -> int:
         return max((int(m[1]) for m in map(_GENERATION_NAME.fullmatch, self._root.children()) if m), default=0)
 
     def _open(self, generation: int) -> None:
-        folder = self._root / f"generation-{generation:06d}"
-        self.exports = str(folder / "exports")
+        self.folder = self._root / f"generation-{generation:06d}"
+        self.exports = str(self.folder / "exports")
         for name in LAYERS:
-            setattr(self, name, Layer(self.spark, str(folder / name)))
+            setattr(self, name, Layer(self, name))

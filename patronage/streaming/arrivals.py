@@ -4,49 +4,61 @@ The steps run in ``foreachBatch`` and keep their state in stored tables. Lines m
 dropped, so no watermark could ever free an executor's state; and inside a batch Spark can split hot keys and pick
 join strategies by size, which it does not do in a stateful streaming plan.
 
-Every table remembers the last batch it took. After a failure Spark replays the unfinished batch, and a table that
-already holds it is left alone. The stream's checkpoint lies beside its tables, so that they are reset together.
+Rows are stored in one partition per batch, and sums with the number of the last batch that they hold. After a failure
+Spark replays the unfinished batch, and whatever already holds it is left alone. The stream's checkpoint lies beside
+its tables, so that they are reset together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from patronage.runtime import scratch_scope
 from patronage.sources.schemas import SOURCE_SCHEMAS
-from patronage.sources.warehouse import Layer
+from patronage.sources.warehouse import Table
+
+
+class StaleKeysError(RuntimeError):
+    """The tables whose keys a running stream hands out have been reloaded."""
 
 
 @dataclass(frozen=True)
 class Arrivals:
     """A folder in which Parquet files of one source table keep appearing.
 
-    Without an ``interval``, such as ``"5 minutes"``, a stream takes what is there and stops. After every
-    ``compact_every`` batches, the small loads that they wrote are rewritten as one.
+    Without an ``interval``, such as ``"5 minutes"``, a stream takes what is there and stops.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
-    compact_every: int = 100
 
-    def follow(self, table: str, target: Layer, name: str, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start, or resume, the stream called ``name`` that feeds tables of ``target``."""
+    def follow(self, table: str, targets: Sequence[Table], step: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start, or resume, the stream that feeds the ``targets``.
+
+        If a reload empties them, the stream fails at its next batch. Started again, it takes all files from the first.
+        """
+
+        def times_emptied() -> int:
+            return sum(target.times_emptied() for target in targets)
 
         def run(rows: DataFrame, batch: int) -> None:
+            if times_emptied() != at_start:
+                raise StaleKeysError(f"A reload has emptied {targets[0].name}; start its stream again with the new keys")
             # Set on the stream's own copy of the session. Otherwise what a step caches keeps every shuffle partition,
             # and a small batch is written as hundreds of files.
             rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-            step(rows, batch)
+            with scratch_scope(self.spark):
+                step(rows, batch)
 
+        at_start = times_emptied()
+        checkpoint = targets[0].layer.folder / "checkpoints" / f"{targets[0].name}-{at_start}"
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = reader.parquet(self.folder).writeStream.foreachBatch(run).trigger(**trigger)
-        return writer.option("checkpointLocation", str(target.folder / "checkpoints" / name)).start()
-
-    def is_time_to_compact(self, batch: int) -> bool:
-        return (batch + 1) % self.compact_every == 0
+        return writer.option("checkpointLocation", str(checkpoint)).start()

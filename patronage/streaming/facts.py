@@ -11,6 +11,7 @@ from patronage.functions.dates import Period
 from patronage.operators.star import facts
 from patronage.operators.star.screening import DEFAULT_POLICY, accepted, rejected
 from patronage.runtime import bucketed, cached, concurrently
+from patronage.sources.lookups import look_up
 from patronage.sources.warehouse import Layer, Table, stamped
 from patronage.streaming.arrivals import Arrivals
 from patronage.streaming.lookups import LineLookup
@@ -23,15 +24,14 @@ def stream_sale_lines(
     arrivals: Arrivals, sales: DataFrame, dimensions: facts.Dimensions, target: Layer
 ) -> StreamingQuery:
     """Append arriving sale lines to ``sale_lines``, and those that cannot load to ``rejected_sale_lines``."""
-    lookup = LineLookup(sales, dimensions)
+    lookup, tables = LineLookup(sales, dimensions), [target[SALE_LINES], target[REJECTED_LINES]]
 
     def step(items: DataFrame, batch: int) -> None:
         with cached(facts.without_measures(lookup.screen(items))) as lines:
             loaded = _as_fact(facts.with_measures(lines), facts.SALES_COLUMNS)
-            refused = rejected(lines, items.columns)
-            _append_once(arrivals, {target[SALE_LINES]: loaded, target[REJECTED_LINES]: refused}, batch)
+            _add_batch(tables, [loaded, rejected(lines, items.columns)], batch)
 
-    return arrivals.follow("src_sale_item", target, SALE_LINES, step)
+    return arrivals.follow("src_sale_item", tables, step)
 
 
 def stream_returns(
@@ -40,26 +40,21 @@ def stream_returns(
     """Price arriving returns against the stored ``lines``, and append them to ``returns`` or ``rejected_returns``."""
     wanted = ["sale_item_id", *facts.NEEDED_BY_RETURNS, *facts.NATURAL_IDS]
     lines = bucketed(lines.select([name for name in wanted if name in lines.columns]), "sale_item_id")
+    tables = [target[RETURNS], target[REJECTED_RETURNS]]
 
     def step(returns: DataFrame, batch: int) -> None:
-        sold = facts.named_by(lines, returns, "sale_item_id")
+        sold = look_up(lines, returns, "sale_item_id")
         with cached(facts.screen_returns(facts.with_return_reason(returns, reasons), sold, calendar)) as screened:
-            loaded = _as_fact(screened, facts.RETURNS_COLUMNS)
-            refused = rejected(screened, returns.columns)
-            _append_once(arrivals, {target[RETURNS]: loaded, target[REJECTED_RETURNS]: refused}, batch)
+            _add_batch(tables, [_as_fact(screened, facts.RETURNS_COLUMNS), rejected(screened, returns.columns)], batch)
 
-    return arrivals.follow("src_return_item", target, RETURNS, step)
+    return arrivals.follow("src_return_item", tables, step)
 
 
 def _as_fact(screened: DataFrame, columns: list[str]) -> DataFrame:
     """The accepted rows with those columns of the fact that do not depend on other batches."""
     known = [name for name in columns + facts.NATURAL_IDS if name in screened.columns]
-    return facts.with_year(stamped(accepted(screened).select(known))).hint("rebalance", "year")
+    return facts.with_year(stamped(accepted(screened).select(known)))
 
 
-def _append_once(arrivals: Arrivals, parts: dict[Table, DataFrame], batch: int) -> None:
-    pending = [partial(table.append, rows, batch) for table, rows in parts.items() if not table.holds_batch(batch)]
-    concurrently(next(iter(parts.values())).sparkSession, *pending)
-    if arrivals.is_time_to_compact(batch):
-        for table in parts:
-            table.fold_appends()
+def _add_batch(tables: list[Table], parts: list[DataFrame], batch: int) -> None:
+    concurrently(parts[0].sparkSession, *(partial(table.add_batch, rows, batch) for table, rows in zip(tables, parts)))

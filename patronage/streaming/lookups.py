@@ -1,4 +1,4 @@
-"""What arriving sale lines are matched with, prepared once so that a micro-batch shuffles only its own share of it."""
+"""What arriving sale lines are matched with, prepared once so that a micro-batch reads only its own share of it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from patronage.operators.star import facts
 from patronage.operators.star.screening import accepted
 from patronage.runtime import bucketed, concurrently
+from patronage.sources.lookups import look_up
 
 
 class LineLookup:
@@ -23,8 +24,11 @@ class LineLookup:
 
     def screen(self, items: DataFrame) -> DataFrame:
         """The lines of a batch as ``screen_lines`` gives them."""
-        headers = facts.named_by(self._headers, items, "sale_id")
-        products = facts.named_by(self._products, items, "product_id")
+        headers, products = concurrently(
+            items.sparkSession,
+            lambda: look_up(self._headers, items, "sale_id"),
+            lambda: look_up(self._products, items, "product_id"),
+        )
         return facts.screen_resolved_lines(items, headers, products, self._calendar)
 
     def orders(self, items: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from patronage.functions.dates import month_start, year_month
 from patronage.functions.money import money, total
 from patronage.operators.lifetime.rfm import purchase_days, rfm_measures
 from patronage.operators.star.facts import Dimensions
-from patronage.runtime import cached
+from patronage.runtime import cached, materialize
+from patronage.sources.layouts import LOT
+from patronage.sources.lookups import look_up
 from patronage.sources.warehouse import Layer, Table
 from patronage.streaming.arrivals import Arrivals
 from patronage.streaming.lookups import LineLookup
@@ -24,22 +26,20 @@ def stream_monthly_sales(arrivals: Arrivals, sales: DataFrame, dimensions: Dimen
     """Keep ``monthly_sales`` current, with exact counts of orders and customers.
 
     ``monthly_members`` remembers which orders and customers each month has counted, and only unseen ones add to it.
-    That table is written last, so a replayed batch finds its members unseen again.
+    They are stored first, so a replayed batch finds its newcomers again in its own partition.
     """
     figures, members, lookup = target[MONTHLY_SALES], target[MONTHLY_MEMBERS], LineLookup(sales, dimensions)
 
     def step(items: DataFrame, batch: int) -> None:
-        if members.holds_batch(batch):
+        if _holds(figures, batch):
             return
         dated = lookup.orders(items).withColumn("month", month_start("sale_timestamp"))
         with cached(dated.drop("sale_timestamp", "store_id", "units")) as orders:
-            newcomers = members.draft(_unseen_members(orders, members), append=True)
-            _add_to(figures, _monthly_increase(orders, newcomers.read()), batch)
-        newcomers.publish(batch=batch)
-        if arrivals.is_time_to_compact(batch):
-            members.compact("month", "id")
+            members.add_batch(_unseen_members(orders, members), batch)
+            newcomers = members.read(with_lots=True).where(F.col(LOT) == batch)
+            _add_to(figures, _monthly_increase(orders, newcomers), batch)
 
-    return arrivals.follow("src_sale_item", target, MONTHLY_SALES, step)
+    return arrivals.follow("src_sale_item", [figures, members], step)
 
 
 def stream_customer_rfm(arrivals: Arrivals, sales: DataFrame, dimensions: Dimensions, target: Layer) -> StreamingQuery:
@@ -47,28 +47,23 @@ def stream_customer_rfm(arrivals: Arrivals, sales: DataFrame, dimensions: Dimens
 
     Beside the summary a row keeps the buyer's purchase days, at most one per day of the calendar, with their total
     value and that of the first. This is all it takes to absorb a late line, even one that becomes the new first day.
+    It also keeps its last ``batch``, so that a replay passes over the buyers who have had it.
     """
     table, lookup = target[CUSTOMER_RFM], LineLookup(sales, dimensions)
 
     def step(items: DataFrame, batch: int) -> None:
-        if table.holds_batch(batch):
-            return
         days = purchase_days(lookup.orders(items), "customer_id", "sale_timestamp", "amount")
         arrived = days.groupBy("customer_id").agg(
             F.collect_list("day").alias("days"),
             total("value").alias("total_value"),
             money(F.min_by("value", "day")).alias("first_value"),
         )
-        with cached(arrived):
-            buyers = _absorb(arrived, table) if table.exists() else arrived
-            summaries = buyers.withColumns(
-                {"first_purchase": F.array_min("days"), "last_purchase": F.array_max("days")}
-            ).withColumns(rfm_measures(F.size("days"), F.col("total_value") - F.col("first_value")))
-            table.upsert(summaries, "customer_id", batch)
-        if arrivals.is_time_to_compact(batch):
-            table.compact()
+        buyers = _absorb(materialize(arrived), table, batch) if table.exists() else arrived
+        dated = buyers.withColumns({"first_purchase": F.array_min("days"), "last_purchase": F.array_max("days")})
+        summaries = dated.withColumns(rfm_measures(F.size("days"), F.col("total_value") - F.col("first_value")))
+        table.merge(materialize(summaries.withColumn("batch", F.lit(batch).cast("bigint"))))
 
-    return arrivals.follow("src_sale_item", target, CUSTOMER_RFM, step)
+    return arrivals.follow("src_sale_item", [table], step)
 
 
 def stream_load_counters(arrivals: Arrivals, sales: DataFrame, dimensions: Dimensions, target: Layer) -> StreamingQuery:
@@ -80,18 +75,18 @@ def stream_load_counters(arrivals: Arrivals, sales: DataFrame, dimensions: Dimen
         counts = [F.count("*").alias("n_rows"), total("net_amount").alias("net_amount")]
         _add_to(counters, lookup.screen(items).groupBy(outcome.alias("outcome")).agg(*counts), batch)
 
-    return arrivals.follow("src_sale_item", target, LOAD_COUNTERS, step)
+    return arrivals.follow("src_sale_item", [counters], step)
 
 
 def _unseen_members(orders: DataFrame, members: Table) -> DataFrame:
-    """The orders and customers that their month has not counted yet. Only the months concerned are looked up."""
+    """The orders and customers that their month has not counted yet. Only their months and ids are looked up."""
     roles = "stack(2, true, sale_id, false, customer_id) AS (is_order, id)"
     present = orders.selectExpr("month", roles).distinct()
     if members.exists():
         months = orders.agg(F.collect_set("month")).first()[0]
-        counted = members.read(matching=present).where(F.col("month").isin(months))
+        counted = look_up(members.read().where(F.col("month").isin(months)), present, "id")
         present = present.join(counted, present.columns, "left_anti")
-    return present.sortWithinPartitions("month")
+    return present
 
 
 def _monthly_increase(orders: DataFrame, newcomers: DataFrame) -> DataFrame:
@@ -109,23 +104,28 @@ def _monthly_increase(orders: DataFrame, newcomers: DataFrame) -> DataFrame:
     return months.withColumn("year_month", year_month("year_month"))
 
 
+def _holds(sums: Table, batch: int) -> bool:
+    return sums.notes().get("batch", -1) >= batch
+
+
 def _add_to(table: Table, increase: DataFrame, batch: int) -> None:
     """Add a batch's sums to a small table whose first column is its key, unless the table already holds them."""
-    if table.holds_batch(batch):
+    if _holds(table, batch):
         return
     if table.exists():
         (key, _), *measures = increase.dtypes
         sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in measures]
         increase = increase.unionByName(table.read()).groupBy(key).agg(*sums)
-    table.replace(increase, batch)
+    table.replace(increase, batch=batch)
 
 
-def _absorb(arrived: DataFrame, stored: Table) -> DataFrame:
-    """Add to each buyer of the batch what is already stored about them."""
-    earlier = stored.read(matching=arrived.select("customer_id")).selectExpr(
-        "customer_id", "days AS old_days", "total_value AS old_total", "first_value AS old_first"
+def _absorb(arrived: DataFrame, stored: Table, batch: int) -> DataFrame:
+    """Add to each buyer of the batch what is already stored about them, unless that holds the batch."""
+    earlier = look_up(stored.read(), arrived, "customer_id").selectExpr(
+        "customer_id", "days AS old_days", "total_value AS old_total", "first_value AS old_first", "batch"
     )
-    return arrived.join(earlier, "customer_id", "left").selectExpr(
+    behind = arrived.join(earlier, "customer_id", "left").where(f"batch IS NULL OR batch < {batch}")
+    return behind.selectExpr(
         "customer_id",
         "coalesce(array_union(old_days, days), days) AS days",
         "cast(total_value + coalesce(old_total, 0) AS decimal(20,2)) AS total_value",

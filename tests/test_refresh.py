@@ -11,8 +11,10 @@ from patronage.__main__ import main
 from patronage.operators.reports.customers import with_segments
 from patronage.operators.reports.segments import segment_points
 from patronage.operators.segments.features import FEATURES, TooFewBuyersError
-from patronage.plans import dashboard, marts
+from patronage.plans import dashboard, marts, recovery
+from patronage.plans.queries import sql
 from patronage.plans.queries.customers import dashboard_from_marts
+from patronage.plans.queries.quality import gate_recovery
 from patronage.plans.queries.segments import segment_mart
 from patronage.plans.queries.warehouse import full_refresh, refresh_restart
 from patronage.plans.refresh import GateClosedError, refresh
@@ -20,7 +22,7 @@ from patronage.sources.metrics_csv import read_metrics
 from patronage.sources.tables import MissingTableError, ParquetFolder
 from patronage.sources.warehouse import Warehouse
 from tests import brute_force, shops
-from tests.comparison import assert_same_table, text_rows
+from tests.comparison import assert_same_table, run_sql, text_rows
 
 N_BUYERS = 120
 
@@ -133,6 +135,34 @@ def test_skipped_phases_write_nothing_and_an_operator_may_go_on(spark, corner_sh
     assert isinstance(report.error, TooFewBuyersError)
 
 
+def test_recovery_moves_each_offender_once_unchanged_and_reopens_the_gate(spark, tmp_path):
+    # A made-up voucher with a sound and an undated return, and a return of the line that cannot load.
+    more = {
+        "src_sale_item": [(7, 101, 10, 1, "10.00", "-5.00", None)],
+        "src_return_item": [(3, 7, 1, "2024-02-01", 1), (4, 7, 1, None, 1), (5, 6, 1, "2024-02-01", 1)],
+    }
+    tables = {name: [*rows, *more.get(name, [])] for name, rows in shops.CORNER_SHOP.items()}
+    source, target = ParquetFolder(spark, shops.write_tables(tmp_path / "source", tables)), str(tmp_path / "target")
+    assert [miss.check_no for miss in refresh(spark, target, source).gate.errors] == [9, 10, 15]
+
+    warehouse = Warehouse(spark, target)
+    assert list(recovery.withdraw_offenders(warehouse).values()) == [0, 0, 0, 2, 3]
+    report = recovery.recover(spark, target).report
+    assert report.gate.ok and isinstance(report.error, TooFewBuyersError) and warehouse.marts.has(marts.LIFETIME_MART)
+    lines, returns = (recovery.withdrawn_table(warehouse, name).read() for name in more)
+    assert text_rows(lines, "sale_item_id reason") == ["6|date", "7|negative_net"]
+    assert text_rows(returns, "return_id reason") == ["3|negative_line", "4|date", "5|line"]
+    for name, withdrawn in zip(more, (lines, returns)):
+        assert_same_table(warehouse.staging.read(name).union(withdrawn.drop("reason")), source.read(name).toArrow())
+
+
+def test_a_gate_that_closes_again_leaves_the_marts_unbuilt(spark, tmp_path):
+    folder = shops.write_tables(tmp_path, {**shops.CORNER_SHOP, "src_return_item": [(1, 1, 1, None, 1)]})
+    outcome = gate_recovery(spark, folder).toArrow()
+    assert outcome["errors_after"].to_pylist() == [1] * 7 and outcome["n_rows"].null_count == 2
+    assert_same_table(outcome, run_sql(sql.statement("gate_recovery"), folder))
+
+
 def test_a_missing_source_does_not_reset_the_target(spark, refreshed, tmp_path):
     assert main(["refresh", refreshed[0], "--source", str(tmp_path)]) == 1
     assert Warehouse(spark, refreshed[0]).star.has("fact_sales")

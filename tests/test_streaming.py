@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronage.plans.views import SourceViews
-from patronage.sources.warehouse import Draft
+from patronage.sources.warehouse import Table
 from patronage.streaming import facts, summaries
 from patronage.streaming.arrivals import Arrivals
 from tests import shops
@@ -29,19 +31,27 @@ def views(spark, corner_shop):
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch, warehouse):
     """Deliver file by file and restart the job for each. The second batch is cut short after its first table."""
-    publish = Draft.publish
 
-    def publish_and_crash(draft, **notes):
-        publish(draft, **notes)
-        raise OSError("simulated crash")
+    def crashing_after(write):
+        def write_and_crash(*arguments, **notes):
+            with first_table:
+                if not crashes:
+                    write(*arguments, **notes)
+                crashes.append(OSError("simulated crash"))
+            raise crashes[-1]
+
+        return write_and_crash
+
+    first_table, crashes = Lock(), []
 
     def run(table, deliveries, job, *inputs):
-        arrivals = Arrivals(spark, str(tmp_path / "arrivals"), files_per_batch=1, compact_every=2)
+        arrivals = Arrivals(spark, str(tmp_path / "arrivals"), files_per_batch=1)
         for number, rows in enumerate(deliveries):
             shops.write_rows(tmp_path / "arrivals" / f"{number}.parquet", table, rows)
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-                    patch.setattr(Draft, "publish", publish_and_crash)
+                    for write in ("add_batch", "merge", "replace"):
+                        patch.setattr(Table, write, crashing_after(getattr(Table, write)))
                     job(arrivals, *inputs, warehouse.live).awaitTermination()
             else:
                 job(arrivals, *inputs, warehouse.live).awaitTermination()
@@ -62,6 +72,24 @@ def test_sale_lines(replay, views, warehouse):
     assert text_rows(warehouse.live.read(facts.REJECTED_LINES), "sale_item_id reason") == ["6|date", "7|sale"]
 
 
+def test_a_reload_stops_a_running_stream_and_the_next_start_takes_all_files_again(spark, views, warehouse, tmp_path):
+    def start(interval=None):
+        arrivals = Arrivals(spark, str(tmp_path / "arrivals"), interval=interval)
+        return facts.stream_sale_lines(arrivals, views.read("src_sale"), views.keyed_dimensions, warehouse.live)
+
+    shops.write_rows(tmp_path / "arrivals" / "0.parquet", "src_sale_item", LINES[3:])
+    running = start("100 milliseconds")
+    running.processAllAvailable()
+    warehouse.star["dim_location"].replace(views.locations())
+    shops.write_rows(tmp_path / "1.parquet", "src_sale_item", LINES[:3])
+    (tmp_path / "arrivals" / "1.parquet").hardlink_to(tmp_path / "1.parquet")
+    with pytest.raises(StreamingQueryException, match="A reload has emptied"):
+        running.awaitTermination(120)
+    assert warehouse.live.read(facts.SALE_LINES).isEmpty()
+    start().awaitTermination()
+    assert [warehouse.live.read(name).count() for name in (facts.SALE_LINES, facts.REJECTED_LINES)] == [5, 1]
+
+
 def test_returns(replay, views, warehouse):
     first, second = shops.CORNER_SHOP["src_return_item"]
     deliveries = [[second], [first, (3, 6, 1, "2026-01-01", 1)], [(4, *first[1:]), (5, 1, 1, None, 1)]]

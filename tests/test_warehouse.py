@@ -7,12 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from patronage.plans.loads import stage_tables
 from patronage.plans.queries import sales
 from patronage.runtime import concurrently, materialize, scratch_scope, shared_folder
+from patronage.sources import warehouse as storage
 from patronage.sources.filesystem import SharedPath
-from patronage.sources.tables import MissingTableError
+from patronage.sources.tables import MissingTableError, source_folder
 from patronage.sources.warehouse import LoadError, Warehouse
 from tests.comparison import text_rows
+from tests.event_log import rows_from, scanned_rows
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, warehouse):
@@ -27,22 +30,56 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, warehouse):
 def test_a_replaced_load_is_reported_but_left_in_place(spark, warehouse):
     table = warehouse.star["numbers"]
     table.replace(spark.range(2))
-    table.append(spark.range(5, 6))
-    assert (text_rows(table.read()), table.superseded()) == (["0", "1", "5"], [])
+    assert table.superseded() == []
+    table.merge(spark.range(5, 6))
+    assert text_rows(table.read()) == ["0", "1", "5"]
     table.replace(spark.range(0))
     assert table.read().count() == 0
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
 
 
-def test_the_latest_upsert_wins_before_and_after_the_table_is_rewritten(spark, warehouse):
-    table, expected = warehouse.live["latest"], {}
-    for turn in range(11):
-        table.upsert(spark.range(turn, turn + 3, numPartitions=1).selectExpr("id", f"{turn} AS turn"), "id", batch=turn)
+def test_the_latest_merge_of_an_id_wins(spark, warehouse):
+    table, expected = warehouse.live["customer_rfm"], {}
+    for turn in range(5):
+        table.merge(spark.range(turn, turn + 3, numPartitions=1).selectExpr("id AS customer_id", f"{turn} AS turn"))
         expected.update(dict.fromkeys(range(turn, turn + 3), turn))
         assert sorted(table.read().collect()) == sorted(expected.items())
-    table.compact()
-    assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(table.superseded()) == 11 and table.holds_batch(10) and not table.holds_batch(11)
+    assert table.superseded() == []
+
+
+def lines(spark, ids: range, year: str):
+    numbers = spark.range(ids.start, ids.stop, numPartitions=4)
+    return numbers.selectExpr("id AS sale_item_id", "id AS sale_id", "id AS sale_timestamp", f"int({year}) AS year")
+
+
+def test_a_merge_overwrites_only_the_partitions_of_its_ids_and_leaves_plain_parquet(spark, warehouse):
+    table = warehouse.star["fact_sales"]
+    table.replace(lines(spark, range(8), "2020 + id div 4"))
+    untouched = {file for file in table.read().inputFiles() if "_lot=1" in file or "_lot=2" in file}
+    table.merge(lines(spark, range(7, 9), "2020"))
+    table.remove(lines(spark, range(2), "0"))
+    expected = ["2|2020", "3|2020", "4|2021", "5|2021", "6|2021", "7|2020", "8|2020"]
+    assert text_rows(spark.read.parquet(str(table.folder())), "sale_item_id year") == expected
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+
+
+def test_the_files_of_an_earlier_run_are_never_overwritten(spark, warehouse, monkeypatch):
+    table = warehouse.star["fact_sales"]
+    table.replace(lines(spark, range(4), "2020"))
+    earlier = table.read()
+    monkeypatch.setattr(storage, "_own_loads", {})
+    table.remove(lines(spark, range(1), "0"))
+    table.merge(lines(spark, range(3, 5), "2021"))
+    assert text_rows(table.read(), "sale_item_id year") == ["1|2020", "2|2020", "3|2021", "4|2021"]
+    assert text_rows(earlier, "sale_item_id") == ["0", "1", "2", "3"] and len(table.superseded()) == 1
+
+
+def test_staging_counts_the_rows_as_it_writes_them(spark, corner_shop, warehouse, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    with scanned_rows(spark, tmp_path) as scanned:
+        staged = stage_tables(source_folder(spark, corner_shop), warehouse, ["src_sale", "src_offer"])
+    assert staged == [("src_sale", 4, 5), ("src_offer", 5, 0)]
+    assert rows_from(scanned) == rows_from(scanned, "src_sale.parquet") == 5
 
 
 def test_a_reset_hides_all_tables_from_whoever_opens_the_warehouse_next(spark, tmp_path):
@@ -69,14 +106,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_appends_are_folded_without_rewriting_earlier_folds(spark, warehouse):
-    table = warehouse.live["numbers"]
-    for batch in range(4):
-        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
-        if batch % 2:
-            table.fold_appends()
-    assert text_rows(table.read()) == ["0", "1", "2", "3"] and table.holds_batch(3)
-    assert [Path(folder).name.split("-")[1] for folder in table.superseded()] == ["append"] * 4
+def test_each_batch_is_a_partition_and_a_replay_changes_no_file(spark, warehouse):
+    table = warehouse.live["rejected_returns"]
+    for batch in range(3):
+        table.add_batch(spark.range(batch), batch)
+    files = set(table.read().inputFiles())
+    table.add_batch(spark.range(2), 2)
+    assert text_rows(table.read(with_lots=True)) == ["0|1", "0|2", "1|2"] and set(table.read().inputFiles()) == files
 
 
 def test_a_scope_releases_its_scratch_but_for_what_it_keeps(spark):
