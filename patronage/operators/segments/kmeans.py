@@ -2,11 +2,13 @@
 
 One MLlib fit per start would read the points some thousand times for a sweep. Here each start is seeded by
 k-means++ (Arthur and Vassilvitskii, 2007) from a fixed-size summary of the points. All distinct starts then run Lloyd's
-iterations on all points together, each until it has settled, however far behind the others it is.
+iterations on all points together, each until it has settled, however far behind the others it is. Distance bounds
+spare most points most of these passes.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -16,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.vectors import pairwise_squared, squared_distances_to, sums_by, to_matrix
+from patronage.functions.vectors import pairwise_squared, squared_distances_to, to_matrix
+from patronage.operators.segments.bounds import BoundedPasses
 from patronage.operators.segments.cloud import Cells, Cloud, Labelling, unpack
 
 SEEDING_CELLS = 512
@@ -27,6 +30,8 @@ MAX_REFINEMENTS = 300
 LONG_STEP = 1.8
 _ROUNDING = 1e-24
 
+log = logging.getLogger(__name__)
+
 
 class Partition(NamedTuple):
     """Points belong to the nearest of ``centres``. Among the clusters' ``means`` an empty one keeps its centre."""
@@ -101,38 +106,35 @@ def labelling_of(partitions: Sequence[Partition]) -> Labelling:
     return Labelling(labels, len(all_centres), max(map(len, all_centres)))
 
 
-def _cluster_totals(cloud: Cloud, moving: list[np.ndarray]) -> list[np.ndarray]:
-    """For each set of centres, per centre: the weight, squared distances and coordinates of its points, all summed."""
-
-    def kernel(batch: pa.RecordBatch) -> np.ndarray:
-        points, weights = unpack(batch)
-        points, values, totals = np.asfortranarray(points), np.vstack([weights, weights, weights * points.T]), []
-        for centres in moving:
-            squares = pairwise_squared(centres, points)
-            values[1] = weights * squares.min(axis=0)
-            totals.append(sums_by(squares.argmin(axis=0), values.T, len(centres)))
-        return np.concatenate(totals)
-
-    ends = np.cumsum([len(centres) for centres in moving])
-    return np.split(cloud.passes.sum(kernel, (ends[-1], 2 + cloud.dimensions)), ends[:-1])
-
-
 def _lloyd(
     cloud: Cloud, starts: Sequence[np.ndarray], is_done: Callable[[Partition], bool], long_step: float = 1.0
 ) -> list[Partition]:
     moving, runs, iteration = dict(enumerate(starts)), {}, 0
-    while moving:
-        iteration += 1
-        for (index, centres), sums in zip(moving.items(), _cluster_totals(cloud, list(moving.values()))):
-            sizes = sums[:, 0]
-            means = np.divide(sums[:, 2:], sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-            run = Partition(centres, means, sizes, float(sums[:, 1].sum()), iteration)
-            last_move = runs[index].means - runs[index].centres if index in runs else 0
-            onward = ((means - centres) * last_move).sum(axis=1, keepdims=True) > 0
-            moving[index] = means + onward * (long_step - 1) * (means - centres)
-            runs[index] = run._replace(inertia=max(run.inertia - run.gain, 0.0))
-        moving = {index: centres for index, centres in moving.items() if not is_done(runs[index])}
-    return list(runs.values())
+    with BoundedPasses(cloud) as passes:
+        while moving:
+            iteration += 1
+            for (index, centres), sums in zip(moving.items(), passes.totals(moving)):
+                sizes = sums[:, 0]
+                means = np.divide(sums[:, 1:], sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+                last_move = runs[index].means - runs[index].centres if index in runs else 0
+                onward = ((means - centres) * last_move).sum(axis=1, keepdims=True) > _ROUNDING**0.5 * cloud.variance
+                moving[index] = means + onward * (long_step - 1) * (means - centres)
+                runs[index] = Partition(centres, means, sizes, np.nan, iteration)
+            moving = {index: centres for index, centres in moving.items() if not is_done(runs[index])}
+    unbounded = cloud.n_distinct * sum(len(run.centres) * run.n_iterations for run in runs.values())
+    log.info("K-Means: %d passes took %d of %d distances", iteration, passes.n_distances, unbounded)
+    return _with_inertia(cloud, list(runs.values()))
+
+
+def _with_inertia(cloud: Cloud, runs: Sequence[Partition]) -> list[Partition]:
+    all_centres = [run.centres for run in runs]
+
+    def kernel(batch: pa.RecordBatch) -> np.ndarray:
+        points, weights = unpack(batch)
+        return np.array([pairwise_squared(centres, points).min(axis=0) @ weights for centres in all_centres])
+
+    around_centres = cloud.passes.sum(kernel, (len(runs),)).tolist()
+    return [run._replace(inertia=max(inertia - run.gain, 0.0)) for run, inertia in zip(runs, around_centres)]
 
 
 def _spread_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
