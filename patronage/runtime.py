@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
@@ -100,6 +100,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _scope.reset(entered)
 
 
+@contextmanager
+def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a ``materialize`` for the state of a loop. Once it has stored a result, it releases the one before."""
+
+    def store(df: DataFrame) -> DataFrame:
+        with held.pop_all():
+            inside, folder = copy_context(), SharedPath(spark, scratch_folder(spark, "round"))
+            inside.run(_scope.set, held.enter_context(folder.temporary_folder()))
+            return inside.run(materialize, df)
+
+    with ExitStack() as held:
+        yield store
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and read it back.
 
