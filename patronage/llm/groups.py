@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.components import connected_components, smallest_reached
 from patronage.runtime import materialize
 
 FINDINGS = "node bigint, root bigint, n_links bigint"
@@ -19,13 +20,7 @@ FINDINGS = "node bigint, root bigint, n_links bigint"
 def summarize_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """The findings for links ``nodes[left] - nodes[right]``, each given once. A node stands for ``copies`` rows."""
     n_links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    labels = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(labels, labels[labels]):
-            labels = labels[labels]
-        apart = labels[left] != labels[right]
-        left, right = labels[left[apart]], labels[right[apart]]
+    labels = smallest_reached(len(nodes), left, right)
     roots = nodes.copy()
     np.minimum.at(roots, labels, nodes)
     linked = n_links > 0
@@ -33,34 +28,6 @@ def summarize_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, rig
     return pa.record_batch({name: values[linked] for name, values in columns.items()})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Reduce edges ``(node, root)`` with ``root < node`` to one edge from each node to the smallest of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Neighbours are aggregated to their minimum and never gathered, so a node may have any degree.
-    """
-    edges = materialize(edges.distinct())
-    while not _only_stars(edges):
-        shortcuts = _lowest_root(edges).withColumnRenamed("node", "root")
-        raised = edges.join(shortcuts, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
-        raised = materialize(raised)
-        lowest = raised.groupBy("node").agg(F.min("root").alias("lowest"))
-        others = raised.join(lowest, "node").where("root != lowest").select("root", "lowest")
-        edges = materialize(lowest.union(others).toDF("node", "root").distinct())
-    return edges
-
-
-def _lowest_root(edges: DataFrame) -> DataFrame:
-    """Stored, because Spark splits a hot key of a join only if neither side comes straight from an aggregation."""
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, or has one and is one."""
-    ends = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (node, has_root, is_root)")
-    return ends.groupBy("node").agg((F.sum("has_root") + F.max("is_root")).alias("roles")).where("roles > 1").isEmpty()
-
-
 def label_groups(members: DataFrame, findings: DataFrame, id_column: str) -> DataFrame:
     """Add ``n_links``, ``component_id`` and a ``group`` key to rows that name their ``node`` and its ``copies``.
 

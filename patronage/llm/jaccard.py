@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import list_column, mix, offsets_of, ranges, struct_column
 from patronage.llm.frames import stored_keys, unused_name
-from patronage.llm.groups import FINDINGS, connected_components, label_groups, summarize_links
+from patronage.llm.groups import FINDINGS, label_groups, summarize_links
 from patronage.llm.signature_tree import similar_sets
 from patronage.llm.texts import Texts, map_texts, valid_text
+from patronage.operators.components import connected_components
 from patronage.runtime import materialize
 
 TILE_SETS = 256
