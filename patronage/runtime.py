@@ -89,13 +89,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Release the scratch space of a block when it ends. Yields a ``materialize`` whose results outlive the block."""
     outside = copy_context()
     with SharedPath(spark, scratch_folder(spark, "scope")).temporary_folder() as folder:
         entered = _scope.set(folder)
         try:
-            yield lambda df: outside.copy().run(materialize, df)
+            yield lambda *arguments: outside.copy().run(materialize, *arguments)
         finally:
             _scope.reset(entered)
 
@@ -114,7 +114,7 @@ def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
         yield store
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into shared storage and read it back.
 
     The copy survives the loss of any executor and can be read column by column. Its true size is known to the
@@ -123,7 +123,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
     # Dictionaries take a quarter of the time to write and make a table look smaller than it is in memory.
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    df.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
