@@ -110,3 +110,28 @@ def test_query_flags_the_documents_that_hold_an_item(spark, medium):
     expected = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     rows = queries.benchmark_leaks(spark, medium).collect()
     assert len(rows) == len(texts) and {row.doc_id for row in rows if row.contaminated} == expected != set()
+
+
+def test_short_items_and_scripts_without_spaces_are_found_as_by_a_plain_search(spark):
+    rng = random.Random(18)
+    items = [" ".join(f"w{n}x{at}" for at in range(2 + n % 4)) for n in range(20)] + ["哪一条河流是世界上最长的", "แม่น้ำโขง", "长江口"]
+    texts = [f"{prose(rng, rng.randrange(40))} {item.upper()}" for item in items[:20]] + items[:20:3]
+    texts += [*items[3].rsplit(" ", 1), "老师问：哪一条河流是世界上最长的？𠀀大家都笑了。", "ไปแม่น้ำโขงกัน", "在长江口上", "长在江口"]
+    expected = {(row, n) for row, text in enumerate(texts) for n, item in enumerate(items) if item in text.lower()}
+    for benchmark in (items, items[:20]):
+        rows = find_leaks(documents(spark, enumerate(texts), 1), small_frame(spark, enumerate(benchmark), ITEMS)).collect()
+        found = {(row.doc_id, leak.item_id): leak.overlap for row in rows for leak in row.leaks}
+        assert found == {pair: 1.0 for pair in expected if pair[1] < len(benchmark)}
+
+
+def test_the_overlap_is_that_of_the_whole_item_in_however_many_blocks_it_is_sought(spark):
+    rng = random.Random(19)
+    items = [prose(rng, 400).split() for _ in range(8)]
+    texts = [item[40 * n : 40 * n + length] for n, (item, length) in enumerate(zip(items, [400, 64, 200, 30] * 2))]
+    docs = documents(spark, enumerate(" ".join(["x"] * 300 + words + ["y"] * 300) for words in texts))
+    benchmark = small_frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    whole, in_blocks = (sorted(find_leaks(docs, benchmark, LeakRule(index_bytes=n)).collect()) for n in (10**6, 8000))
+    for row, again, item, words in zip(whole, in_blocks, items, texts, strict=True):
+        [leak] = row.leaks
+        assert (leak.item_id, leak.overlap) == (row.doc_id, common_subsequence_length(item, words) / 400)
+        assert [tuple(leak)] == [pytest.approx(tuple(other), abs=1e-4) for other in again.leaks]
