@@ -23,7 +23,6 @@ from patronage.llm.texts import AT_PUNCTUATION, SLICE_BYTES, Texts, hash_bytes,
 from patronage.runtime import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 STEM_BYTES = (4, 5, 6, 7)
 # The G statistic that a term must reach, and the share of its holders that must be toxic.
 MIN_EVIDENCE, MIN_PRECISION = 15.0, 0.5
@@ -117,7 +116,7 @@ def _holders(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _select_terms(examples: DataFrame) -> pa.Array:
-    """The terms most surely tied to the label, by a likelihood-ratio test on the documents that hold them."""
+    """All terms that a likelihood-ratio test on their holders ties to the label. The examples bound their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
@@ -132,8 +131,7 @@ def _select_terms(examples: DataFrame) -> pa.Array:
     rate = F.col("rate")
     divergence = rate * F.log(rate / base_rate) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - base_rate)), F.lit(0))
     telling = terms.where(rate >= max(MIN_PRECISION, base_rate)).withColumn("evidence", 2 * F.col("n") * divergence)
-    best = telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS)
-    return best.toArrow()["term"].combine_chunks()
+    return telling.where(F.col("evidence") >= MIN_EVIDENCE).select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def _features(texts: Texts, lexicon: pa.Array) -> pa.Array:

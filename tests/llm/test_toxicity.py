@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import queries
 from patronage.llm.deobfuscation import BOUNDARY, lattice_of, restore_texts
-from patronage.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from patronage.llm.texts import Texts
+from patronage.llm.toxicity import _terms, drop_toxic, fit_toxicity, score_toxicity
 from patronage.runtime import small_frame
 from tests.llm.corpora import INSULTS, abusive, documents, prose, with_clutter
 
@@ -96,3 +101,29 @@ def test_query_is_accurate_on_held_out_labels_and_never_learns_them(spark, mediu
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{medium}/documents.parquet")
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+
+
+def test_the_lexicon_keeps_every_telling_term_however_many(spark):
+    rng = random.Random(12)
+    # Slurs made up for the test, too short to have stems.
+    slurs = ["".join(letters) for letters in product("bdgkp", "aeiou", "lmnrstvwxz", "bcdfghjkpq")]
+    toxic = [" ".join(rng.sample(slurs[group::50], 50)) for group in range(50) for _ in range(7)]
+    docs = documents(spark, enumerate([*toxic, *(prose(rng, 20) for _ in range(2500))]))
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("toxic"))
+    assert len(fit_toxicity(docs, labels).lexicon) == len(slurs) == 2500
+
+
+def test_scores_of_the_whole_table_equal_a_plain_sum_over_each_restored_text(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
+    fitted = fit_toxicity(docs, spark.read.parquet(f"{medium}/labels.parquet"))
+    *of_terms, of_total, of_length, bias = fitted.weights
+    weights, odd = dict(zip(fitted.lexicon.to_pylist(), of_terms)), documents(spark, [(-1, None), (-2, "")])
+    for row in restore_texts(score_toxicity(docs.union(odd), fitted), fitted.characters).collect():
+        words = re.findall(rb"[^\s!-/:-@\[-`{-~]+", row.restored.encode())
+        counts = Counter([*words, *(word[:size] for word in words for size in range(4, 8) if len(word) > size)])
+        hashes = _terms(Texts.of(pa.array([b" ".join(counts)])))[1].tolist()
+        held = [(weights[term], count) for term, count in zip(hashes, counts.values()) if term in weights]
+        margin = sum(weight * math.log1p(count) for weight, count in held) - bias
+        margin += of_total * math.log1p(sum(count for _, count in held)) - of_length * math.log1p(len(words) / 100)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)), rel=1e-4) and (row.text or row.restored == "")
+    assert restore_texts(odd.limit(0), fitted.characters).collect() == []
