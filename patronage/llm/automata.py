@@ -9,35 +9,49 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 # One character of a random body is too rare to test on few examples, so these classes are tested as well.
 _CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 _CLASS_OF = {byte: members for members in map(str.encode, _CLASSES) for byte in members}
+_CLASS_NUMBERS = {ord(character): number for number, members in enumerate(_CLASSES, start=1) for character in members}
 # The probability of a character whose class a state has never emitted.
 _UNSEEN = 1e-6
-# A tree takes a state per character. What lies deeper is counted along the merged states instead.
-_TREE_DEPTH = 512
 # For so few ranges, a plain loop is faster than a step of NumPy.
 _FEW_RANGES = 16
 
 
-@dataclass(eq=False)
 class _State:
-    counts: Counter[int] = field(default_factory=Counter)
-    targets: dict[int, _State] = field(default_factory=dict)
-
-    def shares(self) -> Counter[int | bytes]:
-        shares, total = Counter(), self.counts.total()
+    """A state of the prefix tree. Its children are made only when they are needed, so a long example takes no room."""
+
+    def __init__(self, rests: Iterable[memoryview]):
+        self._rests = [rest for rest in rests if rest]
+        self.counts = Counter(rest[0] for rest in self._rests)
+
+    @cached_property
+    def targets(self) -> dict[int, _State]:
+        by_first = defaultdict(list)
+        for rest in self._rests:
+            by_first[rest[0]].append(rest[1:])
+        return {byte: _State(rests) for byte, rests in by_first.items()}
+
+    @cached_property
+    def shares(self) -> np.ndarray:
+        """The share of each next byte, and then of each class."""
+        shares, total = np.zeros(257 + len(_CLASSES)), self.counts.total()
         for byte, count in self.counts.items():
-            shares[byte] += count / total
-            shares[_CLASS_OF.get(byte, b"")] += count / total
+            shares[[byte, 256 + _CLASS_NUMBERS.get(byte, 0)]] += count / total
         return shares
 
+    def absorb(self, other: _State) -> None:
+        self.counts.update(other.counts)
+        vars(self).pop("shares", None)
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -64,9 +78,8 @@ class Automaton:
 
 
 def infer_automaton(examples: Iterable[bytes], significance: float = 0.01) -> Automaton:
-    """Merge the prefix tree of the examples. A smaller ``significance`` merges more."""
-    examples = list(examples)
-    kept = [_prefix_tree(example[:_TREE_DEPTH] for example in examples)]
+    """Merge the prefix tree of the whole examples. A smaller ``significance`` merges more."""
+    kept = {_State(map(memoryview, examples)): 0}
     while fringe := [(state, byte) for state in kept for byte, child in state.targets.items() if child not in kept]:
         parent, byte = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         child = parent.targets[byte]
@@ -74,39 +87,19 @@ def infer_automaton(examples: Iterable[bytes], significance: float = 0.01) -> Au
         nearest_first = sorted(reversed(kept), key=lambda state: (_difference(state, child), state is not parent))
         twin = next((state for state in nearest_first if _compatible(state, child, significance)), None)
         if twin is None:
-            kept.append(child)
+            kept[child] = len(kept)
         else:
             parent.targets[byte] = twin
             _fold(twin, child)
-    for example in examples:
-        _count_tail(kept[0], example)
-    targets = [[kept.index(state.targets.get(byte, state)) for byte in range(256)] for state in kept]
+    targets = [[kept[state.targets.get(byte, state)] for byte in range(256)] for state in kept]
     return Automaton(np.array(targets), np.log2([_smoothed(state.counts) for state in kept]))
 
 
-def _prefix_tree(examples: Iterable[bytes]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for byte in example:
-            state.counts[byte] += 1
-            state = state.targets.setdefault(byte, _State())
-    return root
-
-
-def _count_tail(state: _State, example: bytes) -> None:
-    for depth, byte in enumerate(example):
-        if depth >= _TREE_DEPTH:
-            state.counts[byte] += 1
-        state = state.targets.get(byte, state)
-
-
 def _difference(first: _State, second: _State) -> float:
     """The largest difference in the share of a next character or class; none if either state has no future."""
     if not (first.counts and second.counts):
         return 0.0
-    mine, theirs = first.shares(), second.shares()
-    return max(abs(mine[event] - theirs[event]) for event in mine | theirs)
+    return np.abs(first.shares - second.shares).max()
 
 
 def _compatible(kept: _State, subtree: _State, significance: float) -> bool:
@@ -125,7 +118,7 @@ def _fold(kept: _State, subtree: _State) -> None:
     pending = [(kept, subtree)]
     while pending:
         into, merged = pending.pop()
-        into.counts.update(merged.counts)
+        into.absorb(merged)
         for byte, child in merged.targets.items():
             if into.targets.setdefault(byte, child) is not child:
                 pending.append((into.targets[byte], child))

@@ -2,7 +2,8 @@
 
 The patterns find values assigned to telling names, access keys and long hexadecimal runs. Beyond them, every long run
 of credential characters is a candidate. It is scored by the automaton of each known format against the character pairs
-of the corpus's own candidates, so a secret is found without its telling name, and an ordinary long word is not.
+of the corpus's own candidates, so a secret is found without its telling name, and an ordinary long word is not. If the
+examples have further characters, such as the dots of a signed token, the runs with those are candidates as well.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ KINDS = (*PATTERNS, INFERRED)
 MIN_CANDIDATE = 12
 # The standard deviation of a credential's log length around that of an example.
 _LENGTH_SPREAD = np.log(1.25)
-_CREDENTIAL_BYTES = bytes(chr(byte) in string.ascii_letters + string.digits + "+/_-" for byte in range(256))
+_USUAL_BYTES = frozenset(f"{string.ascii_letters}{string.digits}+/_-".encode())
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string()}))
 _SPANS_DDL = "array<struct<kind: string, start: int, end: int, format: string>>"
 
@@ -68,15 +69,25 @@ class Format:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The formats, the log probability of each byte after another in ordinary candidates, and the odds needed."""
+    """The formats, the log probability of each byte after another in ordinary candidates, and the odds needed.
+
+    ``joiners`` are the characters of the examples that usually end a candidate.
+    """
 
     formats: tuple[Format, ...]
     background: np.ndarray
+    joiners: bytes = b""
     min_bits: float = 16.0
 
-    def likely_secrets(self, texts: Texts) -> Iterator[tuple[int, int, str]]:
-        """The candidates that some format makes far likelier than ordinary text does, each with its best format."""
-        starts, lengths = _candidates(texts)
+    def likely_secrets(self, texts: Texts, assigned: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """The outermost candidates that a format makes far likelier than ordinary text does, with their best format.
+
+        The bytes of ``assigned`` values are not joined to their names.
+        """
+        alphabets = {self.joiners, *(bytes([joiner]) for joiner in self.joiners)} - {b""}
+        marks = chain([_inside(texts, b"")], (_inside(texts, more) & ~assigned for more in alphabets))
+        spans = np.hstack([_candidates(texts, inside) for inside in marks])
+        (starts, lengths), reached = spans[:, np.lexsort([-spans[1], spans[0]])], 0
         ordinary = np.add.reduceat(self.background[_byte_pairs(texts, starts, lengths)], offsets_of(lengths)[:-1])
         best, winners = ordinary + self.min_bits, np.full(len(starts), -1)
         distinct, places = np.unique(lengths, return_inverse=True)
@@ -86,13 +97,20 @@ class SecretModel:
             better = (bits > best) & (of_characters >= format_.floor * lengths)
             best[better], winners[better] = bits[better], number
         for found in np.flatnonzero(winners >= 0):
-            yield starts[found], starts[found] + lengths[found], self.formats[winners[found]].name
+            if starts[found] + lengths[found] > reached:
+                reached = starts[found] + lengths[found]
+                yield starts[found], reached, self.formats[winners[found]].name
+
+
+def _inside(texts: Texts, joiners: bytes) -> np.ndarray:
+    return texts.translate(bytes(byte in _USUAL_BYTES or byte in joiners for byte in range(256))).view(bool)
 
 
-def _candidates(texts: Texts, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends = texts.runs(texts.translate(_CREDENTIAL_BYTES).view(bool) if inside is None else inside)
-    long = ends - starts >= MIN_CANDIDATE
-    return starts[long], (ends - starts)[long]
+def _candidates(texts: Texts, inside: np.ndarray) -> np.ndarray:
+    """The starts and the lengths of the long runs of marked bytes, without the full stop of a sentence."""
+    starts, ends = texts.runs(inside)
+    long = np.flatnonzero(ends - starts >= MIN_CANDIDATE)
+    return np.stack([starts[long], ends[long] - starts[long] - (texts.data[ends[long] - 1] == ord("."))])
 
 
 def _byte_pairs(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -135,24 +153,27 @@ def matched_credentials(docs: DataFrame) -> DataFrame:
 def learn_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 300) -> SecretModel:
     """Infer one format per ``kind`` from a hash sample of at most ``max_examples`` distinct ``value``s of each.
 
-    Null labels and values, and values under 12 characters, teach nothing. The background is counted over all of
-    ``docs``, without what the patterns match. With no examples, the model adds nothing to the patterns.
+    Null labels and values, and values under 12 characters, teach nothing, nor do closing full stops. The background is
+    counted over all of ``docs``, without what the patterns match. With no examples, the model adds nothing to them.
     """
 
     def ordinary_pairs(texts: Texts) -> np.ndarray:
-        inside = texts.translate(_CREDENTIAL_BYTES).astype(bool)
+        inside = _inside(texts, joiners).copy()
         for start, end, _ in _pattern_matches(texts):
             inside[start:end] = False
         return _byte_pairs(texts, *_candidates(texts, inside))
 
+    examples = list(_examples(credentials, max_examples))
+    joiners = bytes(sorted({byte for _, values in examples for byte in "".join(values).encode()} - _USUAL_BYTES))
     counts = tally_texts(docs, ordinary_pairs, 1 << 16).reshape(256, 256) + 0.5
     background = np.log2(counts / counts.sum(axis=1, keepdims=True)).ravel()
-    return SecretModel(tuple(starmap(Format.infer, _examples(credentials, max_examples))), background)
+    return SecretModel(tuple(starmap(Format.infer, examples)), background, joiners)
 
 
 def _examples(credentials: DataFrame, max_examples: int) -> Iterator[tuple[str, list[str]]]:
     """Each kind with a sample of its values. They are thinned where they lie, so no task gathers a whole kind."""
-    usable = credentials.select("kind", "value").dropna().where(F.length("value") >= MIN_CANDIDATE)
+    trimmed = credentials.select("kind", F.rtrim("value", F.lit(".")).alias("value"))
+    usable = trimmed.dropna().where(F.length("value") >= MIN_CANDIDATE)
     drawn = materialize(usable.distinct()).withColumn("draw", uniform(0, "value"))
     for kind, count in sorted(drawn.groupBy("kind").count().collect()):
         thinned = drawn.where((F.col("kind") == kind) & (F.col("draw") < 2 * max_examples / count))
@@ -161,10 +182,11 @@ def _examples(credentials: DataFrame, max_examples: int) -> Iterator[tuple[str,
 
 def _spans(model: SecretModel, texts: Texts) -> pa.Array:
     found = [(start, KINDS.index(kind), end, None) for start, end, kind in _pattern_matches(texts)]
-    matched = np.zeros(len(texts.data), bool)
-    for start, _, end, _ in found:
+    matched, assigned = np.zeros((2, len(texts.data)), bool)
+    for start, kind, end, _ in found:
         matched[start:end] = True
-    inferred = model.likely_secrets(texts)
+        assigned[start:end] |= KINDS[kind] == "assign"
+    inferred = model.likely_secrets(texts, assigned)
     found += [(start, len(PATTERNS), end, name) for start, end, name in inferred if not matched[start:end].all()]
     by_row = [[] for _ in range(len(texts))]
     for span in sorted(found):

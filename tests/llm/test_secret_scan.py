@@ -123,3 +123,25 @@ def test_query_equals_the_plain_patterns(spark, medium):
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("format")] == listed
+
+
+def test_structure_is_learnt_however_deep_in_the_examples_it_lies():
+    # A made-up key file with a long fixed header, then digits, and last capitals.
+    header = drawn(string.ascii_lowercase[6:], 600)
+    examples = [f"{header}-{drawn(string.digits, 2)}_{drawn('GHJKLM', 30)}".encode() for _ in range(200)]
+    genuine, swapped = (f"{header}-{tail}".encode() for tail in ("47_" + "GHJKLM" * 5, "GH_" + "470192" * 5))
+    data, length = np.frombuffer(genuine + swapped, np.uint8), len(genuine)
+    bits = infer_automaton(examples).log_likelihood(data, np.array([0, length]), np.array([length, length]))
+    assert bits[0] > bits[1] + 50
+
+
+def test_unnamed_tokens_with_dots_and_padding_are_redacted_whole(spark):
+    # Signed tokens made up for the test.
+    def token() -> str:
+        return f"v2.{drawn(string.ascii_letters, 10)}.{drawn(string.ascii_letters + string.digits, 22)}=="
+
+    clean = [f"see www.{prose(RNG, 3).replace(' ', '.')}/a?b={prose(RNG, 2).replace(' ', '=')}." for _ in range(200)]
+    texts = [*(f"token={token()}" for _ in range(100)), *(f"use {token()}. Thanks" for _ in range(30)), *clean]
+    docs = documents(spark, enumerate(texts))
+    redacted = redact_secrets(docs, learn_formats(matched_credentials(docs), docs), "#")
+    assert [row.text for row in sorted(redacted.collect())] == [*["token=#"] * 100, *["use #. Thanks"] * 30, *clean]
