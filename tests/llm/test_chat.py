@@ -58,11 +58,13 @@ def test_digests_of_odd_conversations_read_back_across_segments(spark):
     turns = with_clutter(turns, "segment end content").withColumn("parts", text_parts(F.col("text")))
     segments = format_conversations(turns, turns_per_segment=64)
     assert segments.agg(F.max("n_turns")).first()[0] == 64
-    digests = {row.conv_id: row[1:5] for row in conversation_digests(segments).collect()}
+    digests = {row.conv_id: row[1:6] for row in conversation_digests(segments).collect()}
     assert digests.keys() == conversations.keys()
     for conv_id, said in conversations.items():
         lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in said)
         loss = "".join(text for _, role, text in said if role == "assistant")
         first, second = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
-        assert digests[conv_id] == (len(said), first, len(loss), second)
+        escaped = ((role or "", (text or "").replace("&", "&amp;").replace("<", "&lt;")) for _, role, text in said)
+        formatted = "".join(f"<turn><role>{role}</role>{text}</turn>\n" for role, text in escaped)
+        assert digests[conv_id] == (len(said), first, len(loss), second, len(formatted))
     assert conversation_digests(format_conversations(turns.limit(0))).collect() == []

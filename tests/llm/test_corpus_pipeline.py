@@ -42,6 +42,12 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         assert row.token_ids == library.encode(row.text or "").ids and row.n_chars == len(row.text or "")
 
 
+def test_the_last_stage_replaces_columns_that_have_the_names_of_its_own(spark):
+    docs = with_clutter(small_frame(spark, [(1, "one")], "doc_id bigint, text string"), "token_ids n_tokens")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    assert encoded.columns == docs.columns and encoded.first().n_tokens == len(encoded.first().token_ids) == 1
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import takewhile
 
 import pytest
 
 from patronage.llm import queries
-from patronage.llm.urls import fit_url_model, judge_urls
+from patronage.llm.urls import apply_rules, fit_url_model, judge_urls
 from patronage.runtime import small_frame
 from tests.llm.corpora import with_clutter, words
 
@@ -59,4 +61,29 @@ def test_a_model_taught_one_verdict_gives_it(spark, verdict):
 def test_query_judges_every_page_and_its_model_agrees_with_the_rules(spark, medium):
     rows = queries.url_verdicts(spark, medium).collect()
     assert len(rows) == spark.read.parquet(f"{medium}/pages.parquet").count()
-    assert sum((row.block_score >= 0.5) == (row.verdict == "block") for row in rows) >= 0.98 * len(rows)
+    ruled = [row for row in rows if row.rule]
+    assert sum((row.block_score >= 0.5) == (row.verdict == "block") for row in ruled) >= 0.98 * len(ruled) > 0
+
+
+def split_plainly(url: str | None) -> tuple[str, str]:
+    address = "".join(takewhile(lambda character: character not in "?#", (url or "").partition("://")[2]))
+    host, slash, path = address.partition("/")
+    return host.encode().lower().decode(), slash + path
+
+
+def test_query_equals_plain_python_on_the_whole_table(spark, medium):
+    def grams_of(host: str, path: str) -> set[tuple[str, str]]:
+        marked = ("host", f"^{host}$"), ("path", f"^{path}$")
+        return {(part, text[at : at + n]) for part, text in marked for n in (3, 4, 5) for at in range(len(text) - n + 1)}
+
+    pages = spark.read.parquet(f"{medium}/pages.parquet").select("page_id", "url")
+    model, places = fit_url_model(apply_rules(pages, queries.URL_RULES)), {i: split_plainly(u) for i, u in pages.collect()}
+    grams = small_frame(spark, set().union(*(grams_of(*place) for place in places.values())), "part string, gram string")
+    buckets = dict(grams.selectExpr("(part, gram)", f"pmod(hash(xxhash64(part, gram)), {len(model.weights)})").collect())
+    for row in queries.url_verdicts(spark, medium).collect():
+        host, path = places.pop(row.page_id)
+        margin = model.intercept + sum(model.weights[at] for at in {buckets[gram] for gram in grams_of(host, path)})
+        fitting = (r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path))
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        decision = (rule.host + rule.path, rule.verdict) if rule else (None, "block" if margin >= 0 else "allow")
+        assert row[1:] == (host, path, *decision, pytest.approx(1 / (1 + math.exp(-margin))))
