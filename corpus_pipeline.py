@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the other tables. All but the
 last return the columns they were given. Texts that are null or empty pass every filter and end with no tokens; rows
-with null or shared ids are judged by their own text; repeated rows leave one; an empty table stays empty.
+with null or shared ids are judged by their own text; repeated rows leave one; an empty table stays empty. Texts of any
+length are processed whole. Extra columns pass through, except that ``token_ids`` and ``n_tokens`` are replaced.
 
     python corpus_pipeline.py /data/tables /data/tokens
 """
