@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.phrase_counts import MAX_SIEVE_BITS, frequent_phrases
+from patronage.llm.phrase_counts import frequent_phrases
 from patronage.llm.prefix_free import chunk_dictionary
+from patronage.llm.sieves import MAX_SIEVE_BITS
 from patronage.operators.ordering import number_rows_within
 from patronage.runtime import materialize, scratch_scope
 

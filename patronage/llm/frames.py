@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.runtime import materialize
@@ -21,6 +23,22 @@ def stored_keys(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For a block that stores each step: have Spark drop a query's shuffle files when it ends, and not at some later GC.
+
+    The setting is taken back afterwards, and a session that has made its own choice keeps it.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if is_ours := spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(setting)
+
+
 def unused_name(df: DataFrame) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in df.columns}

@@ -6,6 +6,8 @@ millions of entries sorts them by bucket instead, and sends one row per bucket w
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,3 +29,16 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 def unpacked(column: pa.Array | pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
     """The entries of all the values, end to end."""
     return Texts.of(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).data.view(kind)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``key`` anew, so that none parts the rows of a key."""
+    held = []
+    for batch in filter(len, batches):
+        last = run_offsets(batch[key].to_numpy())[-2]
+        if last or (held and held[-1][key][-1] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)

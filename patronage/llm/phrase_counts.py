@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from patronage.llm.arrays import GOLDEN, gathered, mix, owners_of, portions
 from patronage.llm.packing import packed, run_offsets, unpacked
 from patronage.llm.prefix_free import excerpts, words_of
+from patronage.llm.sieves import MAX_SIEVE_BITS, as_sieve, is_marked
 from patronage.llm.texts import SLICE_BYTES, SPACE, Texts, Words, hash_bytes
 
-MAX_SIEVE_BITS = 1 << 28
 # A task adds up about this many occurrences before it sends the sums on.
 _ENTRIES_AT_ONCE = 1 << 21
 # An entry of 32 bits holds a hash's place within its range, and a count whose highest value stands for any more.
@@ -63,7 +63,7 @@ def frequent_phrases(
     sieve_bits = min(max(4 << (n_words // min_count).bit_length(), 64), max_sieve_bits)
     hash_bits, sieves = max(2 * n_words, sieve_bits).bit_length(), []
     while len(sieves) < max_words - 1 and not (sieves and np.bitwise_count(sieves[-1]).mean() > 56):
-        sieves.append(_as_sieve(_frequent_hashes(chunks, tuple(sieves), hash_bits, min_count), sieve_bits))
+        sieves.append(as_sieve(_frequent_hashes(chunks, tuple(sieves), hash_bits, min_count), sieve_bits))
     return _exact_counts(chunks, sieves, max_words, min_count)
 
 
@@ -111,7 +111,7 @@ def _occurrences(
             for length in range(1, max_words + 1):
                 hashes = mix(hashes * GOLDEN + of_words[firsts + length - 1])
                 if length <= len(sieves):
-                    passing = np.flatnonzero(_is_marked(sieves[length - 1], hashes))
+                    passing = np.flatnonzero(is_marked(sieves[length - 1], hashes))
                     firsts, hashes = firsts[passing], hashes[passing]
                 owned = np.flatnonzero(is_owned[firsts])
                 yield _Occurrences(chunks, words, length, rows[firsts[owned]], firsts[owned], hashes[owned])
@@ -148,18 +148,6 @@ def _frequent_hashes(chunks: DataFrame, sieves: Sequence[np.ndarray], hash_bits:
     return chunks.mapInArrow(tally, "range bigint, entries binary").groupBy("range").applyInArrow(add_up, "hash bigint")
 
 
-def _as_sieve(hashes: DataFrame, n_bits: int) -> np.ndarray:
-    """The bitmap is put together on the executors, and only its words are collected."""
-    bits = hashes.selectExpr(f"shiftright(hash % {n_bits}, 6) AS word", "shiftleft(1L, int(hash & 63)) AS bit")
-    words, sieve = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow(), np.zeros(n_bits // 64, np.int64)
-    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return sieve.view(np.uint64)
-
-
-def _is_marked(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (sieve[hashes.view(np.int64) >> 6 & len(sieve) - 1] >> (hashes & 63) & 1).astype(bool)
-
-
 def _summed(tables: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
     return sums.rename_columns({"count_sum": "count"}).select(["lang", "phrase", "count"])

@@ -120,7 +120,7 @@ def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that a document repeats, exactly or nearly, from one of smaller id."""
-    return passages.repeated_passages(ParquetFolder(spark, folder).read("documents"))
+    return passages.repeated_passages(ParquetFolder(spark, folder).read("documents")).drop("text_hash")
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

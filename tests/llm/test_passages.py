@@ -6,13 +6,16 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.llm import edited_repeats, queries, sequences
 from patronage.llm.chaining import best_predecessors, collinear_chains
-from patronage.llm.passages import remove_passages, repeated_passages
+from patronage.llm.contexts import best_credits, may_have_a_partner
+from patronage.llm.passages import PassageRule, remove_passages, repeated_passages
+from patronage.llm.seeds import FREQUENT, Shared, shared_seeds
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, with_clutter
 
@@ -147,7 +150,72 @@ def test_an_edited_passage_is_found_though_earlier_excerpts_hold_all_its_seeds(s
 
 
 def test_an_empty_table_has_no_passages(spark):
-    assert repeated_passages(documents(spark, [])).collect() == []
+    passages = repeated_passages(documents(spark, []))
+    assert passages.collect() == remove_passages(documents(spark, []), passages).collect() == []
+
+
+def test_rare_and_frequent_seeds_meet_their_first_occurrence(spark):
+    rng = random.Random(7)
+    lines = [prose(rng, 12) for _ in range(30)]
+    texts = {7 * n % 901 - 400: f"{rng.choice(lines)} {prose(rng, 3)} {lines[0]}" for n in range(8 * FREQUENT)}
+    occurrences = defaultdict(list)
+    for doc_id, words in sorted((doc_id, text.split()) for doc_id, text in texts.items()):
+        for at in range(len(words) - 3):
+            occurrences[tuple(words[at : at + 4])].append((doc_id, at))
+    expected = [(*place, *places[0]) for places in occurrences.values() if places[0][0] < places[-1][0] for place in places]
+    found = Shared.of(shared_seeds(documents(spark, texts.items()), 4, 1, 0).toArrow())
+    firsts = list(zip(found.sources, found.positions + found.shifts))
+    assert sorted((*place, *first) for *place, first in zip(found.docs, found.positions, firsts)) == sorted(expected)
+    assert len(set(zip(firsts, found.ranks))) == len(set(firsts))
+
+
+def test_holders_of_a_common_line_are_ruled_out_without_an_alignment():
+    rule, rng = PassageRule(), np.random.default_rng(8)
+    contexts = (rng.zipf(1.1, (2000, 204)) % 60_000 + 1).astype(np.uint16)
+    contexts[:, 96:112] = contexts[0, 96:112]
+    contexts[1999, 90:140] = contexts[5, 90:140]
+    contexts[1999, 113:139:3] = 7
+    kept = may_have_a_partner(contexts, np.zeros(2000, np.int64), np.arange(2000), rule)
+    assert kept[[5, 1999]].all() and kept.sum() < 20
+    assert np.flatnonzero(best_credits(contexts[[1999] * 1999], contexts[:1999], rule) >= 0).tolist() == [5]
+
+
+def test_runs_of_one_word_in_many_documents_and_a_second_text_under_an_id(spark):
+    rng = random.Random(9)
+    texts = {n: " ".join(f"{'the ' * rng.randrange(20, 70)}{f'own{n}x{k} ' * 30}" for k in range(3)) for n in range(600)}
+    docs = documents(spark, [*texts.items(), (599, "an unrelated second text"), (600, texts[0]), (600, "another one")])
+    passages = repeated_passages(docs)
+    assert uncovered_repeats(texts, passages.collect()) == []
+    left = {row.text for row in remove_passages(docs, passages).where("doc_id >= 599").collect()}
+    assert {"an unrelated second text", "another one", " "} < left
+
+
+def repeats_by_table(words: list[str], source: list[str]) -> bool:
+    """Whether any 50 or more words that begin and end with three of the source's are within a fifth of edits of it."""
+    equal = np.equal.outer(np.array(words), np.array(source))
+    anchors = np.zeros_like(equal)
+    anchors[:-2, :-2] = equal[:-2, :-2] & equal[1:-1, 1:-1] & equal[2:, 2:]
+    for start, source_start in zip(*anchors.nonzero()):
+        costs = steps = np.arange(len(source) - source_start + 1)
+        for at in range(start, len(words)):
+            n_words = at - start + 3
+            if n_words >= 50 and (anchors[at, source_start:] & (costs[:-1] <= n_words // 5)).any():
+                return True
+            moved = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + ~equal[at, source_start:]))
+            costs = np.minimum.accumulate(moved - steps) + steps
+    return False
+
+
+def test_recall_against_aligning_every_document_with_every_earlier_one(spark):
+    rng = random.Random(10)
+    origins, texts = [prose(rng, 130).split() for _ in range(12)], []
+    for _ in range(130):
+        start, length = rng.randrange(50), rng.randrange(20, 85)
+        excerpt = edited(rng, " ".join(rng.choice(origins)[start : start + length]), rng.randrange(length // 5))
+        texts.append(f"{prose(rng, 15)} {excerpt} {prose(rng, 15)}".split())
+    expected = {n for n, words in enumerate(texts) if any(repeats_by_table(words, source) for source in texts[:n])}
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert len(expected) >= 15 and expected <= {row.doc_id for row in found}
 
 
 def test_query_finds_every_document_that_repeats_fifty_words(spark, medium):
