@@ -25,7 +25,7 @@ def stored_keys(keys: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """For a block that stores each step: have Spark drop a query's shuffle files when it ends, and not at some later GC.
+    """For a block that stores each step: have Spark drop a query's shuffle files as soon as the query ends.
 
     The setting is taken back afterwards, and a session that has made its own choice keeps it.
     """

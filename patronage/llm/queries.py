@@ -91,7 +91,8 @@ WITH pieces AS (
     JOIN counts rests ON rests.lang = cuts.lang AND rests.phrase = rest
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored
 QUALIFY rank <= 2000
 """

@@ -10,7 +10,7 @@ MAX_SIEVE_BITS = 1 << 28
 
 
 def as_sieve(hashes: DataFrame, n_bits: int) -> np.ndarray:
-    """Mark each ``hash`` among a power of two of bits. Executors put the words together, and only those are collected."""
+    """Mark each ``hash`` among a power of two of bits. Only the finished words of the bitmap are collected."""
     bits = hashes.selectExpr(f"shiftright(hash & {n_bits - 1}, 6) AS word", "shiftleft(1L, int(hash & 63)) AS bit")
     words, sieve = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow(), np.zeros(n_bits // 64, np.int64)
     sieve[words["word"].to_numpy()] = words["bits"].to_numpy()

@@ -114,12 +114,14 @@ def test_query_flags_the_documents_that_hold_an_item(spark, medium):
 
 def test_short_items_and_scripts_without_spaces_are_found_as_by_a_plain_search(spark):
     rng = random.Random(18)
-    items = [" ".join(f"w{n}x{at}" for at in range(2 + n % 4)) for n in range(20)] + ["哪一条河流是世界上最长的", "แม่น้ำโขง", "长江口"]
+    items = [" ".join(f"w{n}x{at}" for at in range(2 + n % 4)) for n in range(20)]
+    items += ["哪一条河流是世界上最长的", "แม่น้ำโขง", "长江口"]
     texts = [f"{prose(rng, rng.randrange(40))} {item.upper()}" for item in items[:20]] + items[:20:3]
     texts += [*items[3].rsplit(" ", 1), "老师问：哪一条河流是世界上最长的？𠀀大家都笑了。", "ไปแม่น้ำโขงกัน", "在长江口上", "长在江口"]
     expected = {(row, n) for row, text in enumerate(texts) for n, item in enumerate(items) if item in text.lower()}
+    docs = documents(spark, enumerate(texts), 1)
     for benchmark in (items, items[:20]):
-        rows = find_leaks(documents(spark, enumerate(texts), 1), small_frame(spark, enumerate(benchmark), ITEMS)).collect()
+        rows = find_leaks(docs, small_frame(spark, enumerate(benchmark), ITEMS)).collect()
         found = {(row.doc_id, leak.item_id): leak.overlap for row in rows for leak in row.leaks}
         assert found == {pair: 1.0 for pair in expected if pair[1] < len(benchmark)}
 

@@ -25,7 +25,7 @@ def corpus() -> list[tuple]:
     sources = ["web"] * 14 + ["Z", "é", "～", "\U0001f600", "", None]
     rows = [(number, rng.choice(sources), prose(rng, rng.randrange(1, 60))) for number in range(400)]
     rows += [(400, "web", prose(rng, 30_000)), (None, "Z", "a b\tc\x0bd\r\n e\x1ff "), (7, "Z", "same id")]
-    return [*rows, (401, "silent", None), (402, "silent", " \n"), (403, "Z", ""), *[(404, "web", "over and over")] * 200]
+    return [*rows, (401, "silent", None), (402, "silent", " \n"), (403, "Z", ""), *[(404, "web", "on and on")] * 200]
 
 
 def size_of(text: str | None) -> int:

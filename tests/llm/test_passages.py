@@ -162,7 +162,8 @@ def test_rare_and_frequent_seeds_meet_their_first_occurrence(spark):
     for doc_id, words in sorted((doc_id, text.split()) for doc_id, text in texts.items()):
         for at in range(len(words) - 3):
             occurrences[tuple(words[at : at + 4])].append((doc_id, at))
-    expected = [(*place, *places[0]) for places in occurrences.values() if places[0][0] < places[-1][0] for place in places]
+    shared = [places for places in occurrences.values() if places[0][0] < places[-1][0]]
+    expected = [(*place, *places[0]) for places in shared for place in places]
     found = Shared.of(shared_seeds(documents(spark, texts.items()), 4, 1, 0).toArrow())
     firsts = list(zip(found.sources, found.positions + found.shifts))
     assert sorted((*place, *first) for *place, first in zip(found.docs, found.positions, firsts)) == sorted(expected)
@@ -182,7 +183,7 @@ def test_holders_of_a_common_line_are_ruled_out_without_an_alignment():
 
 def test_runs_of_one_word_in_many_documents_and_a_second_text_under_an_id(spark):
     rng = random.Random(9)
-    texts = {n: " ".join(f"{'the ' * rng.randrange(20, 70)}{f'own{n}x{k} ' * 30}" for k in range(3)) for n in range(600)}
+    texts = {n: " ".join("the " * rng.randrange(20, 70) + f"own{n}x{k} " * 30 for k in range(3)) for n in range(600)}
     docs = documents(spark, [*texts.items(), (599, "an unrelated second text"), (600, texts[0]), (600, "another one")])
     passages = repeated_passages(docs)
     assert uncovered_repeats(texts, passages.collect()) == []

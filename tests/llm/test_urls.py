@@ -74,12 +74,14 @@ def split_plainly(url: str | None) -> tuple[str, str]:
 def test_query_equals_plain_python_on_the_whole_table(spark, medium):
     def grams_of(host: str, path: str) -> set[tuple[str, str]]:
         marked = ("host", f"^{host}$"), ("path", f"^{path}$")
-        return {(part, text[at : at + n]) for part, text in marked for n in (3, 4, 5) for at in range(len(text) - n + 1)}
+        return {(part, of[at : at + n]) for part, of in marked for n in (3, 4, 5) for at in range(len(of) - n + 1)}
 
     pages = spark.read.parquet(f"{medium}/pages.parquet").select("page_id", "url")
-    model, places = fit_url_model(apply_rules(pages, queries.URL_RULES)), {i: split_plainly(u) for i, u in pages.collect()}
-    grams = small_frame(spark, set().union(*(grams_of(*place) for place in places.values())), "part string, gram string")
-    buckets = dict(grams.selectExpr("(part, gram)", f"pmod(hash(xxhash64(part, gram)), {len(model.weights)})").collect())
+    model = fit_url_model(apply_rules(pages, queries.URL_RULES))
+    places = {page_id: split_plainly(url) for page_id, url in pages.collect()}
+    grams = {gram for place in places.values() for gram in grams_of(*place)}
+    bucket = f"pmod(hash(xxhash64(part, gram)), {len(model.weights)})"
+    buckets = dict(small_frame(spark, grams, "part string, gram string").selectExpr("(part, gram)", bucket).collect())
     for row in queries.url_verdicts(spark, medium).collect():
         host, path = places.pop(row.page_id)
         margin = model.intercept + sum(model.weights[at] for at in {buckets[gram] for gram in grams_of(host, path)})
