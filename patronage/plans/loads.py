@@ -105,10 +105,18 @@ def load_star(staged: Tables, warehouse: Warehouse, policy: LoadPolicy = DEFAULT
 
 
 def replace_guarded(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Replace one table of the star schema by the caller's own rows, unless they break one of its constraints."""
-    draft = warehouse.star[name].draft(stamped(rows))
+    """Replace one table of the star schema by the caller's own rows, unless they break one of its constraints.
+
+    The keys are the caller's too. The tables that refer to this one are emptied unless every stored id keeps its key.
+    """
+    table = warehouse.star[name]
+    draft = table.draft(stamped(rows))
     enforce(warehouse.star, **{name: draft.read()})
-    publish_all([draft])
+    id_and_key = table.read().columns[:2] if table.exists() else []
+    if id_and_key and table.read().join(draft.read(), id_and_key, "left_anti").isEmpty():
+        draft.publish()
+    else:
+        publish_all([draft])
 
 
 def validate(staged: Tables, warehouse: Warehouse) -> GateReport:

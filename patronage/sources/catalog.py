@@ -42,7 +42,7 @@ class Catalog:
         self._entered: dict[str, str] = {}
 
     def sql(self, statement: str, parameters: Mapping[str, object] | Sequence[object] | None = None) -> DataFrame:
-        """Run Spark SQL on the tables as they are now. Values for ``:name`` or ``?`` are bound as data, never as SQL."""
+        """Run Spark SQL on the tables as they are now. Values for ``:name`` or ``?`` are data, never SQL."""
         with _current_database:
             self.refresh()
             before = self.spark.catalog.currentDatabase()

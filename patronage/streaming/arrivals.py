@@ -49,7 +49,7 @@ class Arrivals:
 
         def run(rows: DataFrame, batch: int) -> None:
             if times_emptied() != at_start:
-                raise StaleKeysError(f"A reload has emptied {targets[0].name}; start its stream again with the new keys")
+                raise StaleKeysError(f"A reload has emptied {targets[0].name}; restart its stream with the new keys")
             # Set on the stream's own copy of the session. Otherwise what a step caches keeps every shuffle partition,
             # and a small batch is written as hundreds of files.
             rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")

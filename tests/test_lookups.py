@@ -72,7 +72,8 @@ def test_keys_that_are_no_integers_are_joined(spark):
 def test_one_sale_is_found_in_a_small_share_of_both_facts(spark, star, tmp_path):
     [sale_id] = spark.sql("SELECT xxhash64(100000L, 0)").first()
     with scanned_rows(spark, tmp_path) as scanned:
-        found = text_rows(receipts.find_sales(star, [sale_id, sale_id]), "customer_key n_returns units_returned refunds")
+        receipt = receipts.find_sales(star, [sale_id, sale_id])
+        found = text_rows(receipt, "customer_key n_returns units_returned refunds")
     assert found == ["300000|2|2|4.00", "300001|0|0|0.00", "300002|2|2|4.00"]
     assert all(0 < rows_from(scanned, f"/{name}/") <= N_ROWS / 20 for name in ("fact_sales", "fact_returns"))
     assert receipts.find_sales(star, [12345]).isEmpty() and receipts.find_sales(star, []).isEmpty()
