@@ -19,7 +19,6 @@ from patronage.plans import dashboard, increments, loads, marts, receipts, recov
 from patronage.plans.queries import customers, lifetime, quality, sales, segments, star, warehouse
 from patronage.plans.refresh import PHASES, refresh
 from patronage.runtime import start_session
-from patronage.sources.catalog import Catalog
 from patronage.sources.database import Database
 from patronage.sources.tables import ParquetFolder
 from patronage.sources.text_dump import TextDump
@@ -73,7 +72,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a SQL query on the stored tables."""
-    return _deliver(Catalog(Warehouse(spark, options.target)).sql(options.statement, options.parameters), options)
+    return _deliver(Warehouse(spark, options.target).catalog.sql(options.statement, options.parameters), options)
 
 
 def _sale(spark: SparkSession, options: argparse.Namespace) -> bool:

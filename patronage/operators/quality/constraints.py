@@ -55,9 +55,10 @@ def unique(table: str, *columns: str) -> list[Constraint]:
     return [Constraint("unique", column, Duplicates(table, column)) for column in columns]
 
 
-def foreign_keys(table: str) -> list[Constraint]:
-    """The declared links of a table. They are mandatory: a null key breaks one just as an unknown key does."""
-    return [Constraint("foreign_key", key, Orphans(table, key, parent)) for key, parent in FOREIGN_KEYS[table].items()]
+def foreign_keys(table: str, **parents: str) -> list[Constraint]:
+    """Mandatory links, by default those declared for the table: a null key breaks one just as an unknown key does."""
+    parents = parents or FOREIGN_KEYS[table]
+    return [Constraint("foreign_key", column, Orphans(table, column, parent)) for column, parent in parents.items()]
 
 
 # What the source must satisfy for every row to fit the star schema, with the widths of its text columns.

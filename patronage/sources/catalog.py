@@ -15,11 +15,14 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 from threading import Lock
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from patronage.runtime import concurrently
-from patronage.sources.warehouse import Table, Warehouse
+
+if TYPE_CHECKING:
+    from patronage.sources.warehouse import Table, Warehouse
 
 _FROM_DATE_KEY = {
     "year": "smallint(date_key div 10000)",

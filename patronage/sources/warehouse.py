@@ -17,13 +17,14 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.runtime import concurrently, materialize, observing, scratch_folder, scratch_scope
+from patronage.sources.catalog import Catalog
 from patronage.sources.filesystem import SharedPath
 from patronage.sources.layouts import LAYOUTS, LOT, Layout
 from patronage.sources.lookups import KeySet
@@ -275,6 +276,14 @@ class Warehouse:
         """The staged, star and mart tables under one roof."""
         return Combined(self.marts, self.staging, self.star)
 
+    @cached_property
+    def catalog(self) -> Catalog:
+        return Catalog(self)
+
+    def sql(self, statement: str, /, **parameters: object) -> DataFrame:
+        """Run Spark SQL with ``:name`` parameters on the stored tables as they are now."""
+        return self.catalog.sql(statement, parameters)
+
     def keyed_table(self, name: str) -> Table:
         """A dimension, fact or mart, whether or not it has been loaded."""
         return (self.star if name.startswith(("dim_", "fact_")) else self.marts)[name]

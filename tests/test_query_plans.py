@@ -14,6 +14,7 @@ from patronage.plans import dashboard, loads
 from patronage.plans.queries import customers, lifetime, sales, warehouse
 from patronage.plans.views import SourceViews
 from patronage.runtime import materialize
+from patronage.sources import lookups
 from patronage.sources.tables import Combined, source_folder
 from patronage.sources.warehouse import Warehouse
 from patronage.streaming.lookups import LineLookup
@@ -89,12 +90,13 @@ def test_the_gate_scans_the_sales_fact_twice_and_shuffles_its_keys_once(spark, c
     assert len(re.findall(r"Exchange hashpartitioning\(link#\d+, key", plan)) == 1 and "Join" not in plan
 
 
-def test_a_micro_batch_shuffles_neither_headers_nor_products_nor_customers(spark, small):
+def test_a_micro_batch_shuffles_neither_headers_nor_products_nor_customers(spark, small, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_RANGES", 8)
     views = SourceViews.of_folder(spark, small)
     lookup = LineLookup(views.read("src_sale"), views.dimensions)
     steps = final_plan(lookup.screen(views.read("src_sale_item"))).splitlines()
-    static = [at for at, step in enumerate(steps) if "FileScan" in step and "src_sale_item" not in step]
-    assert len(static) == 2
+    static = [at for at, step in enumerate(steps) if "FileScan" in step and "/buckets-" in step]
+    assert len(static) == 2 and not re.search(r"src_(sale|customer|product)\.parquet", "".join(steps))
     for at in static:
         above = next(step for step in reversed(steps[:at]) if re.search("Join|Exchange", step))
         assert "Bucketed: true" in steps[at] and "LeftSemi" in above
