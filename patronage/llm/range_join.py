@@ -6,7 +6,8 @@ for a partner. A cell then joins its residents with each other and with its visi
 so every pair is compared at most once and no link is missed. Cells are cut into blocks of bounded size, one task per
 pair of blocks, and equal vectors are one node from the start.
 
-How much is pruned depends on the data: vectors spread evenly over many dimensions lie near most borders.
+How much is pruned depends on the data: vectors spread evenly over many dimensions lie near most borders, so that more
+cells only mean more copies. The number of pivots is therefore chosen by the pruning that a sample shows.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import list_column, offsets_of
+from patronage.llm.frames import releasing_shuffles
 from patronage.llm.groups import FINDINGS, label_groups, summarize_links
-from patronage.runtime import materialize, small_frame
+from patronage.runtime import materialize, scratch_scope, small_frame
 
 BLOCK_ROWS = 16_384
 MAX_PIVOTS = 1024
 _SAMPLE_PER_PIVOT = 8
+_TRIAL_ROWS = 2048
 _PAIRS_AT_ONCE = 1 << 21
+# Sending a row to a task takes about as long as this many comparisons.
+_PAIRS_PER_COPY = 2000
 # Bounds are widened by this much, so that rounding can only add comparisons.
 _SLACK = 1e-6
 
@@ -40,16 +45,27 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, block_row
     other and share their verdict; a row with a null id is kept only if its group has no id at all. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    vector = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.when(_has_direction(vector), vector).alias("vector"))
-    distinct = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    findings = small_frame(vectors.sparkSession, [], FINDINGS)
-    for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
-        findings = findings.union(_join_cells(nodes.where(F.size("vector") == length), count, threshold, block_rows))
-    members = rows.join(nodes, "vector", "left").select("vec_id", "node", "copies")
+    spark, rows = vectors.sparkSession, _fingerprinted(vectors)
+    with releasing_shuffles(spark), scratch_scope(spark) as keep:
+        equal = rows.dropna(subset="vector").groupBy("fingerprint")
+        distinct = equal.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+        found = small_frame(spark, [], FINDINGS)
+        for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
+            found = found.union(_join_cells(nodes.where(F.size("vector") == length), count, threshold, block_rows))
+        findings, names = keep(found), keep(nodes.drop("vector"))
+    members = rows.join(names, "fingerprint", "left").select("vec_id", "node", "copies")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return label_groups(members, materialize(findings), "vec_id").select("vec_id", "n_links", "component_id", kept)
+    return label_groups(members, findings, "vec_id").select("vec_id", "n_links", "component_id", kept)
+
+
+def _fingerprinted(vectors: DataFrame) -> DataFrame:
+    """Each usable vector with a 128-bit hash that stands for it in joins. Floats are widened only inside the tasks."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.when(_has_direction(vector), vector).alias("vector"))
+    halves = (F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low"))
+    return rows.withColumn("fingerprint", F.struct(*halves))
 
 
 def _has_direction(vector: Column) -> Column:
@@ -59,7 +75,7 @@ def _has_direction(vector: Column) -> Column:
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two, which changes no cosine and keeps its squares in range."""
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    rows = vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None])
 
 
@@ -71,16 +87,32 @@ def _distances(cosines: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
-def choose_pivots(nodes: DataFrame, n_nodes: int) -> np.ndarray:
-    """Pivots far from each other, by farthest-first traversal of a bounded sample. They affect only the cost."""
-    n_pivots = min(MAX_PIVOTS, math.ceil(math.sqrt(n_nodes) / 16))
-    sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots * _SAMPLE_PER_PIVOT).toArrow()
-    points = _unit(_matrix(sample["vector"].combine_chunks()))
-    chosen, closeness = [0], points @ points[0]
-    while len(chosen) < n_pivots:
+def _most_pivots(n_nodes: int) -> int:
+    return min(MAX_PIVOTS, math.ceil(math.sqrt(n_nodes) / 16))
+
+
+def _sample(nodes: DataFrame, n_nodes: int) -> np.ndarray:
+    size = max(_TRIAL_ROWS, _most_pivots(n_nodes) * _SAMPLE_PER_PIVOT)
+    return _unit(_matrix(nodes.orderBy("fingerprint").limit(size).toArrow()["vector"].combine_chunks()))
+
+
+def choose_pivots(sample: np.ndarray, n_nodes: int, radius: float, block_rows: int = BLOCK_ROWS) -> np.ndarray:
+    """Pivots far from each other, by farthest-first traversal of some unit vectors. They affect only the cost.
+
+    Of the first 2, 4, 8, ... of them, those are taken that promise the cheapest join of ``n_nodes`` such vectors.
+    """
+    chosen, closeness = [0], sample @ sample[0]
+    while len(chosen) < _most_pivots(n_nodes):
         chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, points @ points[chosen[-1]])
-    return points[chosen]
+        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
+
+    def cost(pivots: np.ndarray) -> float:
+        homes, visits = cells_of(sample[:_TRIAL_ROWS], pivots, radius)
+        counts = np.stack([np.bincount(homes, minlength=len(pivots)), visits.sum(axis=0)]) * (n_nodes / len(homes))
+        (residents, visitors), (own, more) = counts, np.ceil(counts / block_rows)
+        return _PAIRS_PER_COPY * (residents @ (own + more) + visitors @ own) + residents @ (residents / 2 + visitors)
+
+    return min((sample[chosen[: 2 << power]] for power in range(len(chosen).bit_length())), key=cost)
 
 
 def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +129,8 @@ def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.
 
 
 def _join_cells(nodes: DataFrame, n_nodes: int, threshold: float, block_rows: int) -> DataFrame:
-    pivots, radius = choose_pivots(nodes, n_nodes), _distances(threshold) + _SLACK
+    radius = _distances(threshold) + _SLACK
+    pivots = choose_pivots(_sample(nodes, n_nodes), n_nodes, radius, block_rows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = _PAIRS_AT_ONCE // len(pivots)
@@ -116,9 +149,10 @@ def _join_cells(nodes: DataFrame, n_nodes: int, threshold: float, block_rows: in
         nothing = summarize_links(*names, sides[0][:0], sides[1][:0])
         return pa.Table.from_batches([nothing, *(summarize_links(*names, *some) for some in links)])
 
-    schema = "node bigint, copies bigint, vector array<double>, home bigint, cells array<bigint>"
-    placed = materialize(nodes.select("node", "copies", "vector").mapInArrow(place, schema))
-    return _block_pairs(placed, block_rows).groupBy("cell", "first", "second").applyInArrow(compare, FINDINGS)
+    schema = f"node bigint, copies bigint, vector {dict(nodes.dtypes)['vector']}, home bigint, cells array<bigint>"
+    placed = nodes.select("node", "copies", "vector").mapInArrow(place, schema)
+    tasks = _block_pairs(materialize(placed), block_rows).groupBy("cell", "first", "second")
+    return tasks.applyInArrow(compare, FINDINGS)
 
 
 def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:

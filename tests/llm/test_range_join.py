@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from patronage.llm import queries
-from patronage.llm.range_join import cells_of, near_duplicate_vectors
+from patronage.llm.range_join import cells_of, choose_pivots, near_duplicate_vectors
 from patronage.runtime import small_frame
 from tests.llm.brute_force import groups_of
 from tests.llm.corpora import with_clutter
@@ -39,6 +39,27 @@ def test_only_vectors_near_a_border_are_replicated():
     assert homes.tolist() == [0, 0, 1, 1] and visits.nonzero()[0].tolist() == [2]
 
 
+def test_many_pivots_are_taken_only_where_they_prune():
+    rng = np.random.default_rng(9)
+    even = rng.normal(size=(2048, 64))
+    clustered = np.repeat(rng.normal(size=(32, 64)), 64, axis=0) + even / 20
+    few, many = (
+        len(choose_pivots(points / np.linalg.norm(points, axis=1)[:, None], 500_000, radius=0.45))
+        for points in (even, clustered)
+    )
+    assert few <= 16 and many >= 32
+
+
+def test_floats_are_compared_in_double_precision(spark):
+    rng = np.random.default_rng(10)
+    angles = np.append(0, math.acos(0.9) + rng.uniform(-2e-7, 2e-7, 200))
+    points = (np.column_stack([np.cos(angles), np.sin(angles)]) * rng.uniform(1, 2, (201, 1))).astype(np.float32)
+    vectors = small_frame(spark, enumerate(points.tolist()), "vec_id bigint, embedding array<float>")
+    expected = all_pairs(list(range(201)), points.astype(np.float64), 0.9)
+    assert 50 < min(expected)[1] < 150
+    assert Counter(map(tuple, near_duplicate_vectors(vectors).collect())) == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(useless, start=100), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, 1.0]), (2, [1e-300, -0.0])]
