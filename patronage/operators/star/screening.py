@@ -54,6 +54,12 @@ def rejected(screened: DataFrame, original_columns: Sequence[str]) -> DataFrame:
     return screened.where("reason IS NOT NULL").select(*original_columns, "reason")
 
 
+def repeated(tally: DataFrame, row: str, at_once: int = 10_000) -> DataFrame:
+    """The fields of each ``row`` struct ``count`` times, in portions, so that no array holds all copies of a row."""
+    portions = tally.select(row, "count", F.explode(F.sequence(F.lit(1), "count", F.lit(at_once))).alias("first"))
+    return portions.select(F.inline(F.array_repeat(row, F.expr(f"int(least(count - first + 1, {at_once}))"))))
+
+
 def with_surrogate_key(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Key the accepted rows 1..n. Any rejected rows sort after them, so one sort serves table and quarantine."""
     rejected_last = [F.col("reason").isNotNull()] if "reason" in rows.columns else []

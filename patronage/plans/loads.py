@@ -22,7 +22,14 @@ from patronage.operators.ordering import number_counted_rows
 from patronage.operators.quality.constraints import enforce
 from patronage.operators.quality.gate import GateReport, run_checks
 from patronage.operators.star import dimensions, facts
-from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accepted, rejected, with_surrogate_key
+from patronage.operators.star.screening import (
+    DEFAULT_POLICY,
+    LoadPolicy,
+    accepted,
+    rejected,
+    repeated,
+    with_surrogate_key,
+)
 from patronage.plans.views import SourceViews
 from patronage.runtime import concurrently, materialize, scratch_scope
 from patronage.sources.schemas import FOREIGN_KEYS, SOURCE_TABLES, dependents_of, source_columns
@@ -188,7 +195,7 @@ class _StarLoad:
         line = F.struct(*items.columns, "reason")
         fates = F.when(loads, self._hour).alias("hour"), F.when(~loads, line).alias("line")
         tally = materialize(facts.screen_lines(items, self.views.read("src_sale"), members).groupBy(*fates).count())
-        refused = tally.where("hour IS NULL").selectExpr("inline(array_repeat(line, int(count)))")
+        refused = repeated(tally.where("hour IS NULL"), "line")
         _, loading = concurrently(
             self.spark, partial(self._reject, "fact_sales", refused), tally.select("hour", "count").dropna().toArrow
         )

@@ -13,7 +13,7 @@ from patronage.operators.reports.sales import customer_orders
 from patronage.operators.segments.features import TooFewBuyersError
 from patronage.operators.star.dimensions import calendar
 from patronage.operators.star.facts import orders_of_lines
-from patronage.operators.star.screening import LoadPolicy
+from patronage.operators.star.screening import LoadPolicy, repeated
 from patronage.plans import loads, saved
 from patronage.plans.queries import lifetime, sales, segments, star
 from patronage.plans.views import SourceViews
@@ -28,6 +28,12 @@ def stored(spark, corner_shop):
     return loads.load_star(source_folder(spark, corner_shop), Warehouse.in_scratch(spark))
 
 
+def test_counted_rows_come_back_as_often_whatever_the_portions(spark):
+    tally = spark.range(1, 8).selectExpr("named_struct('copies', id) AS line", "id AS count")
+    rows = repeated(tally, "line", at_once=3).collect()
+    assert sorted(row.copies for row in rows) == [count for count in range(1, 8) for _ in range(count)]
+
+
 def test_names_skip_null_and_empty_parts(stored):
     assert text_rows(stored.star.read("dim_customer"), "customer_key full_name") == ["1|Ana Ruiz", "2|Luis Mora", "3|"]
 
