@@ -7,8 +7,8 @@
 4. Roots with a common key and compatible size ranges are paired by a join, and tasks traverse each pair of trees.
 
 Every pair of nodes belongs to one pair of tiles, so no link is counted twice, and a large group of near copies is
-spread over many tasks. Counting its links still takes time with the square of its size. Dropping duplicates needs no
-count, so there such a group is connected first, in linear time, and never compared with itself again.
+spread over many tasks. Counting its links still takes time with the square of its size. Where no count is asked
+for, such a group is connected first, in linear time, and never compared with itself again.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -64,8 +64,10 @@ class Similarity:
         return np.minimum(self.least_overlap(size), 8 + size // 25)
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS, count_links: bool = True
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle has them all as
     its only shingle. A null, empty or blank text has none and links with nothing. ``component_id`` is the smallest id
@@ -73,7 +75,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), tile_se
     are copies of each other; rows that share only an id, or have a null id, are judged each by its own text. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    return _groups(docs, similarity, tile_sets, _all_links).select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = _groups(docs, similarity, tile_sets, _all_links if count_links else _connecting_links)
+    return groups.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(

@@ -116,7 +116,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked at a Jaccard similarity of 0.85 on four-word shingles."""
-    return jaccard.jaccard_join(ParquetFolder(spark, folder).read("documents"), jaccard.Similarity(4, 0.85))
+    docs = ParquetFolder(spark, folder).read("documents")
+    return jaccard.jaccard_join(docs, jaccard.Similarity(4, 0.85), count_links=False)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
