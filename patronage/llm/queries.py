@@ -185,10 +185,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict: that of ``URL_RULES``, or else that of a model taught by the pages that the rules decide."""
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict: that of ``URL_RULES``, or else that of a model taught by rows of ``url`` and ``verdict``.
+
+    Without such ``labelled`` rows, the model learns from the pages that the rules decide, and so knows only the rules.
+    """
     pages = ParquetFolder(spark, folder).read("pages")
-    model = urls.fit_url_model(urls.apply_rules(pages, URL_RULES))
+    model = urls.fit_url_model(urls.apply_rules(pages, URL_RULES) if labelled is None else labelled)
     return urls.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

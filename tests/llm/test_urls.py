@@ -65,6 +65,17 @@ def test_query_judges_every_page_and_its_model_agrees_with_the_rules(spark, medi
     assert sum((row.block_score >= 0.5) == (row.verdict == "block") for row in ruled) >= 0.98 * len(ruled) > 0
 
 
+def test_query_learns_from_given_labels_and_still_obeys_the_rules(spark, medium):
+    pages = spark.read.parquet(f"{medium}/pages.parquet").select("page_id", "url")
+    truth = {page_id: (url, "block" if "/fr/" in url else "allow") for page_id, url in pages.collect()}
+    labelled = small_frame(spark, [label for page_id, label in truth.items() if page_id % 2], LABELLED)
+    verdicts = {row.page_id: row.verdict for row in queries.url_verdicts(spark, medium, labelled).collect()}
+    ruled = {row.page_id: row.verdict for row in apply_rules(pages, queries.URL_RULES).collect() if row.rule}
+    held_out = [page_id for page_id in truth if page_id % 2 == 0 and page_id not in ruled]
+    assert ruled.items() <= verdicts.items() and {truth[page_id][1] for page_id in held_out} == {"allow", "block"}
+    assert sum(verdicts[page_id] == truth[page_id][1] for page_id in held_out) >= 0.98 * len(held_out)
+
+
 def split_plainly(url: str | None) -> tuple[str, str]:
     address = "".join(takewhile(lambda character: character not in "?#", (url or "").partition("://")[2]))
     host, slash, path = address.partition("/")
