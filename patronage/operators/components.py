@@ -28,22 +28,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). Neighbours are aggregated to their minimum and never gathered, so a node may have any degree.
     """
     edges = materialize(edges.distinct())
-    while not _only_stars(edges):
-        shortcuts = _lowest_root(edges).withColumnRenamed("node", "root")
+    while most_roots := (knots := _knots(edges)).agg(F.max("n_roots")).first()[0]:
+        shortcuts = knots.where("is_root").select(F.col("node").alias("root"), "lowest")
         raised = edges.join(shortcuts, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
-        raised = materialize(raised)
-        lowest = raised.groupBy("node").agg(F.min("root").alias("lowest"))
-        others = raised.join(lowest, "node").where("root != lowest").select("root", "lowest")
-        edges = materialize(lowest.union(others).toDF("node", "root").distinct())
+        edges = materialize(raised)
+        # In a forest, the small-star step would change nothing.
+        if most_roots > 1:
+            lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+            others = edges.join(lowest, "node").where("root != lowest").select("root", "lowest")
+            edges = materialize(lowest.union(others).toDF("node", "root").distinct())
     return edges
 
 
-def _lowest_root(edges: DataFrame) -> DataFrame:
-    """Stored, because Spark splits a hot key of a join only if neither side comes straight from an aggregation."""
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+def _knots(edges: DataFrame) -> DataFrame:
+    """The nodes that have two roots, or have one and are one, with their ``lowest``. Without them, all are stars.
 
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, or has one and is one."""
-    ends = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (node, has_root, is_root)")
-    return ends.groupBy("node").agg((F.sum("has_root") + F.max("is_root")).alias("roles")).where("roles > 1").isEmpty()
+    They are stored, because Spark splits a hot key of a join only if neither side comes straight from an aggregation.
+    """
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+    roles = F.count("root").alias("n_roots"), F.bool_or(F.isnull("root")).alias("is_root")
+    nodes = ends.groupBy("node").agg(F.min("root").alias("lowest"), *roles)
+    return materialize(nodes.where("n_roots + int(is_root) > 1"))
