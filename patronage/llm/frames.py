@@ -19,7 +19,11 @@ def stored_keys(keys: DataFrame) -> DataFrame:
 
     That spares the texts on the other side a shuffle. A larger table is joined the usual way, with the same result.
     """
-    stored = materialize(keys)
+    return broadcast_if_few(materialize(keys))
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """As :func:`stored_keys`, for a few numeric columns of a table that is stored already."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import list_column, mix, offsets_of, ranges, struct_column
-from patronage.llm.frames import stored_keys, unused_name
+from patronage.llm.frames import broadcast_if_few, stored_keys, unused_name
 from patronage.llm.groups import FINDINGS, label_groups, summarize_links
 from patronage.llm.signature_tree import similar_sets
 from patronage.llm.texts import Texts, map_texts, valid_text
@@ -114,7 +114,7 @@ def _all_links(rows: DataFrame, keyed: DataFrame, similarity: Similarity, tile_s
     placed = _place_in_tiles(keyed, tile_sets)
     roots = _roots(placed)
     pairs = _compatible(roots.alias("a").join(roots.alias("b"), "key").where("a.tile < b.tile"), similarity)
-    return _traverse_tiles(_fill_tiles(rows, placed), pairs, similarity)
+    return _traverse_tiles(_fill_tiles(rows, placed, F.lit(True)), pairs, similarity)
 
 
 def _connecting_links(rows: DataFrame, keyed: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
@@ -126,7 +126,8 @@ def _connecting_links(rows: DataFrame, keyed: DataFrame, similarity: Similarity,
     placed = _place_in_tiles(keyed, tile_sets)
     spread = placed.where("n_tiles > 1")
     with_first = spread.select("tile", _tile_id(F.lit(0))).toDF("left_tile", "right_tile").distinct()
-    early = _traverse_tiles(_fill_tiles(rows, spread), with_first.where("left_tile != right_tile"), similarity)
+    tiles = _fill_tiles(rows, spread, F.col("tile") == _tile_id(F.lit(0)))
+    early = _traverse_tiles(tiles, with_first.where("left_tile != right_tile"), similarity)
 
     connected = connected_components(early.where("root < node").select("node", "root"))
     sizes = connected.join(spread, "node").groupBy("root").agg(F.sum(_room()).alias("room"))
@@ -141,7 +142,9 @@ def _connecting_links(rows: DataFrame, keyed: DataFrame, similarity: Similarity,
     reaching = of_crowds.join(rivals, "key").where("anchor < rival").alias("a")
     between = reaching.join(of_crowds.withColumnRenamed("anchor", "rival").alias("b"), ["key", "rival"])
     pairs = _compatible(loose, similarity).union(_compatible(between, similarity))
-    return early.union(_traverse_tiles(_fill_tiles(rows, placed), pairs, similarity))
+    later = _traverse_tiles(_fill_tiles(rows, placed, F.col("anchor") >= 0), pairs, similarity)
+    # The early links go on as the stars that they were reduced to, and their findings only for the counts.
+    return later.union(connected.withColumn("n_links", F.lit(0))).union(early.withColumn("root", F.col("node")))
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,8 +216,9 @@ def _tile_id(number: Column) -> Column:
 
 def _place_in_tiles(keyed: DataFrame, tile_sets: int) -> DataFrame:
     """Deal the nodes of each anchor into as many tiles as they fill."""
-    needs = materialize(keyed.groupBy("anchor").agg(F.ceil(F.sum(_room()) / tile_sets).alias("n_tiles")))
-    return materialize(keyed.join(needs, "anchor").withColumn("tile", _tile_id(F.pmod(F.xxhash64("node"), "n_tiles"))))
+    needs = keyed.groupBy("anchor").agg(F.ceil(F.sum(_room()) / tile_sets).alias("n_tiles"))
+    sized = keyed.join(materialize(needs.where("n_tiles > 1")), "anchor", "left").fillna({"n_tiles": 1})
+    return materialize(sized.withColumn("tile", _tile_id(F.pmod(F.xxhash64("node"), "n_tiles"))))
 
 
 def _roots(placed: DataFrame) -> DataFrame:
@@ -230,12 +234,11 @@ def _compatible(root_pairs: DataFrame, similarity: Similarity) -> DataFrame:
     return root_pairs.where(fits).select("a.tile", "b.tile").toDF("left_tile", "right_tile").distinct()
 
 
-def _fill_tiles(rows: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each tile with the texts of its nodes, which are smaller than their sets."""
-    wanted = stored_keys(placed.select("identity", "node", "copies", "tile"))
-    texts = rows.join(wanted, "identity").dropDuplicates(["node"])
-    leaves = F.collect_list(F.struct("node", "copies", valid_text().alias("text")))
-    return materialize(texts.groupBy("tile").agg(leaves.alias("leaves")))
+def _fill_tiles(rows: DataFrame, placed: DataFrame, meets_itself: Column) -> DataFrame:
+    """Each tile with the texts of its nodes, which are smaller than their sets, and whether to seek links within it."""
+    wanted = broadcast_if_few(placed.select("identity", "node", "copies", "tile", meets_itself.alias("meets_itself")))
+    leaves = F.collect_set(F.struct("node", "copies", valid_text().alias("text")))
+    return materialize(rows.join(wanted, "identity").groupBy("tile", "meets_itself").agg(leaves.alias("leaves")))
 
 
 def _traverse_tiles(tiles: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -250,7 +253,7 @@ def _traverse_tiles(tiles: DataFrame, pairs: DataFrame, similarity: Similarity)
         links = similar_sets(*shingle_sets(Texts.of(texts), similarity.width), len(left), similarity.ratio)
         return summarize_links(nodes.to_numpy(), copies.to_numpy(), *links)
 
-    lefts, rights = tiles.toDF("left_tile", "left"), tiles.toDF("right_tile", "right")
+    lefts, rights = (tiles.select("tile", "leaves").toDF(f"{side}_tile", side) for side in ("left", "right"))
     across = pairs.join(lefts, "left_tile").join(rights, "right_tile").select("left", "right")
-    within = lefts.where(F.size("left") > 1).select("left")
+    within = tiles.where("meets_itself AND size(leaves) > 1").select(F.col("leaves").alias("left"))
     return materialize(across.unionByName(within, allowMissingColumns=True).mapInArrow(traverse, FINDINGS))
