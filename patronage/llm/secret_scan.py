@@ -40,8 +40,9 @@ MIN_CANDIDATE = 12
 # The standard deviation of a credential's log length around that of an example.
 _LENGTH_SPREAD = np.log(1.25)
 _USUAL_BYTES = frozenset(f"{string.ascii_letters}{string.digits}+/_-".encode())
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string()}))
-_SPANS_DDL = "array<struct<kind: string, start: int, end: int, format: string>>"
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string(), "match_start": pa.int32()}
+_SPANS = pa.list_(pa.struct(_SPAN))
+_SPANS_DDL = "array<struct<kind: string, start: int, end: int, format: string, match_start: int>>"
 
 
 @dataclass(frozen=True)
@@ -121,14 +122,14 @@ def _byte_pairs(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return previous << 8 | current
 
 
-def _pattern_matches(texts: Texts) -> Iterator[tuple[int, int, str]]:
-    """Byte spans and kinds. Arrow's automaton first rules out the many texts without a match."""
+def _pattern_matches(texts: Texts) -> Iterator[tuple[int, int, str, int]]:
+    """Each secret's byte span, its kind and the start of its match. Arrow first rules out the many texts with none."""
     for kind, (pattern, least) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts.to_arrow(), pattern)).to_pylist():
             for match in re.compile(pattern).finditer(texts.data.data, *texts.offsets[row : row + 2]):
                 start, end = match.span(match.lastindex)
                 if end - start >= least:
-                    yield start, end, kind
+                    yield start, end, kind, match.start()
 
 
 def matched_credentials(docs: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def matched_credentials(docs: DataFrame) -> DataFrame:
 
     def values(texts: Texts) -> pa.Array:
         found = [[] for _ in range(len(texts))]
-        for start, end, kind in _pattern_matches(texts):
+        for start, end, kind, _ in _pattern_matches(texts):
             value = texts.data[start:end].tobytes().decode()
             found[texts.rows_at(start)].append((kind, value))
             if kind == "hex" and not value.isdigit():
@@ -159,7 +160,7 @@ def learn_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 3
 
     def ordinary_pairs(texts: Texts) -> np.ndarray:
         inside = _inside(texts, joiners).copy()
-        for start, end, _ in _pattern_matches(texts):
+        for start, end, *_ in _pattern_matches(texts):
             inside[start:end] = False
         return _byte_pairs(texts, *_candidates(texts, inside))
 
@@ -181,27 +182,29 @@ def _examples(credentials: DataFrame, max_examples: int) -> Iterator[tuple[str,
 
 
 def _spans(model: SecretModel, texts: Texts) -> pa.Array:
-    found = [(start, KINDS.index(kind), end, None) for start, end, kind in _pattern_matches(texts)]
+    found = [(start, KINDS.index(kind), end, None, first) for start, end, kind, first in _pattern_matches(texts)]
     matched, assigned = np.zeros((2, len(texts.data)), bool)
-    for start, kind, end, _ in found:
+    for start, kind, end, *_ in found:
         matched[start:end] = True
         assigned[start:end] |= KINDS[kind] == "assign"
     inferred = model.likely_secrets(texts, assigned)
-    found += [(start, len(PATTERNS), end, name) for start, end, name in inferred if not matched[start:end].all()]
+    found += [(start, len(PATTERNS), end, name, start) for start, end, name in inferred if not matched[start:end].all()]
     by_row = [[] for _ in range(len(texts))]
     for span in sorted(found):
         by_row[texts.rows_at(span[0])].append(span)
     for row, spans in enumerate(by_row):
         if spans:
-            starts, kinds, ends, names = zip(*spans)
-            places = texts.code_points_before(row, np.array([starts, ends])).tolist()
-            by_row[row] = list(zip((KINDS[kind] for kind in kinds), *places, names))
+            starts, kinds, ends, names, firsts = zip(*spans)
+            starts, ends, firsts = texts.code_points_before(row, np.array([starts, ends, firsts])).tolist()
+            by_row[row] = list(zip((KINDS[kind] for kind in kinds), starts, ends, names, firsts))
     return pa.array(by_row, _SPANS)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``format`` of each, by start and then as in ``KINDS``.
 
+    ``match_start`` is where the whole match begins: at the name of an assigned value, and otherwise at ``start``.
+
     The matches of one pattern are leftmost and do not overlap; those of different kinds may. An inferred secret has
     the kind ``format`` and names its format, and is reported unless the patterns cover it already. A null or empty text
     has no secrets. Every row is scanned on its own, whatever its id and however often it comes; an empty table stays

@@ -29,11 +29,11 @@ def drawn(alphabet: str, length: int) -> str:
     return "".join(RNG.choices(alphabet, k=length))
 
 
-def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in patterns
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -118,13 +118,28 @@ def test_query_equals_the_plain_patterns(spark, medium):
     rows = queries.secret_spans(spark, medium).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = pattern_spans(texts[row.doc_id])
+        spans = pattern_spans(texts[row.doc_id], whole=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("format")] == listed
 
 
+def test_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    # Credentials made up for the test. In the second text, a hexadecimal run ends inside the name.
+    listed = {
+        f'é😀 Token = "{"0a" * 8}" AKIA{"Z9" * 7}': "assign:3:28,hex:12:28,access:30:48",
+        f"{'f' * 15}api_key:{'x' * 12}": "hex:0:16,assign:15:35",
+        f"password={'x' * 11}": "",
+        None: "",
+    }
+    documents(spark, enumerate(listed)).write.parquet(str(tmp_path / "documents.parquet"))
+    for row, spans in zip(sorted(queries.secret_spans(spark, str(tmp_path)).collect()), listed.values(), strict=True):
+        assert row[1:4] == tuple(map(spans.count, ("assign", "access", "hex")))
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("format")) == spans
+
+
 def test_structure_is_learnt_however_deep_in_the_examples_it_lies():
     # A made-up key file with a long fixed header, then digits, and last capitals.
     header = drawn(string.ascii_lowercase[6:], 600)
