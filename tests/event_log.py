@@ -1,4 +1,4 @@
-"""What a block of code reads, according to Spark's event log."""
+"""What a block of code reads and shuffles, according to Spark's event log."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
-    """Once the block has ended, the rows that its Parquet scans decoded, by the description of the scan."""
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Once the block has ended, its events."""
     logs, context, jvm = Path(tempfile.mkdtemp(dir=folder)), spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -22,14 +22,38 @@ def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
     )
     listener.start()
     context.addSparkListener(listener)
-    counts, scans = Counter(), {}
+    events = []
     try:
-        yield counts
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    events = list(map(json.loads, (logs / "block").read_text().splitlines()))
+    events += map(json.loads, (logs / "block").read_text().splitlines())
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[tuple[str, int]]]:
+    """Once the block has ended, the description of each shuffle that ran in it, with the rows that it wrote."""
+    shuffles, counts, exchanges = [], Counter(), {}
+    with logged_events(spark, folder) as events:
+        yield shuffles
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in plans:
+        plans += node["children"]
+        written = (metric for metric in node["metrics"] if metric["name"] == "shuffle records written")
+        exchanges |= {metric["accumulatorId"]: node["simpleString"] for metric in written}
+    for task in (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"):
+        counts.update({each["ID"]: int(each["Update"]) for each in task["Accumulables"] if each["ID"] in exchanges})
+    shuffles += [(exchanges[metric], n_rows) for metric, n_rows in counts.items()]
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
+    """Once the block has ended, the rows that its Parquet scans decoded, by the description of the scan."""
+    counts, scans = Counter(), {}
+    with logged_events(spark, folder) as events:
+        yield counts
     plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     for node in plans:
         plans += node["children"]

@@ -16,6 +16,7 @@ from patronage.llm.chaining import best_predecessors, collinear_chains
 from patronage.llm.contexts import best_credits, may_have_a_partner
 from patronage.llm.passages import PassageRule, remove_passages, repeated_passages
 from patronage.llm.seeds import FREQUENT, Shared, shared_seeds
+from tests.event_log import shuffled_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, with_clutter
 
@@ -149,6 +150,24 @@ def test_an_edited_passage_is_found_though_earlier_excerpts_hold_all_its_seeds(s
     assert pairs == expected, f"{len(pairs & expected)} of {len(expected)}"
 
 
+def test_no_shuffle_of_contexts_outgrows_the_texts_however_common_a_line_is(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(edited_repeats, "HOLDERS_PER_TILE", 8)
+    monkeypatch.setattr(edited_repeats, "MIN_BYTES_PER_TURN", 1, raising=False)
+    rng, line = random.Random(31), [f"notice{n}" for n in range(14)]
+    sources = [[f"w{rng.randrange(10**6)}" for _ in range(150)] for _ in range(40)]
+    # Made-up copies of the first 50 words, so heavily edited near their end that the first chains miss them.
+    copies = [
+        [word if at < 50 and (at < 24 or at % 4) else f"x{rng.randrange(10**6)}" for at, word in enumerate(words)]
+        for words in sources
+    ]
+    texts = [" ".join(words + line) for words in sources + copies]
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        found = repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert sorted((row.doc_id, row.source_doc_id, row.n_words) for row in found) == [(n + 40, n, 50) for n in range(40)]
+    context_bytes = [408 * n_rows for exchange, n_rows in shuffles if "hashpartitioning(cell" in exchange]
+    assert max(context_bytes) < 1.5 * sum(map(len, texts)) < sum(context_bytes)
+
+
 def test_an_empty_table_has_no_passages(spark):
     passages = repeated_passages(documents(spark, []))
     assert passages.collect() == remove_passages(documents(spark, []), passages).collect() == []
