@@ -1,8 +1,8 @@
 """Documents that hold a benchmark item, word for word or paraphrased, found by latent semantic retrieval.
 
 1. Inverse frequencies of words are counted over the passages of the whole corpus.
-2. One randomised SVD factors the TF-IDF matrix of all the benchmark's passages and of a sample of the corpus's, on the
-   benchmark's vocabulary. The benchmark's passages, projected, are the index.
+2. One randomised SVD factors the TF-IDF matrix of all passages of the benchmark and of the corpus, on the benchmark's
+   vocabulary. The benchmark's passages, projected, are the index.
 3. Every passage of every document is projected and searched for by cosine. The index travels to the documents, so the
    search shuffles nothing. A benchmark too large for one index is searched block by block, with the same result.
 4. A candidate is confirmed by the longest common subsequence of words, and by less of it if the answer is there too.
@@ -30,7 +30,7 @@ from patronage.llm.arrays import GOLDEN, list_column, offsets_of, owners_of
 from patronage.llm.frames import unused_name
 from patronage.llm.scripts import spaced_out
 from patronage.llm.sequences import common_subsequence_length
-from patronage.llm.svd import SPARSE_ROW, SparseRows, right_singular_vectors
+from patronage.llm.svd import SPARSE_ROW, SparseRows, stacked_singular_vectors
 from patronage.llm.texts import AT_PUNCTUATION, Texts, map_texts, tally_texts, valid_text
 from patronage.runtime import materialize, observing
 
@@ -57,8 +57,8 @@ class LeakRule:
     An item under ``min_item_words`` is a leak only word for word. Not even then if its words are so few and so common
     that they carry under ``min_item_bits`` together, as "of the" does; any three words carry the default.
 
-    The SVD is fitted to the items and to about ``sample_words`` of the corpus, and keeps ``rank`` dimensions. Beyond
-    ``max_columns`` terms, several share a column. One index holds about ``index_bytes`` of benchmark text.
+    The SVD is fitted to the items and to the whole corpus, and keeps ``rank`` dimensions. Beyond ``max_columns`` terms,
+    several share a column. One index holds about ``index_bytes`` of benchmark text.
     """
 
     min_cosine: float = 0.1
@@ -69,7 +69,6 @@ class LeakRule:
     min_item_words: int = 6
     min_item_bits: float = 12.0
     rank: int = 256
-    sample_words: int = 200_000
     max_columns: int = 1 << 15
     index_bytes: int = 8_000_000
 
@@ -285,7 +284,7 @@ def _item_rows(items: list[np.ndarray], passages: list[ItemPassage], vocabulary:
 
 
 def _latent_basis(
-    items: DataFrame, sample: DataFrame, weight: float, vocabulary: Vocabulary, rule: LeakRule
+    items: DataFrame, docs: DataFrame, weight: float, vocabulary: Vocabulary, rule: LeakRule
 ) -> np.ndarray:
     def item_rows(texts: Texts) -> pa.Array:
         terms = _term_lists(texts)
@@ -293,17 +292,14 @@ def _latent_basis(
         offsets = np.searchsorted([part.item for part in passages], np.arange(len(texts) + 1))
         return list_column(offsets, _item_rows(terms, passages, vocabulary).to_arrow())
 
-    def sample_rows(texts: Texts) -> pa.Array:
-        passages = Passages.overlapping(*_terms(texts))
-        rows = passages.tf_idf(vocabulary)
-        return list_column(passages.offsets, rows._replace(values=rows.values * weight).to_arrow())
+    def corpus_rows(batch: pa.RecordBatch) -> Iterator[SparseRows]:
+        for texts in Texts.of(batch["text"]).slices():
+            rows = Passages.overlapping(*_terms(texts)).tf_idf(vocabulary)
+            yield rows._replace(values=rows.values * weight)
 
-    of_items, of_corpus = (
-        texts.select(F.explode(map_texts(rows, f"array<{SPARSE_ROW}>")).alias("entries"))
-        for texts, rows in ((items, item_rows), (sample, sample_rows))
-    )
-    matrix = materialize(of_corpus.union(of_items).hint("rebalance"))
-    return right_singular_vectors(matrix, vocabulary.n_columns, rule.rank)
+    of_items = items.select(F.explode(map_texts(item_rows, f"array<{SPARSE_ROW}>")).alias("entries"))
+    matrix, corpus = materialize(of_items.hint("rebalance")), docs.select(valid_text().alias("text"))
+    return stacked_singular_vectors(matrix, corpus, corpus_rows, vocabulary.n_columns, rule.rank)
 
 
 def benchmark_indexes(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Iterator[BenchmarkIndex]:
@@ -317,10 +313,8 @@ def benchmark_indexes(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
         return
     idf, n_words = _inverse_frequencies(docs)
     vocabulary = Vocabulary(idf, pa.array(slots), min(len(slots), rule.max_columns))
-    one_in = max(1, math.ceil(n_words / rule.sample_words))
-    sample = materialize(docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).distinct())
-    # The sample weighs no more than the items do, or its topics would take all the dimensions.
-    basis = _latent_basis(items, sample, math.sqrt(min(1, counts.sum() / 2 / rule.sample_words)), vocabulary, rule)
+    # The corpus weighs no more than the items do, or its topics would take all the dimensions.
+    basis = _latent_basis(items, docs, math.sqrt(min(1, counts.sum() / 2 / max(n_words, 1))), vocabulary, rule)
     n_blocks = math.ceil(seen["n_bytes"] / rule.index_bytes)
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()

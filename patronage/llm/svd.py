@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ from patronage.llm.arrays import list_column, offsets_of, struct_column
 SPARSE_ROW = "array<struct<column: int, value: float>>"
 _OVERSAMPLING = 16
 _COLUMNS_PER_BLOCK = 512
+# The share of itself that a basis keeps in a pass, so that directions which the matrix lacks stay as they were drawn.
+_DAMPING = 0.05
 
 
 class SparseRows(NamedTuple):
@@ -35,7 +37,7 @@ class SparseRows(NamedTuple):
         return list_column(offsets_of(np.bincount(self.rows, minlength=self.n_rows)), entries)
 
     def transposed(self, n_columns: int) -> SparseRows:
-        order = np.argsort(self.columns, kind="stable")
+        order = np.argsort(self.columns.astype(np.min_scalar_type(n_columns)), kind="stable")
         return SparseRows(self.columns[order], self.rows[order], self.values[order], n_columns)
 
     def times(self, dense: np.ndarray) -> np.ndarray:
@@ -51,6 +53,9 @@ class SparseRows(NamedTuple):
         return product
 
 
+type RowsOf = Callable[[pa.RecordBatch], Iterable[SparseRows]]
+
+
 def right_singular_vectors(matrix: DataFrame, n_columns: int, rank: int, n_passes: int = 3) -> np.ndarray:
     """About the leading ``rank`` right singular vectors, as columns, of the sparse rows in the column ``entries``.
 
@@ -67,15 +72,44 @@ def right_singular_vectors(matrix: DataFrame, n_columns: int, rank: int, n_passe
     return basis @ rotation[:, leading].astype(np.float32)
 
 
-def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+def stacked_singular_vectors(
+    matrix: DataFrame, table: DataFrame, rows_of: RowsOf, n_columns: int, rank: int, n_passes: int = 3
+) -> np.ndarray:
+    """As :func:`right_singular_vectors`, for ``matrix``, in rows of about unit length, and all the rows of a ``table``.
+
+    The table may be far larger, so its rows are derived from its batches and never stored. The first passes turn the
+    basis towards ``matrix``. The last multiplies it by all rows of both, and the vectors are taken from that product
+    by Nyström's method (Tropp, Yurtsever, Udell and Cevher, 2017), which needs no further pass.
+    """
+    width = min(rank + _OVERSAMPLING, n_columns)
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((n_columns, width), np.float32)).Q
+    for _ in range(n_passes - 1):
+        basis = np.linalg.qr(_gram_times(matrix, basis) + _DAMPING * basis).Q
+    image = (_gram_times(matrix, basis) + _gram_times(table, basis, rows_of)).astype(float)
+    factor = image @ _whitening(basis.T @ image)
+    return (factor @ _whitening(factor.T @ factor)[:, :rank]).astype(np.float32)
+
+
+def _whitening(gram: np.ndarray) -> np.ndarray:
+    """The eigenvectors that stand out from rounding, largest first, each divided by the root of its eigenvalue."""
+    squares, rotation = np.linalg.eigh(gram)
+    leading = np.flatnonzero(squares > 1e-6 * squares.max(initial=0))[::-1]
+    return rotation[:, leading] / np.sqrt(squares[leading])
+
+
+def _stored_rows(batch: pa.RecordBatch) -> list[SparseRows]:
+    return [SparseRows.of(batch["entries"])]
+
+
+def _gram_times(matrix: DataFrame, basis: np.ndarray, rows_of: RowsOf = _stored_rows) -> np.ndarray:
     """``A' A basis``: every task multiplies its own rows, and the results are summed in blocks of columns of ``A``."""
     schema = "first bigint, sums binary"
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(basis)
         for batch in batches:
-            rows = SparseRows.of(batch["entries"])
-            sums += rows.transposed(len(basis)).times(rows.times(basis))
+            for rows in rows_of(batch):
+                sums += rows.transposed(len(basis)).times(rows.times(basis))
         for first in range(0, len(sums), _COLUMNS_PER_BLOCK):
             if (block := sums[first : first + _COLUMNS_PER_BLOCK]).any():
                 yield pa.record_batch({"first": [first], "sums": [block.tobytes()]})

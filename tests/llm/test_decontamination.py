@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from patronage.llm import queries
-from patronage.llm.decontamination import LeakRule, drop_contaminated, find_leaks
+from patronage.llm.decontamination import LeakRule, benchmark_indexes, drop_contaminated, find_leaks
 from patronage.llm.sequences import common_subsequence_length
 from patronage.llm.svd import SparseRows, right_singular_vectors
 from patronage.runtime import small_frame
@@ -137,3 +137,11 @@ def test_the_overlap_is_that_of_the_whole_item_in_however_many_blocks_it_is_soug
         [leak] = row.leaks
         assert (leak.item_id, leak.overlap) == (row.doc_id, common_subsequence_length(item, words) / 400)
         assert [tuple(leak)] == [pytest.approx(tuple(other), abs=1e-4) for other in again.leaks]
+
+
+def test_every_document_of_a_large_corpus_shapes_the_basis(spark):
+    words = [f"q{n}" for n in range(30)]
+    docs = documents(spark, enumerate([*words, *(f"filler{n} " * 10_000 for n in range(100))]))
+    [index] = benchmark_indexes(docs, small_frame(spark, [(1, " ".join(words))], ITEMS), LeakRule())
+    # The item gives one direction. Each of the others comes from a document that holds just one of its words.
+    assert index.basis @ index.basis.T == pytest.approx(np.eye(len(words)), abs=1e-4)
