@@ -9,7 +9,7 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from patronage.llm import queries
+from patronage.llm import decontamination, queries
 from patronage.runtime import small_frame
 from tests.llm.corpora import abusive, prose, with_clutter
 
@@ -42,6 +42,17 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         assert row.token_ids == library.encode(row.text or "").ids and row.n_chars == len(row.text or "")
 
 
+def test_leaks_are_sought_in_a_basis_that_all_documents_have_shaped(spark, tmp_path, monkeypatch):
+    words, bases, fit = [f"q{n}" for n in range(30)], [], decontamination._latent_basis
+    monkeypatch.setattr(decontamination, "_latent_basis", lambda *arguments: bases.append(fit(*arguments)) or bases[-1])
+    texts = [" ".join(words), *words, *(f"filler{n} " * 10_000 for n in range(100))]
+    write_tables(spark, tmp_path, list(enumerate(texts)), [], [(1, texts[0])])
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(1, len(texts)))
+    assert bases[0].shape == (len(words), len(words))
+
+
 def test_the_last_stage_replaces_columns_that_have_the_names_of_its_own(spark):
     docs = with_clutter(small_frame(spark, [(1, "one")], "doc_id bigint, text string"), "token_ids n_tokens")
     encoded = corpus_pipeline.encode(spark, docs, "")
