@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from patronage.operators.star.facts import Dimensions
 from patronage.plans import receipts
 from patronage.runtime import materialize, small_frame
-from patronage.sources import layouts
+from patronage.sources import layouts, lookups
 from patronage.sources.lookups import MAX_RANGES, KeySet, look_up
 from patronage.sources.schemas import SOURCE_SCHEMAS
 from patronage.sources.warehouse import Warehouse
 from patronage.streaming import facts
 from patronage.streaming.arrivals import Arrivals
 from tests.comparison import text_rows
-from tests.event_log import rows_from, scanned_rows
+from tests.event_log import rows_from, scanned_rows, shuffled_rows
 
 N_ROWS = 600_000
 
@@ -102,3 +103,16 @@ def test_a_small_batch_reads_a_small_share_of_the_headers(spark, warehouse, tmp_
         facts.stream_sale_lines(arrivals, headers, Dimensions(*[members] * 3), warehouse.live).awaitTermination()
     assert warehouse.live.read(facts.SALE_LINES).count() == len(lines)
     assert 0 < rows_from(scanned, "buckets-", "sale_id") < N_ROWS / 12
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("n_blocks", "most_shuffled"), [(1 << 17, 2_100), (1, 20_000)])
+def test_a_sifted_join_equals_a_plain_one(spark, configure, monkeypatch, tmp_path, how, n_blocks, most_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookups, "_SIEVE_BLOCKS", n_blocks)
+    table = spark.range(-10_000, 10_000, numPartitions=2).selectExpr("id", "nullif(id div 2, 40) AS key")
+    rows = spark.range(-500, 500, numPartitions=2).selectExpr("int(nullif(id div 2 * 20, 60)) AS key", "id AS other")
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        found = lookups.sifted_join(table, rows, "key", how, lookups.SIEVE_FROM_ROWS).collect()
+    assert Counter(found) == Counter(table.join(rows, "key", how).collect())
+    assert max(n_rows for _, n_rows in shuffles) <= most_shuffled

@@ -102,3 +102,9 @@ def test_counted_rows_are_numbered_alike_whether_or_not_a_bucket_is_overfull(spa
     sizes = np.bincount(np.sqrt(np.arange(40_000)).astype(int) * 2)
     numbered = ordering.number_counted_rows(rows, ["id"], "number", F.col("bucket"), sizes)
     assert tuple(numbered.selectExpr("count(*)", "count_if(number = id + 1)").first()) == (40_000, 40_000)
+
+
+def test_counted_rows_take_more_tasks_as_they_grow(spark):
+    rows, sizes = spark.range(1).selectExpr("id", "int(id) AS bucket"), np.full(1000, 60_000)
+    numbered = ordering.number_counted_rows(rows, ["id"], "number", F.col("bucket"), sizes)
+    assert sizes.sum() / numbered.rdd.getNumPartitions() <= 500_000

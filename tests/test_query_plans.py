@@ -18,6 +18,7 @@ from patronage.sources import lookups
 from patronage.sources.tables import Combined, source_folder
 from patronage.sources.warehouse import Warehouse
 from patronage.streaming.lookups import LineLookup
+from tests.event_log import shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -113,3 +114,13 @@ def test_one_customer_is_fetched_from_one_folder_by_a_filter_in_the_scan(spark,
     assert f"EqualTo(customer_id,{customer})" in plan
     assert sum(row.n_lines for row in orders.collect()) == lines.where(f"customer_id = {customer}").count()
     assert dashboard.order_history(published, []).isEmpty() and dashboard.order_history(published, [-1]).isEmpty()
+
+
+def test_a_load_shuffles_the_lines_once_each_by_product_sale_and_time(spark, small, monkeypatch, tmp_path):
+    monkeypatch.setattr(lookups, "SIEVE_FROM_ROWS", 1, raising=False)
+    source = source_folder(spark, small)
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        star = loads.load_star(source, Warehouse.in_scratch(spark)).star
+    n_lines = star.read("fact_sales").count()
+    of_lines = [n_rows for exchange, n_rows in shuffles if re.search(r"\((\w+_id|_slice)#", exchange)]
+    assert sum(n_rows >= n_lines for n_rows in of_lines) == 3
