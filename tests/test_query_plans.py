@@ -122,5 +122,5 @@ def test_a_load_shuffles_the_lines_once_each_by_product_sale_and_time(spark, sma
     with shuffled_rows(spark, tmp_path) as shuffles:
         star = loads.load_star(source, Warehouse.in_scratch(spark)).star
     n_lines = star.read("fact_sales").count()
-    of_lines = [n_rows for exchange, n_rows in shuffles if re.search(r"\((\w+_id|_slice)#", exchange)]
+    of_lines = [n_rows for exchange, n_rows in shuffles if re.search(r"\((\w+_id|_slice)#|SinglePartition", exchange)]
     assert sum(n_rows >= n_lines for n_rows in of_lines) == 3
