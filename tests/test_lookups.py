@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from patronage.operators.star.facts import Dimensions
+from patronage.operators.star.merge import with_change_type
 from patronage.plans import receipts
 from patronage.runtime import materialize, small_frame
 from patronage.sources import layouts, lookups
@@ -116,3 +117,12 @@ def test_a_sifted_join_equals_a_plain_one(spark, configure, monkeypatch, tmp_pat
         found = lookups.sifted_join(table, rows, "key", how, lookups.SIEVE_FROM_ROWS).collect()
     assert Counter(found) == Counter(table.join(rows, "key", how).collect())
     assert max(n_rows for _, n_rows in shuffles) <= most_shuffled
+
+
+def test_unchanged_rows_are_labelled_without_a_shuffle(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    changes = spark.range(0, N_ROWS, 10).selectExpr("id", "'updated' AS change_type")
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        counts = with_change_type(spark.range(N_ROWS), changes, "id").groupBy("change_type").count().collect()
+    assert dict(counts) == {"updated": 60_000, "unchanged": 540_000}
+    assert max(n_rows for _, n_rows in shuffles) < 70_000
