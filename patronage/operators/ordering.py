@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.bulk import deal
 from patronage.runtime import materialize
 
 # ``monotonically_increasing_id`` holds the partition in its upper bits and the row's place within it in these.
@@ -44,7 +45,7 @@ def number_counted_rows(
     n_tasks = max(min(df.sparkSession.sparkContext.defaultParallelism, n_rows // 10_000 + 1), n_rows // ROWS_PER_TASK)
     tasks = (bucket_sizes.cumsum() - bucket_sizes) * n_tasks // n_rows
     earlier_rows = accumulate(np.bincount(tasks, bucket_sizes).astype(np.int64).tolist(), initial=0)
-    dealt = df.withColumn("_slice", _literal(tasks.tolist(), "int")[bucket]).repartitionById(n_tasks, "_slice")
+    dealt = deal(df.withColumn("_slice", _literal(tasks.tolist(), "int")[bucket]), n_tasks, "_slice", n_rows)
     in_slice = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) + 1
     number = in_slice + _literal(earlier_rows, "bigint")[F.col("_slice")]
     return dealt.sortWithinPartitions(*order_by).withColumn(name, number).drop("_slice")
@@ -86,7 +87,7 @@ def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 
     They are stored, because Spark would sample different range boundaries each time it ran the sort.
     """
-    stored = materialize(df.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id()))
+    stored = materialize(df.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id()), "zstd")
     in_slice = F.col("_row").bitwiseAND((1 << _ROW_BITS) - 1) + 1
     return stored.withColumns({"_slice": F.shiftright("_row", _ROW_BITS).cast("int"), "_row": in_slice})
 

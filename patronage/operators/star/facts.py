@@ -3,6 +3,9 @@
 Customers and stores are looked up on the sale headers and products on the lines, before the two large tables meet.
 No join is forced to broadcast, since every dimension but the stores grows with the business: Spark decides from the
 sizes it finds, and splits the partition of a hot product, customer or sale when it shuffles.
+
+A job that needs every column of every line asks for the ``whole`` of them. A large source is then counted, and joined
+by :mod:`patronage.operators.bulk`, through which no later filter or choice of columns reaches the scans.
 """
 
 from __future__ import annotations
@@ -10,13 +13,17 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import Period, date_key, elapsed_days
+from patronage.functions.dates import Period, date_key, day, elapsed_days
 from patronage.functions.money import money, prorated
-from patronage.operators.star.screening import DEFAULT_POLICY, Rules, passing, screen, with_surrogate_key
-from patronage.sources.lookups import sifted_join
+from patronage.operators import bulk
+from patronage.operators.ordering import number_counted_rows
+from patronage.operators.star.screening import DEFAULT_POLICY, Rules, passing, screen
+from patronage.runtime import materialize
+from patronage.sources.lookups import sifted, sifted_join
 
 SALES_COLUMNS = (
     "sale_item_id sale_item_key sale_id customer_key product_key location_key date_key sale_timestamp quantity "
@@ -55,9 +62,10 @@ def resolve_headers(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return _look_up(headers, dimensions.customers, "customer_id", "known_customer", ["customer_key"])
 
 
-def screen_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def screen_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions, whole: bool = False) -> DataFrame:
     """Every source line with its keys, its amounts and the ``reason`` why it cannot load, if there is one."""
-    return screen_resolved_lines(items, resolve_headers(sales, dimensions), dimensions.products, dimensions.calendar)
+    lines = _joined_source(items, sales, dimensions, whole)
+    return screen(lines, _line_rules(dimensions.calendar)).drop(*_LOOKUP_FLAGS)
 
 
 def screen_resolved_lines(items: DataFrame, headers: DataFrame, products: DataFrame, calendar: Period) -> DataFrame:
@@ -65,9 +73,11 @@ def screen_resolved_lines(items: DataFrame, headers: DataFrame, products: DataFr
     return screen(_joined_lines(items, headers, products), _line_rules(calendar)).drop(*_LOOKUP_FLAGS)
 
 
-def sale_lines(items: DataFrame, sales: DataFrame, dimensions: Dimensions, waived: Collection[str] = ()) -> DataFrame:
+def sale_lines(
+    items: DataFrame, sales: DataFrame, dimensions: Dimensions, waived: Collection[str] = (), whole: bool = False
+) -> DataFrame:
     """Only the lines that load, or that would but for the ``waived`` rules."""
-    lines = _joined_lines(items, resolve_headers(sales, dimensions), dimensions.products)
+    lines = _joined_source(items, sales, dimensions, whole)
     return passing(lines, _line_rules(dimensions.calendar), waived).drop(*_LOOKUP_FLAGS)
 
 
@@ -81,9 +91,18 @@ def with_measures(lines: DataFrame) -> DataFrame:
     return lines.withColumns(_line_measures())
 
 
-def with_sales_key(lines: DataFrame) -> DataFrame:
-    """Add ``sale_item_key`` in time order."""
-    return with_measures(with_surrogate_key(without_measures(lines), SALES_ORDER, "sale_item_key"))
+def with_sales_key(lines: DataFrame, calendar: Period = DEFAULT_POLICY.calendar) -> DataFrame:
+    """Add ``sale_item_key`` in time order. Each reading of the result sorts the lines again, to the same keys."""
+    return key_stored_lines(materialize(without_measures(lines), "zstd"), calendar)
+
+
+def key_stored_lines(lines: DataFrame, calendar: Period) -> DataFrame:
+    """``with_sales_key`` for lines stored ``without_measures``. Their number in each hour is enough to key them."""
+    hour = F.datediff(day("sale_timestamp"), F.lit(calendar.first)) * 24 + F.hour("sale_timestamp")
+    hour = F.least(F.greatest(hour, F.lit(0)), F.lit(calendar.n_days * 24))
+    hourly = lines.groupBy(hour.alias("hour")).count().toArrow()
+    sizes = np.bincount(hourly["hour"].to_numpy(), hourly["count"].to_numpy(), minlength=1).astype(np.int64)
+    return with_measures(number_counted_rows(lines, SALES_ORDER, "sale_item_key", hour, sizes))
 
 
 def with_year(rows: DataFrame) -> DataFrame:
@@ -105,6 +124,11 @@ def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return sifted_join(table, rows.select(key).distinct(), key, "left_semi", rows.count()).hint("rebalance")
 
 
+def lines_to_price(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """The stored lines that ``returns`` name, and a few others. Unlike ``named_by``, this adds no shuffle of them."""
+    return sifted(lines, returns, "sale_item_id", returns.count())
+
+
 def orders_of_lines(lines: DataFrame) -> DataFrame:
     """Roll loaded lines up to one row per sale. Counting these rows replaces every distinct count of orders."""
     return lines.groupBy("sale_id", "customer_id", "store_id", "sale_timestamp").agg(*_order_totals(lines))
@@ -174,8 +198,12 @@ def _return_rules(calendar: Period) -> Rules:
 
 def _look_up(rows: DataFrame, parent: DataFrame, key: str, found: str, wanted: list[str]) -> DataFrame:
     """Left-join those ``wanted`` columns that the parent has, and a flag that is true where the key was ``found``."""
+    return rows.join(_offered(parent, key, found, wanted), key, "left")
+
+
+def _offered(parent: DataFrame, key: str, found: str, wanted: list[str]) -> DataFrame:
     available = [name for name in parent.columns if name in wanted and name != key]
-    return rows.join(parent.select(key, *available, F.lit(True).alias(found)), key, "left")
+    return parent.select(key, *available, F.lit(True).alias(found))
 
 
 def _headers(sales: DataFrame) -> DataFrame:
@@ -210,6 +238,19 @@ def _joined_lines(items: DataFrame, headers: DataFrame, products: DataFrame) ->
     return with_measures(_look_up(_with_cost(items, products), headers, "sale_id", "known_sale", headers.columns))
 
 
+def _joined_source(items: DataFrame, sales: DataFrame, dimensions: Dimensions, whole: bool) -> DataFrame:
+    """In bulk, products are looked up last, so that their columns do not travel with the lines to the headers."""
+    if not whole or (n_sales := sales.count()) < bulk.BULK_ROWS:
+        return _joined_lines(items, resolve_headers(sales, dimensions), dimensions.products)
+    customers = _offered(dimensions.customers, "customer_id", "known_customer", ["customer_key"])
+    stores = _offered(dimensions.stores, "store_id", "known_store", ["location_key"])
+    products = _offered(dimensions.products, "product_id", "known_product", ["product_key", "unit_cost"])
+    headers = bulk.left_join(_headers(sales), customers, "customer_id", sales, customers.count())
+    headers = bulk.left_join(headers, stores, "store_id", sales, stores.count())
+    lines = bulk.left_join(items, headers.withColumn("known_sale", F.lit(True)), "sale_id", items, n_sales)
+    return with_measures(bulk.left_join(lines, products, "product_id", items, products.count()))
+
+
 def _joined_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
     amounts = {"refund_amount": "net_amount", "cost_recovered": "cost_amount", "margin_lost": "margin_amount"}
     wanted = [*NEEDED_BY_RETURNS, *NATURAL_IDS, "quantity_sold"]

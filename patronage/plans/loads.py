@@ -13,12 +13,10 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import Period, day
-from patronage.operators.ordering import number_counted_rows
+from patronage.functions.dates import Period
 from patronage.operators.quality.constraints import enforce
 from patronage.operators.quality.gate import GateReport, run_checks
 from patronage.operators.star import dimensions, facts
@@ -149,7 +147,6 @@ class _StarLoad:
         self.spark, self.views = staged.spark, SourceViews(staged, policy)
         self._warehouse, self._calendar = warehouse, policy.calendar
         self._drafts: dict[str, Draft] = {}
-        self._hour = F.datediff(day("sale_timestamp"), F.lit(policy.calendar.first)) * 24 + F.hour("sale_timestamp")
 
     @contextmanager
     def publishing(self) -> Iterator[_StarLoad]:
@@ -186,7 +183,7 @@ class _StarLoad:
         """The lines are joined once and stored without their measures, for the quarantine, the count and the fact."""
         members = self.members()
         items = facts.flag_returned(self.views.read("src_sale_item"), self.views.read("src_return_item"))
-        lines = facts.screen_lines(items, self.views.read("src_sale"), members)
+        lines = facts.screen_lines(items, self.views.read("src_sale"), members, whole=True)
         with scratch_scope(self.spark):
             lines = materialize(facts.without_measures(lines), "zstd")
             concurrently(self.spark, partial(self._reject, "fact_sales", lines), partial(self._draft_sales, lines))
@@ -194,20 +191,17 @@ class _StarLoad:
 
     def draft_returns(self) -> None:
         returns = facts.with_return_reason(self.views.read("src_return_item"), self.views.read("src_return_reason"))
-        sold = facts.named_by(self.read("fact_sales"), returns, "sale_item_id")
-        screened = facts.screen_returns(returns, sold, self._calendar)
+        screened = facts.screen_returns(returns, facts.lines_to_price(self.read("fact_sales"), returns), self._calendar)
+        needed = {*facts.RETURNS_COLUMNS, *facts.NATURAL_IDS, *source_columns("src_return_item"), "reason"}
+        screened = screened.drop(*set(screened.columns) - needed)
         keyed = with_surrogate_key(screened, facts.RETURNS_ORDER, "return_key")
         stored = as_stored(accepted(keyed), facts.RETURNS_COLUMNS)
         write = partial(self._draft_with_rejects, "fact_returns", stored, keyed)
         concurrently(self.spark, partial(enforce, self, fact_returns=stored), write)
 
     def _draft_sales(self, screened: DataFrame) -> None:
-        """The number of lines in each hour is enough to key them as they are written."""
-        lines = accepted(screened)
-        hourly = lines.groupBy(self._hour.alias("hour")).count().toArrow()
-        sizes = np.bincount(hourly["hour"].to_numpy(), hourly["count"].to_numpy(), minlength=1).astype(np.int64)
-        keyed = number_counted_rows(lines, facts.SALES_ORDER, "sale_item_key", self._hour, sizes)
-        self._draft("fact_sales", as_stored(facts.with_year(facts.with_measures(keyed)), facts.SALES_COLUMNS))
+        keyed = facts.key_stored_lines(accepted(screened), self._calendar)
+        self._draft("fact_sales", as_stored(keyed, facts.SALES_COLUMNS))
 
     def _draft_with_rejects(self, name: str, rows: DataFrame, screened: DataFrame) -> None:
         concurrently(self.spark, partial(self._draft, name, rows), partial(self._reject, name, screened))

@@ -33,16 +33,23 @@ def lookup_options(ids: Sequence[str], page_rows: int = PAGE_ROWS) -> dict[str,
 
 @dataclass(frozen=True)
 class Layout:
-    """The partition columns of a table, the order within a partition, and the ids by which rows are looked up."""
+    """The partition columns of a table, the order within a partition, and the ids by which rows are looked up.
+
+    The columns in ``deltas`` have too many values for a dictionary. They and the ids are stored as differences.
+    """
 
     partitions: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     ids: tuple[str, ...] = ()
+    deltas: tuple[str, ...] = ()
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partitions:
             rows = rows.sortWithinPartitions(*self.partitions, *self.order)
-        return rows.write.partitionBy(*self.partitions).options(**lookup_options(self.ids))
+        options = lookup_options(self.ids) | {f"parquet.enable.dictionary#{name}": "false" for name in self.deltas}
+        if self.deltas:
+            options["parquet.writer.version"] = "PARQUET_2_0"
+        return rows.write.partitionBy(*self.partitions).options(compression="zstd", **options)
 
 
 def _by_id(*ids: str) -> Layout:
@@ -50,6 +57,7 @@ def _by_id(*ids: str) -> Layout:
 
 
 _BY_SALE, _BY_RETURN = ("sale_timestamp", "sale_item_id"), ("return_timestamp", "return_id")
+_OF_A_LINE = ("sale_item_key", "sale_id", "sale_timestamp", "customer_id", "customer_key", "product_id", "product_key")
 
 # Facts are in time order, so a date range skips years and then row groups. Any other table is one plain folder.
 LAYOUTS = {
@@ -61,9 +69,9 @@ LAYOUTS = {
     "src_return_item": _by_id("return_id", "sale_item_id"),
     "dim_customer": _by_id("customer_id"),
     "dim_product": _by_id("product_id"),
-    "fact_sales": Layout(("year", LOT), _BY_SALE, ("sale_item_id", "sale_id")),
-    "fact_returns": Layout(("year", LOT), _BY_RETURN, ("return_id", "sale_item_id")),
-    "sales_by_customer": Layout(("customer_bucket",), ("customer_id", "sale_item_id")),
+    "fact_sales": Layout(("year", LOT), _BY_SALE, ("sale_item_id", "sale_id"), _OF_A_LINE),
+    "fact_returns": Layout(("year", LOT), _BY_RETURN, ("return_id", "sale_item_id"), _OF_A_LINE),
+    "sales_by_customer": Layout(("customer_bucket",), ("customer_id", "sale_item_id"), deltas=_OF_A_LINE),
     "customer_rfm": _by_id("customer_id"),
     "sale_lines": Layout((LOT,), _BY_SALE),
     "returns": Layout((LOT,), _BY_RETURN),

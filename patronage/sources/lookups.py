@@ -72,6 +72,20 @@ def sifted_join(table: DataFrame, rows: DataFrame, column: str, how: str, n_rows
     """
     if n_rows < SIEVE_FROM_ROWS:
         return table.join(rows, column, how)
+    passed, stopped = _sift(table, rows, column)
+    joined = passed.join(rows, column, how)
+    return joined if how == "left_semi" else joined.unionByName(stopped, allowMissingColumns=True)
+
+
+def sifted(table: DataFrame, rows: DataFrame, column: str, n_rows: int) -> DataFrame:
+    """All of a table that about ``n_rows`` rows can match, and perhaps a little more, for a join that is to follow."""
+    if n_rows < SIEVE_FROM_ROWS:
+        return table.join(rows.select(column).distinct(), column, "left_semi").hint("rebalance")
+    return _sift(table, rows, column)[0]
+
+
+def _sift(table: DataFrame, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that pass the sieve of some keys, and those that it stops."""
     hashed = f"xxhash64(try_cast(`{column}` AS {dict(table.dtypes)[column]}))"
     block = F.expr(f"shiftright({hashed}, 32) & {_SIEVE_BLOCKS - 1}")
     word = f"int(shiftright({hashed}, 18) & {_WORDS_PER_BLOCK - 1})"
@@ -82,8 +96,7 @@ def sifted_join(table: DataFrame, rows: DataFrame, column: str, how: str, n_rows
     tested = table.join(F.broadcast(sieve), block == F.col("_block"), "left")
     passes = F.expr(f"(~_words[{word}] & ({bits})) <=> 0L")
     passed, stopped = (tested.where(side).drop("_block", "_words") for side in (passes, ~passes))
-    joined = passed.join(rows, column, how)
-    return joined if how == "left_semi" else joined.unionByName(stopped, allowMissingColumns=True)
+    return passed, stopped
 
 
 def _any_of(conditions: Sequence[str]) -> str:
