@@ -17,7 +17,6 @@ from patronage.operators.quality.measures import (
     Measure,
     Orphans,
     Rows,
-    evaluate,
     link_counts,
     values_of,
 )
@@ -157,13 +156,10 @@ SOURCE_LINKS = (
 
 def audit_constraints(tables: Tables, constraints: Sequence[Constraint] = SOURCE_CONSTRAINTS) -> DataFrame:
     """One row per constraint with its number of violations, 0 included."""
-    labels = small_frame(
-        tables.spark,
-        [(position, c.rule, c.violations.table, c.column) for position, c in enumerate(constraints)],
-        "position int, rule string, table_name string, column_name string",
-    )
-    measured = evaluate(tables, [constraint.violations for constraint in constraints]).join(labels, "position")
-    return measured.selectExpr("rule", "table_name", "column_name", "value AS violations", "value = 0 AS passed")
+    counts = values_of(tables, [constraint.violations for constraint in constraints])
+    rows = [(c.rule, c.violations.table, c.column, count, count == 0) for c, count in zip(constraints, counts)]
+    schema = "rule string, table_name string, column_name string, violations bigint, passed boolean"
+    return small_frame(tables.spark, rows, schema)
 
 
 def audit_links(tables: Tables, links: Sequence[Orphans] = SOURCE_LINKS) -> DataFrame:

@@ -17,6 +17,7 @@ from patronage.sources.tables import Combined, Frames, source_folder
 from patronage.sources.warehouse import Warehouse
 from tests import shops
 from tests.comparison import text_rows
+from tests.event_log import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -146,3 +147,12 @@ def test_a_source_that_repeats_a_key_is_refused_and_the_stored_tables_stay(spark
     with pytest.raises(ConstraintError, match="2 row.*not_null.*foreign_key"):
         marts.store_marts(warehouse, {marts.SEGMENT_MART: mart})
     assert not warehouse.marts.has(marts.SEGMENT_MART)
+
+
+def test_an_audit_counts_repeated_keys_without_shuffling_each_key(spark, tmp_path):
+    keys = spark.range(20_000).selectExpr("nullif(id % 19990, 50) AS sale_item_key")
+    rules = [*constraints.unique("fact_sales", "sale_item_key"), *constraints.not_null("fact_sales", "sale_item_key")]
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        audit = constraints.audit_constraints(Frames(spark, fact_sales=keys), rules).collect()
+    assert {row.rule: row.violations for row in audit} == {"unique": 10, "not_null": 1}
+    assert sum(n_rows for _, n_rows in shuffles) < 1000
