@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.lifetime.mart import customer_base, lifetime_mart
 from patronage.operators.reports import customers, localized, sales, segments, stores
-from patronage.operators.star.facts import NATURAL_IDS, SALES_COLUMNS, orders_of_lines
+from patronage.operators.star.facts import NATURAL_IDS, SALES_COLUMNS, orders_of_lines, with_measures, without_measures
 from patronage.plans import dashboard, marts, saved
 from patronage.plans.views import SourceViews
 from patronage.runtime import concurrently, materialize, scratch_scope
@@ -126,7 +126,8 @@ def customer_drilldown(spark: SparkSession, folder: str, customer_ids: Sequence[
     views, published = SourceViews.of_folder(spark, folder), Warehouse.in_scratch(spark).reports
     stored = published[dashboard.SALES_BY_CUSTOMER]
     with scratch_scope(spark):
-        stored.replace(dashboard.by_customer(views.keyed_lines(flagged=True).select(*SALES_COLUMNS, *NATURAL_IDS)))
+        lines = with_measures(dashboard.by_customer(without_measures(views.keyed_lines(flagged=True))))
+        stored.replace(lines.select(*SALES_COLUMNS, *NATURAL_IDS, *stored.layout.partitions))
         if customer_ids is None:
             base = customer_base(views.customers, orders_of_lines(stored.read()))
             top = customers.most_valuable(lifetime_mart(base, saved.PURCHASES, saved.SPEND))

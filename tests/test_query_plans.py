@@ -124,3 +124,10 @@ def test_a_load_shuffles_the_lines_once_each_by_product_sale_and_time(spark, sma
     n_lines = star.read("fact_sales").count()
     of_lines = [n_rows for exchange, n_rows in shuffles if re.search(r"\((\w+_id|_slice)#|SinglePartition", exchange)]
     assert sum(n_rows >= n_lines for n_rows in of_lines) == 3
+
+
+def test_sales_are_filed_by_customer_after_a_single_range_sort(spark, medium, tmp_path):
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        customers.customer_drilldown(spark, medium, [1])
+    [sort] = [exchange for exchange, _ in shuffles if re.search("rangepartitioning.*sale_item_id", exchange)]
+    assert "customer_bucket" in sort
