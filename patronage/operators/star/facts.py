@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,7 @@ NEEDED_BY_RETURNS = (
 ).split()
 
 _LOOKUP_FLAGS = ["known_sale", "known_customer", "known_product", "known_store"]
+_IMPLIED_BY = {"product_key": ["product_id", "unit_cost"], "location_key": ["store_id"]}
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,13 @@ class Dimensions:
     stores: DataFrame
     calendar: Period = DEFAULT_POLICY.calendar
 
+    @cached_property
+    def implied(self) -> dict[str, DataFrame]:
+        """For each surrogate key with few enough members to broadcast, the columns of a line that follow from it."""
+        members = {"product_key": self.products, "location_key": self.stores}
+        few = (key for key, rows in members.items() if key in rows.columns and rows.count() <= bulk.BROADCAST_ROWS)
+        return {key: members[key].select(key, *_IMPLIED_BY[key]) for key in few}
+
 
 def resolve_headers(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each sale with the keys of its customer and its store, and with whether they are known."""
@@ -91,18 +100,35 @@ def with_measures(lines: DataFrame) -> DataFrame:
     return lines.withColumns(_line_measures())
 
 
-def with_sales_key(lines: DataFrame, calendar: Period = DEFAULT_POLICY.calendar) -> DataFrame:
+def with_sales_key(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add ``sale_item_key`` in time order. Each reading of the result sorts the lines again, to the same keys."""
-    return key_stored_lines(materialize(without_measures(lines), "zstd"), calendar)
+    return key_stored_lines(store_lines(lines, dimensions), dimensions)
+
 
+def store_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Write lines once, ``without_measures``. Rejected ones keep every value of the source.
+
+    In the others, null stands for what a surrogate key implies, and for a subtotal that is quantity times price.
+    """
+    is_rejected = F.col("reason").isNotNull() if "reason" in lines.columns else F.lit(False)
+    blanks = {name: F.when(is_rejected, F.col(name)) for key in dimensions.implied for name in _IMPLIED_BY[key]}
+    is_plain = F.expr("subtotal <=> quantity * unit_price")
+    blanks["subtotal"] = F.when(is_rejected | ~is_plain, F.col("subtotal"))
+    return materialize(without_measures(lines).withColumns(blanks), "zstd")
 
-def key_stored_lines(lines: DataFrame, calendar: Period) -> DataFrame:
-    """``with_sales_key`` for lines stored ``without_measures``. Their number in each hour is enough to key them."""
+
+def key_stored_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """``with_sales_key`` for loaded lines out of ``store_lines``. Their number in each hour is enough to key them."""
+    calendar = dimensions.calendar
     hour = F.datediff(day("sale_timestamp"), F.lit(calendar.first)) * 24 + F.hour("sale_timestamp")
     hour = F.least(F.greatest(hour, F.lit(0)), F.lit(calendar.n_days * 24))
     hourly = lines.groupBy(hour.alias("hour")).count().toArrow()
     sizes = np.bincount(hourly["hour"].to_numpy(), hourly["count"].to_numpy(), minlength=1).astype(np.int64)
-    return with_measures(number_counted_rows(lines, SALES_ORDER, "sale_item_key", hour, sizes))
+    implied = [name for key in dimensions.implied for name in _IMPLIED_BY[key]]
+    keyed = number_counted_rows(lines.drop("reason", *implied), SALES_ORDER, "sale_item_key", hour, sizes)
+    for key, members in dimensions.implied.items():
+        keyed = keyed.join(F.broadcast(members), key, "left")
+    return with_measures(keyed.withColumns({name: F.col(name).cast(lines.schema[name].dataType) for name in implied}))
 
 
 def with_year(rows: DataFrame) -> DataFrame:
@@ -239,7 +265,11 @@ def _joined_lines(items: DataFrame, headers: DataFrame, products: DataFrame) ->
 
 
 def _joined_source(items: DataFrame, sales: DataFrame, dimensions: Dimensions, whole: bool) -> DataFrame:
-    """In bulk, products are looked up last, so that their columns do not travel with the lines to the headers."""
+    """In bulk, broadcast products are looked up last, so that their columns do not travel to the headers.
+
+    Products that take a shuffle come first, while the lines are narrow. Either way the lines end up in the order of
+    their sales, in which the columns of a header compress to little.
+    """
     if not whole or (n_sales := sales.count()) < bulk.BULK_ROWS:
         return _joined_lines(items, resolve_headers(sales, dimensions), dimensions.products)
     customers = _offered(dimensions.customers, "customer_id", "known_customer", ["customer_key"])
@@ -247,8 +277,11 @@ def _joined_source(items: DataFrame, sales: DataFrame, dimensions: Dimensions, w
     products = _offered(dimensions.products, "product_id", "known_product", ["product_key", "unit_cost"])
     headers = bulk.left_join(_headers(sales), customers, "customer_id", sales, customers.count())
     headers = bulk.left_join(headers, stores, "store_id", sales, stores.count())
-    lines = bulk.left_join(items, headers.withColumn("known_sale", F.lit(True)), "sale_id", items, n_sales)
-    return with_measures(bulk.left_join(lines, products, "product_id", items, products.count()))
+    lines, n_products = items, products.count()
+    joins = [(headers.withColumn("known_sale", F.lit(True)), "sale_id", n_sales), (products, "product_id", n_products)]
+    for parent, key, n_parents in joins if n_products <= bulk.BROADCAST_ROWS else reversed(joins):
+        lines = bulk.left_join(lines, parent, key, items, n_parents)
+    return with_measures(lines)
 
 
 def _joined_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:

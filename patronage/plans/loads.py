@@ -22,7 +22,7 @@ from patronage.operators.quality.gate import GateReport, run_checks
 from patronage.operators.star import dimensions, facts
 from patronage.operators.star.screening import DEFAULT_POLICY, LoadPolicy, accepted, rejected, with_surrogate_key
 from patronage.plans.views import SourceViews
-from patronage.runtime import concurrently, materialize, scratch_scope
+from patronage.runtime import concurrently, scratch_scope
 from patronage.sources.schemas import FOREIGN_KEYS, SOURCE_TABLES, dependents_of, source_columns
 from patronage.sources.tables import Combined, Tables
 from patronage.sources.warehouse import Draft, LoadError, Warehouse, publish_all, stamped
@@ -185,8 +185,9 @@ class _StarLoad:
         items = facts.flag_returned(self.views.read("src_sale_item"), self.views.read("src_return_item"))
         lines = facts.screen_lines(items, self.views.read("src_sale"), members, whole=True)
         with scratch_scope(self.spark):
-            lines = materialize(facts.without_measures(lines), "zstd")
-            concurrently(self.spark, partial(self._reject, "fact_sales", lines), partial(self._draft_sales, lines))
+            lines = facts.store_lines(lines, members)
+            draft = partial(self._draft_sales, lines, members)
+            concurrently(self.spark, partial(self._reject, "fact_sales", lines), draft)
         concurrently(self.spark, partial(self.enforce, "fact_sales"), *[self.draft_returns] * with_returns)
 
     def draft_returns(self) -> None:
@@ -199,8 +200,8 @@ class _StarLoad:
         write = partial(self._draft_with_rejects, "fact_returns", stored, keyed)
         concurrently(self.spark, partial(enforce, self, fact_returns=stored), write)
 
-    def _draft_sales(self, screened: DataFrame) -> None:
-        keyed = facts.key_stored_lines(accepted(screened), self._calendar)
+    def _draft_sales(self, screened: DataFrame, members: facts.Dimensions) -> None:
+        keyed = facts.key_stored_lines(accepted(screened), members)
         self._draft("fact_sales", as_stored(keyed, facts.SALES_COLUMNS))
 
     def _draft_with_rejects(self, name: str, rows: DataFrame, screened: DataFrame) -> None:

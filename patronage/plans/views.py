@@ -113,7 +113,7 @@ class SourceViews:
     def keyed_lines(self, flagged: bool = False) -> DataFrame:
         """Loaded lines with all surrogate keys, and with ``is_returned`` if ``flagged``."""
         lines = facts.sale_lines(self._items(flagged), self.read("src_sale"), self.keyed_dimensions, whole=True)
-        return facts.with_sales_key(lines, self.policy.calendar)
+        return facts.with_sales_key(lines, self.keyed_dimensions)
 
     def screened_returns(self) -> DataFrame:
         return facts.screen_returns(self.read("src_return_item"), self._returned_lines(), self.policy.calendar)
