@@ -33,14 +33,18 @@ def global_kpis(customers: DataFrame, orders: DataFrame, returns: DataFrame) ->
     ).withColumn("margin_pct", percent("total_margin", "total_revenue"))
 
 
-def load_totals(orders: DataFrame) -> DataFrame:
+def load_totals(lines: DataFrame) -> DataFrame:
     """Control totals of a load of the sales fact. The sums are null if it is empty."""
-    return orders.agg(
-        money(F.sum("amount")).alias("total_revenue"),
-        money(F.sum("margin")).alias("total_margin"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count("*").alias("total_orders"),
-    )
+    revenue, cost = F.sum("net_amount"), F.sum("cost_amount")
+    sums = lines.agg(money(revenue).alias("total_revenue"), money(revenue - cost).alias("total_margin"))
+    customers = _count_ids(lines, "customer_id", "unique_customers")
+    return sums.crossJoin(customers).crossJoin(_count_ids(lines, "sale_id", "total_orders"))
+
+
+def _count_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The exact number of distinct integers, from one word of bits per 64 of them."""
+    bits = F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits")
+    return rows.groupBy(F.shiftright(column, 6)).agg(bits).selectExpr(f"coalesce(sum(bit_count(bits)), 0) AS {name}")
 
 
 def daily_sales(calendar: DataFrame, orders: DataFrame) -> DataFrame:

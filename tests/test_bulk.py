@@ -14,7 +14,7 @@ from patronage.plans import loads
 from patronage.sources import lookups
 from patronage.sources.tables import source_folder
 from patronage.sources.warehouse import Warehouse
-from tests.event_log import shuffled_rows
+from tests.event_log import logged_events, shuffled_rows
 
 
 def treat_everything_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
@@ -49,3 +49,13 @@ def test_a_bulk_load_stores_the_same_tables_and_never_shuffles_line_by_line(spar
         assert rows_of(in_bulk.quarantine.read(origin)) == rows_of(plain.quarantine.read(origin))
     of_lines = [n_rows for exchange, n_rows in shuffles if re.search(r"\((\w+_id|_slice|_task)#", exchange)]
     assert max(of_lines) < plain.star.read("fact_sales").count() / 4
+
+
+def test_ascending_ids_travel_as_differences(spark, monkeypatch, tmp_path):
+    treat_everything_as_large(monkeypatch)
+    rows = spark.range(0, 200_000, 1, 2).selectExpr("id * 7919 AS id", "int(id % 2) AS task")
+    with logged_events(spark, tmp_path) as events:
+        arrived = bulk.deal(rows, 2, "task", 200_000).toArrow()
+    assert sorted(arrived["id"].to_pylist()) == list(range(0, 200_000 * 7919, 7919))
+    tasks = (event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 20_000
