@@ -46,6 +46,7 @@ NEEDED_BY_RETURNS = (
 
 _LOOKUP_FLAGS = ["known_sale", "known_customer", "known_product", "known_store"]
 _IMPLIED_BY = {"product_key": ["product_id", "unit_cost"], "location_key": ["store_id"]}
+_CARRIED_BY_RETURNS = {*RETURNS_COLUMNS, *NATURAL_IDS} - {"return_key", "date_key", "days_to_return"}
 
 
 @dataclass(frozen=True)
@@ -119,11 +120,7 @@ def store_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def key_stored_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """``with_sales_key`` for loaded lines out of ``store_lines``. Their number in each hour is enough to key them."""
-    calendar = dimensions.calendar
-    hour = F.datediff(day("sale_timestamp"), F.lit(calendar.first)) * 24 + F.hour("sale_timestamp")
-    hour = F.least(F.greatest(hour, F.lit(0)), F.lit(calendar.n_days * 24))
-    hourly = lines.groupBy(hour.alias("hour")).count().toArrow()
-    sizes = np.bincount(hourly["hour"].to_numpy(), hourly["count"].to_numpy(), minlength=1).astype(np.int64)
+    hour, sizes = _hours(lines, "sale_timestamp", dimensions.calendar)
     implied = [name for key in dimensions.implied for name in _IMPLIED_BY[key]]
     keyed = number_counted_rows(lines.drop("reason", *implied), SALES_ORDER, "sale_item_key", hour, sizes)
     for key, members in dimensions.implied.items():
@@ -131,6 +128,23 @@ def key_stored_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_measures(keyed.withColumns({name: F.col(name).cast(lines.schema[name].dataType) for name in implied}))
 
 
+def with_returns_key(priced: DataFrame, calendar: Period = DEFAULT_POLICY.calendar) -> DataFrame:
+    """The columns of the returns fact, with ``return_key`` in time order. Undated returns come first."""
+    return key_stored_returns(store_returns(priced), calendar)
+
+
+def store_returns(returns: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Write priced returns once, with the columns that their fact cannot derive again and those to ``keep``."""
+    return materialize(returns.drop(*set(returns.columns) - {*_CARRIED_BY_RETURNS, *keep}), "zstd")
+
+
+def key_stored_returns(returns: DataFrame, calendar: Period = DEFAULT_POLICY.calendar) -> DataFrame:
+    """``with_returns_key`` for returns out of ``store_returns``."""
+    carried = returns.drop(*set(returns.columns) - _CARRIED_BY_RETURNS)
+    keyed = number_counted_rows(carried, RETURNS_ORDER, "return_key", *_hours(returns, "return_timestamp", calendar))
+    return keyed.withColumns(_return_dates("return_timestamp"))
+
+
 def with_year(rows: DataFrame) -> DataFrame:
     """Add the ``year`` under which a line or a return is filed."""
     return rows.withColumn("year", F.year("return_timestamp" if "return_id" in rows.columns else "sale_timestamp"))
@@ -209,6 +223,18 @@ def with_return_reason(returns: DataFrame, reasons: DataFrame) -> DataFrame:
     return returns.join(reasons.select("reason_id", F.col("reason").alias("return_reason")), "reason_id", "left")
 
 
+def _hours(rows: DataFrame, time: str, calendar: Period) -> tuple[Column, np.ndarray]:
+    """A row's hour of the calendar, and the rows in each. Null and earlier times go first, and later ones last."""
+    days = F.least(F.greatest(F.datediff(day(time), F.lit(calendar.first)), F.lit(-1)), F.lit(calendar.n_days))
+    hour = F.least(F.greatest(days * 24 + F.hour(time), F.lit(0)), F.lit(calendar.n_days * 24))
+    hourly = rows.groupBy(hour.alias("hour")).count().toArrow()
+    return hour, np.bincount(hourly["hour"].to_numpy(), hourly["count"].to_numpy(), minlength=1).astype(np.int64)
+
+
+def _return_dates(time: str) -> dict[str, Column]:
+    return {"date_key": date_key(time), "days_to_return": elapsed_days("sale_timestamp", time)}
+
+
 def _line_rules(calendar: Period) -> Rules:
     return {
         "quantity": F.col("quantity") > 0,
@@ -293,9 +319,8 @@ def _joined_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
     sold = lines.withColumnRenamed("quantity", "quantity_sold")
     return _look_up(returns, sold, "sale_item_id", "known_line", wanted).withColumns(
         {
-            "date_key": date_key("return_date"),
             "return_timestamp": F.col("return_date"),
-            "days_to_return": elapsed_days("sale_timestamp", "return_date"),
+            **_return_dates("return_date"),
             "quantity_returned": F.col("quantity"),
             **{name: prorated(whole, "quantity", "quantity_sold") for name, whole in amounts.items()},
         }
