@@ -24,6 +24,7 @@ from patronage.operators import bulk
 from patronage.operators.ordering import number_counted_rows
 from patronage.operators.star.screening import DEFAULT_POLICY, Rules, passing, screen
 from patronage.runtime import materialize
+from patronage.sources.layouts import packing_options
 from patronage.sources.lookups import sifted, sifted_join
 
 SALES_COLUMNS = (
@@ -115,7 +116,8 @@ def store_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     blanks = {name: F.when(is_rejected, F.col(name)) for key in dimensions.implied for name in _IMPLIED_BY[key]}
     is_plain = F.expr("subtotal <=> quantity * unit_price")
     blanks["subtotal"] = F.when(is_rejected | ~is_plain, F.col("subtotal"))
-    return materialize(without_measures(lines).withColumns(blanks), "zstd")
+    options = packing_options(["quantity", "unit_price", "unit_cost", "offer_id", "location_key", "reason"])
+    return materialize(without_measures(lines).withColumns(blanks), "zstd", options)
 
 
 def key_stored_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:

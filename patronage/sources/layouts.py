@@ -31,6 +31,11 @@ def lookup_options(ids: Sequence[str], page_rows: int = PAGE_ROWS) -> dict[str,
     return options if ids else {}
 
 
+def packing_options(repetitive: Sequence[str]) -> dict[str, str]:
+    """Parquet options that give the ``repetitive`` columns dictionaries, and numbers without one differences."""
+    return {"parquet.writer.version": "PARQUET_2_0"} | {f"parquet.enable.dictionary#{c}": "true" for c in repetitive}
+
+
 @dataclass(frozen=True)
 class Layout:
     """The partition columns of a table, the order within a partition, and the ids by which rows are looked up.

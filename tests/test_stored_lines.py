@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patronage.operators.star import facts
 from patronage.operators.star.screening import accepted
 from tests.test_bulk import rows_of, treat_everything_as_large
+from tests.test_load_widths import encodings_of
 
 
 @pytest.fixture
@@ -46,6 +47,12 @@ def test_lines_are_stored_without_what_follows_from_them_and_get_it_back(source)
     assert keyed.select(columns).collect() == accepted(screened).orderBy(facts.SALES_ORDER).select(columns).collect()
 
 
+def test_stored_lines_have_differences_for_ids_and_dictionaries_for_prices(source):
+    stored = facts.store_lines(facts.screen_lines(*source), source[2])
+    assert "DELTA_BINARY_PACKED" in encodings_of(stored, "sale_item_id")
+    assert "RLE_DICTIONARY" in encodings_of(stored, "unit_price")
+
+
 def test_lines_stay_in_the_order_of_their_sales_when_products_are_shuffled(source, monkeypatch):
     treat_everything_as_large(monkeypatch)
     places = facts.screen_lines(*source, whole=True).select(F.spark_partition_id(), "sale_id").collect()
