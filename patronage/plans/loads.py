@@ -201,12 +201,11 @@ class _StarLoad:
     def draft_returns(self) -> None:
         returns = facts.with_return_reason(self.views.read("src_return_item"), self.views.read("src_return_reason"))
         screened = facts.screen_returns(returns, facts.lines_to_price(self.read("fact_sales"), returns), self._calendar)
-        needed = {*facts.RETURNS_COLUMNS, *facts.NATURAL_IDS, *source_columns("src_return_item"), "reason"}
-        screened = screened.drop(*set(screened.columns) - needed)
-        keyed = with_surrogate_key(screened, facts.RETURNS_ORDER, "return_key")
-        stored = as_stored(accepted(keyed), facts.RETURNS_COLUMNS)
-        write = partial(self._draft_with_rejects, "fact_returns", stored, keyed)
-        concurrently(self.spark, partial(enforce, self, fact_returns=stored), write)
+        screened = facts.store_returns(screened, keep=["reason_id", "reason"])
+        keyed = facts.key_stored_returns(accepted(screened), self._calendar)
+        originals = screened.withColumnsRenamed({"return_timestamp": "return_date", "quantity_returned": "quantity"})
+        self._draft_with_rejects("fact_returns", as_stored(keyed, facts.RETURNS_COLUMNS), originals)
+        self.enforce("fact_returns")
 
     def _draft_sales(self, screened: DataFrame, members: facts.Dimensions) -> None:
         keyed = facts.key_stored_lines(accepted(screened), members)

@@ -6,6 +6,8 @@ import pytest
 
 from patronage.operators.ordering import number_rows
 from patronage.operators.star import facts
+from patronage.plans import loads
+from patronage.sources.tables import Frames
 from tests.event_log import shuffled_rows
 from tests.test_bulk import rows_of, treat_everything_as_large
 
@@ -48,3 +50,18 @@ def test_many_returns_are_keyed_in_time_order_without_a_shuffle_of_each(
     with shuffled_rows(spark, tmp_path) as shuffles:
         assert rows_of(facts.with_returns_key(priced).select(columns)) == expected
     assert max(n_rows for exchange, n_rows in shuffles if "_groupingexpression" not in exchange) < 200
+
+
+def test_a_load_of_returns_takes_no_range_sort_and_quarantines_them_as_they_came(
+    spark, warehouse, lines, returns, reasons, tmp_path
+):
+    warehouse.star["fact_sales"].replace(facts.with_year(lines))
+    source = Frames(spark, src_return_item=returns, src_return_reason=reasons)
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        counts = loads.load_tables(source, warehouse, ["fact_returns"])
+    assert not [exchange for exchange, _ in shuffles if "rangepartitioning" in exchange]
+    stored = warehouse.star.read("fact_returns").orderBy(facts.RETURNS_ORDER)
+    assert [row.return_key for row in stored.collect()] == list(range(1, counts["fact_returns"] + 1))
+    refused = warehouse.quarantine.read("src_return_item").drop("reason")
+    assert rows_of(refused) == rows_of(returns.join(stored, "return_id", "left_anti"))
+    assert 0 < counts["fact_returns"] < 2000
