@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators import bulk
 from patronage.sources.tables import Tables
 
 Reader = Callable[[str], DataFrame]
@@ -69,6 +70,7 @@ class Matching(NamedTuple):
 
 def values_of(tables: Tables, measures: Sequence[Measure]) -> list[int]:
     """The value of each measure. Keys are matched one by one only where bitmaps of them leave a count open."""
+    measures = _with_ranges(tables, measures)
     values = dict(evaluate(tables, measures, by_bitmaps=True).collect()) if measures else {}
     if still_open := [position for position in range(len(measures)) if position not in values]:
         exact = evaluate(tables, [measures[position] for position in still_open]).collect()
@@ -148,6 +150,35 @@ def link_counts(read: Reader, links: Sequence[Matching]) -> DataFrame:
     )
 
 
+def _with_ranges(tables: Tables, measures: Sequence[Measure]) -> list[Measure]:
+    """Where the keys of a large table's smaller parent prove to have no gap, its orphans are the rows beyond them.
+
+    A scan counts those. Bitmaps of a scattered key take more words from each task the more parents there are.
+    """
+    read = cache(tables.read)
+    n_rows, key_range = cache(lambda table: read(table).count()), cache(partial(_unbroken_range, read))
+
+    def restated(measure: Measure) -> Measure:
+        match measure:
+            case Orphans(table, column, parent) if n_rows(table) >= bulk.BULK_ROWS and n_rows(parent) < n_rows(table):
+                integral = all(dict(read(side).dtypes)[column] in ("int", "bigint") for side in (table, parent))
+                if integral and (ends := key_range(parent, column)):
+                    return Rows(table, f"({column} BETWEEN {ends[0]}L AND {ends[1]}L) IS NOT TRUE")
+        return measure
+
+    return list(map(restated, measures))
+
+
+def _unbroken_range(read: Reader, table: str, column: str) -> tuple[int, int] | None:
+    """The least and the greatest of some integer keys, if every number between them is a key too."""
+    keys = read(table).selectExpr(f"bigint({column}) AS key").dropna()
+    words = keys.groupBy(F.shiftright("key", 6)).agg(
+        F.min("key").alias("low"), F.max("key").alias("high"), F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")
+    )
+    low, high, n_keys = words.agg(F.min("low"), F.max("high"), F.sum(F.bit_count("bits"))).first()
+    return (low, high) if n_keys and n_keys == high - low + 1 else None
+
+
 def _bitmap_counts(read: Reader, links: Sequence[Matching]) -> DataFrame:
     """``link_counts`` from one word of bits per 64 integer keys, which shuffles that much less of dense ones.
 
