@@ -65,3 +65,14 @@ def test_a_load_of_returns_takes_no_range_sort_and_quarantines_them_as_they_came
     refused = warehouse.quarantine.read("src_return_item").drop("reason")
     assert rows_of(refused) == rows_of(returns.join(stored, "return_id", "left_anti"))
     assert 0 < counts["fact_returns"] < 2000
+
+
+@pytest.mark.parametrize(("key", "is_hot"), [("id * 7 % 3100", False), ("least(id, 900)", True)])
+def test_named_lines_are_dealt_again_only_for_a_hot_key(spark, lines, monkeypatch, tmp_path, key, is_hot):
+    treat_everything_as_large(monkeypatch)
+    monkeypatch.setattr(facts, "HOT_KEY_ROWS", 400)
+    naming = spark.range(2000).selectExpr(f"{key} AS sale_item_id")
+    with shuffled_rows(spark, tmp_path) as shuffles:
+        named = rows_of(facts.named_by(lines, naming, "sale_item_id"))
+    assert named == rows_of(lines.join(naming, "sale_item_id", "left_semi"))
+    assert any("REBALANCE" in exchange for exchange, _ in shuffles) == is_hot
